@@ -9,7 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketweave.session import MIN_ROWS_PER_TASK, partitions_for, settings
-from marketweave.storage.scratch import measured
+from marketweave.storage.scratch import checkpointed, measured
+
+ITERATION_SETTINGS = {
+    # Adaptive execution would merge partitions anew at each step, which costs a second shuffle.
+    "spark.sql.adaptive.enabled": "false",
+    # Equal steps then share one compiled class, and planning skips a search that finds nothing.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.constraintPropagation.enabled": "false",
+}
 
 
 def link_pairs(events: DataFrame, *scope: str) -> DataFrame:
@@ -52,7 +60,9 @@ class LinkGraph:
             .unionByName(self.vertices.selectExpr("id AS sender", "id", "true AS own"))
         )
         self._keys = ["sender", "shard"] if self.shards else ["sender"]
-        self.arcs = self._in_shards(arcs, "id").repartition(partitions, *self._keys).persist()
+        # A checkpoint keeps the partitioning, so a lost cached partition is simply read again.
+        placed = self._in_shards(arcs, "id").repartition(partitions, *self._keys)
+        self.arcs = checkpointed(placed.sortWithinPartitions("sender")).persist()
 
     def scatter(self, values: DataFrame, to_self: bool = False) -> DataFrame:
         """Hand each row of ``values`` from its vertex ``id`` to all of that vertex's neighbours.
@@ -90,14 +100,12 @@ class LinkGraph:
 def open_graph(pairs: DataFrame, min_hub_links: int = MIN_ROWS_PER_TASK) -> Iterator[LinkGraph]:
     """The graph of distinct pairs, for the duration of a block. Checkpoint results inside it.
 
-    In the block every shuffle has the arcs' number of partitions and adaptive execution is off.
-    It would merge partitions differently at each step, and so cost each step a second shuffle.
+    In the block the session has ``ITERATION_SETTINGS`` and the arcs' number of partitions.
     """
     spark = pairs.sparkSession
     pairs, size = measured(pairs, rows=F.count("*"), links=F.expr("count_if(a != b)"))
     partitions = partitions_for(spark, 2 * size["rows"])
-    fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(partitions)}
-    with settings(spark, fixed):
+    with settings(spark, ITERATION_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}):
         graph = LinkGraph(pairs, size["links"], partitions, min_hub_links)
         try:
             yield graph

@@ -32,15 +32,10 @@ def hops_from_top_vertex(graph: LinkGraph) -> DataFrame:
     source = graph.vertices.orderBy(F.desc("links"), "id").limit(1)
     levels = [checkpointed(source.selectExpr("id", "0 AS hops", "string(NULL) AS via"))]
     while True:
-        offered = graph.scatter(levels[-1].select("id")).selectExpr(
-            "id", f"{len(levels)} AS hops", "sender AS via"
-        )
-        reached = (
-            _together([offered, *levels[-2:]])
-            .groupBy("id")
-            .agg(F.expr("min(hops) AS hops"), F.expr("min(via) AS via"))
-            .where(f"hops = {len(levels)}")
-        )
+        offered = graph.scatter(levels[-1]).selectExpr("id", "hops + 1 AS hops", "sender AS via")
+        reached = offered.groupBy("id").agg(F.expr("min(hops) AS hops"), F.expr("min(via) AS via"))
+        for visited in levels[-2:]:
+            reached = reached.join(visited.hint("shuffle_hash"), "id", "left_anti")
         level, size = measured(reached, vertices=F.count("*"))
         if not size["vertices"]:
             return graph.vertices.select("id").join(_together(levels), "id", "left")
@@ -63,32 +58,26 @@ def betweenness(graph: LinkGraph, pivots: int = 32) -> DataFrame:
     # Going back, debt_n is what each shortest path from pivot n to a vertex goes on to serve.
     debts = [f"debt_{n}" for n in lanes]
     served = " + ".join(f"paths_{n} * coalesce(debt_{n}, 0D)" for n in lanes)
+    passed_on = [
+        f"if(paths_{n} > 0, 1 / (hops * paths_{n}) + coalesce(debt_{n}, 0D), 0D) AS debt_{n}"
+        for n in lanes
+    ]
+    settlement = [*map(F.expr, ["id", f"hops * ({served}) AS credit", *passed_on])]
     summed = sums(*debts)
     owed = levels[-1].selectExpr("id", *[f"0D AS {name}" for name in debts])
-    credits = [graph.vertices.selectExpr("id", "links", "0D AS betweenness")]
-    for depth in range(len(levels) - 1, 0, -1):
-        settled = checkpointed(
-            levels[depth]
-            .join(owed.hint("shuffle_hash"), "id", "left")
-            .selectExpr(
-                "id",
-                f"{depth * population / len(lanes)}D * ({served}) AS betweenness",
-                *[
-                    f"if(paths_{n} > 0, 1 / ({depth} * paths_{n}) + coalesce(debt_{n}, 0D), 0D)"
-                    f" AS debt_{n}"
-                    for n in lanes
-                ],
-            )
-        )
-        credits.append(settled.selectExpr("id", "0L AS links", "betweenness"))
+    credits = [graph.vertices.selectExpr("id", "links", "0D AS credit")]
+    for level in reversed(levels[1:]):
+        settled = checkpointed(level.join(owed.hint("shuffle_hash"), "id", "left").select(*settlement))
+        credits.append(settled.selectExpr("id", "0L AS links", "credit"))
         owed = graph.scatter(settled).groupBy("id").agg(*summed)
-    return _together(credits).groupBy("id").agg(*sums("links", "betweenness"))
+    estimate = F.sum("credit") * (population / len(lanes))
+    return _together(credits).groupBy("id").agg(*sums("links"), estimate.alias("betweenness"))
 
 
 def _count_paths(graph: LinkGraph, pivots: DataFrame, lanes: range) -> list[DataFrame]:
-    """Per distance, the number of shortest paths ``paths_n`` from pivot ``n`` to each vertex."""
+    """Per distance ``hops``, the number of shortest paths ``paths_n`` from pivot ``n``."""
     paths = [f"paths_{n}" for n in lanes]
-    first = pivots.selectExpr("id", *[f"double(rank = {n}) AS paths_{n}" for n in lanes])
+    first = pivots.selectExpr("id", "0 AS hops", *[f"double(rank = {n}) AS paths_{n}" for n in lanes])
     # Minus infinity cancels whatever arrives at a vertex that the search has already passed.
     barriers = [F.expr(f"if({name} > 0, double('-inf'), 0D) AS {name}") for name in paths]
     arrived = [F.expr(f"greatest(sum({name}), 0D) AS {name}") for name in paths]
@@ -97,9 +86,9 @@ def _count_paths(graph: LinkGraph, pivots: DataFrame, lanes: range) -> list[Data
         reached = (
             graph.scatter(levels[-1])
             .drop("sender")
-            .unionByName(_together(levels[-2:]).select("id", *barriers))
+            .unionByName(_together(levels[-2:]).select("id", "hops", *barriers))
             .groupBy("id")
-            .agg(*arrived)
+            .agg(F.expr("max(hops) + 1 AS hops"), *arrived)
             .where(f"greatest(0D, {', '.join(paths)}) > 0")
         )
         level, size = measured(reached, vertices=F.count("*"))

@@ -20,12 +20,13 @@ def _chebyshev_weights(damping: float) -> Iterator[float]:
 
     Those of a walk on an undirected graph are. At a damping of 0.85 each weighted step leaves
     0.56 of the error instead of 0.85 (Golub and Varga, 1961), so under a third as many are needed.
+    To two decimals the weights soon stop changing, and so does the code that Spark generates.
     """
     yield 1.0
     weight = 2.0
     while True:
         weight = 1 / (1 - damping**2 * weight / 4)
-        yield weight
+        yield round(weight, 2)
 
 
 def _walk(
