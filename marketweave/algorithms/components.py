@@ -20,7 +20,10 @@ from marketweave.functions.times import step_number, step_start
 from marketweave.model import SLOT
 from marketweave.operators.joins import spread_join
 from marketweave.session import MAX_ROWS_PER_TASK, partitions_for
-from marketweave.storage.scratch import checkpointed, measured
+from marketweave.storage.scratch import checkpointed, measured, staged
+
+# Contracting this many pairs in arrays costs about as much as shuffling one row.
+_PAIRS_PER_ROW = 8
 
 
 def _contract(pairs: DataFrame, block_rows: int) -> DataFrame:
@@ -66,12 +69,22 @@ def _contract(pairs: DataFrame, block_rows: int) -> DataFrame:
     return hashed.mapInArrow(in_blocks, "id string, root string")
 
 
-def component_roots(pairs: DataFrame, count: int, block_rows: int = MAX_ROWS_PER_TASK) -> DataFrame:
-    """Rows ``(id, root)`` where connected ids share a root, for ``count`` stored pairs."""
-    partitions = max(partitions_for(pairs.sparkSession, count), ceil(count / block_rows))
-    stars = _contract(pairs.repartitionByRange(partitions, "a", "b"), block_rows)
+def component_roots(
+    pairs: DataFrame, at_most: int | None = None, block_rows: int = MAX_ROWS_PER_TASK
+) -> DataFrame:
+    """Rows ``(id, root)``, where ``root`` is the id of lowest hash that pairs ``(a, b)`` lead to.
+
+    The pairs are checkpointed and counted first, unless they are known to be ``at_most`` so many.
+    """
+    if at_most is None:
+        pairs, size = measured(pairs, rows=F.count("*"))
+        at_most = size["rows"]
+    partitions = max(
+        partitions_for(pairs.sparkSession, at_most // _PAIRS_PER_ROW), ceil(at_most / block_rows)
+    )
     if partitions == 1:
-        return checkpointed(stars)
+        return staged(_contract(pairs.coalesce(partitions), block_rows))
+    stars = _contract(pairs.repartitionByRange(partitions, "a", "b"), block_rows)
     # A vertex has one row per block here, however many links it has.
     lowest = "min(struct(xxhash64(root), root)) OVER (PARTITION BY id)"
     stars, found = measured(
@@ -81,11 +94,8 @@ def component_roots(pairs: DataFrame, count: int, block_rows: int = MAX_ROWS_PER
     chosen = stars.where("root = local_root").select("id", "root").distinct()
     if not found["ties"]:
         return chosen
-    ties, size = measured(
-        stars.where("root != local_root").selectExpr("root AS a", "local_root AS b").distinct(),
-        rows=F.count("*"),
-    )
-    above = component_roots(ties, size["rows"], block_rows).toDF("root", "top")
+    ties = stars.where("root != local_root").selectExpr("root AS a", "local_root AS b").distinct()
+    above = component_roots(ties, block_rows=block_rows).toDF("root", "top")
     return checkpointed(
         spread_join(chosen, above, ["root"], "left").selectExpr("id", "coalesce(top, root) AS root")
     )
@@ -99,8 +109,7 @@ def name_groups(members: DataFrame, group: str) -> DataFrame:
 
 def components(pairs: DataFrame, block_rows: int = MAX_ROWS_PER_TASK) -> DataFrame:
     """Each vertex with its ``component``, named by its smallest id, and the ``component_size``."""
-    pairs, size = measured(pairs, rows=F.count("*"))
-    roots = component_roots(pairs, size["rows"], block_rows)
+    roots = component_roots(pairs, block_rows=block_rows)
     return name_groups(roots, "root").toDF("id", "component", "component_size")
 
 
@@ -118,7 +127,7 @@ def slot_components(events: DataFrame, slot: timedelta = SLOT) -> DataFrame:
     links = pairs.groupBy(F.col("a").alias("id")).agg(F.expr("count_if(a != b) AS links"))
     smallest = F.split(F.min("id"), " ", 2)
     return (
-        component_roots(pairs, size["rows"])
+        component_roots(pairs, at_most=size["rows"])
         .join(links, "id", "left")
         .groupBy("root")
         .agg(

@@ -8,14 +8,13 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketweave.session import MIN_ROWS_PER_TASK, partitions_for, settings
+from marketweave.session import MIN_ROWS_PER_TASK, REPEATED_PLAN_SETTINGS, partitions_for, settings
 from marketweave.storage.scratch import checkpointed, measured
 
-ITERATION_SETTINGS = {
+ITERATION_SETTINGS = REPEATED_PLAN_SETTINGS | {
     # Adaptive execution would merge partitions anew at each step, which costs a second shuffle.
     "spark.sql.adaptive.enabled": "false",
-    # Equal steps then share one compiled class, and planning skips a search that finds nothing.
-    "spark.sql.codegen.useIdInClassName": "false",
+    # There are no filters to infer, and the search for them grows with the length of a plan.
     "spark.sql.constraintPropagation.enabled": "false",
 }
 

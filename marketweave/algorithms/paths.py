@@ -67,7 +67,8 @@ def betweenness(graph: LinkGraph, pivots: int = 32) -> DataFrame:
     owed = levels[-1].selectExpr("id", *[f"0D AS {name}" for name in debts])
     credits = [graph.vertices.selectExpr("id", "links", "0D AS credit")]
     for level in reversed(levels[1:]):
-        settled = checkpointed(level.join(owed.hint("shuffle_hash"), "id", "left").select(*settlement))
+        with_debts = level.join(owed.hint("shuffle_hash"), "id", "left")
+        settled = checkpointed(with_debts.select(*settlement))
         credits.append(settled.selectExpr("id", "0L AS links", "credit"))
         owed = graph.scatter(settled).groupBy("id").agg(*summed)
     estimate = F.sum("credit") * (population / len(lanes))
@@ -77,7 +78,8 @@ def betweenness(graph: LinkGraph, pivots: int = 32) -> DataFrame:
 def _count_paths(graph: LinkGraph, pivots: DataFrame, lanes: range) -> list[DataFrame]:
     """Per distance ``hops``, the number of shortest paths ``paths_n`` from pivot ``n``."""
     paths = [f"paths_{n}" for n in lanes]
-    first = pivots.selectExpr("id", "0 AS hops", *[f"double(rank = {n}) AS paths_{n}" for n in lanes])
+    own_lane = [f"double(rank = {n}) AS paths_{n}" for n in lanes]
+    first = pivots.selectExpr("id", "0 AS hops", *own_lane)
     # Minus infinity cancels whatever arrives at a vertex that the search has already passed.
     barriers = [F.expr(f"if({name} > 0, double('-inf'), 0D) AS {name}") for name in paths]
     arrived = [F.expr(f"greatest(sum({name}), 0D) AS {name}") for name in paths]

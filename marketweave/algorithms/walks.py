@@ -39,7 +39,8 @@ def _walk(
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("damping must be at least 0 and below 1, and tolerance above 0")
-    kept = [F.expr(f"max(if(own, {name}, NULL)) AS {name}") for name in ("links", "guess", "earlier")]
+    own_state = ("links", "guess", "earlier")
+    kept = [F.expr(f"max(if(own, {name}, NULL)) AS {name}") for name in own_state]
     inflow = F.expr("sum(if(own, 0D, guess / links))")
     score = (start * (1 - damping) + inflow * damping).alias("score")
     state = graph.vertices.withColumns({"guess": start, "earlier": start})

@@ -20,10 +20,14 @@ def kpi_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return headline_counters(active_interactions(spark, data_dir))
 
 
+def sliding_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each action per sliding window in one pass, to rebuild or check the live counts."""
+    return windows.sliding_counts(read_interactions(spark, data_dir))
+
+
 def recent_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer all window counts as the view ``history_window_counts``; return its newest five."""
-    counts = windows.sliding_counts(read_interactions(spark, data_dir))
-    counts.createOrReplaceTempView(HISTORY_COUNTS_VIEW)
+    sliding_window_counts(spark, data_dir).createOrReplaceTempView(HISTORY_COUNTS_VIEW)
     return windows.most_recent(spark.table(HISTORY_COUNTS_VIEW))
 
 

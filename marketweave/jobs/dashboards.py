@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from marketweave.functions.measures import present
 from marketweave.functions.times import DAY, step_number
 from marketweave.jobs.support import CATCH_UP_BATCHES, output_folder, replay_rows
-from marketweave.model import COUNTERS
+from marketweave.model import COUNTERS, SECTION_COLUMNS
 from marketweave.operators import dashboards
 from marketweave.operators.activity import active_at
-from marketweave.operators.documents import SECTION_COLUMNS, audit_states, unpack_states
+from marketweave.operators.documents import audit_states, stack_sections, unpack_states
 from marketweave.sources.tables import read_interactions, read_table
 from marketweave.storage.exports import publish_sections
 from marketweave.storage.snapshots import Snapshot
@@ -43,7 +43,7 @@ def publish_graph_state(spark: SparkSession, data_dir: str, output: str | None =
         write_state_document(snapshot, folder)
         snapshot = read_state_document(spark, folder)
     counters = snapshot.stats.where(F.lit(bool(last))).unpivot([], list(COUNTERS), "id", "cnt")
-    entries = Snapshot(counters, snapshot.vertices, snapshot.edges).entries()
+    entries = stack_sections(stats=counters, vertices=snapshot.vertices, edges=snapshot.edges)
     return entries.select("section", *_LIST_COLUMNS, "cnt")
 
 
@@ -90,7 +90,7 @@ def unpack_state_documents(
         },
         output_folder(spark, output),
     )
-    lists = Snapshot(**tables).entries().where("section != 'stats'")
+    lists = stack_sections(vertices=tables["vertices"], edges=tables["edges"])
     return lists.select("poll_id", "section", "entry_no", *_LIST_COLUMNS)
 
 

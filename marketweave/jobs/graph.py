@@ -1,9 +1,12 @@
 """Jobs that build the graph of the whole history and describe how it changed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marketweave.functions.times import DAY, instant, shifted
 from marketweave.jobs.support import output_folder
-from marketweave.operators import graph, history
+from marketweave.operators import dashboards, graph, history
+from marketweave.operators.activity import newest_time
 from marketweave.sources.tables import read_interactions
 from marketweave.storage.table import publish
 
@@ -14,6 +17,11 @@ def graph_edges(spark: SparkSession, data_dir: str, output: str | None = None) -
     return publish(edges, output_folder(spark, output))
 
 
+def graph_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the labelled users, sellers and products, for readers that need no degrees."""
+    return graph.vertices(read_interactions(spark, data_dir))
+
+
 def vertex_degrees(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the labelled vertex table, with the degrees of each vertex's id."""
     vertices = graph.vertex_degrees(read_interactions(spark, data_dir))
@@ -45,6 +53,29 @@ def latest_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.latest_edges(read_interactions(spark, data_dir))
 
 
+def node_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepare the whole history's nodes for drawing: one per id, with its title and size."""
+    events = read_interactions(spark, data_dir)
+    nodes = graph.with_degrees(history.latest_vertices(events), graph.edges(events))
+    return nodes.select(*dashboards.drawn_node())
+
+
+def edge_captions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepare the whole history's arrows for drawing: one per relationship, with its caption."""
+    return latest_edges(spark, data_dir).select(*dashboards.drawn_edge())
+
+
+def vertex_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the last day's graph with that of all time before: who came, left or changed pace."""
+    events = read_interactions(spark, data_dir)
+    in_last_day = F.col("event_time") >= shifted(instant(newest_time(events)), -DAY)
+
+    def degrees(period: Column) -> DataFrame:
+        return graph.edge_degrees(graph.edges(events.where(period))).select("id", "degree")
+
+    return history.differences(degrees(~in_last_day), degrees(in_last_day), ["id"])
+
+
 def snapshot_diff_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the history into a log of edge changes between consecutive five-minute graphs."""
     return history.edge_changes(read_interactions(spark, data_dir))
@@ -53,3 +84,8 @@ def snapshot_diff_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 def edge_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the periods that each edge spent in the rolling graph, to look up any past moment."""
     return history.edge_lifetimes(read_interactions(spark, data_dir))
+
+
+def live_graph_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rolling graph's edges at every minute, to see how much a dashboard must draw."""
+    return history.live_edge_counts(edge_lifetimes(spark, data_dir))

@@ -32,6 +32,7 @@ def definitions() -> dict[str, str]:
     """One self-contained statement per job, by the job's name."""
     shared, statements = _texts(_FOLDER / "shared"), {}
     for job, query in _texts(_FOLDER).items():
-        steps = ",\n".join(f"{name} AS (\n{text})" for name, text in _steps_used(query, shared).items())
+        used = _steps_used(query, shared)
+        steps = ",\n".join(f"{name} AS (\n{text})" for name, text in used.items())
         statements[job] = f"WITH {steps}\nSELECT * FROM (\n{query})" if steps else query
     return statements

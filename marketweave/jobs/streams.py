@@ -10,7 +10,19 @@ from marketweave.streaming.estimates import EstimatedCounters, HotVertices
 from marketweave.streaming.graphs import RollingGraph
 from marketweave.streaming.intake import FirstSendings, LateEvents
 from marketweave.streaming.trade import CategorySales, TrendingProducts
-from marketweave.streaming.window_counts import ClosedWindowCounts, OpenWindowCounts
+from marketweave.streaming.window_counts import (
+    AllWindowCounts,
+    ClosedWindowCounts,
+    OpenWindowCounts,
+)
+
+
+def stream_complete_windows(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Rewrite all sliding counts after each batch, so that readers get one plain set of files."""
+    job = AllWindowCounts(spark, output_folder(spark, output), "all_window_counts", mode="complete")
+    return replay_rows(job, read_interactions(spark, data_dir), CATCH_UP_BATCHES)
 
 
 def stream_closed_windows(

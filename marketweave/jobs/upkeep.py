@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marketweave.jobs.support import output_folder
+from marketweave.operators import arrivals, quality
 from marketweave.operators.catalog import catalog_conflicts
-from marketweave.operators.quality import arrival_report
 from marketweave.sources.tables import read_interactions, read_table
 from marketweave.storage.event_store import EventStore
 from marketweave.storage.ledgers import ProductCatalog
@@ -41,4 +41,24 @@ def archive_expired_events(
 
 def batch_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per batch how far event time has come and how late rows are, to tune the limits."""
-    return arrival_report(read_interactions(spark, data_dir))
+    return arrivals.arrival_report(read_interactions(spark, data_dir))
+
+
+def lateness_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many events each of several lateness limits would refuse, to choose among them."""
+    return arrivals.late_by_limit(read_interactions(spark, data_dir))
+
+
+def fast_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find users whose clocks run ahead, which pushes everyone else out of the live graph."""
+    return arrivals.fast_clocks(read_interactions(spark, data_dir))
+
+
+def conflicting_resends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find events that were sent again with other details, and so slip past de-duplication."""
+    return quality.conflicting_resends(read_interactions(spark, data_dir))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map stray spellings, which split one vertex or count into several, to the usual one."""
+    return quality.spelling_variants(read_interactions(spark, data_dir))

@@ -77,7 +77,8 @@ def score(intents: DataFrame, path: str) -> DataFrame:
     spark = intents.sparkSession
     folder = current_edition(spark, path)
     model = LogisticRegressionModel.load(f"{folder}/regression")
-    scored = model.transform(_with_features(checkpointed(intents), Table(spark, f"{folder}/records")))
+    records = Table(spark, f"{folder}/records")
+    scored = model.transform(_with_features(checkpointed(intents), records))
     return scored.select(*intents.columns, vector_to_array("probability")[1].alias("probability"))
 
 

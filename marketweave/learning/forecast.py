@@ -61,13 +61,14 @@ def _daily_rhythm(training: DataFrame, period: int) -> DataFrame:
     usual = (
         "percentile_disc(0.5) WITHIN GROUP (ORDER BY actual) OVER (PARTITION BY action_type, phase)"
     )
+    ceiling = f"{BURST_FACTOR}D * usual + {BURST_DEVIATIONS} * sqrt(usual + 1)"
     side = f"{NEIGHBOUR_WEIGHT}D"
     return (
         training.selectExpr("*", f"{usual} AS usual")
         .selectExpr(
             "action_type",
             "phase",
-            f"least(actual, {BURST_FACTOR}D * usual + {BURST_DEVIATIONS} * sqrt(usual + 1)) AS calm",
+            f"least(actual, {ceiling}) AS calm",
             f"stack(3, -1, {side}, 0, 1 - 2 * {side}, 1, {side}) AS (shift, weight)",
         )
         .groupBy("action_type", F.expr(f"pmod(phase + shift, {period}) AS phase"))

@@ -66,6 +66,7 @@ COUNTERS = (
     "active_sellers_count",
     "active_products_count",
 )
+VERTEX_COUNTERS = dict(zip((USER, SELLER, PRODUCT), COUNTERS[1:]))
 STATS_SCHEMA = _record({"timestamp": StringType(), **dict.fromkeys(COUNTERS, LongType())})
 VERTEX_SCHEMA = _record(
     {
@@ -83,3 +84,10 @@ EDGE_SCHEMA = _record(
 STATE_SCHEMA = _record(
     {"stats": STATS_SCHEMA, "vertices": ArrayType(VERTEX_SCHEMA), "edges": ArrayType(EDGE_SCHEMA)}
 )
+
+# The columns of a graph's three sections when it is held as tables.
+SECTION_COLUMNS = {
+    "stats": COUNTERS,
+    "vertices": ("id", "type", "label", "in_degree", "out_degree", "degree"),
+    "edges": tuple(EDGE_SCHEMA.names),
+}

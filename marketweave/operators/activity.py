@@ -46,7 +46,10 @@ def counted_entities() -> Column:
 
 def entity_counts() -> list[Column]:
     """The distinct counters, as aggregates over distinct rows of ``counted_entities``."""
-    return [F.expr(f"count_if(counter = {n}) AS {name}") for n, name in enumerate(DISTINCT_COUNTERS)]
+    return [
+        F.count_if(F.col("counter") == number).alias(name)
+        for number, name in enumerate(DISTINCT_COUNTERS)
+    ]
 
 
 def headline_counters(events: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ def _sighting(field: str, time: Column) -> Column:
 
 
 def newest_sightings() -> list[Column]:
-    """The aggregates that merge a product's catalog entries, in any order and any number of times."""
+    """The aggregates that merge a product's catalog entries, whatever their order or repeats."""
     return [F.max(name).alias(name) for name in (*LISTED_FIELDS, "last_seen")]
 
 

@@ -4,7 +4,7 @@ A poll is *usable* if its body is one complete JSON object with at least one ver
 ignores every other poll. A board's polls are in order of ``polled_at`` and then ``poll_id``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketweave.functions.labels import edge_label, node_size, type_label
@@ -90,27 +90,27 @@ def _last_entries(states: DataFrame, section: str, keys: tuple[str, ...]) -> Dat
     return top_per_group(flat, ["board_id", *keys], 1, [F.desc("place")])
 
 
+def drawn_node() -> list[Column | str]:
+    """The columns of a drawn node, from those of a vertex with its degree."""
+    degree = or_zero("degree")
+    size = node_size(F.col("type"), degree)
+    return ["id", "type", F.col("label").alias("title"), degree.alias("degree"), size.alias("size")]
+
+
+def drawn_edge() -> list[Column | str]:
+    """The columns of a drawn arrow, from those of an edge."""
+    return [*EDGE_KEY, "price", edge_label(F.col("relationship"), F.col("price")).alias("label")]
+
+
 def display_nodes(states: DataFrame) -> DataFrame:
     """The nodes that each board draws for its one parsed state: one per vertex id."""
-    degree = or_zero("degree")
-    return (
-        _last_entries(states, "vertices", ("id",))
-        .where(present("id"))
-        .select(
-            "board_id",
-            "id",
-            "type",
-            F.col("label").alias("title"),
-            degree.alias("degree"),
-            node_size(F.col("type"), degree).alias("size"),
-        )
-    )
+    vertices = _last_entries(states, "vertices", ("id",)).where(present("id"))
+    return vertices.select("board_id", *drawn_node())
 
 
 def display_edges(states: DataFrame) -> DataFrame:
     """The arrows that each board draws for its one parsed state: parallel edges collapse."""
-    label = edge_label(F.col("relationship"), F.col("price")).alias("label")
-    return _last_entries(states, "edges", EDGE_KEY).select("board_id", *EDGE_KEY, "price", label)
+    return _last_entries(states, "edges", EDGE_KEY).select("board_id", *drawn_edge())
 
 
 def node_changes(polls: DataFrame) -> DataFrame:
@@ -126,7 +126,7 @@ def node_changes(polls: DataFrame) -> DataFrame:
     sides = (
         _POLLS_OF_A_BOARD.with_previous(nodes, "nodes", "nodes_before")
         .where("NOT nodes <=> nodes_before")
-        .selectExpr("board_id", "poll_id", "stack(2, true, nodes, false, nodes_before) AS (now, side)")
+        .selectExpr("*", "stack(2, true, nodes, false, nodes_before) AS (now, side)")
         .selectExpr("board_id", "poll_id", "now", "inline(side)")
         .where(present("id"))
         .groupBy("board_id", "poll_id", "id")

@@ -5,12 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketweave.functions.measures import (
-    is_action,
-    present,
-    real_price_or_zero,
-    sums,
-)
+from marketweave.functions.measures import is_action, present, real_price_or_zero, sums
 from marketweave.functions.times import HOUR, floor_time, shifted
 from marketweave.model import ACTIONS, INTENT, INTENT_HORIZON, LIKE, PURCHASE
 from marketweave.operators.joins import spread_join
@@ -131,8 +126,8 @@ def settle_intents(
         moments.withColumn("is_purchase", present("purchase_time")), "purchase_time"
     )
     purchase = F.col("purchase_time")
-    in_time = F.when(purchase <= shifted("intent_time", horizon), purchase)
-    return followed.where("NOT is_purchase").select(*intents.columns, in_time.alias("purchase_time"))
+    in_time = F.when(purchase <= shifted("intent_time", horizon), purchase).alias("purchase_time")
+    return followed.where("NOT is_purchase").select(*intents.columns, in_time)
 
 
 def hourly_sales(events: DataFrame, listings: DataFrame) -> DataFrame:
@@ -141,6 +136,7 @@ def hourly_sales(events: DataFrame, listings: DataFrame) -> DataFrame:
     Purchases are summed before the join, and only those with a gap keep their product for it.
     """
     has_gap = ~present("product_cat", "price")
+    amount = real_price_or_zero(F.col("price"))
     groups = (
         events.where(is_action(PURCHASE) & present("event_time"))
         .groupBy(
@@ -149,11 +145,13 @@ def hourly_sales(events: DataFrame, listings: DataFrame) -> DataFrame:
             F.col("price").isNull().alias("unpriced"),
             F.when(has_gap, F.col("product_id")).alias("product_id"),
         )
-        .agg(F.count("*").alias("purchases"), F.sum(real_price_or_zero(F.col("price"))).alias("paid"))
+        .agg(F.count("*").alias("purchases"), F.sum(amount).alias("paid"))
     )
     purchases = F.col("purchases")
-    at_listed_price = purchases * real_price_or_zero(F.col("price"))
-    gained = F.expr("(own_cat IS NULL AND product_cat IS NOT NULL) OR (unpriced AND price IS NOT NULL)")
+    at_listed_price = purchases * amount
+    gained = F.expr(
+        "(own_cat IS NULL AND product_cat IS NOT NULL) OR (unpriced AND price IS NOT NULL)"
+    )
     return (
         groups.join(listings.select("product_id", "product_cat", "price"), "product_id", "left")
         .select(

@@ -1,17 +1,18 @@
 """State documents as rows: unpacking them, and checking that each agrees with itself."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketweave.model import COUNTERS, EDGE_SCHEMA, OFFER, PRODUCT, SELLER, USER
+from marketweave.model import OFFER, VERTEX_COUNTERS
 from marketweave.sources.states import readable_states
 
-# The columns of a graph's three sections when it is held as rows.
-SECTION_COLUMNS = {
-    "stats": COUNTERS,
-    "vertices": ("id", "type", "label", "in_degree", "out_degree", "degree"),
-    "edges": tuple(EDGE_SCHEMA.names),
-}
+
+def stack_sections(**sections: DataFrame) -> DataFrame:
+    """Several tables in one, told apart by ``section``. Columns that a table lacks are null."""
+    parts = (rows.withColumn("section", F.lit(name)) for name, rows in sections.items())
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
 
 
 def unpack_states(polls: DataFrame) -> DataFrame:
@@ -32,7 +33,8 @@ def unpack_states(polls: DataFrame) -> DataFrame:
                 'stats', NULL, 'vertex', NULL, 'edge', edge))))""",
     )
     flat = entries.select("poll_id", "section", "entry_no", "stats.*", "vertex.*", "edge.*")
-    return flat.withColumnsRenamed({"timestamp": "stats_time", "in": "in_degree", "out": "out_degree"})
+    column_names = {"timestamp": "stats_time", "in": "in_degree", "out": "out_degree"}
+    return flat.withColumnsRenamed(column_names)
 
 
 def audit_states(polls: DataFrame) -> DataFrame:
@@ -40,41 +42,49 @@ def audit_states(polls: DataFrame) -> DataFrame:
 
     Vertex entries and edge ends meet under their id, so the work is linear in a document's size.
     """
-    recounts = [
-        f"size(filter(edges, edge -> NOT edge.relationship <=> '{OFFER}'))",
-        *[
-            f"size(filter(vertices, vertex -> vertex.type = '{kind}'))"
-            for kind in (USER, SELLER, PRODUCT)
-        ],
-    ]
-    agree = " AND ".join(f"stats.{name} <=> {count}" for name, count in zip(COUNTERS, recounts))
     mentions = (
         readable_states(polls)
         .withColumns({name: F.coalesce(name, F.array()) for name in ("vertices", "edges")})
-        .withColumn("stats_agree", F.expr(agree))
-        .selectExpr(
-            "poll_id",
-            "stats_agree",
-            """inline_outer(concat(
-                transform(vertices, entry ->
-                    named_struct('id', entry.id, 'edge_no', NULL, 'stored',
-                        array(entry.`in`, entry.out, entry.degree), 'ends_here', NULL)),
-                transform(edges, (edge, place) ->
-                    named_struct('id', edge.src, 'edge_no', place, 'stored', NULL, 'ends_here', false)),
-                transform(edges, (edge, place) ->
-                    named_struct('id', edge.dst, 'edge_no', place, 'stored', NULL, 'ends_here', true))
-            ))""",
-        )
+        .withColumn("stats_agree", _stats_agree())
+        .select("poll_id", "stats_agree", _id_mentions())
     )
-    per_id = "OVER (PARTITION BY poll_id, id)"
-    recounted = mentions.selectExpr(
-        "*",
-        f"count(stored) {per_id} > 0 AS is_vertex",
-        f"count_if(ends_here AND id IS NOT NULL) {per_id} AS ending",
-        f"count_if(NOT ends_here AND id IS NOT NULL) {per_id} AS starting",
+    same_id, has_id = Window.partitionBy("poll_id", "id"), F.col("id").isNotNull()
+    ending = F.count_if(has_id & F.col("ends_here")).over(same_id)
+    starting = F.count_if(has_id & ~F.col("ends_here")).over(same_id)
+    judged = mentions.withColumns(
+        {
+            "lacks_vertex": has_id & (F.count("stored").over(same_id) == 0),
+            "miscounted": F.col("stored") != F.array(ending, starting, ending + starting),
+        }
     )
-    return recounted.groupBy("poll_id").agg(
-        F.expr("count(DISTINCT if(id IS NULL OR is_vertex, NULL, edge_no)) AS dangling_edges"),
-        F.expr("count_if(stored != array(ending, starting, ending + starting)) AS wrong_degrees"),
-        F.expr("every(stats_agree) AS stats_agree"),
+    return judged.groupBy("poll_id").agg(
+        F.count_distinct(F.when(F.col("lacks_vertex"), F.col("edge_no"))).alias("dangling_edges"),
+        F.count_if("miscounted").alias("wrong_degrees"),
+        F.every("stats_agree").alias("stats_agree"),
+    )
+
+
+def _stats_agree() -> Column:
+    """Whether each counter of a document is what its lists add up to."""
+    actions = f"filter(edges, edge -> NOT edge.relationship <=> '{OFFER}')"
+    counted = {"total_active_interactions": actions} | {
+        counter: f"filter(vertices, vertex -> vertex.type = '{kind}')"
+        for kind, counter in VERTEX_COUNTERS.items()
+    }
+    checks = [f"stats.{counter} <=> size({entries})" for counter, entries in counted.items()]
+    return F.expr(" AND ".join(checks))
+
+
+def _id_mentions() -> Column:
+    """One row per vertex entry, with its ``stored`` degrees, and one per end of each edge."""
+    return F.expr(
+        """inline_outer(concat(
+            transform(vertices, vertex -> struct(
+                vertex.id AS id, NULL AS edge_no, NULL AS ends_here,
+                array(vertex.`in`, vertex.out, vertex.degree) AS stored)),
+            transform(edges, (edge, place) -> struct(
+                edge.src AS id, place AS edge_no, false AS ends_here, NULL AS stored)),
+            transform(edges, (edge, place) -> struct(
+                edge.dst AS id, place AS edge_no, true AS ends_here, NULL AS stored))
+        ))"""
     )

@@ -58,13 +58,16 @@ def vertices(events: DataFrame) -> DataFrame:
 
 def action_edges(events: DataFrame) -> DataFrame:
     """One edge from user to product per event, named after its action."""
-    return events.select("user_id", "product_id", "action_type", "price").toDF(*EDGE_KEY, "price")
+    return events.selectExpr(
+        "user_id AS src", "product_id AS dst", "action_type AS relationship", "price"
+    )
 
 
 def offer_edges(events: DataFrame) -> DataFrame:
     """One edge from seller to product per price at which the product was offered."""
-    offers = events.select("seller_id", "product_id", "price").distinct()
-    return offers.select("seller_id", "product_id", F.lit(OFFER), "price").toDF(*EDGE_KEY, "price")
+    return events.selectExpr(
+        "seller_id AS src", "product_id AS dst", f"'{OFFER}' AS relationship", "price"
+    ).distinct()
 
 
 def edges(events: DataFrame) -> DataFrame:

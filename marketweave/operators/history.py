@@ -1,18 +1,21 @@
 """How the graph and its prices came to be: latest values, change logs and periods of validity."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketweave.functions.measures import is_real_price, present
-from marketweave.functions.times import DAY, floor_time, shifted
-from marketweave.model import ACTIVE_SPAN, EDGE_KEY, SLOT
+from marketweave.functions.times import DAY, MINUTE, floor_time, shifted, step_number, step_start
+from marketweave.model import ACTIVE_SPAN, EDGE_KEY, OFFER, SLOT
 from marketweave.operators.graph import edge_mentions, mention_label, vertex_mentions
 from marketweave.operators.joins import spread_join
 from marketweave.operators.timeline import Timeline, unite_spans
 from marketweave.storage.scratch import written
 
+_SIDES = ("old", "new")
+
 
 def _newest_mention() -> Column:
     return F.max(F.struct("event_time", "price")).alias("newest")
@@ -44,6 +47,31 @@ def latest_edges(events: DataFrame) -> DataFrame:
     )
 
 
+def differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys ``added``, ``removed`` or ``changed`` from one table to another with its columns.
+
+    Each table has one row per key, and null is a value. Every other column comes back twice, as
+    ``old_<name>`` and ``new_<name>``, null on the side that lacks the key.
+    """
+    values = [name for name in new.columns if name not in keys]
+
+    def keyed(rows: DataFrame, side: str) -> DataFrame:
+        return rows.select(F.struct(*keys).alias("key"), F.struct(*values).alias(side))
+
+    change = (
+        F.when(F.col("old").isNull(), "added")
+        .when(F.col("new").isNull(), "removed")
+        .otherwise("changed")
+    )
+    sides = [F.col(side)[name].alias(f"{side}_{name}") for name in values for side in _SIDES]
+    return (
+        keyed(old, "old")
+        .join(keyed(new, "new"), "key", "full")
+        .where("NOT old <=> new")
+        .select("key.*", change.alias("change"), *sides)
+    )
+
+
 def edge_changes(events: DataFrame, slot: timedelta = SLOT) -> DataFrame:
     """The edges added, removed or repriced from each slot that has events to the next such slot.
 
@@ -71,7 +99,8 @@ def edge_changes(events: DataFrame, slot: timedelta = SLOT) -> DataFrame:
         *EDGE_KEY,
         """stack(2,
             slot,
-                CASE WHEN NOT stayed THEN 'added' WHEN NOT price <=> price_before THEN 'changed' END,
+                CASE WHEN NOT stayed THEN 'added'
+                    WHEN NOT price <=> price_before THEN 'changed' END,
                 if(stayed, price_before, NULL), price,
             next_slot, if(stays, NULL, 'removed'), price, NULL
         ) AS (slot_start, change, old_price, new_price)""",
@@ -87,7 +116,7 @@ def edge_lifetimes(events: DataFrame, span: timedelta = ACTIVE_SPAN) -> DataFram
         events.where(present("event_time", "product_id"))
         .select("event_time", edge_mentions())
         .where(present("src"))
-        .selectExpr(*EDGE_KEY, "event_time AS first_time", "event_time AS last_time", "1 AS mentions")
+        .selectExpr("*", "event_time AS first_time", "event_time AS last_time", "1 AS mentions")
     )
     return unite_spans(mentions, EDGE_KEY, span, ["mentions"]).select(
         *EDGE_KEY,
@@ -97,6 +126,26 @@ def edge_lifetimes(events: DataFrame, span: timedelta = ACTIVE_SPAN) -> DataFram
     )
 
 
+def edges_at(lifetimes: DataFrame, moment: Column) -> DataFrame:
+    """The edges of the rolling graph at a past moment, looked up in ``edge_lifetimes``."""
+    return lifetimes.where(moment.between(F.col("valid_from"), F.col("valid_to"))).select(*EDGE_KEY)
+
+
+def live_edge_counts(lifetimes: DataFrame, every: timedelta = MINUTE) -> DataFrame:
+    """The rolling graph's ``edges`` and the ``offers`` among them, at each whole step in use."""
+    steps = F.sequence(step_number("valid_from", every), step_number("valid_to", every))
+    return (
+        lifetimes.withColumn("step", F.explode(steps))
+        .withColumn("moment", step_start(F.col("step"), every))
+        .where("moment >= valid_from")
+        .groupBy("moment")
+        .agg(
+            F.count("*").alias("edges"),
+            F.count_if(F.col("relationship") == OFFER).alias("offers"),
+        )
+    )
+
+
 def price_periods(events: DataFrame) -> DataFrame:
     """Each product's periods of one price, with the price before; the last period has no end.
 

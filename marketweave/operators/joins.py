@@ -38,18 +38,9 @@ def spread_join(
 
 def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys occur in ``others``, null being a value."""
-    return _null_safe_join(rows, others, keys, "left_semi")
-
-
-def not_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys do not occur in ``others``, null being a value."""
-    return _null_safe_join(rows, others, keys, "left_anti")
-
-
-def _null_safe_join(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     renamed = others.selectExpr(*[f"`{key}` AS `_other_{key}`" for key in keys])
     same = " AND ".join(f"`{key}` <=> `_other_{key}`" for key in keys)
-    return rows.join(renamed, F.expr(same), how)
+    return rows.join(renamed, F.expr(same), "left_semi")
 
 
 def _fits_broadcast(lookup: DataFrame) -> bool:

@@ -38,6 +38,8 @@ def most_shared(
     quiet_limit: int = QUIET_LIMIT,
 ) -> DataFrame:
     """Rows ``(owner, rank, other, common)``: the ``k`` sets that share the most with each set."""
+    if min_common < 2:
+        raise ValueError("min_common must be at least 2, or one busy member would relate all sets")
     memberships = _memberships(rows, owner, member, quiet_limit).where(f"size >= {min_common}")
     proposals = _quiet_pairs(memberships).unionByName(_best_by_busy(memberships, k, min_common))
     pairs = _count_common(proposals, memberships, needed=F.lit(min_common))
@@ -57,12 +59,15 @@ def similar_sets(
     quiet_limit: int = QUIET_LIMIT,
 ) -> DataFrame:
     """Rows ``(owner_a, owner_b, common, jaccard)`` for all pairs that reach both thresholds."""
-    part, whole = min_jaccard.as_integer_ratio()
     memberships = _memberships(rows, owner, member, quiet_limit).where(f"size >= {min_common}")
-    any_partner_needs = f"greatest({min_common}, (size * {part} + {whole - 1}) DIV {whole})"
-    pair_needs = (
-        f"greatest({min_common}, ((size_a + size_b) * {part} + {part + whole - 1}) DIV {part + whole})"
-    )
+
+    def at_least(share: Fraction, size: str) -> str:
+        part, whole = share.as_integer_ratio()
+        return f"greatest({min_common}, (({size}) * {part} + {whole - 1}) DIV {whole})"
+
+    # The thresholds as numbers of common members, in whole-number arithmetic to be exact.
+    any_partner_needs = at_least(min_jaccard, "size")
+    pair_needs = at_least(min_jaccard / (1 + min_jaccard), "size_a + size_b")
     proposals = _quiet_pairs(memberships).unionByName(
         _sharing_rare_busy(memberships.withColumn("needed", F.expr(any_partner_needs)))
     )
@@ -140,13 +145,7 @@ def _best_by_busy(memberships: DataFrame, k: int, min_common: int) -> DataFrame:
     """
     busy = memberships.where(f"reach IS NOT NULL AND busy >= {min_common}")
     leaders = written(top_per_group(busy, ["signature", "member"], k + 1, ["owner"]))
-    searchers = leaders.where("rank = 1").select("member", "signature")
-    shared = (
-        spread_join(leaders.select("member", *_SIDE), searchers, ["member"])
-        .groupBy("signature", *_SIDE)
-        .count()
-        .where(f"count >= {min_common}")
-    )
+    shared = _busy_in_common(leaders).where(f"count >= {min_common}")
     best = top_per_group(shared, ["signature"], k + 1, [F.desc("count"), "owner"])
     partners = written(best.select("signature", F.struct(*_SIDE).alias("partner")))
     owners = busy.select("signature", F.struct(*_SIDE).alias("own")).distinct()
@@ -159,6 +158,27 @@ def _best_by_busy(memberships: DataFrame, k: int, min_common: int) -> DataFrame:
     )
 
 
+def _busy_in_common(leaders: DataFrame) -> DataFrame:
+    """The ``count`` of busy members that each signature shares with each leader, if two or more.
+
+    Two sides never meet through a member that is the most widespread on both, as a crawler is:
+    they would have to meet through another as well, and that one is added to the count there.
+    """
+    widest = leaders.groupBy("signature").agg(F.expr("max(struct(reach, member)).member AS widest"))
+    marked = spread_join(leaders, widest, ["signature"])
+    searchers = marked.where("rank = 1").selectExpr(
+        "member", "member = widest AS by_widest", "signature", "widest AS own_widest"
+    )
+    found = marked.selectExpr(
+        "member", "explode(array(false, true)) AS by_widest", "widest", *_SIDE
+    ).where("NOT (by_widest AND member = widest)")
+    return (
+        spread_join(found.repartition("owner"), searchers, ["member", "by_widest"])
+        .groupBy("signature", *_SIDE)
+        .agg(F.expr("count(*) + max(int(widest = own_widest)) AS count"))
+    )
+
+
 def _count_common(proposals: DataFrame, memberships: DataFrame, needed: Column) -> DataFrame:
     """The proposed pairs that have at least ``needed`` members in ``common``.
 

@@ -1,21 +1,16 @@
-"""Checks on what arrives: invalid feed lines, and how late each batch is."""
+"""Checks on what arrives: invalid feed lines, resent events that differ, and stray spellings."""
 
-from datetime import timedelta
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketweave.functions.measures import present, sums
-from marketweave.functions.times import floor_div, micros
-from marketweave.model import ACTIONS, ID_PREFIXES, LATENESS
-from marketweave.operators.joins import spread_join
+from marketweave.model import ACTIONS, ID_PREFIXES
 from marketweave.sources.feed import parse_lines
-from marketweave.storage.scratch import written
-
-DELAY_PERCENTILES = {"median_delay_us": 50, "p99_delay_us": 99}
 
-_DELAY_BUCKET_BITS = 20
-_BATCHES_PER_BLOCK = 4_096
+# What says which event a row is, what describes it, and the fields that people spell freely.
+IDENTIFYING_FIELDS = ("event_time", "user_id", "product_id", "action_type")
+DESCRIBING_FIELDS = ("user_city", "product_cat", "seller_id", "price")
+FREE_TEXT_FIELDS = ("user_city", "product_cat", "action_type")
 
 
 def rejection_reason() -> Column:
@@ -34,85 +29,52 @@ def rejection_reason() -> Column:
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
-    """Each line that is not blank, with its event fields and the ``reason`` to reject it, if any."""
+    """Each line that is not blank, with its event fields and any ``reason`` to reject it."""
     parsed = parse_lines(lines).where("NOT blank")
     return parsed.withColumn("reason", rejection_reason()).drop("blank", "broken")
 
 
-def arrival_report(events: DataFrame, lateness: timedelta = LATENESS) -> DataFrame:
-    """Per ``batch_no``: how far event time has come, and exact percentiles of the delay.
+def conflicting_resends(events: DataFrame) -> DataFrame:
+    """The events sent in several ``versions``, with their ``sendings`` and the ``fields`` at odds.
 
-    No batch is sorted. A first scan builds a histogram of delays in buckets of about a second,
-    which shows the bucket that holds each percentile; a second scan resolves only those buckets.
+    Dropping exact repeats lets all of these through, so each counts more than once in the graph.
     """
-    delay = F.unix_micros("arrived_at") - F.unix_micros("event_time")
-    delays = events.withColumns({"delay": delay, "bucket": F.shiftright(delay, _DELAY_BUCKET_BITS)})
-    histogram = written(
-        delays.groupBy("batch_no", "bucket").agg(
-            F.count("*").alias("cnt"),
-            F.max("event_time").alias("newest"),
-            F.count_if(F.col("delay").isNull()).alias("timeless"),
-            F.count_if(F.col("delay") > micros(lateness)).alias("over_ten_minutes"),
-        )
-    )
-    batches = histogram.groupBy("batch_no").agg(
-        *sums("cnt", "timeless", "over_ten_minutes"), F.max("newest").alias("newest")
-    )
-    percentiles = _delay_percentiles(delays, histogram.where(present("bucket")))
+
+    def name_if_it_varies(field: str) -> Column:
+        sometimes_null = F.count(field).between(1, F.count("*") - 1)
+        return F.when(sometimes_null | (F.min(field) != F.max(field)), field)
+
     return (
-        _with_high_water(batches)
-        .join(percentiles, "batch_no", "left")
-        .selectExpr(
-            "batch_no",
-            "cnt",
-            "timeless",
-            "newest",
-            "high_water",
-            "(newest < high_water) IS TRUE AS stale",
-            *DELAY_PERCENTILES,
-            "over_ten_minutes",
+        events.where(present(*IDENTIFYING_FIELDS))
+        .groupBy(*IDENTIFYING_FIELDS, *DESCRIBING_FIELDS)
+        .agg(F.count("*").alias("sendings"))
+        .groupBy(*IDENTIFYING_FIELDS)
+        .agg(
+            *sums("sendings"),
+            F.count("*").alias("versions"),
+            F.concat_ws(",", *map(name_if_it_varies, DESCRIBING_FIELDS)).alias("fields"),
         )
+        .where("versions > 1")
     )
 
 
-def _delay_percentiles(delays: DataFrame, histogram: DataFrame) -> DataFrame:
-    """The delay at place ``ceil(n * percent / 100)`` of each batch's ``n`` ascending delays."""
-
-    def holds(name: str) -> str:
-        return f"{name} > below AND {name} <= below + cnt"
+def spelling_variants(events: DataFrame) -> DataFrame:
+    """Rows ``(field, spelling, cnt, usual)`` for each spelling that a more frequent one stands for.
 
-    names = list(DELAY_PERCENTILES)
-    wanted = (
-        histogram.selectExpr(
-            "*",
-            "sum(cnt) OVER (PARTITION BY batch_no ORDER BY bucket) - cnt AS below",
-            *[
-                f"(sum(cnt) OVER (PARTITION BY batch_no) * {percent} + 99) DIV 100 AS {name}"
-                for name, percent in DELAY_PERCENTILES.items()
-            ],
-        )
-        .where(" OR ".join(map(holds, names)))
-        .selectExpr("batch_no", "bucket", *[f"{name} - below AS {name}" for name in names])
-    )
-    candidates = delays.select("batch_no", "bucket", "delay", "event_time")
-    return (
-        spread_join(candidates, written(wanted), ["batch_no", "bucket"])
-        .groupBy("batch_no", "bucket", "delay", *names)
+    Spellings belong together if they differ only in case, padding or Unicode form. The events are
+    counted per exact spelling first, so the slower comparison sees each spelling once.
+    """
+    spellings = (
+        events.unpivot([], list(FREE_TEXT_FIELDS), "field", "spelling")
+        .where(present("spelling"))
+        .groupBy("field", "spelling")
         .agg(F.count("*").alias("cnt"))
-        .selectExpr("*", "sum(cnt) OVER (PARTITION BY batch_no, bucket ORDER BY delay) - cnt AS below")
-        .groupBy("batch_no")
-        .agg(*[F.expr(f"max(delay) FILTER (WHERE {holds(name)}) AS {name}") for name in names])
+        .withColumn("word", F.collate(F.trim("spelling"), "UNICODE_CI"))
     )
-
-
-def _with_high_water(batches: DataFrame) -> DataFrame:
-    """Add the running maximum of ``newest``, within blocks of batches and then across them."""
-    blocked = batches.withColumn("block", floor_div(F.col("batch_no"), _BATCHES_PER_BLOCK))
-    before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = (
-        blocked.groupBy("block")
-        .agg(F.max("newest").alias("newest"))
-        .select("block", F.max("newest").over(before).alias("earlier"))
+    most_frequent = F.min(F.struct(-F.col("cnt"), "spelling"))["spelling"]
+    usual = spellings.groupBy("field", "word").agg(most_frequent.alias("usual"))
+    return (
+        spellings.join(usual, ["field", "word"])
+        .where("spelling != usual")
+        .select("field", "spelling", "cnt", "usual")
     )
-    so_far = F.max("newest").over(Window.partitionBy("block").orderBy("batch_no"))
-    return blocked.join(earlier, "block").withColumn("high_water", F.greatest("earlier", so_far))

@@ -16,7 +16,8 @@ from marketweave.operators.joins import spread_join
 
 
 def _offers(events: DataFrame) -> DataFrame:
-    return events.where(present("seller_id", "product_id")).select("seller_id", "product_id").distinct()
+    offer = ("seller_id", "product_id")
+    return events.where(present(*offer)).select(*offer).distinct()
 
 
 def buyer_seller_links(events: DataFrame) -> DataFrame:

@@ -123,7 +123,8 @@ def bursts(
     )
     own_stretch = floor_div(number, _WINDOWS_PER_STRETCH)
     stretches = F.sequence(own_stretch, floor_div(number + lookback, _WINDOWS_PER_STRETCH))
-    before = Window.partitionBy("action_type", "stretch").orderBy(number).rangeBetween(-lookback, -1)
+    in_stretch = Window.partitionBy("action_type", "stretch").orderBy(number)
+    before = in_stretch.rangeBetween(-lookback, -1)
     return (
         counts.withColumn("stretch", F.explode(stretches))
         .withColumn("prior_cnt", or_zero(F.sum("opening").over(before)))

@@ -1,22 +1,32 @@
-"""Session set-up. The library works with any classic session; these settings suit it best."""
+"""Session set-up and task sizing. Any classic session works; these settings suit the jobs best."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from math import ceil
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Streams and iterations take checkpoints all the time; Spark then frees those no longer used.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the call site of each column expression is a real cost when every micro-batch
-    # and every iteration builds a new plan.
+    # Every micro-batch and iteration builds a plan much like the last. It should find its
+    # generated code still compiled, and not record the call site of each column expression.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For streams and iterations, which run many small plans: equal stages share one compiled class,
+# and listeners get each plan in its short form.
+REPEATED_PLAN_SETTINGS = {
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
+
+# Fewer narrow rows than the first are not worth a task; more than the second overload one.
 MIN_ROWS_PER_TASK = 25_000
 MAX_ROWS_PER_TASK = 2_000_000
 
@@ -30,19 +40,28 @@ def session_builder(app_name: str = "marketweave") -> SparkSession.Builder:
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the duration of a block, then put the earlier ones back."""
     before = {key: spark.conf.get(key, None) for key in values}
+    changed = [key for key in values if before[key] != values[key]]
     try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
+        for key in changed:
+            spark.conf.set(key, values[key])
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
+        for key in changed:
+            if before[key] is None:
                 spark.conf.unset(key)
             else:
-                spark.conf.set(key, value)
+                spark.conf.set(key, before[key])
 
 
 def partitions_for(spark: SparkSession, rows: int) -> int:
     """Tasks for this many narrow rows: every core if there is work for it, none overloaded."""
     busy_cores = min(spark.sparkContext.defaultParallelism, ceil(rows / MIN_ROWS_PER_TASK))
     return max(1, busy_cores, ceil(rows / MAX_ROWS_PER_TASK))
+
+
+def fitted(rows: DataFrame, count: int) -> DataFrame:
+    """The rows as they are, or in one partition if their ``count`` is too small to share out.
+
+    Spark plans no shuffles over a single partition, which keeps a quiet stream's latency low.
+    """
+    return rows.coalesce(1) if count <= MIN_ROWS_PER_TASK else rows

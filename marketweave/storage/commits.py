@@ -4,6 +4,8 @@ import json
 from typing import Any
 from uuid import uuid4
 
+from pyspark.sql import DataFrame, SparkSession
+
 from marketweave.storage.files import Folder
 
 # Where a write stands in its stream: the micro-batch id, then the delivery within it, if any.
@@ -14,7 +16,6 @@ class CommitLog:
     """Small numbered JSON files in ``<folder>/commits``, from one writer at a time."""
 
     def __init__(self, folder: Folder):
-        self.path = folder / "commits"
         self._folder = folder
         self._count = 0
         self._head: dict[str, Any] = {}
@@ -42,6 +43,10 @@ class CommitLog:
         """Every commit, oldest first."""
         return [self._read(number + 1) for number in range(self.head().get("number", 0))]
 
+    def as_rows(self, spark: SparkSession, layout: str) -> DataFrame:
+        """One row per commit, with the entries that ``layout`` names."""
+        return spark.read.schema(layout).json([self._folder / "commits"] if self.head() else [])
+
     def covers(self, step: Step | None) -> bool:
         """Whether this step of the stream is already committed, so that a retry must skip it."""
         done = self.head().get("step")

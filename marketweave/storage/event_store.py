@@ -63,7 +63,8 @@ class EventStore:
 
     def inventory(self) -> DataFrame:
         """Per hour and store, the number of rows and their oldest and newest time."""
-        live, archive = (self.read(name).withColumn("store", F.lit(name)) for name in (LIVE, ARCHIVE))
+        live = self.read(LIVE).withColumn("store", F.lit(LIVE))
+        archive = self.read(ARCHIVE).withColumn("store", F.lit(ARCHIVE))
         return (
             live.unionByName(archive)
             .groupBy("hour_start", "store")

@@ -1,14 +1,43 @@
-"""Parquet output whose timestamps later scans can skip by."""
+"""Writing and reading the Parquet folders that all stored results are made of."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketweave.session import settings
 
 # Spark's default timestamp encoding has no statistics, so time filters would read every file.
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+# The columns of a table, as a type or in DDL form such as "id string, cnt bigint".
+Layout = StructType | str
+
+
+def as_schema(layout: Layout) -> StructType:
+    """A layout as a new type, which the caller is free to extend."""
+    return StructType.fromDDL(layout) if isinstance(layout, str) else StructType(list(layout))
+
 
-def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
-    """Write the rows to a folder that does not exist yet."""
+def no_rows(spark: SparkSession, layout: Layout) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
+    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in as_schema(layout)]
+    return spark.range(1).select(*columns).limit(0)
+
+
+def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> int:
+    """Write the rows to a folder that does not exist yet, and return their number."""
+    written = Observation()
+    counted = rows.observe(written, F.expr("count(*) AS rows"))
     with settings(rows.sparkSession, PARQUET_SETTINGS):
-        rows.write.parquet(path, partitionBy=list(partition_by))
+        counted.write.parquet(path, partitionBy=list(partition_by))
+    return written.get["rows"]
+
+
+def read_parquet(spark: SparkSession, base: str, names: Sequence[str], layout: Layout) -> DataFrame:
+    """The rows in some subfolders of ``base``. Each ``key=value`` in their paths is a column."""
+    if not names:
+        return no_rows(spark, layout)
+    reader = spark.read.schema(layout).option("basePath", base)
+    return reader.parquet(*[f"{base}/{name}" for name in names])

@@ -3,16 +3,20 @@
 import atexit
 import shutil
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from marketweave.session import fitted
 from marketweave.storage.files import Folder, OwnFolder
 from marketweave.storage.parquet import write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_made: list[OwnFolder] = []
+_made_in_scope: ContextVar[list[OwnFolder]] = ContextVar("scratch folders")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -27,24 +31,36 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="marketweave-")
-        atexit.register(shutil.rmtree, root, ignore_errors=True)
+        root = _temporary_root()
     if not in_use:
         context.setCheckpointDir(root)
     return root
 
 
+def _temporary_root() -> str:
+    made = tempfile.mkdtemp(prefix="marketweave-")
+    atexit.register(shutil.rmtree, made, ignore_errors=True)
+    return made
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """The path of a new folder in the shared root, which lasts until ``release_scratch``."""
+    """The path of a new folder in the shared root. It lasts to the end of the ``scratch_scope``."""
     folder = Folder(spark, shared_root(spark)).new_subfolder(label)
-    _made.append(folder)
+    _made_in_scope.get([]).append(folder)
     return folder.path
 
 
-def release_scratch() -> None:
-    """Remove the scratch folders that this process made, once their results have been used."""
-    while _made:
-        _made.pop().remove()
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made in a block as it ends. Those made outside any block stay."""
+    made: list[OwnFolder] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            folder.remove()
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -53,19 +69,30 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def measured(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint the rows and, in the same pass, evaluate some aggregates over them."""
-    observation = Observation()
-    named = [metric.alias(name) for name, metric in metrics.items()]
-    return checkpointed(rows.observe(observation, *named)), observation.get
-
-
 def written(rows: DataFrame) -> DataFrame:
     """Compute the rows now and cut their lineage with a Parquet table.
 
     Dearer than a checkpoint to start, but compact, readable by column, and of a size that the
     planner knows, which suits results that are read several times or joined.
     """
+    return _written(rows)[0]
+
+
+def staged(rows: DataFrame) -> DataFrame:
+    """As ``written``, and ``fitted`` to their number: for the narrow rows of a micro-batch."""
+    return fitted(*_written(rows))
+
+
+def _written(rows: DataFrame) -> tuple[DataFrame, int]:
     path = scratch_folder(rows.sparkSession, "rows")
-    write_parquet(rows, path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    count = write_parquet(rows, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), count
+
+
+def measured(
+    rows: DataFrame, keep: Callable[[DataFrame], DataFrame] = checkpointed, /, **metrics: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Store the rows with ``keep`` and, in the same pass, evaluate some aggregates over them."""
+    observation = Observation()
+    named = [metric.alias(name) for name, metric in metrics.items()]
+    return keep(rows.observe(observation, *named)), observation.get

@@ -1,29 +1,30 @@
 """Published graph snapshots: stats, vertices and edges that become current together."""
 
 from dataclasses import dataclass
-from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from marketweave.functions.times import instant
-from marketweave.model import COUNTERS
+from marketweave.model import COUNTERS, SECTION_COLUMNS, VERTEX_COUNTERS
 from marketweave.operators import graph
 from marketweave.operators.activity import headline_counters
-from marketweave.operators.documents import SECTION_COLUMNS
+from marketweave.operators.documents import stack_sections
+from marketweave.operators.joins import spread_join
 from marketweave.storage.commits import CommitLog, Step
 from marketweave.storage.files import Folder
-from marketweave.storage.parquet import write_parquet
-from marketweave.storage.table import no_rows
+from marketweave.storage.parquet import read_parquet, write_parquet
 
-_LAYOUT = f"""
-    batch_no bigint, snapshot_time timestamp,
-    {", ".join(f"{name} bigint" for name in COUNTERS)},
+_STAMP = ("batch_no", "snapshot_time")
+_ENTRY_LAYOUT = """
     id string, type string, label string, in_degree bigint, out_degree bigint, degree bigint,
-    src string, dst string, relationship string, price double
+    src string, dst string, relationship string, price double, snapshot string, section string
 """
+_COMMIT_LAYOUT = f"""batch struct<
+    batch_no: bigint, events_read: bigint, snapshot: string, moment: bigint,
+    {", ".join(f"{name}: bigint" for name in COUNTERS)}
+>"""
 
 
 @dataclass(frozen=True)
@@ -40,14 +41,13 @@ class Snapshot:
         stats = headline_counters(events).select(*COUNTERS)
         return cls(stats, graph.vertex_degrees(events), graph.edges(events))
 
-    def entries(self) -> DataFrame:
-        """All three tables in one, told apart by ``section``; the other columns are null."""
-        parts = (getattr(self, name).withColumn("section", F.lit(name)) for name in SECTION_COLUMNS)
-        return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
-
 
 class SnapshotStore:
-    """Every snapshot that a stream published, one folder each, and which of them is current."""
+    """Every snapshot that a stream published, and which of them is current.
+
+    Vertices and edges are Parquet files in ``snapshot=<name>/section=<vertices or edges>``. The
+    stats are in the JSON commit that names that folder, and so makes all three current at once.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
@@ -59,52 +59,71 @@ class SnapshotStore:
         return self._log.covers(step)
 
     def publish(
-        self, snapshot: Snapshot, step: Step, batch_no: int, moment: int, events_read: int
+        self, events: DataFrame, moment: int, step: Step, batch_no: int, events_read: int
     ) -> None:
-        """Write the three tables in one parallel job, then make them current in one step."""
+        """Make the graph of these events, as of ``moment``, the current snapshot."""
         if self.covers(step):
             return
-        head, folder = self._log.head(), self._folder.new_subfolder(f"snapshot-{batch_no}")
-        stamp = {"batch_no": F.lit(batch_no).cast("long"), "snapshot_time": instant(moment)}
-        write_parquet(snapshot.entries().withColumns(stamp), folder.path, "section")
-        batch = {"batch_no": batch_no, "events_read": events_read, "snapshot": folder.name}
-        self._log.commit(head, step, batch=batch, current=folder.name)
+        head, folder = self._log.head(), self._folder.new_subfolder(f"snapshot={batch_no}")
+        batch = {
+            "batch_no": batch_no,
+            "events_read": events_read,
+            "snapshot": folder.name.removeprefix("snapshot="),
+            "moment": moment,
+            **_write_graph(events, folder.path),
+        }
+        self._log.commit(head, step, batch=batch, current=batch)
 
     def pass_over(self, step: Step, batch_no: int, events_read: int) -> None:
         """Record a batch that has no snapshot. The current one stays."""
         if not self.covers(step):
-            batch = {"batch_no": batch_no, "events_read": events_read, "snapshot": None}
+            batch = {"batch_no": batch_no, "events_read": events_read}
             self._log.commit(self._log.head(), step, batch=batch)
 
     def current(self) -> Snapshot:
         """The newest snapshot; before the first, zero counters without a time and empty tables."""
-        name = self._log.head().get("current")
-        if name:
-            return self._read([name])
-        empty = self._read([])
-        zeros = empty.stats.agg(*[F.max(name).alias(name) for name in empty.stats.columns])
-        return Snapshot(zeros.fillna(0, list(COUNTERS)), empty.vertices, empty.edges)
+        batch = self._log.head().get("current", {})
+        stamp = {
+            "batch_no": F.lit(batch.get("batch_no")).cast("long"),
+            "snapshot_time": instant(batch.get("moment")),
+        }
+        counters = {name: F.lit(batch.get(name, 0)).cast("long") for name in COUNTERS}
+        stats = self._spark.range(1, numPartitions=1).withColumns(stamp | counters)
+        return _as_tables(stats, self._entries([batch]).withColumns(stamp))
 
     def history(self) -> Snapshot:
         """All snapshots together; ``batch_no`` and ``snapshot_time`` tell their rows apart."""
-        return self._read([batch["snapshot"] for batch in self._batches() if batch["snapshot"]])
+        stats = self.batches().where("snapshot IS NOT NULL")
+        entries = self._entries([commit["batch"] for commit in self._log.history()])
+        stamped = spread_join(entries, stats.select("snapshot", *_STAMP), ["snapshot"])
+        return _as_tables(stats, stamped)
 
     def batches(self) -> DataFrame:
-        """One row per recorded batch: its ``events_read``, and its snapshot's stats if it has one."""
-        reader = self._spark.read.schema("batch struct<batch_no: bigint, events_read: bigint>")
-        logged = reader.json([self._log.path] if self._log.head() else [])
-        return logged.select("batch.*").join(self.history().stats, "batch_no", "left")
-
-    def _batches(self) -> list[dict[str, Any]]:
-        return [commit["batch"] for commit in self._log.history()]
-
-    def _read(self, names: list[str]) -> Snapshot:
-        schema = StructType.fromDDL(_LAYOUT)
-
-        def section(name: str) -> DataFrame:
-            paths = [self._folder / f"{snapshot}/section={name}" for snapshot in names]
-            reader = self._spark.read.schema(schema)
-            rows = reader.parquet(*paths) if paths else no_rows(self._spark, schema)
-            return rows.select("batch_no", "snapshot_time", *SECTION_COLUMNS[name])
-
-        return Snapshot(*map(section, SECTION_COLUMNS))
+        """One row per recorded batch: its ``events_read``, and the stats of its snapshot if any."""
+        logged = self._log.as_rows(self._spark, _COMMIT_LAYOUT).select("batch.*")
+        return logged.withColumn("snapshot_time", F.timestamp_micros("moment")).drop("moment")
+
+    def _entries(self, batches: list[dict[str, Any]]) -> DataFrame:
+        names = [f"snapshot={batch['snapshot']}" for batch in batches if "snapshot" in batch]
+        return read_parquet(self._spark, self._folder.path, names, _ENTRY_LAYOUT)
+
+
+def _write_graph(events: DataFrame, path: str) -> dict[str, int]:
+    """Write vertices and edges in one job, and return the counters, which are taken on the way."""
+    actions_written, vertices_written = Observation(), Observation()
+    per_type = [f"count_if(type = '{kind}') AS {name}" for kind, name in VERTEX_COUNTERS.items()]
+    all_actions = F.count("*").alias("total_active_interactions")
+    actions = graph.action_edges(events).observe(actions_written, all_actions)
+    entries = stack_sections(
+        vertices=graph.vertex_degrees(events).observe(vertices_written, *map(F.expr, per_type)),
+        edges=actions.unionByName(graph.offer_edges(events)),
+    )
+    write_parquet(entries, path, "section")
+    return actions_written.get | vertices_written.get
+
+
+def _as_tables(stats: DataFrame, entries: DataFrame) -> Snapshot:
+    def section(name: str) -> DataFrame:
+        return entries.where(F.col("section") == name).select(*_STAMP, *SECTION_COLUMNS[name])
+
+    return Snapshot(stats.select(*_STAMP, *COUNTERS), section("vertices"), section("edges"))

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from marketweave.model import COUNTERS, EDGE_SCHEMA, STATS_SCHEMA, VERTEX_SCHEMA
-from marketweave.operators.documents import SECTION_COLUMNS
+from marketweave.model import COUNTERS, EDGE_SCHEMA, SECTION_COLUMNS, STATS_SCHEMA, VERTEX_SCHEMA
 from marketweave.storage.files import Folder
 from marketweave.storage.snapshots import Snapshot
 
@@ -81,6 +80,7 @@ def read_state_document(spark: SparkSession, path: str, name: str = DOCUMENT_NAM
         parsed = F.array(F.from_json("line", _ENTRY_SCHEMAS[section]))
         return lines_of(section).select(F.inline(parsed)).toDF(*SECTION_COLUMNS[section])
 
-    opening = F.from_json(F.concat("line", F.lit("}")), StructType([StructField("stats", STATS_SCHEMA)]))
+    opening_schema = StructType([StructField("stats", STATS_SCHEMA)])
+    opening = F.from_json(F.concat("line", F.lit("}")), opening_schema)
     stats = lines_of("stats").select(opening["stats"].alias("stats")).select("stats.*")
     return Snapshot(stats, entries("vertices"), entries("edges"))

@@ -4,29 +4,42 @@ Plain Parquet folders can do none of these safely across a crash. Here each writ
 folder, a *layer*, and a commit marker lists the layers that make up the table. An upsert writes
 only the changed rows, so its cost follows the batch and not the table; readers take each key's
 newest version, and layers are folded together before there are many.
+
+This is the library's only stand-in for ``MERGE INTO``: on a cluster with a table format that has
+it, this class is the one place to change.
 """
 
 from collections import deque
 from collections.abc import Callable, Sequence
-from typing import Any
+from typing import Any, TypedDict
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketweave.operators.joins import matching
+from marketweave.session import fitted
 from marketweave.storage.commits import CommitLog, Step
 from marketweave.storage.files import Folder, OwnFolder
-from marketweave.storage.parquet import write_parquet
+from marketweave.storage.parquet import Layout, as_schema, read_parquet, write_parquet
+from marketweave.storage.scratch import staged
 
+# Layers are folded when there are this many, and removed this many commits after their last use.
 MAX_LAYERS = 16
 GRACE_COMMITS = 16
 
 Narrowing = Callable[[DataFrame], DataFrame]
 
 
+class Layer(TypedDict):
+    """One write: its folder within the table, and the number of rows in it."""
+
+    name: str
+    rows: int
+
+
 class Table:
-    """The table stored at ``path``.
+    """The table stored at ``path``, with one writer at a time.
 
     ``keys`` allow upserts, and ``schema`` allows reading before the first write. Both are kept
     with the table, so ``Table(spark, path).read()`` is enough to read one. Every write takes a
@@ -35,17 +48,13 @@ class Table:
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Sequence[str] = (),
-        schema: StructType | str | None = None,
+        self, spark: SparkSession, path: str, keys: Sequence[str] = (), schema: Layout | None = None
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._log = CommitLog(self._folder)
         self._keys = list(keys)
-        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._first_schema = schema
         self._own_layers: dict[str, OwnFolder] = {}
         self._retired: deque[list[OwnFolder]] = deque()
 
@@ -59,25 +68,37 @@ class Table:
         """The latest value of every note."""
         return self._log.head().get("notes", {})
 
-    def covers(self, step: Step) -> bool:
+    @property
+    def stored_rows(self) -> int:
+        """The number of rows on file. With keys, that includes versions since overwritten."""
+        return sum(layer["rows"] for layer in self._log.head().get("layers", []))
+
+    def note_history(self, layout: str) -> DataFrame:
+        """One row per write, with the notes that ``layout`` names as they were after it."""
+        return self._log.as_rows(self._spark, f"notes struct<{layout}>").select("notes.*")
+
+    def covers(self, step: Step | None) -> bool:
         """Whether this step of the stream has been written."""
         return self._log.covers(step)
 
     def read(self, only: Narrowing | None = None) -> DataFrame:
-        """The current rows. ``only`` picks rows by their keys before versions are compared."""
-        head = self._log.head()
-        rows = self._newest(head, head.get("layers", []), only)
-        return rows.where("NOT _deleted").drop("_version", "_deleted")
+        """The current rows.
+
+        ``only`` narrows the scan before versions are compared, so that a lookup does not shuffle
+        the table. With any version of a row it must keep the later ones, as a filter on keys does.
+        """
+        rows = self._newest_versions(self._log.head().get("layers", []), only)
+        return rows.where("NOT _deleted").drop("_deleted")
 
     def replace(self, rows: DataFrame, step: Step | None = None, **notes: Any) -> None:
         """Make these rows the whole table."""
-        self._write(rows.withColumn("_deleted", F.lit(False)), step, notes, keep_layers=False)
+        self._write(_marked(rows), step, notes, keep_layers=False)
 
     def append(self, rows: DataFrame, step: Step | None = None, **notes: Any) -> None:
         """Add rows to a table without keys."""
         if self.keys:
             raise ValueError("a table with keys takes upserts, not appends")
-        self._write(rows.withColumn("_deleted", F.lit(False)), step, notes)
+        self._write(_marked(rows), step, notes)
 
     def upsert(
         self,
@@ -86,57 +107,56 @@ class Table:
         instead_of: DataFrame | None = None,
         **notes: Any,
     ) -> None:
-        """Insert or overwrite rows, one per key, and delete the other keys of ``instead_of``."""
+        """Insert or overwrite rows, one per key, and delete the other rows of ``instead_of``."""
         if not self.keys:
             raise ValueError("a table without keys takes appends, not upserts")
-        changes = rows.withColumn("_deleted", F.lit(False))
+        changes = _marked(rows)
         if instead_of is not None:
-            deletes = instead_of.select(*self.keys, F.lit(True).alias("_deleted"))
-            changes = changes.unionByName(deletes, allowMissingColumns=True)
+            changes = changes.unionByName(_marked(instead_of, deleted=True))
         self._write(changes, step, notes)
 
     def merge(
         self, changes: DataFrame, combine: Sequence[Column], step: Step | None = None, **notes: Any
     ) -> None:
         """Upsert ``changes``, folded into the stored rows of the same keys by ``combine``."""
-        keys = self.keys
-        changes.persist()
-        try:
-            stored = self.read(lambda rows: matching(rows, changes, keys))
-            both = changes.unionByName(stored, allowMissingColumns=True)
-            self.upsert(both.groupBy(*keys).agg(*combine), step, **notes)
-        finally:
-            changes.unpersist()
-
-    def _newest(self, head: dict, layers: list[dict], only: Narrowing | None = None) -> DataFrame:
-        if head:
+        if self.covers(step):
+            return
+        keys, changes = self.keys, staged(changes)
+        stored = self.read(lambda rows: matching(rows, changes, keys))
+        both = changes.unionByName(stored, allowMissingColumns=True)
+        self.upsert(both.groupBy(*keys).agg(*combine), step, **notes)
+
+    def _stored_schema(self) -> StructType:
+        if head := self._log.head():
             schema = StructType.fromJson(head["schema"])
-        elif self._schema is not None:
-            schema = StructType(list(self._schema)).add("_deleted", "boolean")
+        elif self._first_schema is not None:
+            schema = as_schema(self._first_schema).add("_deleted", "boolean")
         else:
             raise FileNotFoundError(f"no table has been written to {self._folder.path}")
-        schema.add("_version", "long")
-        if layers:
-            paths = [self._folder / layer["name"] for layer in layers]
-            rows = self._spark.read.schema(schema).parquet(*paths)
-        else:
-            rows = no_rows(self._spark, schema)
-        rows = only(rows) if only else rows
-        if len(layers) <= 1 or not self.keys:
-            return rows
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"), "_deleted")
-        ranked = rows.withColumn("_place", F.row_number().over(newest_first))
-        return ranked.where("_place = 1").drop("_place")
+        return schema.add("layer_id", "string").add("layer_no", "long")
+
+    def _newest_versions(self, layers: list[Layer], only: Narrowing | None = None) -> DataFrame:
+        """Each key's last row in these layers, deletions included."""
+        names = [layer["name"] for layer in layers]
+        rows = read_parquet(self._spark, self._folder.path, names, self._stored_schema())
+        rows = fitted(rows.drop("layer_id"), sum(layer["rows"] for layer in layers))
+        if only:
+            rows = only(rows)
+        if len(layers) > 1 and self.keys:
+            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("layer_no"), "_deleted")
+            rows = rows.withColumn("_place", F.row_number().over(newest_first)).where("_place = 1")
+        return rows.drop("layer_no", "_place")
 
     def _write(
         self, changes: DataFrame, step: Step | None, notes: dict, keep_layers: bool = True
     ) -> None:
-        if self._log.covers(step):
+        if self.covers(step):
             return
         head = self._log.head()
-        version = F.lit(head.get("number", 0) + 1).cast("long")
-        layers = self._folded(head) if keep_layers else []
-        layers = [*layers, self._new_layer(changes.withColumn("_version", version))]
+        number = head.get("number", 0)
+        earlier = self._folded(head.get("layers", []), number) if keep_layers else []
+        added = self._new_layer(changes, number + 1)
+        layers = [layer for layer in (*earlier, added) if layer["rows"]]
         self._log.commit(
             head,
             step,
@@ -147,36 +167,35 @@ class Table:
         )
         self._retire_all_but(layers)
 
-    def _new_layer(self, rows: DataFrame) -> dict:
-        layer = self._folder.new_subfolder("layer")
-        self._own_layers[layer.name] = layer
-        write_parquet(rows, layer.path)
-        return {"name": layer.name, "bytes": self._folder.size(layer.name)}
+    def _new_layer(self, rows: DataFrame, number: int) -> Layer:
+        folder = self._folder.new_subfolder(f"layer_id={number}")
+        name = f"{folder.name}/layer_no={number}"
+        self._own_layers[name] = folder
+        return Layer(name=name, rows=write_parquet(rows, self._folder / name))
 
-    def _folded(self, head: dict) -> list[dict]:
+    def _folded(self, layers: list[Layer], number: int) -> list[Layer]:
         """Fold the newer layers into one if there are too many, sparing those that dwarf them."""
-        layers = head.get("layers", [])
         if len(layers) < MAX_LAYERS:
             return layers
-        sizes, spared = [layer["bytes"] for layer in layers], 0
+        sizes, spared = [layer["rows"] for layer in layers], 0
         while spared < len(layers) - 2 and sizes[spared] > sum(sizes[spared + 1 :]):
             spared += 1
-        rows = self._newest(head, layers[spared:])
-        return [*layers[:spared], self._new_layer(rows if spared else rows.where("NOT _deleted"))]
+        rows = self._newest_versions(layers[spared:])
+        # A deletion has to stay for as long as an older layer may hold its row.
+        kept = rows if spared else rows.where("NOT _deleted")
+        return [*layers[:spared], self._new_layer(kept, number)]
 
-    def _retire_all_but(self, layers: list[dict]) -> None:
+    def _retire_all_but(self, layers: list[Layer]) -> None:
         """Remove this writer's own replaced layers, after a grace period for running readers."""
         replaced = self._own_layers.keys() - {layer["name"] for layer in layers}
         self._retired.append([self._own_layers.pop(name) for name in replaced])
         if len(self._retired) > GRACE_COMMITS:
-            for layer in self._retired.popleft():
-                layer.remove()
+            for folder in self._retired.popleft():
+                folder.remove()
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty DataFrame that the optimizer knows to be empty."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(*columns).limit(0)
+def _marked(rows: DataFrame, deleted: bool = False) -> DataFrame:
+    return rows.withColumn("_deleted", F.lit(deleted))
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:

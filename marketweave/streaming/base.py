@@ -1,18 +1,21 @@
 """What all streaming jobs share: a folder, a checkpoint, and exactly-once handling of batches."""
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from collections.abc import Collection
+from dataclasses import dataclass, replace
 from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from marketweave.model import EVENT_FIELDS
-from marketweave.session import settings
+from marketweave.session import REPEATED_PLAN_SETTINGS, fitted, settings
 from marketweave.storage.commits import Step
 from marketweave.storage.files import Folder
 from marketweave.storage.parquet import PARQUET_SETTINGS
+from marketweave.storage.scratch import scratch_scope
+
+_STREAM_SETTINGS = PARQUET_SETTINGS | REPEATED_PLAN_SETTINGS
 
 # A rename on a mounted disk is atomic as it is; Spark's default starts processes to make sure.
 _MOUNTED_DISK_SETTINGS = {
@@ -22,6 +25,19 @@ _MOUNTED_DISK_SETTINGS = {
     )
 }
 
+# What is worth knowing about a batch before working on it, by the column that tells it.
+_FACTS_BY_COLUMN = {
+    "event_time": (
+        "unix_micros(min(event_time)) AS oldest",
+        "unix_micros(max(event_time)) AS newest",
+    ),
+    "batch_no": (
+        "collect_set(batch_no) AS deliveries",
+        "count_if(batch_no IS NULL) AS unnumbered",
+    ),
+    "blank": ("count_if(blank) AS blank_lines",),
+}
+
 
 class StreamJob(ABC):
     """A streaming query whose checkpoint and outputs lie together in the folder ``path``.
@@ -30,10 +46,9 @@ class StreamJob(ABC):
     repeats the unfinished micro-batch, and each output skips the steps that it already has.
     """
 
-    # The input columns that the job reads, and the SQL settings that its query runs with.
+    # The input columns that the job needs, and those that it uses if the input has them.
     columns: ClassVar[tuple[str, ...]] = EVENT_FIELDS
     optional_columns: ClassVar[tuple[str, ...]] = ()
-    sql_settings: ClassVar[dict[str, str]] = {}
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -46,9 +61,14 @@ class StreamJob(ABC):
         writer = self.writer(stream.select(*self.columns, *offered))
         writer = writer.option("checkpointLocation", self.folder / "checkpoint")
         for_disk = _MOUNTED_DISK_SETTINGS if self.folder.is_mounted else {}
-        with settings(self.spark, PARQUET_SETTINGS | for_disk | self.sql_settings):
+        # A query copies the session's settings as it starts, so these stay its own.
+        with settings(self.spark, _STREAM_SETTINGS | for_disk | self.sql_settings()):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
+    def sql_settings(self) -> dict[str, str]:
+        """The settings that this job's query runs with, on top of the session's."""
+        return {}
+
     @abstractmethod
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """The query from the input stream to the job's outputs, ready to start."""
@@ -58,36 +78,62 @@ class StreamJob(ABC):
         """What the job has stored so far."""
 
 
+@dataclass(frozen=True)
+class Batch:
+    """Rows that arrived together, with what one pass over them found.
+
+    Attributes:
+        rows: the rows, cached while the batch is being worked on.
+        step: the batch's place in the stream, which outputs recognise a repeat by.
+        size: the number of rows.
+        oldest, newest: the range of their event times in epoch microseconds, if they have any.
+        deliveries: their distinct ``batch_no``.
+        unnumbered: how many have a null ``batch_no``.
+        blank_lines: how many stand for blank feed lines, which are no events.
+    """
+
+    rows: DataFrame
+    step: Step
+    size: int
+    oldest: int | None = None
+    newest: int | None = None
+    deliveries: Collection[int] = ()
+    unnumbered: int = 0
+    blank_lines: int = 0
+
+    @classmethod
+    def of(cls, rows: DataFrame, step: Step, row_weight: int = 1) -> "Batch":
+        """Measure the rows in a single job."""
+        wanted = [fact for name in rows.columns for fact in _FACTS_BY_COLUMN.get(name, ())]
+        with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+            facts = rows.selectExpr("count(*) AS size", *wanted).first().asDict()
+        return cls(fitted(rows, facts["size"] * row_weight), step, **facts)
+
+
 class BatchJob(StreamJob):
     """A job that keeps its state in stored tables and updates them from each micro-batch.
 
     This suits state that no watermark may drop, or that readers need to query.
     """
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        def on_batch(rows: DataFrame, batch_id: int) -> None:
-            rows.persist()
-            try:
-                self.apply(rows, (batch_id,))
-            finally:
-                rows.unpersist()
+    # The work that one input row makes, in events.
+    row_weight: ClassVar[int] = 1
 
-        return stream.writeStream.foreachBatch(on_batch)
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.foreachBatch(self.process)
 
-    @abstractmethod
-    def apply(self, rows: DataFrame, step: Step) -> None:
+    def process(self, rows: DataFrame, batch_id: int) -> None:
         """Take in one micro-batch. Doing so again, wholly or after a failure, is harmless."""
+        rows.persist()
+        try:
+            with scratch_scope():
+                self.apply(Batch.of(rows, (batch_id,), self.row_weight))
+        finally:
+            rows.unpersist()
 
-
-@dataclass(frozen=True)
-class Delivery:
-    """The events that arrived under one ``batch_no``, and their newest time in microseconds."""
-
-    batch_no: int
-    events: DataFrame
-    count: int
-    newest: int | None
-    step: Step
+    @abstractmethod
+    def apply(self, batch: Batch) -> None:
+        """Update the job's tables, passing ``batch.step`` to every write."""
 
 
 class DeliveryJob(BatchJob):
@@ -99,17 +145,21 @@ class DeliveryJob(BatchJob):
 
     columns = (*EVENT_FIELDS, "batch_no")
 
-    def apply(self, rows: DataFrame, step: Step) -> None:
-        number = F.coalesce("batch_no", F.lit(step[0]))
-        size = F.expr("count_if(NOT blank)" if "blank" in rows.columns else "count(*)")
-        waiting = rows.groupBy(number).agg(size, F.expr("unix_micros(max(event_time))")).collect()
-        for batch_no, count, newest in sorted(waiting):
-            events = rows.where(number == batch_no) if len(waiting) > 1 else rows
-            self.take(Delivery(batch_no, events.drop("batch_no"), count, newest, (*step, batch_no)))
+    def apply(self, batch: Batch) -> None:
+        (batch_id,) = batch.step
+        rows, numbers = batch.rows, set(batch.deliveries)
+        if batch.unnumbered:
+            rows, numbers = rows.fillna(batch_id, ["batch_no"]), numbers | {batch_id}
+        for batch_no in sorted(numbers):
+            step = (batch_id, batch_no)
+            if len(numbers) == 1:
+                self.take(batch_no, replace(batch, rows=rows, step=step))
+            else:
+                self.take(batch_no, Batch.of(rows.where(f"batch_no = {batch_no}"), step))
 
     @abstractmethod
-    def take(self, delivery: Delivery) -> None:
-        """Take in one delivery. Doing so again, wholly or after a failure, is harmless."""
+    def take(self, batch_no: int, delivery: Batch) -> None:
+        """Update the job's tables from one delivery, passing ``delivery.step`` to every write."""
 
 
 def latest(*moments: int | None) -> int | None:

@@ -11,10 +11,9 @@ from marketweave.model import ACTIVE_SPAN, INTENT, INTENT_HORIZON, PURCHASE
 from marketweave.operators.demand import PAIR, moments_of, settle_intents
 from marketweave.operators.joins import matching, spread_join
 from marketweave.operators.timeline import unite_spans
-from marketweave.storage.commits import Step
-from marketweave.storage.scratch import checkpointed, measured
+from marketweave.storage.scratch import measured, staged
 from marketweave.storage.table import Table
-from marketweave.streaming.base import BatchJob, latest
+from marketweave.streaming.base import Batch, BatchJob
 
 
 class UserVisits(BatchJob):
@@ -30,42 +29,56 @@ class UserVisits(BatchJob):
     def __init__(self, spark: SparkSession, path: str, gap: timedelta = ACTIVE_SPAN):
         super().__init__(spark, path)
         self._gap = gap
-        layout = """user_id string, first_time timestamp, last_time timestamp,
+        visits = """user_id string, first_time timestamp, last_time timestamp,
             cnt bigint, products bigint, purchases bigint"""
-        self._visits = Table(spark, self.folder / "visits", ["user_id", "first_time"], layout)
-        self._touches = Table(spark, self.folder / "touches")
+        touches = "user_id string, time_step bigint, product_id string"
+        self._visits = Table(spark, self.folder / "visits", ["user_id", "first_time"], visits)
+        self._touches = Table(spark, self.folder / "touches", schema=touches)
 
-    def apply(self, rows: DataFrame, step: Step) -> None:
-        if self._visits.covers(step):
+    def apply(self, batch: Batch) -> None:
+        if batch.oldest is None or self._visits.covers(batch.step):
             return
-        events = rows.where(present("user_id", "event_time"))
+        events = batch.rows.where(present("user_id", "event_time"))
         time_step = step_number("event_time", self._gap).alias("time_step")
-        self._touches.append(events.select("user_id", time_step, "product_id").distinct(), step)
-
-        nearby = checkpointed(self._visits_near(events))
-        spans = events.select(
-            "user_id", "event_time", "event_time", F.lit(1), is_action(PURCHASE).cast("int")
-        )
-        united = unite_spans(
-            nearby.drop("products").union(spans), ["user_id"], self._gap, ["cnt", "purchases"]
+        touches = events.select("user_id", time_step, "product_id").distinct()
+        self._touches.append(touches, batch.step)
+
+        nearby = staged(self._visits_near(events, batch.oldest))
+        moments = events.select(
+            "user_id",
+            F.col("event_time").alias("first_time"),
+            F.col("event_time").alias("last_time"),
+            F.lit(1).alias("cnt"),
+            is_action(PURCHASE).cast("int").alias("purchases"),
         )
-        self._visits.upsert(self._with_products(united), step, instead_of=nearby)
+        spans = moments.unionByName(nearby.drop("products"))
+        united = unite_spans(spans, ["user_id"], self._gap, ["cnt", "purchases"])
+        self._visits.upsert(self._with_products(united), batch.step, instead_of=nearby)
 
-    def _visits_near(self, events: DataFrame) -> DataFrame:
+    def _visits_near(self, events: DataFrame, oldest: int) -> DataFrame:
+        """The stored visits that reach into the time that their user's new events cover."""
         reach = events.groupBy("user_id").agg(
             shifted(F.min("event_time"), -self._gap).alias("earliest"),
             shifted(F.max("event_time"), self._gap).alias("latest"),
         )
-        of_these_users = self._visits.read(lambda visits: visits.join(reach, "user_id"))
-        near = of_these_users.where("first_time <= latest AND last_time >= earliest")
-        return near.drop("earliest", "latest")
+
+        # A visit only ever grows, so a filter on its end keeps its later versions.
+        def in_reach(visits: DataFrame) -> DataFrame:
+            return (
+                visits.where(F.col("last_time") >= shifted(instant(oldest), -self._gap))
+                .join(reach, "user_id")
+                .where("first_time <= latest AND last_time >= earliest")
+                .drop("earliest", "latest")
+            )
+
+        return self._visits.read(in_reach)
 
     def _with_products(self, visits: DataFrame) -> DataFrame:
         """Count each visit's products. All of a user's events in one step are in one visit."""
         first, last = (step_number(name, self._gap) for name in ("first_time", "last_time"))
-        visits, bounds = measured(visits, first=F.min(first))
+        visits, found = measured(visits, staged, first=F.min(first))
         steps = visits.withColumn("time_step", F.explode(F.sequence(first, last)))
-        touches = self._touches.read().where(F.col("time_step") >= F.lit(bounds["first"]))
+        touches = self._touches.read().where(F.col("time_step") >= F.lit(found["first"]))
         return (
             spread_join(touches, steps, ["user_id", "time_step"])
             .groupBy(*visits.columns)
@@ -89,51 +102,59 @@ class IntentOutcomes(BatchJob):
     def __init__(self, spark: SparkSession, path: str, horizon: timedelta = INTENT_HORIZON):
         super().__init__(spark, path)
         self._horizon = horizon
-        layout = """user_id string, product_id string, intent_time timestamp,
-            purchase_time timestamp, outcome string"""
-        self._intents = Table(spark, self.folder / "intents", [*PAIR, "intent_time"], layout)
-        self._purchases = Table(spark, self.folder / "purchases")
-
-    def apply(self, rows: DataFrame, step: Step) -> None:
-        time = F.unix_micros("event_time")
-        oldest, newest = rows.agg(F.min(time), F.max(time)).first()
-        if newest is None or self._intents.covers(step):
+        pair = "user_id string, product_id string"
+        intents = f"{pair}, intent_time timestamp, purchase_time timestamp, outcome string"
+        purchases = f"{pair}, purchase_time timestamp"
+        self._intents = Table(spark, self.folder / "intents", [*PAIR, "intent_time"], intents)
+        self._purchases = Table(spark, self.folder / "purchases", schema=purchases)
+
+    def apply(self, batch: Batch) -> None:
+        if batch.newest is None or self._intents.covers(batch.step):
             return
-        before = self._intents.notes.get("high_water", newest)
-        now = latest(before, newest)
-        purchases = moments_of(rows, PURCHASE, "purchase_time")
-        self._purchases.append(purchases, step)
-
-        def is_open_at(moment: int) -> Column:
-            return F.col("intent_time") >= shifted(instant(moment), -self._horizon)
+        before = self._intents.notes.get("high_water", batch.newest)
+        now = max(before, batch.newest)
+        purchases = moments_of(batch.rows, PURCHASE, "purchase_time")
+        self._purchases.append(purchases, batch.step)
 
         def affected(stored: DataFrame) -> DataFrame:
-            answered = self._near(stored.where(is_open_at(oldest)), "intent_time", purchases, -1)
-            return answered.unionByName(stored.where(is_open_at(before) & ~is_open_at(now)))
-
-        intents = checkpointed(
-            moments_of(rows, INTENT, "intent_time")
+            waiting = stored.where(self._within_horizon("intent_time", batch.oldest))
+            answered = self._near(waiting, "intent_time", purchases, "purchase_time", -1)
+            timed_out = stored.where(
+                self._within_horizon("intent_time", before)
+                & ~self._within_horizon("intent_time", now)
+            )
+            return answered.unionByName(timed_out)
+
+        intents = staged(
+            moments_of(batch.rows, INTENT, "intent_time")
             .unionByName(self._intents.read(affected).select(*self._intents.keys))
             .distinct()
         )
-        since = shifted(instant(min(oldest, before)), -self._horizon)
-        recent = self._purchases.read().where(F.col("purchase_time") >= since)
-        candidates = self._near(recent, "purchase_time", intents, 1)
+        recent = self._purchases.read().where(
+            self._within_horizon("purchase_time", min(batch.oldest, before))
+        )
+        candidates = self._near(recent, "purchase_time", intents, "intent_time", 1)
         outcome = (
             F.when(present("purchase_time"), "bought")
-            .when(is_open_at(now), "open")
+            .when(self._within_horizon("intent_time", now), "open")
             .otherwise("abandoned")
         )
         settled = settle_intents(intents, candidates, self._horizon).withColumn("outcome", outcome)
-        self._intents.upsert(settled, step, high_water=now)
+        self._intents.upsert(settled, batch.step, high_water=now)
+
+    def _within_horizon(self, time: str, moment: int) -> Column:
+        """Whether a time is no more than the horizon before ``moment``."""
+        return F.col(time) >= shifted(instant(moment), -self._horizon)
 
-    def _near(self, rows: DataFrame, time: str, moments: DataFrame, direction: int) -> DataFrame:
-        """The rows of a pair in the same horizon-long step as one of its moments, or the next.
+    def _near(
+        self, rows: DataFrame, time: str, others: DataFrame, other_time: str, direction: int
+    ) -> DataFrame:
+        """The rows of a pair in the same horizon-long step as one of ``others``, or in the next.
 
         ``direction`` says whether that is the next later step (1) or the next earlier one (-1).
         """
-        own = step_number(moments.columns[-1], self._horizon)
-        steps = moments.select(*PAIR, F.explode(F.array(own, own + direction)).alias("_step"))
+        own = step_number(other_time, self._horizon)
+        steps = others.select(*PAIR, F.explode(F.array(own, own + direction)).alias("_step"))
         stepped = rows.withColumn("_step", step_number(time, self._horizon))
         return matching(stepped, steps.distinct(), [*PAIR, "_step"]).drop("_step")
 

@@ -4,17 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from marketweave.algorithms.components import components
+from marketweave.algorithms.components import component_roots
 from marketweave.algorithms.links import link_pairs
-from marketweave.functions.measures import or_zero
 from marketweave.operators import graph
 from marketweave.operators.joins import spread_join
-from marketweave.storage.scratch import checkpointed, measured
+from marketweave.storage.scratch import measured, staged
 from marketweave.storage.table import Table
-from marketweave.streaming.base import Delivery, DeliveryJob, StreamJob
+from marketweave.streaming.base import Batch, DeliveryJob, StreamJob
 from marketweave.streaming.sinks import table_writer
 
 _ID_COLUMNS = ("user_id", "product_id", "seller_id")
+_GRAPH_TOTALS = ("vertices", "links", "components", "largest")
 
 
 class RunningDegrees(StreamJob):
@@ -24,18 +24,20 @@ class RunningDegrees(StreamJob):
     """
 
     columns = (*_ID_COLUMNS, "action_type", "price")
-    sql_settings = {
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    }
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         layout = "id string, in_degree bigint, out_degree bigint, degree bigint"
         self._degrees = Table(spark, self.folder / "degrees", ["id"], layout)
 
+    def sql_settings(self) -> dict[str, str]:
+        return {
+            "spark.sql.streaming.stateStore.providerClass": (
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+            ),
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        }
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         # State keys are compared as bytes; adding zero makes -0.0 the same price as 0.0.
         edges = graph.edges(stream.withColumn("price", F.col("price") + 0.0))
@@ -48,54 +50,79 @@ class RunningDegrees(StreamJob):
 class ComponentGrowth(DeliveryJob):
     """Each vertex's component in ``members``, and the size of the graph after each batch.
 
-    Only a batch's new links are searched, with each known component standing in as one vertex,
-    and only the members of components that get a new name are rewritten.
+    A component goes by the id of its *root*, the vertex of lowest hash, whose row alone has a
+    ``size``. Only a batch's own links are searched, with each known component standing in as its
+    root. When components unite, the lowest hash is most likely in the biggest, so the members
+    rewritten are on average no more than those of the smaller parts.
     """
 
-    columns = ("event_time", *_ID_COLUMNS, "batch_no")
+    columns = (*_ID_COLUMNS, "batch_no")
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        growth = "batch_no bigint, vertices bigint, links bigint, components bigint, largest bigint"
-        self.members = Table(spark, self.folder / "members", ["id"], "id string, component string")
-        self._growth = Table(spark, self.folder / "growth", schema=growth)
-        self._pairs = Table(spark, self.folder / "pairs", schema="a string, b string")
-
-    def take(self, delivery: Delivery) -> None:
-        # The pairs are committed last, so that a repeated step finds the same ones new.
-        if self._pairs.covers(delivery.step):
+        layout = "id string, component string, size bigint"
+        self.members = Table(spark, self.folder / "members", ["id"], layout)
+        self._links = Table(spark, self.folder / "links", schema="a string, b string")
+
+    def take(self, batch_no: int, delivery: Batch) -> None:
+        if self.members.covers(delivery.step):
             return
-        new, found = measured(
-            link_pairs(delivery.events).join(self._pairs.read(), ["a", "b"], "left_anti"),
-            pairs=F.count("*"),
-            links=F.expr("count_if(a != b)"),
+        pairs, found = measured(link_pairs(delivery.rows), staged, pairs=F.count("*"))
+        known = self._links.read().join(pairs, ["a", "b"], "left_semi")
+        new_links = pairs.where("a != b").join(known, ["a", "b"], "left_anti")
+        self._links.append(new_links, delivery.step)
+
+        ends = pairs.selectExpr("stack(2, a, b) AS id").distinct()
+        ties = self._stored(ends).selectExpr("id AS a", "component AS b")
+        roots = component_roots(pairs.unionByName(ties), at_most=3 * found["pairs"])
+        changes, change = measured(
+            self._changes(roots),
+            staged,
+            joined=F.count_if("is_new"),
+            absorbed=F.expr("count_if(id != component)"),
+            largest=F.expr("coalesce(max(size), 0)"),
         )
-        if found["pairs"]:
-            self.members.upsert(self._changed_members(new), delivery.step)
-        links = self._pairs.notes.get("links", 0) + found["links"]
-        totals = (
-            self.members.read()
-            .groupBy("component")
-            .count()
-            .agg(
-                F.lit(delivery.batch_no).cast("long").alias("batch_no"),
-                or_zero(F.sum("count")).alias("vertices"),
-                F.lit(links).cast("long").alias("links"),
-                F.count("*").alias("components"),
-                or_zero(F.max("count")).alias("largest"),
+        before = dict.fromkeys(_GRAPH_TOTALS, 0) | self.members.notes
+        self.members.upsert(
+            changes.drop("is_new").unionByName(self._followers(changes)),
+            delivery.step,
+            batch_no=batch_no,
+            vertices=before["vertices"] + change["joined"],
+            links=self._links.stored_rows,
+            components=before["components"] + change["joined"] - change["absorbed"],
+            largest=max(before["largest"], change["largest"]),
+        )
+
+    def _stored(self, ids: DataFrame) -> DataFrame:
+        return self.members.read(lambda members: members.join(ids, "id", "left_semi"))
+
+    def _changes(self, roots: DataFrame) -> DataFrame:
+        """The rows of new vertices and former roots, which hand their size to their new root."""
+        return (
+            roots.join(self._stored(roots), "id", "left")
+            .where("component IS NULL OR component = id")
+            .selectExpr(
+                "root",
+                """stack(2,
+                    id, 0L, component IS NULL,
+                    root, coalesce(size, 1L), false
+                ) AS (id, size, is_new)""",
             )
+            .groupBy("id", F.col("root").alias("component"))
+            .agg(F.sum("size").alias("size"), F.bool_or("is_new").alias("is_new"))
+        )
+
+    def _followers(self, changes: DataFrame) -> DataFrame:
+        """The other members of the components whose root gave way, under the new root."""
+        successors = changes.where("NOT is_new AND id != component").selectExpr(
+            "id AS component", "component AS successor"
+        )
+        # A former root never leads again, so a stored row that names a current one is current.
+        followers = self.members.read(
+            lambda members: spread_join(members.where("id != component"), successors, ["component"])
         )
-        self._growth.append(totals, delivery.step)
-        self._pairs.append(new, delivery.step, links=links)
-
-    def _changed_members(self, new: DataFrame) -> DataFrame:
-        touched = new.selectExpr("stack(2, a, b) AS id").distinct()
-        known = self.members.read(lambda rows: rows.join(touched, "id", "left_semi"))
-        names = checkpointed(components(new.union(known)).select("id", "component"))
-        renamed = names.where("id != component").toDF("component", "successor")
-        stored = self.members.read()
-        moved = spread_join(stored, renamed, ["component"]).select("id", "successor")
-        return names.join(stored, "id", "left_anti").union(moved)
+        return followers.selectExpr("id", "successor AS component", "size")
 
     def result(self) -> DataFrame:
-        return self._growth.read()
+        layout = ", ".join(f"{name} bigint" for name in ("batch_no", *_GRAPH_TOTALS))
+        return self.members.note_history(layout)

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from marketweave.functions.times import micros
 from marketweave.model import ACTIVE_SPAN, EVENT_FIELDS, EVENT_SCHEMA
 from marketweave.operators.activity import active_at
-from marketweave.storage.snapshots import Snapshot, SnapshotStore
+from marketweave.storage.snapshots import SnapshotStore
 from marketweave.storage.table import Table
-from marketweave.streaming.base import Delivery, DeliveryJob, latest
+from marketweave.streaming.base import Batch, DeliveryJob, latest
 
 
 class BatchGraphs(DeliveryJob):
@@ -36,19 +36,19 @@ class BatchGraphs(DeliveryJob):
         self._span = span
         self._on_snapshot = on_snapshot
 
-    def take(self, delivery: Delivery) -> None:
+    def take(self, batch_no: int, delivery: Batch) -> None:
         moment, active = self._active(delivery)
+        events_read = delivery.size - delivery.blank_lines
         if moment is None:
-            self.snapshots.pass_over(delivery.step, delivery.batch_no, delivery.count)
+            self.snapshots.pass_over(delivery.step, batch_no, events_read)
             return
-        snapshot = Snapshot.of(active)
-        self.snapshots.publish(snapshot, delivery.step, delivery.batch_no, moment, delivery.count)
+        self.snapshots.publish(active, moment, delivery.step, batch_no, events_read)
         if self._on_snapshot:
             self._on_snapshot()
 
-    def _active(self, delivery: Delivery) -> tuple[int | None, DataFrame]:
-        """The time of the delivery's snapshot, and the events in it."""
-        return delivery.newest, active_at(delivery.events, delivery.newest, self._span)
+    def _active(self, delivery: Batch) -> tuple[int | None, DataFrame]:
+        """The time of the snapshot that follows a delivery, and the events in it."""
+        return delivery.newest, active_at(delivery.rows, delivery.newest, self._span)
 
     def result(self) -> DataFrame:
         """The vertices of all published snapshots."""
@@ -67,10 +67,10 @@ class RollingGraph(BatchGraphs):
         """The active events, with the newest time seen as the note ``high_water``."""
         return Table(self.spark, self.folder / "active", schema=EVENT_SCHEMA)
 
-    def _active(self, delivery: Delivery) -> tuple[int | None, DataFrame]:
+    def _active(self, delivery: Batch) -> tuple[int | None, DataFrame]:
         moment = latest(self.carried.notes.get("high_water"), delivery.newest)
         if delivery.newest is not None and delivery.newest >= moment - micros(self._span):
-            known = delivery.events.select(*EVENT_FIELDS).unionByName(self.carried.read())
+            known = delivery.rows.select(*EVENT_FIELDS).unionByName(self.carried.read())
             active = active_at(known, moment, self._span)
             self.carried.replace(active, delivery.step, high_water=moment)
         return moment, self.carried.read()

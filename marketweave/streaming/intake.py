@@ -10,9 +10,8 @@ from marketweave.functions.measures import present
 from marketweave.functions.times import instant, shifted, utc_date
 from marketweave.model import EVENT_FIELDS, EVENT_LAYOUT, LATENESS
 from marketweave.operators.activity import active_at
-from marketweave.operators.joins import not_matching
 from marketweave.storage.table import Table
-from marketweave.streaming.base import Delivery, DeliveryJob, StreamJob, latest
+from marketweave.streaming.base import Batch, DeliveryJob, StreamJob, latest
 from marketweave.streaming.sinks import append_writer, appended_rows
 
 
@@ -40,12 +39,10 @@ class LateEvents(DeliveryJob):
         layout = f"{EVENT_LAYOUT}, batch_no bigint, mark timestamp"
         self._late = Table(spark, self.folder / "late", schema=layout)
 
-    def take(self, delivery: Delivery) -> None:
+    def take(self, batch_no: int, delivery: Batch) -> None:
         high_water = self._late.notes.get("high_water")
         mark = shifted(instant(high_water), -self._lateness)
-        late = delivery.events.where(F.col("event_time") < mark).withColumns(
-            {"batch_no": F.lit(delivery.batch_no).cast("long"), "mark": mark}
-        )
+        late = delivery.rows.where(F.col("event_time") < mark).withColumn("mark", mark)
         self._late.append(late, delivery.step, high_water=latest(high_water, delivery.newest))
 
     def result(self) -> DataFrame:
@@ -56,8 +53,8 @@ class FirstSendings(DeliveryJob):
     """Each event once, with the ``first_batch_no`` that brought it in time.
 
     Events without a time or more than ``lateness`` behind the earlier batches are dropped, to
-    the microsecond, which Spark's millisecond watermark cannot do. So a repeat can only be of an
-    event since that mark, and a batch is compared with those alone.
+    the microsecond, which Spark's millisecond watermark cannot do. A repeat can therefore only be
+    of an event since that mark. Those are kept in ``remembered``; older ones are forgotten.
     """
 
     def __init__(self, spark: SparkSession, path: str, lateness: timedelta = LATENESS):
@@ -65,20 +62,23 @@ class FirstSendings(DeliveryJob):
         self._lateness = lateness
         layout = f"{EVENT_LAYOUT}, first_batch_no bigint"
         self._passed = Table(spark, self.folder / "events", schema=layout)
+        self.remembered = Table(spark, self.folder / "remembered", schema=EVENT_LAYOUT)
 
-    def take(self, delivery: Delivery) -> None:
+    def take(self, batch_no: int, delivery: Batch) -> None:
         if delivery.newest is None:
             return
-        high_water = self._passed.notes.get("high_water")
-        new = delivery.events.where(present("event_time")).distinct()
-        if high_water is not None:
-            remembered = active_at(self._passed.read(), high_water, self._lateness)
-            new = not_matching(active_at(new, high_water, self._lateness), remembered, EVENT_FIELDS)
-        self._passed.append(
-            new.withColumn("first_batch_no", F.lit(delivery.batch_no).cast("long")),
-            delivery.step,
-            high_water=latest(high_water, delivery.newest),
-        )
+        high_water = self.remembered.notes.get("high_water", delivery.oldest)
+        in_time = active_at(delivery.rows, high_water, self._lateness)
+        # Remembered events join the batch without a number, so one aggregation finds what is new.
+        sendings = in_time.unionByName(self.remembered.read(), allowMissingColumns=True)
+        first_batch_no = F.expr("if(any(batch_no IS NULL), NULL, min(batch_no)) AS first_batch_no")
+        events = sendings.groupBy(*EVENT_FIELDS).agg(first_batch_no)
+        self._passed.append(events.where(present("first_batch_no")), delivery.step)
+
+        # The memory is committed last, so that a repeated step finds the same events new.
+        high_water = max(high_water, delivery.newest)
+        recent = active_at(sendings, high_water, self._lateness).drop("batch_no").distinct()
+        self.remembered.replace(recent, delivery.step, high_water=high_water)
 
     def result(self) -> DataFrame:
         return self._passed.read()

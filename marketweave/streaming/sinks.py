@@ -5,10 +5,10 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from marketweave.storage.files import Folder
-from marketweave.storage.table import Table, no_rows
+from marketweave.storage.parquet import no_rows
+from marketweave.storage.table import Table
 
 
 def table_writer(
@@ -41,4 +41,4 @@ def appended_rows(spark: SparkSession, path: str, layout: str) -> DataFrame:
     """What ``append_writer`` has committed; no rows before its first batch."""
     if Folder(spark, path).exists():
         return spark.read.schema(layout).parquet(path)
-    return no_rows(spark, StructType.fromDDL(layout))
+    return no_rows(spark, layout)

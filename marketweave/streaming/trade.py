@@ -11,10 +11,11 @@ from marketweave.model import SLOT
 from marketweave.operators.demand import hourly_sales
 from marketweave.operators.joins import spread_join
 from marketweave.operators.ranking import top_per_group
-from marketweave.storage.commits import Step
-from marketweave.storage.scratch import measured
+from marketweave.storage.scratch import staged
 from marketweave.storage.table import Table
-from marketweave.streaming.base import BatchJob
+from marketweave.streaming.base import Batch, BatchJob
+
+_ENTRY = ("slot_start", "product_id")
 
 
 class TrendingProducts(BatchJob):
@@ -32,35 +33,35 @@ class TrendingProducts(BatchJob):
         self._slot = slot
         layout = "slot_start timestamp, rank int, product_id string, users bigint"
         self._leaders = Table(spark, self.folder / "leaders", ["slot_start", "rank"], layout)
-        self._audiences = Table(spark, self.folder / "audiences")
-
-    def apply(self, rows: DataFrame, step: Step) -> None:
-        entry = ["slot_start", "product_id"]
-        seen = rows.where(present(*self.columns)).select(
-            floor_time("event_time", self._slot).alias("slot_start"), "product_id", "user_id"
-        )
-        self._audiences.append(seen.distinct(), step)
-
-        touched, slots = measured(
-            seen.select(*entry).distinct(), first=F.unix_micros(F.min("slot_start"))
-        )
-        since_first = F.col("slot_start") >= instant(slots["first"])
+        seen = "slot_start timestamp, product_id string, user_id string"
+        self._audiences = Table(spark, self.folder / "audiences", schema=seen)
+
+    def apply(self, batch: Batch) -> None:
+        if batch.oldest is None or self._leaders.covers(batch.step):
+            return
+        slot_start = floor_time("event_time", self._slot).alias("slot_start")
+        complete = batch.rows.where(present(*self.columns))
+        seen = staged(complete.select(slot_start, "product_id", "user_id").distinct())
+        in_range = F.col("slot_start") >= floor_time(instant(batch.oldest), self._slot)
+
+        touched = seen.select(*_ENTRY).distinct()
+        earlier = spread_join(self._audiences.read().where(in_range), touched, _ENTRY, "left_semi")
         recounted = (
-            spread_join(self._audiences.read().where(since_first), touched, entry, "left_semi")
-            .groupBy(*entry)
+            seen.unionByName(earlier)
+            .groupBy(*_ENTRY)
             .agg(F.count_distinct("user_id").alias("users"))
         )
-        touched_slots = touched.select("slot_start").distinct()
+        slots = seen.select("slot_start").distinct()
         incumbents = self._leaders.read(
-            lambda stored: stored.where(since_first).join(touched_slots, "slot_start", "left_semi")
-        )
-        contenders = (
-            recounted.unionByName(incumbents.drop("rank"))
-            .groupBy(*entry)
-            .agg(F.max("users").alias("users"))
+            lambda stored: stored.where(in_range).join(slots, "slot_start", "left_semi")
         )
-        leaders = top_per_group(contenders, ["slot_start"], self._k, [F.desc("users"), "product_id"])
-        self._leaders.upsert(leaders.select("slot_start", "rank", "product_id", "users"), step)
+        self._audiences.append(seen, batch.step)
+        self._leaders.upsert(self._best(recounted.unionByName(incumbents.drop("rank"))), batch.step)
+
+    def _best(self, contenders: DataFrame) -> DataFrame:
+        counts = contenders.groupBy(*_ENTRY).agg(F.max("users").alias("users"))
+        leaders = top_per_group(counts, ["slot_start"], self._k, [F.desc("users"), "product_id"])
+        return leaders.select("slot_start", "rank", "product_id", "users")
 
     def result(self) -> DataFrame:
         return self._leaders.read()
@@ -78,9 +79,9 @@ class CategorySales(BatchJob):
             purchases bigint, revenue double, repaired bigint"""
         self._totals = Table(spark, self.folder / "totals", ["hour_start", "product_cat"], layout)
 
-    def apply(self, rows: DataFrame, step: Step) -> None:
-        added = hourly_sales(rows, self._listings)
-        self._totals.merge(added, sums("purchases", "revenue", "repaired"), step)
+    def apply(self, batch: Batch) -> None:
+        added = hourly_sales(batch.rows, self._listings)
+        self._totals.merge(added, sums("purchases", "revenue", "repaired"), batch.step)
 
     def result(self) -> DataFrame:
         return self._totals.read()

@@ -20,6 +20,10 @@ COUNTS_LAYOUT = "window_start timestamp, window_end timestamp, action_type strin
 # With a single operator it can use the current one, which comes from all earlier batches.
 _CURRENT_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
+# Every task counts its own events before the shuffle, so the state is a few rows per minute
+# whatever the traffic. Each partition of it costs files in every batch, so there are few.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
 
 def running_counts(
     events: DataFrame, windows: SlidingWindows, lateness: timedelta | None, *more: Column
@@ -61,6 +65,9 @@ class AllWindowCounts(StreamJob):
         self._mode = mode
         self._windows = windows
 
+    def sql_settings(self) -> dict[str, str]:
+        return _SMALL_STATE
+
     def _open_table(self) -> Table:
         return Table(self.spark, self.folder / "counts", WINDOW_KEY, COUNTS_LAYOUT)
 
@@ -80,7 +87,6 @@ class OpenWindowCounts(StreamJob):
     """Window counts kept current by upserts, each with the ``last_batch_no`` that raised it."""
 
     columns = ("event_time", "action_type", "batch_no")
-    sql_settings = _CURRENT_WATERMARK | {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
     def __init__(
         self,
@@ -95,6 +101,11 @@ class OpenWindowCounts(StreamJob):
         layout = f"{COUNTS_LAYOUT}, last_batch_no bigint"
         self._counts = Table(spark, self.folder / "counts", WINDOW_KEY, layout)
 
+    def sql_settings(self) -> dict[str, str]:
+        # A batch without events would change no count; closed windows go with the next one.
+        only_on_data = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        return _SMALL_STATE | _CURRENT_WATERMARK | only_on_data
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         last_batch = F.max("batch_no").alias("last_batch_no")
         counts = running_counts(stream, self._windows, self._lateness, last_batch)
@@ -108,7 +119,6 @@ class ClosedWindowCounts(StreamJob):
     """Each window's counts, appended once when the window closes and never changed after."""
 
     columns = ("event_time", "action_type")
-    sql_settings = _CURRENT_WATERMARK
 
     def __init__(
         self,
@@ -121,6 +131,9 @@ class ClosedWindowCounts(StreamJob):
         self._lateness = lateness
         self._windows = windows
 
+    def sql_settings(self) -> dict[str, str]:
+        return _SMALL_STATE | _CURRENT_WATERMARK
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         counts = running_counts(stream, self._windows, self._lateness)
         return append_writer(counts, self.folder / "counts")
