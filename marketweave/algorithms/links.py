@@ -2,12 +2,12 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cached_property
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketweave.operators.joins import pieces_of
 from marketweave.session import MIN_ROWS_PER_TASK, REPEATED_PLAN_SETTINGS, partitions_for, settings
 from marketweave.storage.scratch import checkpointed, measured
 
@@ -43,15 +43,15 @@ class LinkGraph:
     twice as many hubs as partitions, so their list is always small.
     """
 
-    def __init__(self, pairs: DataFrame, link_count: int, partitions: int, min_hub_links: int):
+    def __init__(self, pairs: DataFrame, link_count: int, partitions: int, hub_links: int):
         self.link_count = link_count
-        hub_links = max(min_hub_links, link_count // partitions)
         ends = pairs.selectExpr("stack(2, a, b, b, a) AS (id, other)")
         self.vertices, census = measured(
             ends.groupBy("id").agg(F.expr("count_if(id != other) AS links")),
             hubs=F.expr(f"collect_list(if(links > {hub_links}, struct(id, links), NULL))"),
         )
         self.shards = {hub: ceil(4 * links / hub_links) for hub, links in census["hubs"]}
+        self._shard_count = pieces_of(F.col("sender"), self.shards)
 
         arcs = (
             ends.where("id != other")
@@ -88,24 +88,20 @@ class LinkGraph:
         copies = copies.withColumn("shard", F.explode(F.sequence(F.lit(0), self._shard_count - 1)))
         return rows.join(copies.hint("shuffle_hash"), self._keys).drop("shard")
 
-    @cached_property
-    def _shard_count(self) -> Column:
-        sender = F.col("sender")
-        counts = F.map_from_arrays(F.lit(list(self.shards)), F.lit(list(self.shards.values())))
-        return F.when(sender.isin(list(self.shards)), counts[sender]).otherwise(1)
-
 
 @contextmanager
-def open_graph(pairs: DataFrame, min_hub_links: int = MIN_ROWS_PER_TASK) -> Iterator[LinkGraph]:
+def open_graph(pairs: DataFrame, hub_links: int | None = None) -> Iterator[LinkGraph]:
     """The graph of distinct pairs, for the duration of a block. Checkpoint results inside it.
 
     In the block the session has ``ITERATION_SETTINGS`` and the arcs' number of partitions.
+    ``hub_links`` overrides the number of links above which a vertex is cut into shards.
     """
     spark = pairs.sparkSession
     pairs, size = measured(pairs, rows=F.count("*"), links=F.expr("count_if(a != b)"))
     partitions = partitions_for(spark, 2 * size["rows"])
+    hub_links = hub_links or max(MIN_ROWS_PER_TASK, size["links"] // partitions)
     with settings(spark, ITERATION_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}):
-        graph = LinkGraph(pairs, size["links"], partitions, min_hub_links)
+        graph = LinkGraph(pairs, size["links"], partitions, hub_links)
         try:
             yield graph
         finally:

@@ -20,17 +20,22 @@ def is_blank(text: Column) -> Column:
 def parse_object(text: Column, schema: StructType) -> Column:
     """A generator of exactly one value: the parsed object, or null unless the text is one.
 
-    ``from_json`` alone stops at the first closing brace, and answers broken text and ``{}``
-    alike. Parsing the text inside an envelope tells them apart: the envelope's last key is
-    reached only through one complete value. A field of the wrong type is null and spoils no
-    other. Being a generator keeps Spark from repeating the parse in each filter on the result.
+    A field of the wrong type is null and spoils no other. That tolerance also lets ``from_json``
+    read past some syntax errors, and stop at the first closing brace, so the structure is checked
+    apart. It answers an unreadable object and ``{}`` alike, which an envelope tells apart. Being
+    a generator keeps Spark from repeating the parse in each filter on the result.
     """
     envelope = StructType([StructField("content", schema), StructField("end", BooleanType())])
     wrapped = F.concat(F.lit('{"content":'), text, F.lit(',"end":true}'))
-    parsed = F.array(F.from_json(wrapped, envelope, _STANDARD_JSON))
+    parsed = F.when(_is_one_value(text), F.array(F.from_json(wrapped, envelope, _STANDARD_JSON)))
     return F.explode_outer(F.transform(parsed, lambda one: F.when(one["end"], one["content"])))
 
 
+def _is_one_value(text: Column) -> Column:
+    """Whether the text, and nothing left over, can stand as the first of two array elements."""
+    return F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+
+
 def parse_iso_time(text: Column) -> Column:
     """An ISO-8601 date and time, taken as UTC without an offset; null for any other text."""
 

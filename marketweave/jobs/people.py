@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketweave.operators import people
-from marketweave.plans.explain import plan_stages
+from marketweave.plans.explain import plan_stages, plan_text
 from marketweave.sources.tables import read_table
 
 
@@ -28,8 +28,7 @@ def explain_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     plans = []
     for report in (people_per_city, people_over_thirty, names_over_thirty):
         query = report(spark, data_dir)
-        print(f"Plans of {report.__name__}")
-        query.explain("extended")
+        print(f"Plans of {report.__name__}\n{plan_text(query)}")
         for number, (stage, plan) in enumerate(plan_stages(query).items(), start=1):
             plans += [report.__name__, number, stage, plan]
     columns = ("report", "stage_no", "stage", "plan")

@@ -1,28 +1,29 @@
 """Kinds of buyers, and the users who are like no others."""
 
+from math import e, log10
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketweave.functions.measures import ACTION_COUNTS, action_counts, present
-from marketweave.storage.scratch import checkpointed, measured
+from marketweave.operators.joins import spread_join
+from marketweave.storage.scratch import checkpointed, measured, written
 
 SEGMENT_COUNTS = (*ACTION_COUNTS, "products")
 
-# The traits by which a user can stand out, on scales where ordinary users form one cloud.
+# The traits by which a user can stand out. Shares are smoothed, so that a few events prove little.
 BEHAVIOUR = {
-    "volume": "ln(events)",
-    "revisits": "ln((events + 1) / (products + 1))",
-    "intent_share": "ln((intents + 1) / (events + 4))",
-    "purchase_share": "ln((purchases + 1) / (events + 8))",
+    "volume": "events",
+    "breadth": "products + 1",
+    "intent_share": "(intents + 1) / (events + 4)",
+    "purchase_share": "(purchases + 1) / (events + 8)",
 }
 
-# The Mahalanobis distance that 1 in 10,000 points of a four-dimensional normal cloud exceeds.
-UNUSUAL_DISTANCE = 4.85
-
-_MIN_VARIANCE = 1e-3
+# Spark's usual way to start k-means samples the points, and fails if it draws too few of them.
+_FEWEST_POINTS_TO_SAMPLE = 100
 
 
 def user_activity(events: DataFrame) -> DataFrame:
@@ -48,52 +49,60 @@ def segments(events: DataFrame, k: int = 5, seed: int = 0) -> DataFrame:
     point = array_to_vector(F.array(*map(F.log1p, SEGMENT_COUNTS))).alias("features")
     distinct = users.groupBy(*SEGMENT_COUNTS).count().sortWithinPartitions(*SEGMENT_COUNTS)
     points, size = measured(distinct.select(point, "count"), points=F.count("*"))
-    if not size["points"]:
+    if size["points"] < 2:
         return users.withColumn("segment", F.lit(0))
-    model = KMeans(k=k, seed=seed, weightCol="count", maxIter=100, tol=0.005).fit(points)
+    model = KMeans(
+        k=min(k, size["points"]),
+        initMode="k-means||" if size["points"] >= _FEWEST_POINTS_TO_SAMPLE else "random",
+        weightCol="count",
+        maxIter=100,
+        tol=0.005,
+        seed=seed,
+    ).fit(points)
     activity = [centre.sum() for centre in model.clusterCenters()]
     numbers = F.lit(np.argsort(np.argsort(activity)).tolist())
     assigned = model.transform(users.select("*", point))
     return assigned.select(*users.columns, numbers[F.col("prediction")].alias("segment"))
 
 
-def unusual_users(events: DataFrame) -> DataFrame:
+def unusual_users(events: DataFrame, max_flagged: float = 0.01) -> DataFrame:
     """Each user's counts, their ``score`` of departure from normal, and whether it is ``unusual``.
 
-    The score is the Mahalanobis distance over the ``BEHAVIOUR`` traits, and ``reason`` names the
-    trait that is furthest out. Normal is learned twice, the second time without the users that
-    the first found unusual, so that crawlers cannot hide by widening it.
+    Normal is each trait's own distribution over all users, as in ECOD (Li et al., 2022), so heavy
+    tails raise no alarm and crawlers cannot widen it. The score is the mean *rarity* of a user's
+    ``BEHAVIOUR``: 3 means that one user in a thousand is as extreme. ``reason`` names the rarest
+    trait. However the traits depend on each other, no more than the share ``max_flagged`` of the
+    users can be flagged (Vovk and Wang, 2020).
     """
     activity = user_activity(events)
-    traits = activity.selectExpr("*", *[f"{value} AS {name}" for name, value in BEHAVIOUR.items()])
-    users = checkpointed(traits)
-    first_distance, _ = _departure_from(users)
-    distance, reason = _departure_from(users.where(first_distance <= UNUSUAL_DISTANCE))
+    # Levels lie one percent apart, so a trait has a few thousand at most.
+    levels = [f"int(round(100 * ln({value}))) AS {trait}" for trait, value in BEHAVIOUR.items()]
+    users = checkpointed(activity.selectExpr("*", *levels))
+    rarities = written(_rarities(users))
+    for trait in BEHAVIOUR:
+        own = rarities.where(F.col("trait") == trait).select("level", "rarity")
+        users = spread_join(users, own.toDF(trait, f"{trait}_rarity"), [trait])
+
+    rarity = {trait: F.col(f"{trait}_rarity") for trait in BEHAVIOUR}
+    named = [F.struct(rarity[name].alias("rarity"), F.lit(name).alias("trait")) for name in rarity]
+    score = sum(rarity.values()) / len(rarity)
     return users.select(
         *activity.columns,
-        distance.alias("score"),
-        (distance > UNUSUAL_DISTANCE).alias("unusual"),
-        reason.alias("reason"),
+        score.alias("score"),
+        (score >= log10(e / max_flagged)).alias("unusual"),
+        F.greatest(*named)["trait"].alias("reason"),
     )
 
 
-def _departure_from(users: DataFrame) -> tuple[Column, Column]:
-    """Expressions for the distance from these users' cloud, and for the trait furthest from it."""
-    names = list(BEHAVIOUR)
-    means, covariances = users.selectExpr(
-        f"array({', '.join(f'coalesce(avg({a}), 0)' for a in names)})",
-        f"array({', '.join(f'coalesce(covar_pop({a}, {b}), 0)' for a in names for b in names)})",
-    ).first()
-    covariance = np.reshape(covariances, (len(names), -1)) + _MIN_VARIANCE * np.eye(len(names))
-    offsets = [f"({name} - {mean}D)" for name, mean in zip(names, means)]
-
-    whitened = [
-        " + ".join(f"{weight}D * {offset}" for weight, offset in zip(row, offsets))
-        for row in np.linalg.inv(np.linalg.cholesky(covariance))
-    ]
-    deviations = [
-        f"named_struct('z', abs({offset}) / {spread}D, 'trait', '{name}')"
-        for name, offset, spread in zip(names, offsets, np.sqrt(np.diag(covariance)))
-    ]
-    distance = F.expr(f"sqrt({' + '.join(f'pow({axis}, 2)' for axis in whitened)})")
-    return distance, F.expr(f"greatest({', '.join(deviations)}).trait")
+def _rarities(users: DataFrame) -> DataFrame:
+    """Rows ``(trait, level, rarity)``, from the share of users that far out on either side."""
+    of_trait = Window.partitionBy("trait")
+    at_most = F.sum("count").over(of_trait.orderBy("level"))
+    at_least = F.sum("count").over(of_trait.orderBy(F.desc("level")))
+    one_in = F.sum("count").over(of_trait) / (2 * F.least(at_most, at_least))
+    return (
+        users.unpivot([], list(BEHAVIOUR), "trait", "level")
+        .groupBy("trait", "level")
+        .count()
+        .select("trait", "level", F.greatest(F.log10(one_in), F.lit(0.0)).alias("rarity"))
+    )

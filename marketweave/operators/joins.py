@@ -1,12 +1,16 @@
 """Joins for keys that may be null or may hold a large share of all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_HOT_KEYS = 1_000
 
+# Salts are hashed to partitions at random, so it takes many to fill each one evenly.
+SALTS_PER_PARTITION = 32
+
 
 def spread_join(
     rows: DataFrame,
@@ -18,8 +22,8 @@ def spread_join(
     """Join ``rows``, where one key may dominate, to ``lookup``, which has few rows per key.
 
     A lookup whose size is within the session's broadcast limit is broadcast. Beyond that, one
-    extra pass finds the keys that would overfill a partition; their rows are salted over all
-    partitions and only their lookup rows are copied. The pass reads ``census`` if given: a table
+    extra pass finds the keys that would overfill a partition; their rows are salted by their
+    number and only their lookup rows are copied. The pass reads ``census`` if given: a table
     with the same hot keys that is cheaper to read than ``rows``. The salt is a hash of the row,
     so that a retried task sends each row where it went before; aggregate exact copies first.
     """
@@ -29,13 +33,22 @@ def spread_join(
         return rows.join(F.broadcast(lookup), list(keys), how)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fingerprint = F.xxhash64(*keys)
-    hot = _heavier_than(rows if census is None else census, fingerprint, share=0.5 / partitions)
-    ways = F.when(fingerprint.isin(hot), partitions).otherwise(1)
+    hot = _shares_above(rows if census is None else census, fingerprint, 0.5 / partitions)
+    salts = {key: ceil(share * partitions * SALTS_PER_PARTITION) for key, share in hot.items()}
+    ways = pieces_of(fingerprint, salts)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), ways))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def pieces_of(key: Column, hot_keys: Mapping[int | str, int]) -> Column:
+    """The number of pieces that a key's rows are cut into: as listed for hot keys, else one."""
+    if not hot_keys:
+        return F.lit(1)
+    listed = F.map_from_arrays(F.lit(list(hot_keys)), F.lit(list(hot_keys.values())))
+    return F.when(key.isin(list(hot_keys)), listed[key]).otherwise(1)
+
+
 def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys occur in ``others``, null being a value."""
     renamed = others.selectExpr(*[f"`{key}` AS `_other_{key}`" for key in keys])
@@ -48,8 +61,8 @@ def _fits_broadcast(lookup: DataFrame) -> bool:
     return lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def _heavier_than(rows: DataFrame, value: Column, share: float) -> list[int]:
-    """The values held by more than a share of the rows, from a sketch of bounded size."""
+def _shares_above(rows: DataFrame, value: Column, threshold: float) -> dict[int, float]:
+    """Each value's share of the rows, where it is above a threshold, from a fixed-size sketch."""
     top = F.call_function("approx_top_k", value, F.lit(MAX_HOT_KEYS))
     total, frequent = rows.agg(F.count("*"), top).first()
-    return [entry["item"] for entry in frequent if entry["count"] > share * total]
+    return {item: count / total for item, count in frequent if count > threshold * total}

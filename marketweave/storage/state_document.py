@@ -51,9 +51,7 @@ def _render(snapshot: Snapshot, section: str, draft: Folder) -> list[str]:
     """Write one list's entries as files in the draft, and return their names in order."""
     rows = getattr(snapshot, section).select(*SECTION_COLUMNS[section])
     entries = rows.toDF(*_ENTRY_SCHEMAS[section].names)
-    if section == "edges":
-        # JSON has no number for NaN or infinity.
-        entries = entries.withColumn("price", F.expr("if(abs(price) < double('inf'), price, NULL)"))
+    # JSON has no number for NaN or infinity, so Spark writes those prices as text.
     line = F.concat(F.lit(","), F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
     entries.select(line).write.text(draft / section, compression="none")
 
