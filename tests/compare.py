@@ -57,6 +57,12 @@ def assert_rows(found: DataFrame | Iterable[Sequence], expected: Iterable[Sequen
     assert len(left) == len(right), f"extra: {(left[len(right):] or right[len(left):])[:3]}"
 
 
+def ask(data_dir: str, sql: str) -> list[tuple]:
+    """DuckDB's rows for a statement over the stored tables."""
+    with database(data_dir) as connection:
+        return rows_of(connection.sql(sql).to_arrow_table())
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """A result has the columns and rows that DuckDB gives for the statement."""
     with database(data_dir) as connection:
