@@ -29,7 +29,8 @@ def communities(graph: LinkGraph, min_gain: float = 0.01, max_passes: int = 50)
         if 2 * (mergers.agg(F.sum("gain")).first()[0] or 0) / ends <= min_gain:
             break
         members = written(_best_moves(_ties(graph, members), ends))
-    return name_groups(members, "community").selectExpr("id", "name AS community")
+    named = written(graph.by_name(members))
+    return name_groups(named, "community").selectExpr("id", "name AS community")
 
 
 def _ties(graph: LinkGraph, members: DataFrame) -> DataFrame:

@@ -35,9 +35,8 @@ def core_numbers(graph: LinkGraph) -> DataFrame:
     Only vertices whose estimate has just fallen tell their neighbours, and what they tell is
     summed per level before the shuffle. A hub's state is as small as its core number.
     """
-    state = graph.vertices.selectExpr(
-        "*", "0 AS told", f"array_repeat(0L, int(least(links, {_core_bound(graph)}))) AS support"
-    )
+    no_support = f"array_repeat(0L, int(least(links, {_core_bound(graph)}))) AS support"
+    state = graph.vertices.selectExpr("id", "links", "0 AS told", no_support)
     changed = "told != size(support)"
     while True:
         news = state.where(changed).selectExpr("id", "told", "size(support) AS estimate")
@@ -55,4 +54,4 @@ def core_numbers(graph: LinkGraph) -> DataFrame:
         )
         state, progress = measured(updated, changed=F.expr(f"count_if({changed})"))
         if not progress["changed"]:
-            return state.selectExpr("id", "links", "bigint(told) AS core")
+            return graph.by_name(state.selectExpr("id", "links", "bigint(told) AS core"))

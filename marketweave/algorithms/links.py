@@ -1,13 +1,14 @@
 """The undirected graph of who is linked to what, prepared for passing values along its links."""
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketweave.operators.joins import pieces_of
+from marketweave.functions.lookups import looked_up
 from marketweave.session import MIN_ROWS_PER_TASK, REPEATED_PLAN_SETTINGS, partitions_for, settings
 from marketweave.storage.scratch import checkpointed, measured
 
@@ -36,33 +37,39 @@ def link_pairs(events: DataFrame, *scope: str) -> DataFrame:
 
 
 class LinkGraph:
-    """A graph's ``vertices`` ``(id, links)`` and its arcs, which are partitioned once and cached.
+    """A graph's ``vertices`` ``(id, name, links)``, and its arcs: each link in both directions.
 
-    An iteration moves only per-vertex values, never the arcs. A hub with more arcs than half a
-    partition is cut into shards that each get a copy of its value. There can be no more than
-    twice as many hubs as partitions, so their list is always small.
+    ``name`` is the id that the events use. Inside the graph a vertex goes by a number, ``id``,
+    which joins and shuffles about twice as fast. The arcs are partitioned once and cached, so an
+    iteration moves only values. A hub with more arcs than half a partition is cut into shards
+    that each get a copy of its value. There can be no more than twice as many hubs as
+    partitions, so their list is always small.
     """
 
     def __init__(self, pairs: DataFrame, link_count: int, partitions: int, hub_links: int):
         self.link_count = link_count
-        ends = pairs.selectExpr("stack(2, a, b, b, a) AS (id, other)")
-        self.vertices, census = measured(
-            ends.groupBy("id").agg(F.expr("count_if(id != other) AS links")),
-            hubs=F.expr(f"collect_list(if(links > {hub_links}, struct(id, links), NULL))"),
-        )
-        self.shards = {hub: ceil(4 * links / hub_links) for hub, links in census["hubs"]}
-        self._shard_count = pieces_of(F.col("sender"), self.shards)
+        ends = pairs.selectExpr("stack(2, a, b, b, a) AS (name, other)")
+        named = checkpointed(ends.groupBy("name").agg(F.expr("count_if(name != other) AS links")))
+        number = _numbering(named)
+        self.vertices = named.select(number("name").alias("id"), "name", "links")
+
+        hubs = self.vertices.where(F.col("links") > hub_links).collect()
+        self.shards = {hub["id"]: ceil(4 * hub["links"] / hub_links) for hub in hubs}
+        self._shard_count = looked_up(F.col("sender"), self.shards, default=1)
+        self._keys = ["sender", "shard"] if self.shards else ["sender"]
 
-        arcs = (
-            ends.where("id != other")
-            .selectExpr("id AS sender", "other AS id", "false AS own")
-            .unionByName(self.vertices.selectExpr("id AS sender", "id", "true AS own"))
+        to_others = ends.where("name != other").select(
+            number("name").alias("sender"), number("other").alias("id"), F.lit(False).alias("own")
         )
-        self._keys = ["sender", "shard"] if self.shards else ["sender"]
+        arcs = to_others.unionByName(self.vertices.selectExpr("id AS sender", "id", "true AS own"))
         # A checkpoint keeps the partitioning, so a lost cached partition is simply read again.
         placed = self._in_shards(arcs, "id").repartition(partitions, *self._keys)
         self.arcs = checkpointed(placed.sortWithinPartitions("sender")).persist()
 
+    def vertex(self, name: str) -> DataFrame:
+        """One row with the ``id`` of the vertex of this name."""
+        return self.vertices.where(F.col("name") == name).select("id")
+
     def scatter(self, values: DataFrame, to_self: bool = False) -> DataFrame:
         """Hand each row of ``values`` from its vertex ``id`` to all of that vertex's neighbours.
 
@@ -76,6 +83,11 @@ class LinkGraph:
         sharded = self._in_shards(rows.withColumnRenamed("id", "sender"), spread_by)
         return self._join(sharded, values).withColumnRenamed("sender", "id")
 
+    def by_name(self, values: DataFrame, how: str = "inner") -> DataFrame:
+        """Per-vertex ``values`` with the name as ``id``; ``left`` adds the other vertices."""
+        named = self.vertices.select("id", "name").join(values, "id", how)
+        return named.drop("id").withColumnRenamed("name", "id")
+
     def _in_shards(self, rows: DataFrame, spread_by: str) -> DataFrame:
         if not self.shards:
             return rows
@@ -89,6 +101,29 @@ class LinkGraph:
         return rows.join(copies.hint("shuffle_hash"), self._keys).drop("shard")
 
 
+def _name_hash(name: Column, attempt: Column) -> Column:
+    return F.xxhash64(name, attempt)
+
+
+def _numbering(names: DataFrame) -> Callable[[str], Column]:
+    """An expression that gives each distinct ``name`` a number of its own, without any join.
+
+    The number is a 64-bit hash. Among ten billion names about three pairs have the same one; they
+    are found here, and one of each pair is hashed anew until all differ.
+    """
+    attempts: Counter[str] = Counter()
+
+    def number(column: str) -> Column:
+        return _name_hash(F.col(column), looked_up(F.col(column), attempts, default=0))
+
+    while True:
+        place = F.row_number().over(Window.partitionBy(number("name")).orderBy("name"))
+        clashing = names.withColumn("place", place).where("place > 1").collect()
+        if not clashing:
+            return number
+        attempts.update(row["name"] for row in clashing)
+
+
 @contextmanager
 def open_graph(pairs: DataFrame, hub_links: int | None = None) -> Iterator[LinkGraph]:
     """The graph of distinct pairs, for the duration of a block. Checkpoint results inside it.

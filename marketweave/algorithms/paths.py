@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marketweave.algorithms.links import LinkGraph
 from marketweave.functions.measures import sums
-from marketweave.operators.ranking import top
+from marketweave.operators.ranking import top, top_per_group
 from marketweave.storage.scratch import checkpointed, measured
 
 _LEVELS_PER_UNION = 32
@@ -29,18 +29,23 @@ def hops_from_top_vertex(graph: LinkGraph) -> DataFrame:
 
     Both are null where no path exists. Among equals, the smallest id is taken.
     """
-    source = graph.vertices.orderBy(F.desc("links"), "id").limit(1)
-    levels = [checkpointed(source.selectExpr("id", "0 AS hops", "string(NULL) AS via"))]
+    source = graph.vertices.orderBy(F.desc("links"), "name").limit(1)
+    levels = [checkpointed(source.selectExpr("id", "0 AS hops"))]
     while True:
-        offered = graph.scatter(levels[-1]).selectExpr("id", "hops + 1 AS hops", "sender AS via")
-        reached = offered.groupBy("id").agg(F.expr("min(hops) AS hops"), F.expr("min(via) AS via"))
+        reached = graph.scatter(levels[-1]).groupBy("id").agg(F.expr("min(hops) + 1 AS hops"))
         for visited in levels[-2:]:
             reached = reached.join(visited.hint("shuffle_hash"), "id", "left_anti")
         level, size = measured(reached, vertices=F.count("*"))
         if not size["vertices"]:
-            return graph.vertices.select("id").join(_together(levels), "id", "left")
+            break
         levels.append(level)
 
+    # A vertex is one hop beyond its nearest neighbour, unless none is nearer than itself.
+    distances = _together(levels).join(graph.vertices.select("id", "name"), "id")
+    nearest = top_per_group(graph.scatter(distances, to_self=True), ["id"], 1, ["hops", "name"])
+    routes = nearest.selectExpr("id", "if(own, 0, hops + 1) AS hops", "if(own, NULL, name) AS via")
+    return checkpointed(graph.by_name(routes, "left"))
+
 
 def betweenness(graph: LinkGraph, pivots: int = 32) -> DataFrame:
     """Each vertex's ``links`` and estimated ``betweenness``: the pairs whose paths run through it.
@@ -53,7 +58,7 @@ def betweenness(graph: LinkGraph, pivots: int = 32) -> DataFrame:
     linked = graph.vertices.where("links > 0")
     population = linked.count()
     lanes = range(1, max(1, min(pivots, population)) + 1)
-    levels = _count_paths(graph, top(linked, len(lanes), [F.xxhash64("id"), "id"]), lanes)
+    levels = _count_paths(graph, top(linked, len(lanes), ["id"]), lanes)
 
     # Going back, debt_n is what each shortest path from pivot n to a vertex goes on to serve.
     debts = [f"debt_{n}" for n in lanes]
@@ -72,7 +77,8 @@ def betweenness(graph: LinkGraph, pivots: int = 32) -> DataFrame:
         credits.append(settled.selectExpr("id", "0L AS links", "credit"))
         owed = graph.scatter(settled).groupBy("id").agg(*summed)
     estimate = F.sum("credit") * (population / len(lanes))
-    return _together(credits).groupBy("id").agg(*sums("links"), estimate.alias("betweenness"))
+    totals = _together(credits).groupBy("id").agg(*sums("links"), estimate.alias("betweenness"))
+    return graph.by_name(totals)
 
 
 def _count_paths(graph: LinkGraph, pivots: DataFrame, lanes: range) -> list[DataFrame]:

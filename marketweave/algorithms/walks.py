@@ -43,7 +43,7 @@ def _walk(
     kept = [F.expr(f"max(if(own, {name}, NULL)) AS {name}") for name in own_state]
     inflow = F.expr("sum(if(own, 0D, guess / links))")
     score = (start * (1 - damping) + inflow * damping).alias("score")
-    state = graph.vertices.withColumns({"guess": start, "earlier": start})
+    state = graph.vertices.drop("name").withColumns({"guess": start, "earlier": start})
     for step, weight in enumerate(_chebyshev_weights(damping), start=1):
         state = (
             graph.scatter(state, to_self=True)
@@ -72,15 +72,15 @@ def pagerank(graph: LinkGraph, damping: float = DAMPING, tolerance: float = 0.00
     link bounds each vertex's error by ``r * links * damping / (1 - damping)``.
     """
     bound = f"max(try_divide(residual, links)) * max(links / greatest(score, {1 - damping}D))"
-    return _walk(graph, F.lit(1.0), damping, bound, tolerance / (1 + tolerance))
+    return graph.by_name(_walk(graph, F.lit(1.0), damping, bound, tolerance / (1 + tolerance)))
 
 
 def personalized_pagerank(
     graph: LinkGraph, source: str, damping: float = DAMPING, tolerance: float = 0.001
 ) -> DataFrame:
     """Where a walker who restarts at ``source`` spends time; errors sum to under ``tolerance``."""
-    at_source = (F.col("id") == source).cast("double")
-    return _walk(graph, at_source, damping, "sum(residual)", tolerance)
+    at_source = (F.col("id") == graph.vertex(source).first()["id"]).cast("double")
+    return graph.by_name(_walk(graph, at_source, damping, "sum(residual)", tolerance))
 
 
 def seller_prospects(graph: LinkGraph, events: DataFrame) -> DataFrame:
@@ -89,19 +89,19 @@ def seller_prospects(graph: LinkGraph, events: DataFrame) -> DataFrame:
     A known user already shares a product with that seller; the others are its prospects.
     """
 
-    def ids(column: str) -> DataFrame:
-        return events.where(present(column)).select(F.col(column).alias("id")).distinct()
+    def distinct(column: str, alias: str) -> DataFrame:
+        return events.where(present(column)).select(F.col(column).alias(alias)).distinct()
 
-    sellers = graph.vertices.where("links > 0").join(ids("seller_id"), "id", "left_semi")
-    biggest = sellers.orderBy(F.desc("links"), "id").first()
+    sellers = graph.vertices.join(distinct("seller_id", "name"), "name", "left_semi")
+    biggest = sellers.where("links > 0").orderBy(F.desc("links"), "name").first()
     if biggest is None:
         return events.selectExpr("user_id", "false AS known", "0D AS score").limit(0)
-    source = graph.vertices.where(F.col("id") == biggest["id"]).select("id")
-    two_hops = graph.scatter(graph.scatter(source).select("id")).selectExpr("id", "true AS known")
+    products = graph.scatter(graph.vertex(biggest["name"])).select("id")
+    known = graph.by_name(graph.scatter(products).selectExpr("id", "true AS known").distinct())
     return checkpointed(
-        personalized_pagerank(graph, biggest["id"])
-        .join(ids("user_id"), "id", "left_semi")
-        .join(two_hops.distinct(), "id", "left")
+        personalized_pagerank(graph, biggest["name"])
+        .join(distinct("user_id", "id"), "id", "left_semi")
+        .join(known, "id", "left")
         .selectExpr("id AS user_id", "known IS NOT NULL AS known", "score")
     )
 
@@ -117,13 +117,14 @@ def hubs_and_authorities(events: DataFrame, iterations: int = 10) -> DataFrame:
     ends = [f"'{kind}:' || {column}" for kind, column in sides.items()]
     pairs = events.where(present(*sides.values())).selectExpr(*ends).toDF("a", "b").distinct()
     with open_graph(pairs) as graph:
-        scores = graph.vertices.where(f"startswith(id, '{USER}:')").selectExpr("id", "1D AS score")
+        users = graph.vertices.where(F.col("name").startswith(f"{USER}:"))
+        scores = users.selectExpr("id", "1D AS score")
         for steps_left in reversed(range(2 * iterations)):
             other_side = scores
             scores = graph.scatter(scores).groupBy("id").agg(F.expr("sum(score) AS score"))
             if steps_left == 0 or steps_left % _STEPS_PER_CHECKPOINT == 1:
                 scores, best = measured(scores, score=F.max("score"))
                 scores = scores.withColumn("score", F.col("score") / F.lit(best["score"]))
-    return scores.unionByName(other_side).selectExpr(
+    return graph.by_name(scores.unionByName(other_side)).selectExpr(
         "substring_index(id, ':', 1) AS type", "split(id, ':', 2)[1] AS id", "score"
     )

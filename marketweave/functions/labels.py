@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from marketweave.functions.lookups import looked_up
 from marketweave.model import INTENT, LIKE, OFFER, PRODUCT, PURCHASE, SELLER, USER
 
 # Dashboard wording for vertex types and relationships.
@@ -16,14 +17,9 @@ NODE_SIZE_PER_EDGE = 2
 NODE_MAX_GROWTH = 20
 
 
-def _caption(captions: dict[str, str], key: Column) -> Column:
-    table = F.create_map(*[F.lit(text) for entry in captions.items() for text in entry])
-    return F.try_element_at(table, key)
-
-
 def type_label(vertex_type: Column) -> Column:
     """The caption of a vertex type. Unknown types are shown as products."""
-    return F.coalesce(_caption(TYPE_CAPTIONS, vertex_type), F.lit(TYPE_CAPTIONS[PRODUCT]))
+    return looked_up(vertex_type, TYPE_CAPTIONS, default=TYPE_CAPTIONS[PRODUCT])
 
 
 def vertex_label(vertex_type: Column, detail: Column) -> Column:
@@ -47,7 +43,7 @@ def edge_label(relationship: Column, price: Column) -> Column:
     """An edge's caption: purchases show their price, unknown relationships nothing."""
     amount = F.coalesce(plain_decimal(price), F.lit("null"))
     paid = F.when(relationship == PURCHASE, F.format_string(f"(%s {CURRENCY})", amount))
-    return F.concat_ws(" ", _caption(EDGE_CAPTIONS, relationship), paid)
+    return F.concat_ws(" ", looked_up(relationship, EDGE_CAPTIONS), paid)
 
 
 def plain_decimal(number: Column) -> Column:

@@ -7,7 +7,7 @@ from marketweave.jobs.support import CATCH_UP_BATCHES, output_folder, play
 from marketweave.model import EVENT_FIELDS
 from marketweave.operators.quality import judge_lines
 from marketweave.sources.feed import events_of, parse_lines
-from marketweave.sources.replay import Replay
+from marketweave.sources.replay import FeedReplay
 from marketweave.sources.tables import read_interactions, read_table
 from marketweave.storage.exports import export_feed, publish_sections, read_export
 from marketweave.storage.ledgers import WindowCountLedger
@@ -17,8 +17,8 @@ from marketweave.streaming.live import LiveJobs
 from marketweave.streaming.window_counts import AllWindowCounts
 
 
-def _feed_replay(spark: SparkSession, data_dir: str, folder: str) -> Replay:
-    return Replay.of_lines(read_table(spark, data_dir, "feed_lines"), f"{folder}/replay")
+def _feed_replay(spark: SparkSession, data_dir: str, folder: str) -> FeedReplay:
+    return FeedReplay(read_table(spark, data_dir, "feed_lines"), f"{folder}/replay")
 
 
 def feed_window_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketweave.sources.replay import Replay
+from marketweave.sources.replay import Replay, RowReplay
 from marketweave.storage.scratch import scratch_folder
 from marketweave.streaming.base import StreamJob
 
@@ -30,5 +30,5 @@ def play(
 def replay_rows(job: StreamJob, rows: DataFrame, batches: int | None = None) -> DataFrame:
     """Stream the columns that a job reads from a stored table to it, in ``batch_no`` order."""
     needed = dict.fromkeys([*job.columns, "batch_no"])
-    replay = Replay.of_rows(rows.select(*needed), job.folder / "replay")
+    replay = RowReplay(rows.select(*needed), job.folder / "replay")
     return play(job, replay, replay.stream, batches)

@@ -38,10 +38,10 @@ def embeddings(
     vectors = graph.vertices.selectExpr(
         "*", *[f"xxhash64({seed}, id, '{x}') / 1e19 / greatest(links, 1) AS {x}" for x in axes]
     )
-    steps = vectors.where("links = 0").drop("links")
+    steps = vectors.where("links = 0").drop("name", "links")
     means = [F.expr(f"sum({x}) / count(*) AS {x}") for x in axes]
     for weight in step_weights:
         vectors = checkpointed(graph.scatter(vectors).groupBy("id").agg(*means))
         steps = steps.unionByName(scaled_to(vectors, weight))
     unit = scaled_to(steps.groupBy("id").agg(*means), 1.0)
-    return unit.select("id", F.array(*axes).cast("array<float>").alias("embedding"))
+    return graph.by_name(unit.select("id", F.array(*axes).cast("array<float>").alias("embedding")))

@@ -1,11 +1,13 @@
 """Joins for keys that may be null or may hold a large share of all rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketweave.functions.lookups import looked_up
+
 MAX_HOT_KEYS = 1_000
 
 # Salts are hashed to partitions at random, so it takes many to fill each one evenly.
@@ -35,20 +37,12 @@ def spread_join(
     fingerprint = F.xxhash64(*keys)
     hot = _shares_above(rows if census is None else census, fingerprint, 0.5 / partitions)
     salts = {key: ceil(share * partitions * SALTS_PER_PARTITION) for key, share in hot.items()}
-    ways = pieces_of(fingerprint, salts)
+    ways = looked_up(fingerprint, salts, default=1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), ways))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def pieces_of(key: Column, hot_keys: Mapping[int | str, int]) -> Column:
-    """The number of pieces that a key's rows are cut into: as listed for hot keys, else one."""
-    if not hot_keys:
-        return F.lit(1)
-    listed = F.map_from_arrays(F.lit(list(hot_keys)), F.lit(list(hot_keys.values())))
-    return F.when(key.isin(list(hot_keys)), listed[key]).otherwise(1)
-
-
 def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys occur in ``others``, null being a value."""
     renamed = others.selectExpr(*[f"`{key}` AS `_other_{key}`" for key in keys])

@@ -20,10 +20,11 @@ RECOMMENDED_SETTINGS = {
 }
 
 # For streams and iterations, which run many small plans: equal stages share one compiled class,
-# and listeners get each plan in its short form.
+# listeners get each plan in its short form, and short-lived caches are not compressed.
 REPEATED_PLAN_SETTINGS = {
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.ui.explainMode": "simple",
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 # Fewer narrow rows than the first are not worth a task; more than the second overload one.

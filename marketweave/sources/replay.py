@@ -1,20 +1,25 @@
 """Replays stored history to streaming jobs as files that arrive, delivery by delivery."""
 
-from collections.abc import Callable, Iterable, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Iterable, Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marketweave.session import MIN_ROWS_PER_TASK, settings
 from marketweave.sources.feed import stream_lines
 from marketweave.storage.files import Folder
 from marketweave.storage.parquet import write_parquet
 
 Arrival = Sequence[str]
 
+# History is cut into enough files for a single delivery to keep all cores busy.
+_FILES_PER_CORE = 12
 
-class Replay:
+
+class Replay(ABC):
     """History laid out by ``batch_no`` in a folder, and an inbox beside it to move it into.
 
     The layout is one parallel write without a shuffle. An arrival of any size then takes one
@@ -22,34 +27,28 @@ class Replay:
     holds a replay is taken up where it was left.
     """
 
-    stream: DataFrame
-
-    def __init__(self, spark: SparkSession, path: str, lay_out: Callable[[str], None]):
-        self._folder = Folder(spark, path)
+    def __init__(self, rows: DataFrame, path: str):
+        self._rows = rows
+        self._folder = Folder(rows.sparkSession, path)
         self._folder.make("inbox")
         self.inbox = self._folder / "inbox"
         if not self._folder.exists("waiting"):
             draft = self._folder.new_subfolder("draft")
-            lay_out(draft.path)
+            cores = rows.sparkSession.sparkContext.defaultParallelism
+            per_file = max(MIN_ROWS_PER_TASK, rows.count() // (cores * _FILES_PER_CORE))
+            with settings(rows.sparkSession, {"spark.sql.files.maxRecordsPerFile": str(per_file)}):
+                self._lay_out(draft.path)
             self._folder.move(draft.name, self._folder / "waiting")
         self._dispatch()
 
-    @classmethod
-    def of_rows(cls, rows: DataFrame, path: str) -> "Replay":
-        """Replay typed rows, as Parquet files."""
-        spark, labelled = rows.sparkSession, rows.withColumn("delivery", F.col("batch_no"))
-        replay = cls(spark, path, lambda target: write_parquet(labelled, target, "delivery"))
-        reader = spark.readStream.schema(rows.schema)
-        replay.stream = reader.parquet(replay.inbox, recursiveFileLookup=True)
-        return replay
-
-    @classmethod
-    def of_lines(cls, lines: DataFrame, path: str) -> "Replay":
-        """Replay raw feed lines, as JSON Lines files."""
-        writer = lines.select("line", "batch_no").write.partitionBy("batch_no")
-        replay = cls(lines.sparkSession, path, writer.text)
-        replay.stream = stream_lines(lines.sparkSession, replay.inbox)
-        return replay
+    @abstractmethod
+    def _lay_out(self, path: str) -> None:
+        """Write one subfolder ``<name>=<batch_no>`` per delivery."""
+
+    @property
+    @abstractmethod
+    def stream(self) -> DataFrame:
+        """What arrives in the inbox."""
 
     def arrivals(self, at_most: int | None = None) -> list[Arrival]:
         """The deliveries still to come, in order: one by one, or in ``at_most`` so many groups."""
@@ -81,5 +80,28 @@ class Replay:
             drain()
 
 
+class RowReplay(Replay):
+    """Typed rows, arriving as Parquet files."""
+
+    def _lay_out(self, path: str) -> None:
+        write_parquet(self._rows.withColumn("delivery", F.col("batch_no")), path, "delivery")
+
+    @property
+    def stream(self) -> DataFrame:
+        reader = self._rows.sparkSession.readStream.schema(self._rows.schema)
+        return reader.parquet(self.inbox, recursiveFileLookup=True)
+
+
+class FeedReplay(Replay):
+    """Raw feed lines, arriving as JSON Lines files."""
+
+    def _lay_out(self, path: str) -> None:
+        self._rows.select("line", "batch_no").write.partitionBy("batch_no").text(path)
+
+    @property
+    def stream(self) -> DataFrame:
+        return stream_lines(self._rows.sparkSession, self.inbox)
+
+
 def _batch_no(delivery: str) -> int:
     return int(delivery.partition("=")[2])

@@ -102,32 +102,40 @@ class Batch:
     blank_lines: int = 0
 
     @classmethod
-    def of(cls, rows: DataFrame, step: Step, row_weight: int = 1) -> "Batch":
+    def of(cls, rows: DataFrame, step: Step) -> "Batch":
         """Measure the rows in a single job."""
         wanted = [fact for name in rows.columns for fact in _FACTS_BY_COLUMN.get(name, ())]
         with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
             facts = rows.selectExpr("count(*) AS size", *wanted).first().asDict()
-        return cls(fitted(rows, facts["size"] * row_weight), step, **facts)
+        return cls(fitted(rows, facts["size"]), step, **facts)
 
 
-class BatchJob(StreamJob):
+class TableJob(StreamJob):
     """A job that keeps its state in stored tables and updates them from each micro-batch.
 
     This suits state that no watermark may drop, or that readers need to query.
     """
 
-    # The work that one input row makes, in events.
-    row_weight: ClassVar[int] = 1
-
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self.process)
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
         """Take in one micro-batch. Doing so again, wholly or after a failure, is harmless."""
+        with scratch_scope():
+            self.update(rows, (batch_id,))
+
+    @abstractmethod
+    def update(self, rows: DataFrame, step: Step) -> None:
+        """Update the job's tables, passing ``step`` to every write."""
+
+
+class BatchJob(TableJob):
+    """A table job that reads each micro-batch several times, and so caches and measures it."""
+
+    def update(self, rows: DataFrame, step: Step) -> None:
         rows.persist()
         try:
-            with scratch_scope():
-                self.apply(Batch.of(rows, (batch_id,), self.row_weight))
+            self.apply(Batch.of(rows, step))
         finally:
             rows.unpersist()
 

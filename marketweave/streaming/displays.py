@@ -10,12 +10,13 @@ from marketweave.model import EDGE_KEY
 from marketweave.operators.dashboards import POLL_ORDER, display_edges, display_nodes, last_polls
 from marketweave.operators.joins import matching
 from marketweave.sources.states import usable_states
+from marketweave.storage.commits import Step
 from marketweave.storage.scratch import written
 from marketweave.storage.table import Table
-from marketweave.streaming.base import Batch, BatchJob
+from marketweave.streaming.base import TableJob
 
 
-class DisplaySync(BatchJob):
+class DisplaySync(TableJob):
     """A table of what each board draws for its last usable poll.
 
     A newer state upserts its own rows and deletes the board's others. The poll that each board
@@ -23,7 +24,6 @@ class DisplaySync(BatchJob):
     """
 
     columns = ("board_id", *POLL_ORDER, "body")
-    row_weight = 100
 
     # What is drawn: its key within a board, its columns and the sections needed for it.
     key: ClassVar[tuple[str, ...]]
@@ -41,17 +41,17 @@ class DisplaySync(BatchJob):
     def draw(self, states: DataFrame) -> DataFrame:
         """The rows for one parsed state per board."""
 
-    def apply(self, batch: Batch) -> None:
+    def update(self, rows: DataFrame, step: Step) -> None:
         position = F.struct(*POLL_ORDER)
         states = written(
-            last_polls(usable_states(batch.rows, *self.sections))
+            last_polls(usable_states(rows, *self.sections))
             .join(self._shown.read(), "board_id", "left")
             .where(F.col("shown").isNull() | (position > F.col("shown")))
         )
         outdated = self._drawn.read(lambda drawn: matching(drawn, states, ["board_id"]))
         # The polls shown are committed last, so that a repeated step finds the same states new.
-        self._drawn.upsert(self.draw(states), batch.step, instead_of=outdated)
-        self._shown.upsert(states.select("board_id", position.alias("shown")), batch.step)
+        self._drawn.upsert(self.draw(states), step, instead_of=outdated)
+        self._shown.upsert(states.select("board_id", position.alias("shown")), step)
 
     def result(self) -> DataFrame:
         return self._drawn.read()

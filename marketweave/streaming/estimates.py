@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from marketweave.functions.times import DEFAULT_WINDOWS, SlidingWindows
 from marketweave.operators import sketches
+from marketweave.storage.commits import Step
 from marketweave.storage.table import Table
-from marketweave.streaming.base import Batch, BatchJob
+from marketweave.streaming.base import TableJob
 
 
-class EstimatedCounters(BatchJob):
+class EstimatedCounters(TableJob):
     """Per sliding window, the exact number of events and estimated users, sellers and products.
 
     A window's state is three HyperLogLog sketches, into which events of any lateness are merged.
@@ -23,15 +24,15 @@ class EstimatedCounters(BatchJob):
         layout = "window_start timestamp, cnt bigint, users binary, sellers binary, products binary"
         self._sketches = Table(spark, self.folder / "sketches", ["window_start"], layout)
 
-    def apply(self, batch: Batch) -> None:
-        added = sketches.window_sketches(batch.rows, self._windows)
-        self._sketches.merge(added, sketches.merged_window_sketches(), batch.step)
+    def update(self, rows: DataFrame, step: Step) -> None:
+        added = sketches.window_sketches(rows, self._windows)
+        self._sketches.merge(added, sketches.merged_window_sketches(), step)
 
     def result(self) -> DataFrame:
         return sketches.window_estimates(self._sketches.read())
 
 
-class HotVertices(BatchJob):
+class HotVertices(TableJob):
     """The users, sellers and products that dominate the stream, from a fixed number of counters.
 
     With ``N`` events so far, each ``cnt`` is at most ``N / resolution`` too low. Every id with
@@ -46,9 +47,9 @@ class HotVertices(BatchJob):
         layout = "type string, id string, cnt bigint"
         self.counters = Table(spark, self.folder / "counters", schema=layout)
 
-    def apply(self, batch: Batch) -> None:
-        counters = sketches.frequent_ids(self.counters.read(), batch.rows, self._resolution)
-        self.counters.replace(counters, batch.step, events=self._events() + batch.size)
+    def update(self, rows: DataFrame, step: Step) -> None:
+        counters = sketches.frequent_ids(self.counters.read(), rows, self._resolution)
+        self.counters.replace(counters, step, events=self._events() + rows.count())
 
     def _events(self) -> int:
         return self.counters.notes.get("events", 0)

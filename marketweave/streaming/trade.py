@@ -11,9 +11,10 @@ from marketweave.model import SLOT
 from marketweave.operators.demand import hourly_sales
 from marketweave.operators.joins import spread_join
 from marketweave.operators.ranking import top_per_group
+from marketweave.storage.commits import Step
 from marketweave.storage.scratch import staged
 from marketweave.storage.table import Table
-from marketweave.streaming.base import Batch, BatchJob
+from marketweave.streaming.base import Batch, BatchJob, TableJob
 
 _ENTRY = ("slot_start", "product_id")
 
@@ -67,7 +68,7 @@ class TrendingProducts(BatchJob):
         return self._leaders.read()
 
 
-class CategorySales(BatchJob):
+class CategorySales(TableJob):
     """Purchases and revenue per hour and category, with gaps filled from the ``listings``."""
 
     columns = ("event_time", "product_id", "product_cat", "action_type", "price")
@@ -79,9 +80,9 @@ class CategorySales(BatchJob):
             purchases bigint, revenue double, repaired bigint"""
         self._totals = Table(spark, self.folder / "totals", ["hour_start", "product_cat"], layout)
 
-    def apply(self, batch: Batch) -> None:
-        added = hourly_sales(batch.rows, self._listings)
-        self._totals.merge(added, sums("purchases", "revenue", "repaired"), batch.step)
+    def update(self, rows: DataFrame, step: Step) -> None:
+        added = hourly_sales(rows, self._listings)
+        self._totals.merge(added, sums("purchases", "revenue", "repaired"), step)
 
     def result(self) -> DataFrame:
         return self._totals.read()

@@ -5,6 +5,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from marketweave.algorithms import cores, walks
 from marketweave.algorithms.communities import communities
@@ -61,7 +62,7 @@ def tables(tmp_path_factory) -> str:
 def sharded_graph(spark, as_if_large):
     """The graph in several partitions, with its hubs cut into shards."""
     with open_graph(link_pairs(events_frame(spark, EVENTS)), hub_links=8) as graph:
-        assert "prod_1" in graph.shards
+        assert graph.vertex("prod_1").first()["id"] in graph.shards
         yield graph
 
 
@@ -123,6 +124,14 @@ def test_pagerank_with_sharded_hubs(sharded_graph):
     assert_pagerank(walks.pagerank(sharded_graph))
 
 
+def test_vertices_whose_hashes_clash_stay_apart(spark, tables, monkeypatch):
+    def narrow_hash(name, attempt):
+        return F.pmod(F.xxhash64(name, attempt), F.lit(4 * len(GRAPH)))
+
+    monkeypatch.setattr("marketweave.algorithms.links._name_hash", narrow_hash)
+    assert_pagerank(network.pagerank_centrality(spark, tables))
+
+
 def test_seller_prospects(spark, tables):
     sellers = {event.seller_id for event in EVENTS} - {None}
     source = min(sellers, key=lambda seller: (-len(GRAPH[seller]), seller))

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from marketweave.jobs.sql import definitions
 from marketweave.jobs.support import replay_rows
 from marketweave.sources.feed import stream_lines
-from marketweave.sources.replay import Replay
+from marketweave.sources.replay import RowReplay
 from marketweave.sources.tables import TABLE_LAYOUTS, read_interactions
 from marketweave.streaming.behaviour import IntentOutcomes, UserVisits
 from marketweave.streaming.displays import NodeSync
@@ -33,7 +33,7 @@ def counts_by_start(rows) -> dict:
 
 
 def test_the_named_view_is_current_after_every_batch_and_keeps_late_events(spark, output):
-    replay = Replay.of_rows(events_frame(spark, WITH_A_LATE_EVENT), f"{output}/replay")
+    replay = RowReplay(events_frame(spark, WITH_A_LATE_EVENT), f"{output}/replay")
     query, seen = AllWindowCounts(spark, output, view="so_far").start(replay.stream), []
     try:
         for arrival in replay.arrivals():
@@ -48,7 +48,7 @@ def test_the_named_view_is_current_after_every_batch_and_keeps_late_events(spark
 @pytest.mark.parametrize(("kind", "windows"), [(ClosedWindowCounts, 10), (OpenWindowCounts, 15)])
 def test_closed_windows_refuse_late_events_and_leave_the_state(spark, output, kind, windows):
     events = [*WITH_A_LATE_EVENT, Event(at(120), batch_no=4)]
-    replay = Replay.of_rows(events_frame(spark, events), f"{output}/replay")
+    replay = RowReplay(events_frame(spark, events), f"{output}/replay")
     job = kind(spark, output)
     query = job.start(replay.stream)
     try:
