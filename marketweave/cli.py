@@ -47,7 +47,10 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("--output", required=True, help="folder for results and checkpoints")
     live.add_argument("--rolling", action="store_true", help="carry the graph across batches")
     live.add_argument("--document", action="store_true", help="also publish graph_state.json")
-    live.add_argument("--once", action="store_true", help="stop when the waiting files are done")
+    live.add_argument("--max-files", type=int, help="most files to take in one batch")
+    pace = live.add_mutually_exclusive_group()
+    pace.add_argument("--every", type=int, default=0, help="seconds from one batch to the next")
+    pace.add_argument("--once", action="store_true", help="stop when the waiting files are done")
     live.set_defaults(action=_live)
 
     status = commands.add_parser("status", help="show what the live jobs last published")
@@ -69,12 +72,13 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 def _live(spark: SparkSession, options: argparse.Namespace) -> None:
     Folder(spark, options.inbox).make()
     jobs = LiveJobs(spark, options.output, rolling=options.rolling, document=options.document)
-    lines = stream_lines(spark, options.inbox)
+    limit = {"maxFilesPerTrigger": options.max_files} if options.max_files else {}
+    lines = stream_lines(spark, options.inbox, **limit)
     if options.once:
         jobs.catch_up(lines)
         return
     with suppress(KeyboardInterrupt):
-        jobs.run(lines)
+        jobs.run(lines, processingTime=f"{options.every} seconds")
 
 
 def _status(spark: SparkSession, options: argparse.Namespace) -> None:

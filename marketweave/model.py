@@ -60,13 +60,13 @@ EVENT_LAYOUT = ", ".join(f"{field.name} {field.dataType.simpleString()}" for fie
 EDGE_KEY = ("src", "dst", "relationship")
 
 # The state document that dashboards read: four counters, a vertex list and an edge list.
-COUNTERS = (
-    "total_active_interactions",
-    "active_users_count",
-    "active_sellers_count",
-    "active_products_count",
-)
-VERTEX_COUNTERS = dict(zip((USER, SELLER, PRODUCT), COUNTERS[1:]))
+INTERACTIONS_COUNTER = "total_active_interactions"
+VERTEX_COUNTERS = {
+    USER: "active_users_count",
+    SELLER: "active_sellers_count",
+    PRODUCT: "active_products_count",
+}
+COUNTERS = (INTERACTIONS_COUNTER, *VERTEX_COUNTERS.values())
 STATS_SCHEMA = _record({"timestamp": StringType(), **dict.fromkeys(COUNTERS, LongType())})
 VERTEX_SCHEMA = _record(
     {

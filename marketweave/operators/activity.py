@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from marketweave.functions.measures import or_zero
 from marketweave.functions.times import instant, micros
-from marketweave.model import ACTIVE_SPAN, COUNTERS
+from marketweave.model import ACTIVE_SPAN, INTERACTIONS_COUNTER, VERTEX_COUNTERS
 
-DISTINCT_COUNTERS = (*COUNTERS[1:], "distinct_user_ids")
+DISTINCT_COUNTERS = (*VERTEX_COUNTERS.values(), "distinct_user_ids")
 
 
 def newest_time(events: DataFrame) -> int | None:
@@ -44,10 +44,10 @@ def counted_entities() -> Column:
     )
 
 
-def entity_counts() -> list[Column]:
-    """The distinct counters, as aggregates over distinct rows of ``counted_entities``."""
+def entity_counts(weight: Column) -> list[Column]:
+    """The distinct counters, as aggregates over rows that each stand for ``weight`` entities."""
     return [
-        F.count_if(F.col("counter") == number).alias(name)
+        or_zero(F.sum(F.when(F.col("counter") == number, weight))).alias(name)
         for number, name in enumerate(DISTINCT_COUNTERS)
     ]
 
@@ -61,6 +61,6 @@ def headline_counters(events: DataFrame) -> DataFrame:
     )
     return entities.agg(
         F.max("newest").alias("snapshot_time"),
-        or_zero(F.expr("sum(events) FILTER (WHERE counter = 0)")).alias(COUNTERS[0]),
-        *entity_counts(),
+        or_zero(F.expr("sum(events) FILTER (WHERE counter = 0)")).alias(INTERACTIONS_COUNTER),
+        *entity_counts(F.lit(1)),
     )

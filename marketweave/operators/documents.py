@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketweave.model import OFFER, VERTEX_COUNTERS
+from marketweave.model import INTERACTIONS_COUNTER, OFFER, VERTEX_COUNTERS
 from marketweave.sources.states import readable_states
 
 
@@ -67,7 +67,7 @@ def audit_states(polls: DataFrame) -> DataFrame:
 def _stats_agree() -> Column:
     """Whether each counter of a document is what its lists add up to."""
     actions = f"filter(edges, edge -> NOT edge.relationship <=> '{OFFER}')"
-    counted = {"total_active_interactions": actions} | {
+    counted = {INTERACTIONS_COUNTER: actions} | {
         counter: f"filter(vertices, vertex -> vertex.type = '{kind}')"
         for kind, counter in VERTEX_COUNTERS.items()
     }

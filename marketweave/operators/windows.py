@@ -1,6 +1,10 @@
-"""Counts, counters and rankings for every sliding window of a history."""
+"""Counts, counters and rankings for every sliding window of a history.
+
+An event is in several windows, but is never copied for each before a shuffle. Plain counts are
+taken per pane and then fan out. Where ids matter, windows are grouped into *runs* of 32, and an
+event carries a *mask* with one bit for each window of a run that holds it.
+"""
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -8,12 +12,12 @@ from pyspark.sql import functions as F
 
 from marketweave.functions.measures import or_zero, present, sums
 from marketweave.functions.times import DEFAULT_WINDOWS, HOUR, SlidingWindows, floor_div, micros
-from marketweave.model import COUNTERS
-from marketweave.operators.activity import DISTINCT_COUNTERS, counted_entities, entity_counts
+from marketweave.model import INTERACTIONS_COUNTER
+from marketweave.operators.activity import counted_entities, entity_counts
 from marketweave.operators.ranking import top, top_per_group
 from marketweave.storage.scratch import measured
 
-_WINDOWS_PER_MASK = 32
+_WINDOWS_PER_RUN = 32
 _WINDOWS_PER_STRETCH = 1_440
 
 
@@ -21,40 +25,49 @@ def _by_pane(events: DataFrame, windows: SlidingWindows) -> DataFrame:
     return events.where(present("event_time")).withColumn("pane", windows.pane("event_time"))
 
 
-def _counts_by_window(rows: DataFrame, keys: Sequence[str], windows: SlidingWindows) -> DataFrame:
-    """Rows ``(window, *keys, cnt)`` still to be summed: pane counts fan out, events do not."""
-    panes = rows.groupBy("pane", *keys).agg(F.count("*").alias("cnt"))
-    return panes.select(windows.covering(F.col("pane")).alias("window"), *keys, "cnt")
-
+def _by_run(events: DataFrame, windows: SlidingWindows) -> DataFrame:
+    """Each timed event with its ``mask``, once for every ``run`` that has any of its windows."""
+    width = _WINDOWS_PER_RUN
+    first, last = f"(pane - {windows.panes - 1})", "pane"
+    runs = F.sequence(floor_div(F.expr(first), width), floor_div(F.expr(last), width))
+    up_to_last = f"shiftleft(2L, int(least({last} - run * {width}, {width - 1})))"
+    below_first = f"shiftleft(1L, int(greatest({first} - run * {width}, 0)))"
+    return (
+        _by_pane(events, windows)
+        .withColumn("run", F.explode(runs))
+        .withColumn("mask", F.expr(f"{up_to_last} - {below_first}"))
+    )
 
-def _distinct_by_window(rows: DataFrame, keys: Sequence[str], windows: SlidingWindows) -> DataFrame:
-    """The distinct ``(window, *keys)`` of rows that have a ``pane``.
 
-    A row's windows are consecutive, so they are recorded as bits in a mask for each run of 32
-    windows. The shuffle then carries one row per key and run instead of one per key and window.
-    """
-    width = _WINDOWS_PER_MASK
-    spans = rows.selectExpr(*keys, f"pane - {windows.panes - 1} AS first", "pane AS last")
-    runs = F.sequence(floor_div(F.col("first"), width), floor_div(F.col("last"), width))
-    bits = f"""shiftleft(2L, int(least(last - run * {width}, {width - 1})))
-        - shiftleft(1L, int(greatest(first - run * {width}, 0)))"""
-    masks = (
-        spans.withColumn("run", F.explode(runs))
-        .groupBy("run", *keys)
-        .agg(F.bit_or(F.expr(bits)).alias("mask"))
-    )
+def _counts_per_window(rows: DataFrame, *keys: str) -> DataFrame:
+    """Rows ``(window, *keys, cnt)``: how many of each key's masks have the window, if any."""
+    per_bit = [F.expr(f"sum(getbit(mask, {bit}))") for bit in range(_WINDOWS_PER_RUN)]
     return (
-        masks.selectExpr("*", f"explode(sequence(0, {width - 1})) AS bit")
-        .where("getbit(mask, bit) = 1")
-        .selectExpr(f"run * {width} + bit AS window", *keys)
+        rows.groupBy("run", *keys)
+        .agg(F.array(*per_bit).alias("counts"))
+        .select("run", *keys, F.posexplode("counts").alias("bit", "cnt"))
+        .where("cnt > 0")
+        .selectExpr(f"run * {_WINDOWS_PER_RUN} + bit AS window", *keys, "cnt")
     )
 
 
+def _distinct_per_run(rows: DataFrame, *keys: str) -> DataFrame:
+    """One row per run and keys, whose ``mask`` has every window that any of theirs has."""
+    return rows.groupBy("run", *keys).agg(F.bit_or("mask").alias("mask"))
+
+
 def sliding_counts(events: DataFrame, windows: SlidingWindows = DEFAULT_WINDOWS) -> DataFrame:
     """The number of events, ``cnt``, per window and action."""
-    parts = _counts_by_window(_by_pane(events, windows), ["action_type"], windows)
-    counts, number = parts.groupBy("window", "action_type").agg(*sums("cnt")), F.col("window")
-    return counts.select(windows.start(number), windows.end(number), "action_type", "cnt")
+    number = F.col("window")
+    return (
+        _by_pane(events, windows)
+        .groupBy("pane", "action_type")
+        .agg(F.count("*").alias("cnt"))
+        .withColumn("window", windows.covering(F.col("pane")))
+        .groupBy("window", "action_type")
+        .agg(*sums("cnt"))
+        .select(windows.start(number), windows.end(number), "action_type", "cnt")
+    )
 
 
 def most_recent(counts: DataFrame, k: int = 5) -> DataFrame:
@@ -64,36 +77,26 @@ def most_recent(counts: DataFrame, k: int = 5) -> DataFrame:
 
 def window_counters(events: DataFrame, windows: SlidingWindows = DEFAULT_WINDOWS) -> DataFrame:
     """The dashboard's counters for every window that holds an event."""
-    paned, number = _by_pane(events, windows), F.col("window")
-    totals = _counts_by_window(paned, [], windows).groupBy("window").agg(*sums("cnt"))
-    entities = _distinct_by_window(
-        paned.select("pane", counted_entities()), ["counter", "id", "detail"], windows
-    )
-    return totals.join(entities.groupBy("window").agg(*entity_counts()), "window").select(
-        windows.start(number),
-        windows.end(number),
-        F.col("cnt").alias(COUNTERS[0]),
-        *DISTINCT_COUNTERS,
-    )
+    entities = _by_run(events, windows).select("run", "mask", counted_entities())
+    counts = _counts_per_window(_distinct_per_run(entities, "counter", "id", "detail"), "counter")
+    distinct = counts.groupBy(windows.start(F.col("window"))).agg(*entity_counts(F.col("cnt")))
+    totals = sliding_counts(events, windows).groupBy("window_start", "window_end")
+    return totals.agg(F.sum("cnt").alias(INTERACTIONS_COUNTER)).join(distinct, "window_start")
 
 
 def window_leaders(
     events: DataFrame, k: int = 5, windows: SlidingWindows = DEFAULT_WINDOWS
 ) -> DataFrame:
     """The ``k`` ids of highest degree in each window's own graph."""
-    paned = _by_pane(events, windows)
-    action_ends = paned.selectExpr("pane", "stack(2, user_id, product_id) AS id")
-    offers = _distinct_by_window(paned, ["seller_id", "product_id", "price"], windows)
-    offer_ends = offers.selectExpr("window", "stack(2, seller_id, product_id) AS id", "1L AS cnt")
-    degrees = (
-        _counts_by_window(action_ends, ["id"], windows)
-        .unionByName(offer_ends)
-        .where(present("id"))
-        .groupBy("window", "id")
-        .agg(F.sum("cnt").alias("degree"))
+    actions = _by_run(events, windows)
+    offers = _distinct_per_run(actions, "seller_id", "product_id", "price")
+    edge_ends = actions.selectExpr("run", "mask", "stack(2, user_id, product_id) AS id").union(
+        offers.selectExpr("run", "mask", "stack(2, seller_id, product_id) AS id")
+    )
+    degrees = _counts_per_window(edge_ends.where(present("id")), "id")
+    return top_per_group(degrees, ["window"], k, [F.desc("cnt"), "id"]).select(
+        windows.start(F.col("window")), "rank", "id", F.col("cnt").alias("degree")
     )
-    leaders = top_per_group(degrees, ["window"], k, [F.desc("degree"), "id"])
-    return leaders.select(windows.start(F.col("window")), "rank", "id", "degree")
 
 
 def bursts(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marketweave.functions.times import instant
-from marketweave.model import COUNTERS, SECTION_COLUMNS, VERTEX_COUNTERS
+from marketweave.model import COUNTERS, INTERACTIONS_COUNTER, SECTION_COLUMNS, VERTEX_COUNTERS
 from marketweave.operators import graph
 from marketweave.operators.activity import headline_counters
 from marketweave.operators.documents import stack_sections
@@ -112,7 +112,7 @@ def _write_graph(events: DataFrame, path: str) -> dict[str, int]:
     """Write vertices and edges in one job, and return the counters, which are taken on the way."""
     actions_written, vertices_written = Observation(), Observation()
     per_type = [f"count_if(type = '{kind}') AS {name}" for kind, name in VERTEX_COUNTERS.items()]
-    all_actions = F.count("*").alias("total_active_interactions")
+    all_actions = F.count("*").alias(INTERACTIONS_COUNTER)
     actions = graph.action_edges(events).observe(actions_written, all_actions)
     entries = stack_sections(
         vertices=graph.vertex_degrees(events).observe(vertices_written, *map(F.expr, per_type)),

@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Collection
 from dataclasses import dataclass, replace
+from threading import Lock
 from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,9 @@ _FACTS_BY_COLUMN = {
     "blank": ("count_if(blank) AS blank_lines",),
 }
 
+# Jobs that start at the same time must not see each other's settings.
+_STARTING = Lock()
+
 
 class StreamJob(ABC):
     """A streaming query whose checkpoint and outputs lie together in the folder ``path``.
@@ -62,7 +66,7 @@ class StreamJob(ABC):
         writer = writer.option("checkpointLocation", self.folder / "checkpoint")
         for_disk = _MOUNTED_DISK_SETTINGS if self.folder.is_mounted else {}
         # A query copies the session's settings as it starts, so these stay its own.
-        with settings(self.spark, _STREAM_SETTINGS | for_disk | self.sql_settings()):
+        with _STARTING, settings(self.spark, _STREAM_SETTINGS | for_disk | self.sql_settings()):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def sql_settings(self) -> dict[str, str]:

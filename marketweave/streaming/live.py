@@ -62,9 +62,9 @@ class LiveJobs:
                 stack.callback(queries[-1].stop)
             yield queries
 
-    def run(self, lines: DataFrame) -> None:
+    def run(self, lines: DataFrame, **trigger: Any) -> None:
         """Run until either query ends or the process is interrupted, then stop both."""
-        with self.running(lines) as queries:
+        with self.running(lines, **trigger) as queries:
             while not any(_have_ended(queries)):
                 continue
 

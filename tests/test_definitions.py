@@ -54,7 +54,7 @@ def test_plan_for_large_inputs(spark, awkward, as_if_large, name):
     assert_matches_sql(JOBS[name](spark, awkward), awkward, DEFINITIONS[name])
 
 
-@pytest.mark.parametrize("name", DEFINITIONS)
+@pytest.mark.parametrize("name", [*BATCH, "ingest_feed", "run_counts_and_graph"])
 def test_job_on_sample_tables(spark, small_sample, name):
     assert_matches_sql(JOBS[name](spark, small_sample), small_sample, DEFINITIONS[name])
 

@@ -221,6 +221,19 @@ def test_the_crawler_is_the_most_unusual_user(spark, medium_sample):
     assert sum(unusual for *_, unusual in found) <= 0.01 * len(found)
 
 
+def test_unusual_scores_are_the_mean_rarity_of_the_traits(spark, awkward):
+    found = rows_of(models.unusual_buyers(spark, awkward))
+    assert_rows([(row[0], *row[2:6]) for row in found], ask(awkward, USER_COUNTS))
+
+    events, _, intents, purchases, products, scores = np.array([row[1:7] for row in found]).T
+    traits = [events, products + 1, (intents + 1) / (events + 4), (purchases + 1) / (events + 8)]
+    shares = [
+        [min(1, 2 * (levels <= own).mean(), 2 * (levels >= own).mean()) for own in levels]
+        for levels in np.round(100 * np.log(traits))
+    ]
+    assert scores == pytest.approx(-np.log10(shares).mean(axis=0))
+
+
 def test_nobody_is_unusual_among_equals(spark, tmp_path):
     events = [Event(user_id=user, product_id=None) for user in ("usr_1", "usr_2", "", None)]
     found = models.unusual_buyers(spark, write_tables(tmp_path, interactions=events))

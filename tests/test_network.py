@@ -240,3 +240,16 @@ def test_embeddings_are_closer_within_a_circle_than_across_a_bridge(spark, table
         similarities[one[:-1] == other[:-1]].append(vectors[one] @ vectors[other])
     assert min(similarities[True]) > max(similarities[False]) + 0.2
     assert vectors["usr_x1"] @ vectors["prod_x1"] > vectors["usr_x1"] @ vectors["prod_y1"]
+
+
+def test_embeddings_tell_held_out_links_from_other_pairs(spark, medium_sample, tmp_path):
+    events = stored_events(medium_sample)
+    earlier = [event for event in events if event.batch_no < 8]
+    found = network.vertex_embeddings(spark, write_tables(tmp_path, interactions=earlier))
+    vectors, known = dict(rows_of(found)), brute_force.link_graph(earlier)
+    pairs = {(event.user_id, event.product_id) for event in events}
+    new = sorted((a, b) for a, b in pairs if a in known and b in known and b not in known[a])
+
+    users, products = (np.array([vectors[vertex] for vertex in side]) for side in zip(*new))
+    shuffled = np.random.default_rng(0).permutation(products)
+    assert ((users * products).sum(axis=1) > (users * shuffled).sum(axis=1)).mean() >= 0.7

@@ -11,9 +11,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from marketweave.jobs import feed, upkeep
+from marketweave.jobs import dashboards, feed, upkeep
 from marketweave.jobs.directory import all_jobs
 from marketweave.jobs.sql import definitions
+from marketweave.operators.documents import audit_states
 from marketweave.sources.tables import read_interactions, read_table
 from marketweave.storage import scratch
 from marketweave.storage.commits import CommitLog
@@ -118,6 +119,13 @@ def test_the_state_document_is_one_valid_json_object(spark, output):
     assert buyer | {"in": 0, "out": 3, "degree": 3} in document["vertices"]
 
 
+def test_a_published_document_passes_the_audit(spark, awkward, output):
+    dashboards.publish_graph_state(spark, awkward, output)
+    body = Path(output, DOCUMENT_NAME).read_text(encoding="utf-8")
+    polls = frame(spark, [(1, body)], "poll_id bigint, body string")
+    assert_rows(audit_states(polls), [(1, 0, 0, True)])
+
+
 def test_a_failed_write_leaves_the_previous_state_document(spark, output):
     events, path = events_frame(spark, [Event()]), Path(output, DOCUMENT_NAME)
     write_state_document(Snapshot.of(events), output)
