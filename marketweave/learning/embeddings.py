@@ -1,47 +1,41 @@
 """Vertex embeddings by fast random projection (FastRP; Chen et al., 2019).
 
-Every vertex starts with a random vector, which is averaged over neighbours a few times. Vertices
-whose random walks go to the same places end up close, without any walk being generated.
+Every vertex starts with a random vector, which is averaged over neighbours again and again.
+Vertices whose random walks go to the same places end up close, without any walk being generated.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketweave.algorithms.links import LinkGraph
 from marketweave.storage.scratch import checkpointed
 
-# What the neighbourhoods 1, 2, 3 and 4 links away weigh. Links run between products and people,
-# so it takes both odd and even distances for a user to be comparable with a product.
-STEP_WEIGHTS = (1.0, 1.0, 2.0, 2.0)
-
 
-def embeddings(
-    graph: LinkGraph,
-    dimensions: int = 32,
-    step_weights: Sequence[float] = STEP_WEIGHTS,
-    seed: int = 0,
-) -> DataFrame:
+def embeddings(graph: LinkGraph, dimensions: int = 32, steps: int = 8, seed: int = 0) -> DataFrame:
     """Each vertex's ``embedding``, of length 1 so that a dot product is a cosine similarity.
 
+    It is made of the last two ``steps``. The early ones are mostly noise, and since links run
+    between products and people, it takes an odd and an even one to compare a user with a product.
     A vertex without links keeps its random vector, which resembles nothing.
     """
+    if steps < 2:
+        raise ValueError("at least two steps are needed")
     axes = [f"x{axis}" for axis in range(dimensions)]
-    length = f"nullif(sqrt({' + '.join(f'{x} * {x}' for x in axes)}), 0D) AS length"
-
-    def scaled_to(vectors: DataFrame, size: float) -> DataFrame:
-        scaled = [f"coalesce({size}D * {x} / length, 0D) AS {x}" for x in axes]
-        return vectors.selectExpr("*", length).selectExpr("id", *scaled)
+    means = [F.expr(f"sum({x}) / count(*) AS {x}") for x in axes]
 
     # Dividing by the links keeps a hub, which every walk meets, from colouring all vectors alike.
-    vectors = graph.vertices.selectExpr(
-        "*", *[f"xxhash64({seed}, id, '{x}') / 1e19 / greatest(links, 1) AS {x}" for x in axes]
+    noise = [f"xxhash64({seed}, id, '{x}') / 1e19 / greatest(links, 1) AS {x}" for x in axes]
+    vectors = graph.vertices.selectExpr("id", *noise)
+    for _ in range(steps):
+        before, vectors = vectors, checkpointed(graph.scatter(vectors).groupBy("id").agg(*means))
+
+    unlinked = graph.vertices.where("links = 0").selectExpr("id", *noise)
+    length = f"sqrt({' + '.join(f'{x} * {x}' for x in axes)}) AS length"
+    return graph.by_name(
+        vectors.union(before)
+        .union(unlinked)
+        .groupBy("id")
+        .agg(*means)
+        .selectExpr("id", length, f"array({', '.join(axes)}) AS vector")
+        .selectExpr("id", "transform(vector, x -> float(x / length)) AS embedding")
     )
-    steps = vectors.where("links = 0").drop("name", "links")
-    means = [F.expr(f"sum({x}) / count(*) AS {x}") for x in axes]
-    for weight in step_weights:
-        vectors = checkpointed(graph.scatter(vectors).groupBy("id").agg(*means))
-        steps = steps.unionByName(scaled_to(vectors, weight))
-    unit = scaled_to(steps.groupBy("id").agg(*means), 1.0)
-    return graph.by_name(unit.select("id", F.array(*axes).cast("array<float>").alias("embedding")))

@@ -8,6 +8,7 @@ from marketweave.algorithms.components import component_roots
 from marketweave.algorithms.links import link_pairs
 from marketweave.operators import graph
 from marketweave.operators.joins import spread_join
+from marketweave.session import MIN_ROWS_PER_TASK
 from marketweave.storage.scratch import measured, staged
 from marketweave.storage.table import Table
 from marketweave.streaming.base import Batch, DeliveryJob, StreamJob
@@ -16,6 +17,9 @@ from marketweave.streaming.sinks import table_writer
 _ID_COLUMNS = ("user_id", "product_id", "seller_id")
 _GRAPH_TOTALS = ("vertices", "links", "components", "largest")
 
+# Up to this many stored vertices per event of a batch, rewriting them all beats looking some up.
+REWRITE_RATIO = 4
+
 
 class RunningDegrees(StreamJob):
     """Every id's all-time degrees. A batch reads and upserts only the ids that it touches.
@@ -51,9 +55,10 @@ class ComponentGrowth(DeliveryJob):
     """Each vertex's component in ``members``, and the size of the graph after each batch.
 
     A component goes by the id of its *root*, the vertex of lowest hash, whose row alone has a
-    ``size``. Only a batch's own links are searched, with each known component standing in as its
-    root. When components unite, the lowest hash is most likely in the biggest, so the members
-    rewritten are on average no more than those of the smaller parts.
+    ``size``. Earlier links are never searched again: a tie from each member to its root stands in
+    for them. Once the table has outgrown the batches, a batch reads only the members it touches.
+    When components unite, the lowest hash is most likely in the biggest, so the members rewritten
+    are on average about as many as the smaller parts have.
     """
 
     columns = (*_ID_COLUMNS, "batch_no")
@@ -67,51 +72,55 @@ class ComponentGrowth(DeliveryJob):
     def take(self, batch_no: int, delivery: Batch) -> None:
         if self.members.covers(delivery.step):
             return
-        pairs, found = measured(link_pairs(delivery.rows), staged, pairs=F.count("*"))
-        known = self._links.read().join(pairs, ["a", "b"], "left_semi")
-        new_links = pairs.where("a != b").join(known, ["a", "b"], "left_anti")
-        self._links.append(new_links, delivery.step)
-
-        ends = pairs.selectExpr("stack(2, a, b) AS id").distinct()
-        ties = self._stored(ends).selectExpr("id AS a", "component AS b")
-        roots = component_roots(pairs.unionByName(ties), at_most=3 * found["pairs"])
+        links = link_pairs(delivery.rows).where("a != b")
+        known = self._links.read().join(links, ["a", "b"], "left_semi")
+        self._links.append(links.join(known, ["a", "b"], "left_anti"), delivery.step)
+
+        outgrown = self.members.stored_rows > REWRITE_RATIO * max(delivery.size, MIN_ROWS_PER_TASK)
+        update = self._patch if outgrown else self._rewrite
+        update(delivery, batch_no=batch_no, links=self._links.stored_rows)
+
+    def _rewrite(self, delivery: Batch, **notes: int) -> None:
+        """Work out the component of every vertex, and replace the table."""
+        roots = _roots(delivery, self.members.read(), self.members.stored_rows)
+        sizes = roots.groupBy("root").count()
+        totals = sizes.selectExpr(
+            "coalesce(sum(count), 0) AS vertices",
+            "count(*) AS components",
+            "coalesce(max(count), 0) AS largest",
+        )
+        members = _gathered(roots.selectExpr("*", "1L AS size", "true AS is_new")).drop("is_new")
+        self.members.replace(members, delivery.step, **notes, **totals.first().asDict())
+
+    def _patch(self, delivery: Batch, **notes: int) -> None:
+        """Upsert the new vertices and the components that the delivery's links reach."""
+        ends = delivery.rows.select(F.explode(F.array(*_ID_COLUMNS)).alias("id")).distinct()
+        roots = _roots(delivery, self._stored(ends), len(_ID_COLUMNS) * delivery.size)
+        parts = (
+            roots.join(self._stored(roots), "id", "left")
+            .where("component IS NULL OR component = id")
+            .selectExpr("id", "root", "coalesce(size, 1L) AS size", "component IS NULL AS is_new")
+        )
         changes, change = measured(
-            self._changes(roots),
+            _gathered(parts),
             staged,
             joined=F.count_if("is_new"),
             absorbed=F.expr("count_if(id != component)"),
             largest=F.expr("coalesce(max(size), 0)"),
         )
-        before = dict.fromkeys(_GRAPH_TOTALS, 0) | self.members.notes
+        before = self.members.notes
         self.members.upsert(
             changes.drop("is_new").unionByName(self._followers(changes)),
             delivery.step,
-            batch_no=batch_no,
             vertices=before["vertices"] + change["joined"],
-            links=self._links.stored_rows,
             components=before["components"] + change["joined"] - change["absorbed"],
             largest=max(before["largest"], change["largest"]),
+            **notes,
         )
 
     def _stored(self, ids: DataFrame) -> DataFrame:
         return self.members.read(lambda members: members.join(ids, "id", "left_semi"))
 
-    def _changes(self, roots: DataFrame) -> DataFrame:
-        """The rows of new vertices and former roots, which hand their size to their new root."""
-        return (
-            roots.join(self._stored(roots), "id", "left")
-            .where("component IS NULL OR component = id")
-            .selectExpr(
-                "root",
-                """stack(2,
-                    id, 0L, component IS NULL,
-                    root, coalesce(size, 1L), false
-                ) AS (id, size, is_new)""",
-            )
-            .groupBy("id", F.col("root").alias("component"))
-            .agg(F.sum("size").alias("size"), F.bool_or("is_new").alias("is_new"))
-        )
-
     def _followers(self, changes: DataFrame) -> DataFrame:
         """The other members of the components whose root gave way, under the new root."""
         successors = changes.where("NOT is_new AND id != component").selectExpr(
@@ -126,3 +135,19 @@ class ComponentGrowth(DeliveryJob):
     def result(self) -> DataFrame:
         layout = ", ".join(f"{name} bigint" for name in ("batch_no", *_GRAPH_TOTALS))
         return self.members.note_history(layout)
+
+
+def _roots(delivery: Batch, members: DataFrame, at_most: int) -> DataFrame:
+    """Rows ``(id, root)`` for a delivery's links and ``at_most`` so many members' ties."""
+    pairs = link_pairs(delivery.rows).unionByName(members.selectExpr("id AS a", "component AS b"))
+    return component_roots(pairs, at_most=2 * delivery.size + at_most)
+
+
+def _gathered(parts: DataFrame) -> DataFrame:
+    """Member rows for parts ``(id, root, size, is_new)``, which hand their size to their root."""
+    own_and_roots_row = "stack(2, id, 0L, is_new, root, size, false) AS (id, size, is_new)"
+    return (
+        parts.selectExpr("root", own_and_roots_row)
+        .groupBy("id", F.col("root").alias("component"))
+        .agg(F.sum("size").alias("size"), F.bool_or("is_new").alias("is_new"))
+    )

@@ -24,8 +24,8 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def _values(column: pa.ChunkedArray) -> list:
     if pa.types.is_timestamp(column.type):
-        column = column.cast(pa.timestamp("us"))
-    return column.to_pylist()
+        return column.cast(pa.timestamp("us")).to_numpy().tolist()
+    return column.to_numpy().tolist() if pa.types.is_string(column.type) else column.to_pylist()
 
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:

@@ -38,6 +38,11 @@ def test_a_salted_join_leaves_no_task_a_hot_key(spark, skewed, as_if_large):
         assert max(rows_of(placed.groupBy("task").count(), "count")) < (1_000,)
 
 
+def test_a_salted_join_of_no_rows(skewed, as_if_large):
+    rows, lookup = skewed
+    assert_rows(spread_join(rows.where("id < 0"), lookup, ["key"]), [])
+
+
 def test_joins_that_would_repeat_copied_rows_are_refused(skewed):
     with pytest.raises(ValueError):
         spread_join(*skewed, ["key"], "full")

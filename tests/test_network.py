@@ -95,7 +95,10 @@ def test_each_slot_has_components_of_its_own(spark, tables):
     assert_rows(network.snapshot_components(spark, tables), expected)
 
 
-def test_component_growth_through_failures(spark, tables, output):
+@pytest.mark.parametrize("patched", [False, True])
+def test_component_growth_through_failures(spark, tables, output, monkeypatch, patched):
+    if patched:
+        monkeypatch.setattr("marketweave.streaming.connectivity.REWRITE_RATIO", 0)
     expected = []
     for batch_no in {event.batch_no for event in EVENTS}:
         graph = brute_force.link_graph(event for event in EVENTS if event.batch_no <= batch_no)
