@@ -1,8 +1,9 @@
 """The command line: keep the live jobs running on a feed, look at them, or run any other job."""
 
 import argparse
+import signal
 from collections.abc import Sequence
-from contextlib import suppress
+from threading import Event
 
 from pyspark.sql import SparkSession
 
@@ -22,8 +23,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.command == "list":
-        for name, job in all_jobs().items():
-            print(f"{name:28}{purpose(job)}")
+        print("\n".join(f"{name:28}{purpose(job)}" for name, job in all_jobs().items()))
         return
     if options.command == "run" and options.output and not stores_output(all_jobs()[options.job]):
         parser.error(f"{options.job} keeps no tables of its own; --save stores its result")
@@ -77,8 +77,11 @@ def _live(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.once:
         jobs.catch_up(lines)
         return
-    with suppress(KeyboardInterrupt):
-        jobs.run(lines, processingTime=f"{options.every} seconds")
+    # An exception from a signal would break the call to the JVM that is under way, so set a flag.
+    stop = Event()
+    for number in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(number, lambda *_: stop.set())
+    jobs.run(lines, stop, processingTime=f"{options.every} seconds")
 
 
 def _status(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -37,7 +37,7 @@ def all_jobs() -> dict[str, Job]:
 
 def purpose(job: Job) -> str:
     """What a job does, in one line."""
-    return inspect.getdoc(job).partition("\n")[0]
+    return inspect.getdoc(job).partition("\n")[0].replace("``", "`")
 
 
 def stores_output(job: Job) -> bool:

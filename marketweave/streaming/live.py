@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
+from threading import Event
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,10 +63,11 @@ class LiveJobs:
                 stack.callback(queries[-1].stop)
             yield queries
 
-    def run(self, lines: DataFrame, **trigger: Any) -> None:
-        """Run until either query ends or the process is interrupted, then stop both."""
+    def run(self, lines: DataFrame, stop: Event | None = None, **trigger: Any) -> None:
+        """Run until either query ends or ``stop`` is set, then stop both."""
+        stop = stop or Event()
         with self.running(lines, **trigger) as queries:
-            while not any(_have_ended(queries)):
+            while not (stop.is_set() or any(_have_ended(queries))):
                 continue
 
     def catch_up(self, lines: DataFrame) -> None:

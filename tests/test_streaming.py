@@ -1,5 +1,6 @@
 """What the streaming jobs do while they run: lateness, state, catching up and stopping."""
 
+import threading
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -135,6 +136,14 @@ def test_the_failure_of_one_live_job_stops_the_other(spark, output, lines):
     assert spark.streams.active == []
 
 
+def test_live_jobs_stop_when_asked_to(spark, output, lines):
+    stop = threading.Event()
+    jobs = LiveJobs(spark, output, show=lambda _: stop.set())
+    jobs.run(lines, stop)
+    assert spark.streams.active == []
+    assert_rows(jobs.graph.snapshots.current().stats, [(0, at(), 1, 1, 1, 1)])
+
+
 def test_an_interruption_stops_both_live_jobs_and_changes_no_setting(spark, output, lines):
     before = spark.conf.getAll
     with pytest.raises(KeyboardInterrupt), LiveJobs(spark, output).running(lines):
