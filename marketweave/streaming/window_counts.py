@@ -132,7 +132,9 @@ class ClosedWindowCounts(StreamJob):
         self._windows = windows
 
     def sql_settings(self) -> dict[str, str]:
-        return _SMALL_STATE | _CURRENT_WATERMARK
+        # A window is written as soon as it closes, without waiting for further events.
+        without_waiting = {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}
+        return _SMALL_STATE | _CURRENT_WATERMARK | without_waiting
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         counts = running_counts(stream, self._windows, self._lateness)
