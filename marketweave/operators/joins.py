@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from marketweave.functions.lookups import looked_up
 
-MAX_HOT_KEYS = 1_000
-
-# Salts are hashed to partitions at random, so it takes many to fill each one evenly.
+# Salts are hashed to partitions at random, so it takes many to fill each one evenly. Each one
+# copies the key's lookup rows, which fewer rows than the second number would not repay.
 SALTS_PER_PARTITION = 32
+MIN_ROWS_PER_SALT = 4
+
+# The least and the most counters that Spark's sketch of frequent values is given.
+_SKETCH_COUNTERS = 10_000, 1_000_000
 
 
 def spread_join(
@@ -35,8 +38,9 @@ def spread_join(
         return rows.join(F.broadcast(lookup), list(keys), how)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fingerprint = F.xxhash64(*keys)
-    hot = _shares_above(rows if census is None else census, fingerprint, 0.5 / partitions)
-    salts = {key: ceil(share * partitions * SALTS_PER_PARTITION) for key, share in hot.items()}
+    salts = _salts(rows if census is None else census, fingerprint, partitions)
+    if not salts:
+        return rows.join(lookup, list(keys), how)
     ways = looked_up(fingerprint, salts, default=1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), ways))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
@@ -55,8 +59,13 @@ def _fits_broadcast(lookup: DataFrame) -> bool:
     return lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def _shares_above(rows: DataFrame, value: Column, threshold: float) -> dict[int, float]:
-    """Each value's share of the rows, where it is above a threshold, from a fixed-size sketch."""
-    top = F.call_function("approx_top_k", value, F.lit(MAX_HOT_KEYS))
+def _salts(rows: DataFrame, value: Column, partitions: int) -> dict[int, int]:
+    """How many ways to split each value that alone would fill half of a partition or more."""
+    least, most = _SKETCH_COUNTERS
+    counters = min(max(16 * partitions, least), most)
+    possible = min(2 * partitions, counters)
+    top = F.call_function("approx_top_k", value, F.lit(possible), F.lit(counters))
     total, frequent = rows.agg(F.count("*"), top).first()
-    return {item: count / total for item, count in frequent if count > threshold * total}
+    rows_per_salt = max(total / (partitions * SALTS_PER_PARTITION), MIN_ROWS_PER_SALT)
+    hot = max(total / (2 * partitions), rows_per_salt)
+    return {item: ceil(count / rows_per_salt) for item, count in frequent if count > hot}

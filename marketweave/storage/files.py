@@ -26,6 +26,10 @@ class Folder:
     def _at(self, name: str):
         return self._path_class(self / name)
 
+    def uri(self) -> str:
+        """The folder's full address, for libraries that do not know Spark's default file system."""
+        return self._fs.makeQualified(self._at("")).toUri().toASCIIString().rstrip("/")
+
     def exists(self, name: str = "") -> bool:
         """Whether the file or folder is there."""
         return self._fs.exists(self._at(name))
