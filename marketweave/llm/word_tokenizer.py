@@ -1,10 +1,12 @@
 """Token ids for many texts, with each distinct word encoded only once."""
 
 from collections.abc import Sequence
-from itertools import islice
+from itertools import chain, islice, pairwise
+from string import whitespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from marketweave.llm.hashing import is_white_space
@@ -14,7 +16,9 @@ from marketweave.llm.tasks import offsets_of
 CACHE_BYTES = 96 << 20
 _ENTRY_BYTES = 130
 
-_ENCODE_WORDS = 4096
+# New words are encoded in runs, parted by a token of their own, which saves a call for each.
+_SEPARATOR, _RUN_WORDS = "\x01", 64
+
 _ENDS_A_WORD = np.isin(np.arange(256), list(b".,;:!?#$%&*"))
 _PROBE = "It's 12.5%,  said Zoë:\n\n\tyes...\r\n  (really?!) done.\nBye ".encode()
 
@@ -30,10 +34,14 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._for_runs = Tokenizer.from_str(self._tokenizer.to_str())
+        self._for_runs.add_special_tokens([_SEPARATOR])
+        self._separator_id = self._for_runs.token_to_id(_SEPARATOR)
         self.id_type = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self._drops_space = self._encode_whole(f"{whitespace}a") == self._encode_whole("a")
         self._known: dict[str, bytes] = {}
         self._known_bytes = 0
-        if self.encode([_PROBE])[0].tobytes() != self._encode_anew([_PROBE.decode()])[0]:
+        if self.encode([_PROBE])[0].tobytes() != self._encode_whole(_PROBE.decode()):
             raise ValueError("this tokenizer joins words, so they cannot be encoded one by one")
 
     def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]:
@@ -45,7 +53,8 @@ class WordTokenizer:
             len(word_offsets) - 1, pa.py_buffer(word_offsets), pa.py_buffer(data)
         ).dictionary_encode()
 
-        packed = self._packed_ids(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        keys = pc.ascii_ltrim_whitespace(words.dictionary) if self._drops_space else words.dictionary
+        packed = self._packed_ids(keys.to_numpy(zero_copy_only=False).tolist())
         sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // self.id_type.itemsize
         distinct = pa.LargeListArray.from_arrays(
             offsets_of(sizes), np.frombuffer(b"".join(packed), self.id_type)
@@ -59,20 +68,29 @@ class WordTokenizer:
             # Words that were met first tend to be the frequent ones.
             self._known = dict(islice(self._known.items(), len(self._known) * 3 // 4))
             self._known_bytes = _footprint(self._known)
-        unknown = [word for word in words if word not in self._known]
-        learned = dict(zip(unknown, self._encode_anew(unknown)))
+        packed = list(map(self._known.get, words))
+        unknown = [word for word, ids in zip(words, packed) if ids is None]
+        runs = (unknown[at : at + _RUN_WORDS] for at in range(0, len(unknown), _RUN_WORDS))
+        learned = dict(zip(unknown, chain.from_iterable(map(self._encode_run, runs))))
         self._known |= learned
         self._known_bytes += _footprint(learned)
-        return [self._known[word] for word in words]
-
-    def _encode_anew(self, words: list[str]) -> list[bytes]:
-        return [
-            np.array(encoding.ids, self.id_type).tobytes()
-            for start in range(0, len(words), _ENCODE_WORDS)
-            for encoding in self._tokenizer.encode_batch_fast(
-                words[start : start + _ENCODE_WORDS], add_special_tokens=False
-            )
-        ]
+        return [learned[word] if ids is None else ids for word, ids in zip(words, packed)]
+
+    def _encode_run(self, words: list[str]) -> list[bytes]:
+        ids = _ids(self._for_runs, _SEPARATOR.join(words))
+        ends = [*np.flatnonzero(ids == self._separator_id).tolist(), len(ids)]
+        if len(ends) != len(words):
+            return list(map(self._encode_whole, words))
+        data, size = ids.astype(self.id_type).tobytes(), self.id_type.itemsize
+        return [data[size * (before + 1) : size * end] for before, end in pairwise([-1, *ends])]
+
+    def _encode_whole(self, text: str) -> bytes:
+        return _ids(self._tokenizer, text).astype(self.id_type).tobytes()
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    (encoding,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+    return np.array(encoding.ids, np.uint32)
 
 
 def _footprint(entries: dict[str, bytes]) -> int:

@@ -58,6 +58,7 @@ def test_remembered_words_give_the_ids_of_whole_texts(name, monkeypatch):
     remembering, plain = word_tokenizer.WordTokenizer(Path(path).read_text()), Tokenizer.from_file(path)
     for _ in range(10):
         texts = ["".join(rng.choices(parts, k=rng.randrange(20))) for _ in range(400)]
+        texts.append(f"with\x01 the separator\x01{rng.random()}")
         found = [ids.tolist() for ids in remembering.encode([text.encode() for text in texts])]
         assert found == [own.ids for own in plain.encode_batch(texts, add_special_tokens=False)]
 
