@@ -16,14 +16,15 @@ from marketweave.operators.ranking import top_per_group
 from marketweave.storage.scratch import checkpointed, written
 
 
-def communities(graph: LinkGraph, min_gain: float = 0.01, max_passes: int = 50) -> DataFrame:
+def communities(graph: LinkGraph, min_gain: float = 0.01) -> DataFrame:
     """Each vertex's ``community``, named by its smallest id.
 
-    The search ends with the first merge that adds less than ``min_gain`` to modularity.
+    The search ends with the first merge that adds less than ``min_gain`` to modularity. It must
+    come, because every merge leaves fewer communities and no move makes a new one.
     """
     ends = max(1, 2 * graph.link_count)
     members = graph.vertices.selectExpr("id", "links", "id AS community")
-    for _ in range(max_passes):
+    while True:
         mergers = written(_best_mergers(_ties(graph, members), ends))
         members = written(_merged(members, mergers))
         if 2 * (mergers.agg(F.sum("gain")).first()[0] or 0) / ends <= min_gain:

@@ -16,6 +16,8 @@ from marketweave.storage.scratch import checkpointed, measured
 
 _LEVELS_PER_UNION = 32
 
+PIVOTS = 32
+
 
 def _together(levels: list[DataFrame]) -> DataFrame:
     """The union of any number of levels, in a plan of bounded size."""
@@ -47,7 +49,7 @@ def hops_from_top_vertex(graph: LinkGraph) -> DataFrame:
     return checkpointed(graph.by_name(routes, "left"))
 
 
-def betweenness(graph: LinkGraph, pivots: int = 32) -> DataFrame:
+def betweenness(graph: LinkGraph, pivots: int = PIVOTS) -> DataFrame:
     """Each vertex's ``links`` and estimated ``betweenness``: the pairs whose paths run through it.
 
     A pair with several shortest paths counts by the share of them. This is Brandes' algorithm

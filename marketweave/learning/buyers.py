@@ -1,16 +1,13 @@
 """Kinds of buyers, and the users who are like no others."""
 
-from math import e, log10
-
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketweave.functions.measures import ACTION_COUNTS, action_counts, present
-from marketweave.operators.joins import spread_join
-from marketweave.storage.scratch import checkpointed, measured, written
+from marketweave.storage.scratch import checkpointed, measured
 
 SEGMENT_COUNTS = (*ACTION_COUNTS, "products")
 
@@ -22,8 +19,13 @@ BEHAVIOUR = {
     "purchase_share": "(purchases + 1) / (events + 8)",
 }
 
-# Spark's usual way to start k-means samples the points, and fails if it draws too few of them.
-_FEWEST_POINTS_TO_SAMPLE = 100
+# Traits are compared in levels one percent apart, so an exact median needs a few thousand counts.
+_LEVELS_PER_LOG = 100
+
+# What turns a median absolute deviation into a standard deviation, and the least that one is taken
+# to be, in levels, so that a trait on which most users agree does not flag all the others.
+_MAD_TO_DEVIATION = 1.4826
+_MIN_DEVIATION = 25
 
 
 def user_activity(events: DataFrame) -> DataFrame:
@@ -53,7 +55,6 @@ def segments(events: DataFrame, k: int = 5, seed: int = 0) -> DataFrame:
         return users.withColumn("segment", F.lit(0))
     model = KMeans(
         k=min(k, size["points"]),
-        initMode="k-means||" if size["points"] >= _FEWEST_POINTS_TO_SAMPLE else "random",
         weightCol="count",
         maxIter=100,
         tol=0.005,
@@ -65,44 +66,29 @@ def segments(events: DataFrame, k: int = 5, seed: int = 0) -> DataFrame:
     return assigned.select(*users.columns, numbers[F.col("prediction")].alias("segment"))
 
 
-def unusual_users(events: DataFrame, max_flagged: float = 0.01) -> DataFrame:
+def unusual_users(events: DataFrame, max_usual: float = 7.0) -> DataFrame:
     """Each user's counts, their ``score`` of departure from normal, and whether it is ``unusual``.
 
-    Normal is each trait's own distribution over all users, as in ECOD (Li et al., 2022), so heavy
-    tails raise no alarm and crawlers cannot widen it. The score is the mean *rarity* of a user's
-    ``BEHAVIOUR``: 3 means that one user in a thousand is as extreme. ``reason`` names the rarest
-    trait. However the traits depend on each other, no more than the share ``max_flagged`` of the
-    users can be flagged (Vovk and Wang, 2020).
+    Normal is the median of each trait of ``BEHAVIOUR`` on a log scale, and its spread the median
+    distance from that, so crawlers can hide neither themselves nor one another until they are half
+    of all users. The score is a user's distance from normal in those spreads, over all traits.
+    ``reason`` names the trait that is furthest out.
     """
     activity = user_activity(events)
-    # Levels lie one percent apart, so a trait has a few thousand at most.
-    levels = [f"int(round(100 * ln({value}))) AS {trait}" for trait, value in BEHAVIOUR.items()]
+    levels = [f"round({_LEVELS_PER_LOG} * ln({value})) AS {name}" for name, value in BEHAVIOUR.items()]
     users = checkpointed(activity.selectExpr("*", *levels))
-    rarities = written(_rarities(users))
-    for trait in BEHAVIOUR:
-        own = rarities.where(F.col("trait") == trait).select("level", "rarity")
-        users = spread_join(users, own.toDF(trait, f"{trait}_rarity"), [trait])
-
-    rarity = {trait: F.col(f"{trait}_rarity") for trait in BEHAVIOUR}
-    named = [F.struct(rarity[name].alias("rarity"), F.lit(name).alias("trait")) for name in rarity]
-    score = sum(rarity.values()) / len(rarity)
+    centres = users.agg(*map(F.median, BEHAVIOUR)).first()
+    gaps = [F.abs(F.col(trait) - (centre or 0)) for trait, centre in zip(BEHAVIOUR, centres)]
+    spreads = users.agg(*map(F.median, gaps)).first()
+    distances = {
+        trait: gap / max(_MAD_TO_DEVIATION * (spread or 0), _MIN_DEVIATION)
+        for trait, gap, spread in zip(BEHAVIOUR, gaps, spreads)
+    }
+    score = F.sqrt(sum(distance**2 for distance in distances.values()))
+    named = [F.struct(far.alias("far"), F.lit(name).alias("trait")) for name, far in distances.items()]
     return users.select(
         *activity.columns,
         score.alias("score"),
-        (score >= log10(e / max_flagged)).alias("unusual"),
+        (score > max_usual).alias("unusual"),
         F.greatest(*named)["trait"].alias("reason"),
     )
-
-
-def _rarities(users: DataFrame) -> DataFrame:
-    """Rows ``(trait, level, rarity)``, from the share of users that far out on either side."""
-    of_trait = Window.partitionBy("trait")
-    at_most = F.sum("count").over(of_trait.orderBy("level"))
-    at_least = F.sum("count").over(of_trait.orderBy(F.desc("level")))
-    one_in = F.sum("count").over(of_trait) / (2 * F.least(at_most, at_least))
-    return (
-        users.unpivot([], list(BEHAVIOUR), "trait", "level")
-        .groupBy("trait", "level")
-        .count()
-        .select("trait", "level", F.greatest(F.log10(one_in), F.lit(0.0)).alias("rarity"))
-    )

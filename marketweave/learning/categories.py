@@ -3,91 +3,100 @@
 Each of the three gives a distribution over the categories, and they are multiplied as in naive
 Bayes. A listing's own label is taken out of every count that it is judged by, so a suggestion
 that differs from the label is real evidence against it.
+
+Votes are rows, so the plan is the same for any number of categories. A category's *lift* is its
+likelihood over that of a category without votes, which therefore needs no row.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketweave.functions.measures import is_real_price, or_zero, present
+from marketweave.functions.measures import is_real_price, or_zero, present, sums
 from marketweave.operators.demand import PAIR
 from marketweave.operators.joins import spread_join
+from marketweave.operators.ranking import top_per_group
 from marketweave.storage.scratch import written
 
-MAX_CATEGORIES = 1_000
-
 # Prices are compared in steps of about a third.
 PRICE_STEPS_PER_DECADE = 8
 
 # The votes that each kind of evidence spreads evenly over the categories before it sees any.
 PRIOR_VOTES = 1.0
 
+# Of a tally, and of the sum over all categories, what is left without the listing's own label.
+_OTHERS = "(tally - int(label <=> category))"
+_ALL_OTHERS = "(total - int(label IS NOT NULL))"
+
 
 def suggest_categories(listings: DataFrame, events: DataFrame, bands: DataFrame) -> DataFrame:
     """Each listing's ``suggested_cat`` among those of ``bands``, and the ``confidence`` in it.
 
-    Both are null if no listing has one of those categories to learn from.
+    Ties go to the first category by name. Both are null if no listing has a category to learn from.
     """
-    known = bands.select("product_cat").limit(MAX_CATEGORIES + 1).collect()
-    if len(known) > MAX_CATEGORIES:
-        raise ValueError(f"at most {MAX_CATEGORIES} categories can be told apart")
-    categories = F.lit(sorted(row["product_cat"] for row in known)).cast("array<string>")
     price_step = F.floor(F.log10("price") * PRICE_STEPS_PER_DECADE)
-    described = listings.select(
-        "product_id",
-        "product_cat",
-        "seller_id",
-        F.when(is_real_price(F.col("price")), price_step).alias("step"),
-        or_zero(F.array_position(categories, F.col("product_cat"))).alias("label"),
+    known = bands.selectExpr("product_cat", "product_cat AS label")
+    described = written(
+        spread_join(listings, known, ["product_cat"], "left").withColumn(
+            "step", F.when(is_real_price(F.col("price")), price_step)
+        )
     )
-    if described.where("label > 0").isEmpty():
+    if described.where(present("label")).isEmpty():
         unknown = ("string(NULL) AS suggested_cat", "double(NULL) AS confidence")
         return listings.selectExpr("product_id", "product_cat", *unknown)
+    categories, first_category = known.agg(F.count("label"), F.min("label")).first()
 
-    labels = range(1, len(known) + 1)
-    evidence = described
-    for trait in ("seller_id", "step"):
-        evidence = _with_peer_votes(evidence, described, trait, labels)
-    evidence = evidence.join(_audience_votes(events, described, labels), "product_id", "left")
-
-    prior = f"{PRIOR_VOTES / len(labels)}D"
-    likelihoods = [
-        " * ".join(
-            f"(coalesce({trait}_votes[{label - 1}], 0) + {prior})"
-            for trait in ("seller_id", "step", "audience")
-        )
-        for label in labels
-    ]
-    scored = evidence.selectExpr("*", f"array({', '.join(likelihoods)}) AS likelihoods")
-    best = F.expr("int(array_position(likelihoods, array_max(likelihoods)))")
-    total = F.expr("aggregate(likelihoods, 0D, (total, one) -> total + one)")
-    return scored.select(
-        "product_id",
-        "product_cat",
-        F.element_at(categories, best).alias("suggested_cat"),
-        (F.array_max("likelihoods") / total).alias("confidence"),
+    def lift(votes: str) -> Column:
+        return 1 + or_zero(F.expr(votes)) * (categories / PRIOR_VOTES)
+
+    # A category that neither the seller nor the audience votes for can only win by its price step.
+    by_step, step_totals = _tallies(described, "step")
+    step_leaders = top_per_group(by_step, ["step"], 2, [F.desc("tally"), "category"])
+    nominated = spread_join(described, step_leaders, ["step"]).select("product_id", "category")
+    contenders = (
+        nominated.union(described.select("product_id", F.lit(first_category)))
+        .unionByName(_seller_votes(described), allowMissingColumns=True)
+        .unionByName(_audience_votes(events, described), allowMissingColumns=True)
+        .groupBy("product_id", "category")
+        .agg(*sums("seller_votes", "audience_votes"))
+        .join(described, "product_id")
+    )
+    scored = spread_join(written(contenders), by_step, ["step", "category"], "left").withColumn(
+        "lift", lift(_OTHERS) * lift("seller_votes") * lift("audience_votes")
+    )
+    chosen = scored.groupBy(*described.columns).agg(
+        F.expr("min_by(category, struct(-lift, category)) AS suggested_cat"),
+        F.max("lift").alias("lift"),
+        F.sum(F.col("lift") - lift(_OTHERS)).alias("beyond_price"),
+    )
+    all_lifts = categories - 1 + lift(_ALL_OTHERS) + F.col("beyond_price")
+    return spread_join(chosen, step_totals, ["step"], "left", census=described).select(
+        "product_id", "product_cat", "suggested_cat", (F.col("lift") / all_lifts).alias("confidence")
     )
 
 
-def _with_peer_votes(rows: DataFrame, peers: DataFrame, trait: str, labels: range) -> DataFrame:
-    """Add ``<trait>_votes``: per label, how many *other* rows of ``peers`` share the trait."""
-    tally = F.array(*[F.expr(f"count_if(label = {label})") for label in labels])
-    tallies = peers.groupBy(trait).agg(tally.alias("tally"))
-    others = ", ".join(f"tally[{label - 1}] - int(label = {label})" for label in labels)
-    joined = spread_join(rows, tallies, [trait], "left", census=peers)
-    return joined.selectExpr(*rows.columns, f"array({others}) AS {trait}_votes")
+def _tallies(rows: DataFrame, trait: str) -> tuple[DataFrame, DataFrame]:
+    """Per value of a trait, the ``tally`` of labels of each ``category``, and their ``total``."""
+    labelled = rows.where(present(trait, "label")).withColumnRenamed("label", "category")
+    tallies = written(labelled.groupBy(trait, "category").agg(F.count("*").alias("tally")))
+    return tallies, tallies.groupBy(trait).agg(F.sum("tally").alias("total"))
+
+
+def _seller_votes(described: DataFrame) -> DataFrame:
+    """Per product and category, one vote from each of its seller's other listings there."""
+    tallies, _ = _tallies(described, "seller_id")
+    return spread_join(described, tallies, ["seller_id"]).selectExpr(
+        "product_id", "category", f"{_OTHERS} AS seller_votes"
+    )
 
 
-def _audience_votes(events: DataFrame, described: DataFrame, labels: range) -> DataFrame:
+def _audience_votes(events: DataFrame, described: DataFrame) -> DataFrame:
     """Per product, one vote from each of its users, split by the labels of their other products."""
     touches = events.where(present(*PAIR)).select(*PAIR).distinct()
     labelled = written(
         spread_join(touches, described.select("product_id", "label"), ["product_id"], census=events)
     )
-    votes = [f"user_id_votes[{label - 1}]" for label in labels]
-    shares = [F.expr(f"sum({vote} / (other_votes + {PRIOR_VOTES}D))") for vote in votes]
-    return (
-        _with_peer_votes(labelled, labelled, "user_id", labels)
-        .selectExpr("*", f"{' + '.join(votes)} AS other_votes")
-        .groupBy("product_id")
-        .agg(F.array(*shares).alias("audience_votes"))
+    tallies, totals = _tallies(labelled, "user_id")
+    share = f"{_OTHERS} / ({_ALL_OTHERS} + {PRIOR_VOTES}D)"
+    return spread_join(labelled, tallies.join(totals, "user_id"), ["user_id"]).selectExpr(
+        "product_id", "category", f"{share} AS audience_votes"
     )

@@ -206,6 +206,23 @@ def test_a_listing_does_not_vote_for_its_own_category(spark, tmp_path):
     assert_rows(suggestions[0], suggestions[2])
 
 
+def test_confidence_is_the_share_of_the_best_among_all_categories(spark, tmp_path):
+    listings = [("p1", "A", "s", 1.0), ("p2", "A", "s", 1.0), ("p3", "B", "t", 1.0), ("p4",)]
+    bands = [(name, 1.0, 2.0) for name in "ABC"]
+    tables = write_tables(tmp_path, listings=listings, price_bands=bands)
+    # With three categories, n votes make one 1 + 3n times as likely as none do.
+    expected = [("p1", "A", 16 / 21), ("p2", "A", 16 / 21), ("p3", "A", 7 / 9), ("p4", "A", 1 / 3)]
+    assert_rows(models.suggest_listing_category(spark, tables).drop("product_cat"), expected)
+
+
+def test_thousands_of_categories(spark, tmp_path):
+    bands = [(f"cat_{n}", 1.0, 2.0) for n in range(5_000)]
+    listings = [(f"prod_{n}", f"cat_{n // 3}", f"sel_{n // 3}", 9.0) for n in range(15_000)]
+    tables = write_tables(tmp_path, listings=listings, price_bands=bands)
+    found = models.suggest_listing_category(spark, tables)
+    assert found.where("suggested_cat = product_cat").count() == len(listings)
+
+
 def test_no_suggestion_without_any_labelled_listing(spark, tmp_path):
     listings, bands = [("prod_1", "mode", None, None)], [("Mode", 1.0, 2.0)]
     tables = write_tables(tmp_path, listings=listings, price_bands=bands)
@@ -221,17 +238,25 @@ def test_the_crawler_is_the_most_unusual_user(spark, medium_sample):
     assert sum(unusual for *_, unusual in found) <= 0.01 * len(found)
 
 
-def test_unusual_scores_are_the_mean_rarity_of_the_traits(spark, awkward):
+def test_crawlers_do_not_hide_one_another(spark, medium_sample, tmp_path):
+    events = stored_events(medium_sample)
+    crawler = max(ask(medium_sample, USER_COUNTS), key=lambda row: row[4])[0]
+    copies = [f"crawler_{number}" for number in range(9)]
+    events += [e._replace(user_id=copy) for e in events if e.user_id == crawler for copy in copies]
+    found = models.unusual_buyers(spark, write_tables(tmp_path, interactions=events))
+    assert_rows(found.where("unusual").select("user_id"), zip([crawler, *copies]))
+
+
+def test_unusual_scores_are_distances_from_the_medians(spark, awkward):
     found = rows_of(models.unusual_buyers(spark, awkward))
     assert_rows([(row[0], *row[2:6]) for row in found], ask(awkward, USER_COUNTS))
 
     events, _, intents, purchases, products, scores = np.array([row[1:7] for row in found]).T
     traits = [events, products + 1, (intents + 1) / (events + 4), (purchases + 1) / (events + 8)]
-    shares = [
-        [min(1, 2 * (levels <= own).mean(), 2 * (levels >= own).mean()) for own in levels]
-        for levels in np.round(100 * np.log(traits))
-    ]
-    assert scores == pytest.approx(-np.log10(shares).mean(axis=0))
+    levels = np.round(100 * np.log(traits)).T
+    gaps = np.abs(levels - np.median(levels, axis=0))
+    spreads = np.maximum(1.4826 * np.median(gaps, axis=0), 25)
+    assert scores == pytest.approx(np.linalg.norm(gaps / spreads, axis=1))
 
 
 def test_nobody_is_unusual_among_equals(spark, tmp_path):
