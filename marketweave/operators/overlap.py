@@ -8,10 +8,17 @@ busiest member: one crawler would pair every product with every other. So member
 * A *busy* member proposes nothing by itself. It is looked up afterwards, for the pairs that
   could still qualify.
 
-Pairs that share busy members only are searched apart, among the few owners that have enough of
-them. No member is left out, and every count is exact.
+Pairs that share busy members only are searched apart, by whichever way costs an owner less (after
+Deng, Tao and Li, 2018):
+
+* A *light* owner has few busy members, and lists their subsets. Light owners meet only through a
+  subset that is large enough to decide the matter, so their cost does not grow with any reach.
+* Any other owner has more subsets than partners, and meets those through single members.
+
+No member is left out, and every count is exact.
 """
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,6 +31,9 @@ from marketweave.storage.scratch import written
 
 QUIET_LIMIT = 128
 
+# The most busy members whose subsets are listed from one row.
+LIGHT_LIMIT = 18
+
 # A candidate pair: each owner with the size of its set and its number of busy members.
 _SIDE = ("owner", "size", "busy")
 _PAIR = [f"{name}_{side}" for side in "ab" for name in _SIDE]
@@ -68,8 +78,13 @@ def similar_sets(
     # The thresholds as numbers of common members, in whole-number arithmetic to be exact.
     any_partner_needs = at_least(min_jaccard, "size")
     pair_needs = at_least(min_jaccard / (1 + min_jaccard), "size_a + size_b")
-    proposals = _quiet_pairs(memberships).unionByName(
-        _sharing_rare_busy(memberships.withColumn("needed", F.expr(any_partner_needs)))
+    busy = memberships.withColumn("needed", F.expr(any_partner_needs)).where(
+        "reach IS NOT NULL AND busy >= needed"
+    )
+    proposals = (
+        _quiet_pairs(memberships)
+        .unionByName(_sharing_a_subset(busy.where("light"), pair_needs))
+        .unionByName(_sharing_rare_busy(busy))
     )
     of_fitting_size = proposals.where(f"least(size_a, size_b) >= {pair_needs}")
     return _count_common(of_fitting_size, memberships, F.expr(pair_needs)).selectExpr(
@@ -82,6 +97,7 @@ def _memberships(rows: DataFrame, owner: str, member: str, quiet_limit: int) ->
 
     ``reach`` is a busy member's number of owners, and null for a quiet one. ``size`` and ``busy``
     count the owner's members and its busy ones; ``signature`` is a 128-bit digest of the latter.
+    An owner is ``light`` if it has fewer subsets than partners through all but its busiest member.
     """
     pairs = written(
         rows.where(present(owner, member)).select(owner, member).toDF("owner", "member").distinct()
@@ -89,10 +105,12 @@ def _memberships(rows: DataFrame, owner: str, member: str, quiet_limit: int) ->
     reach = pairs.groupBy("member").agg(F.count("*").alias("reach"))
     tagged = spread_join(pairs, reach.where(f"reach > {quiet_limit}"), ["member"], "left")
     halves = [f"bit_xor(if(reach IS NULL, NULL, xxhash64({seed}, member)))" for seed in (1, 2)]
+    partners = "coalesce(sum(reach) - max(reach), 0)"
     owners = tagged.groupBy("owner").agg(
         F.count("*").alias("size"),
         F.count("reach").alias("busy"),
         F.array(*map(F.expr, halves)).alias("signature"),
+        F.expr(f"count(reach) <= {LIGHT_LIMIT} AND pow(2, count(reach)) <= {partners} AS light"),
     )
     return written(spread_join(tagged, owners, ["owner"], census=pairs))
 
@@ -114,13 +132,50 @@ def _quiet_pairs(memberships: DataFrame) -> DataFrame:
     )
 
 
-def _sharing_rare_busy(memberships: DataFrame) -> DataFrame:
-    """Proposals for the pairs that could share ``needed`` members without any quiet one.
+def _subsets(busy: DataFrame, keys: Sequence[str], least: int | str) -> DataFrame:
+    """Each ``subset`` of ``least`` or more members, and its ``count``, of each light owner."""
+    return (
+        busy.groupBy(*keys)
+        .agg(F.sort_array(F.collect_list("member")).alias("members"))
+        .withColumn("mask", F.expr("explode(sequence(1, shiftleft(1, size(members)) - 1))"))
+        .withColumn("count", F.bit_count("mask").cast("long"))
+        .where(f"count >= {least}")
+        .selectExpr(*keys, "count", "filter(members, (one, at) -> getbit(mask, at) = 1) AS subset")
+    )
+
+
+def _proposed(met: DataFrame) -> DataFrame:
+    """Proposals, worth nothing yet, for rows that have the columns of a pair in either order."""
+    one, other = (F.struct(*[F.col(f"{name}_{side}").alias(name) for name in _SIDE]) for side in "ab")
+    return (
+        met.where("owner_a != owner_b")
+        .select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
+        .selectExpr("a.*", "b.*", "0")
+        .toDF(*_PAIR, "quiet")
+    )
+
+
+def _sharing_a_subset(light: DataFrame, pair_needs: str) -> DataFrame:
+    """Proposals for exactly those pairs of light owners whose common busy members suffice.
+
+    For each size that a smaller partner could have, the larger owner asks with its subsets of the
+    size that such a pair needs.
+    """
+    subsets = _subsets(light, [*_SIDE, "needed"], "needed")
+    larger = subsets.selectExpr(
+        "subset", "count", *_side("a"), "explode(sequence(needed, size)) AS size_b"
+    ).where(f"count = {pair_needs}")
+    smaller = subsets.selectExpr("subset", "count", *_side("b"), "size AS size_a")
+    smaller = smaller.where(f"count >= {pair_needs}").drop("count", "size_a")
+    return _proposed(spread_join(written(larger), written(smaller), ["subset", "size_b"]))
+
+
+def _sharing_rare_busy(busy: DataFrame) -> DataFrame:
+    """Proposals for the pairs, not both light, that could share ``needed`` busy members.
 
     Such a pair still shares one after each side drops its ``needed - 1`` most widespread members
     (the prefix filter of Chaudhuri et al., 2006), which spares the busiest members the join.
     """
-    busy = memberships.where("reach IS NOT NULL AND busy >= needed")
     at_least_as_wide = F.sum("count").over(Window.partitionBy("owner").orderBy(F.desc("reach")))
     limits = (
         busy.groupBy("owner", "needed", "reach")
@@ -131,9 +186,9 @@ def _sharing_rare_busy(memberships: DataFrame) -> DataFrame:
         .agg(F.max("reach").alias("widest_kept"))
     )
     kept = written(spread_join(busy, limits, ["owner"]).where("reach <= widest_kept"))
-    left, right = (kept.selectExpr("member", *_side(side)) for side in "ab")
-    met = spread_join(left, right, ["member"]).where("owner_a < owner_b")
-    return met.selectExpr(*_PAIR, "0 AS quiet")
+    heavy = kept.where("NOT light").selectExpr("member", *_side("b"))
+    met = spread_join(kept.selectExpr("member", "light", *_side("a")), heavy, ["member"])
+    return _proposed(met.where("light OR owner_a < owner_b"))
 
 
 def _best_by_busy(memberships: DataFrame, k: int, min_common: int) -> DataFrame:
@@ -145,21 +200,29 @@ def _best_by_busy(memberships: DataFrame, k: int, min_common: int) -> DataFrame:
     """
     busy = memberships.where(f"reach IS NOT NULL AND busy >= {min_common}")
     leaders = written(top_per_group(busy, ["signature", "member"], k + 1, ["owner"]))
-    shared = _busy_in_common(leaders).where(f"count >= {min_common}")
-    best = top_per_group(shared, ["signature"], k + 1, [F.desc("count"), "owner"])
-    partners = written(best.select("signature", F.struct(*_SIDE).alias("partner")))
-    owners = busy.select("signature", F.struct(*_SIDE).alias("own")).distinct()
-    return (
-        spread_join(owners, partners, ["signature"])
-        .where("own.owner != partner.owner")
-        .selectExpr("least(own, partner) AS a", "greatest(own, partner) AS b")
-        .selectExpr("a.*", "b.*", "0")
-        .toDF(*_PAIR, "quiet")
-    )
+    shared = _busy_in_common(leaders).unionByName(_first_in_subsets(leaders, k, min_common))
+    order = [F.desc("count"), "owner"]
+    best = top_per_group(shared.where(f"count >= {min_common}"), ["signature"], k + 1, order)
+    owners = busy.selectExpr("signature", *_side("a")).distinct()
+    partners = written(best.selectExpr("signature", *_side("b")))
+    return _proposed(spread_join(owners, partners, ["signature"], census=busy))
+
+
+def _first_in_subsets(leaders: DataFrame, k: int, min_common: int) -> DataFrame:
+    """For each light signature, the light leaders that could be its best, and a ``count`` for each.
+
+    All owners of a subset share at least that much, so only its first ``k + 1`` can win by it. The
+    count is the largest subset in which a leader is among those, which is exact for any winner.
+    """
+    subsets = written(_subsets(leaders.where("light"), ["signature", "rank", *_SIDE], min_common))
+    first = top_per_group(subsets.select("subset", *_SIDE), ["subset"], k + 1, ["owner"])
+    searchers = subsets.where("rank = 1").select("signature", "subset", "count")
+    met = spread_join(searchers, first, ["subset"])
+    return met.groupBy("signature", *_SIDE).agg(F.max("count").alias("count"))
 
 
 def _busy_in_common(leaders: DataFrame) -> DataFrame:
-    """The ``count`` of busy members that each signature shares with each leader, if two or more.
+    """The ``count`` of busy members, if two or more, of each signature and leader, not both light.
 
     Two sides never meet through a member that is the most widespread on both, as a crawler is:
     they would have to meet through another as well, and that one is added to the count there.
@@ -167,15 +230,18 @@ def _busy_in_common(leaders: DataFrame) -> DataFrame:
     widest = leaders.groupBy("signature").agg(F.expr("max(struct(reach, member)).member AS widest"))
     marked = spread_join(leaders, widest, ["signature"])
     searchers = marked.where("rank = 1").selectExpr(
-        "member", "member = widest AS by_widest", "signature", "widest AS own_widest"
+        "member", "member = widest AS by_widest", "light AS by_light", "signature", "widest AS own"
+    )
+    either = F.explode(F.lit([False, True]))
+    found = (
+        marked.withColumns({"by_widest": either, "by_light": either})
+        .where("NOT (by_widest AND member = widest) AND NOT (by_light AND light)")
+        .select("member", "by_widest", "by_light", "widest", *_SIDE)
     )
-    found = marked.selectExpr(
-        "member", "explode(array(false, true)) AS by_widest", "widest", *_SIDE
-    ).where("NOT (by_widest AND member = widest)")
     return (
-        spread_join(found.repartition("owner"), searchers, ["member", "by_widest"])
+        spread_join(found.repartition("owner"), searchers, ["member", "by_widest", "by_light"])
         .groupBy("signature", *_SIDE)
-        .agg(F.expr("count(*) + max(int(widest = own_widest)) AS count"))
+        .agg(F.expr("count(*) + max(int(widest = own)) AS count"))
     )
 
 
@@ -195,7 +261,7 @@ def _count_common(proposals: DataFrame, memberships: DataFrame, needed: Column)
         "if(busy_a <= busy_b, owner_a, owner_b) AS owner",
         "if(busy_a <= busy_b, owner_b, owner_a) AS asked",
     )
-    asked = spread_join(questions, busy, ["owner"])
+    asked = written(spread_join(questions, busy, ["owner"]))
     found = spread_join(asked, busy.toDF("asked", "member"), ["asked", "member"], "left_semi")
     return (
         hopeful.unionByName(found.selectExpr(*_PAIR, "1L AS common"))
