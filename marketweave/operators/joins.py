@@ -23,6 +23,7 @@ def spread_join(
     keys: Sequence[str],
     how: str = "inner",
     census: DataFrame | None = None,
+    broadcast_bytes: int = -1,
 ) -> DataFrame:
     """Join ``rows``, where one key may dominate, to ``lookup``, which has few rows per key.
 
@@ -31,10 +32,12 @@ def spread_join(
     number and only their lookup rows are copied. The pass reads ``census`` if given: a table
     with the same hot keys that is cheaper to read than ``rows``. The salt is a hash of the row,
     so that a retried task sends each row where it went before; aggregate exact copies first.
+
+    ``broadcast_bytes`` raises the limit for one join, where ``rows`` are too wide to move lightly.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied lookup rows")
-    if _fits_broadcast(lookup):
+    if _fits_broadcast(lookup, broadcast_bytes):
         return rows.join(F.broadcast(lookup), list(keys), how)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fingerprint = F.xxhash64(*keys)
@@ -54,8 +57,8 @@ def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFra
     return rows.join(renamed, F.expr(same), "left_semi")
 
 
-def _fits_broadcast(lookup: DataFrame) -> bool:
-    limit = lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
+def _fits_broadcast(lookup: DataFrame, at_least: int) -> bool:
+    limit = max(lookup.sparkSession._jconf.autoBroadcastJoinThreshold(), at_least)
     return lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 

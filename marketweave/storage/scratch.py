@@ -4,10 +4,11 @@ import atexit
 import shutil
 import tempfile
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 from typing import Any
 
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from marketweave.session import fitted
@@ -17,6 +18,7 @@ from marketweave.storage.parquet import write_parquet
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _made_in_scope: ContextVar[list[OwnFolder]] = ContextVar("scratch folders")
+_made_outside: list[OwnFolder] = []
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -46,13 +48,13 @@ def _temporary_root() -> str:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new folder in the shared root. It lasts to the end of the ``scratch_scope``."""
     folder = Folder(spark, shared_root(spark)).new_subfolder(label)
-    _made_in_scope.get([]).append(folder)
+    _made_in_scope.get(_made_outside).append(folder)
     return folder.path
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made in a block as it ends. Those made outside any block stay."""
+    """Remove the scratch folders made in a block as it ends. Others go as the process ends."""
     made: list[OwnFolder] = []
     outer = _made_in_scope.set(made)
     try:
@@ -63,6 +65,13 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+@atexit.register
+def _remove_unscoped() -> None:
+    with suppress(Py4JError, ConnectionError):
+        for folder in _made_outside:
+            folder.remove()
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows now and cut their lineage with a reliable checkpoint."""
     shared_root(rows.sparkSession)
