@@ -1,5 +1,6 @@
 """Time arithmetic on microseconds since the epoch, immune to time zones and daylight saving."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -58,6 +59,15 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(step_number(time, DAY).cast("int"))
 
 
+def days_around(
+    spans: Iterable[tuple[int, int]], before: timedelta, after: timedelta = timedelta(0)
+) -> set[int]:
+    """The numbers of the days that spans of epoch microseconds touch, once they are widened."""
+    day, earlier, later = micros(DAY), micros(before), micros(after)
+    widened = (range((start - earlier) // day, (end + later) // day + 1) for start, end in spans)
+    return set().union(*widened)
+
+
 @dataclass(frozen=True)
 class SlidingWindows:
     """Epoch-aligned windows that include their start and exclude their end.

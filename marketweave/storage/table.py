@@ -9,8 +9,9 @@ This is the library's only stand-in for ``MERGE INTO``: on a cluster with a tabl
 it, this class is the one place to change.
 """
 
+import json
 from collections import deque
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import Any, TypedDict
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,7 +23,7 @@ from marketweave.session import fitted
 from marketweave.storage.commits import CommitLog, Step
 from marketweave.storage.files import Folder, OwnFolder
 from marketweave.storage.parquet import Layout, as_schema, read_parquet, write_parquet
-from marketweave.storage.scratch import staged
+from marketweave.storage.scratch import measured, staged
 
 # Layers are folded when there are this many, and removed this many commits after their last use.
 MAX_LAYERS = 16
@@ -45,16 +46,25 @@ class Table:
     with the table, so ``Table(spark, path).read()`` is enough to read one. Every write takes a
     ``step``, and does nothing if the table already has it, and any number of notes: small JSON
     values that are committed together with the rows.
+
+    ``part_by`` files each row under a number, such as its day, so that a reader can ask for some
+    parts alone. A row's later versions must stay in its part or get null, which is always read.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str] = (), schema: Layout | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str] = (),
+        schema: Layout | None = None,
+        part_by: Column | None = None,
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._log = CommitLog(self._folder)
         self._keys = list(keys)
         self._first_schema = schema
+        self._part_by = part_by
         self._own_layers: dict[str, OwnFolder] = {}
         self._retired: deque[list[OwnFolder]] = deque()
 
@@ -81,13 +91,13 @@ class Table:
         """Whether this step of the stream has been written."""
         return self._log.covers(step)
 
-    def read(self, only: Narrowing | None = None) -> DataFrame:
-        """The current rows.
+    def read(self, only: Narrowing | None = None, parts: Collection[int] | None = None) -> DataFrame:
+        """The current rows: all of them, or those in some ``parts``.
 
         ``only`` narrows the scan before versions are compared, so that a lookup does not shuffle
         the table. With any version of a row it must keep the later ones, as a filter on keys does.
         """
-        rows = self._newest_versions(self._log.head().get("layers", []), only)
+        rows = self._newest_versions(self._log.head().get("layers", []), only, parts)
         return rows.where("NOT _deleted").drop("_deleted")
 
     def replace(self, rows: DataFrame, step: Step | None = None, **notes: Any) -> None:
@@ -121,11 +131,18 @@ class Table:
         """Upsert ``changes``, folded into the stored rows of the same keys by ``combine``."""
         if self.covers(step):
             return
-        keys, changes = self.keys, staged(changes)
-        stored = self.read(lambda rows: matching(rows, changes, keys))
+        keys, (changes, parts) = self.keys, self.locate(changes)
+        stored = self.read(lambda rows: matching(rows, changes, keys), parts)
         both = changes.unionByName(stored, allowMissingColumns=True)
         self.upsert(both.groupBy(*keys).agg(*combine), step, **notes)
 
+    def locate(self, rows: DataFrame) -> tuple[DataFrame, Collection[int] | None]:
+        """Stage some rows, and find on the way which parts of the table they belong to."""
+        if self._part_by is None:
+            return staged(rows), None
+        rows, found = measured(rows, staged, parts=F.to_json(F.collect_set(self._part_by)))
+        return rows, json.loads(found["parts"])
+
     def _stored_schema(self) -> StructType:
         if head := self._log.head():
             schema = StructType.fromJson(head["schema"])
@@ -133,13 +150,17 @@ class Table:
             schema = as_schema(self._first_schema).add("_deleted", "boolean")
         else:
             raise FileNotFoundError(f"no table has been written to {self._folder.path}")
-        return schema.add("layer_id", "string").add("layer_no", "long")
+        return schema.add("layer_id", "string").add("layer_no", "long").add("layer_part", "long")
 
-    def _newest_versions(self, layers: list[Layer], only: Narrowing | None = None) -> DataFrame:
+    def _newest_versions(
+        self, layers: list[Layer], only: Narrowing | None = None, parts: Collection[int] | None = None
+    ) -> DataFrame:
         """Each key's last row in these layers, deletions included."""
         names = [layer["name"] for layer in layers]
         rows = read_parquet(self._spark, self._folder.path, names, self._stored_schema())
-        rows = fitted(rows.drop("layer_id"), sum(layer["rows"] for layer in layers))
+        if parts is not None:
+            rows = rows.where(F.col("layer_part").isin(list(parts)) | F.col("layer_part").isNull())
+        rows = fitted(rows.drop("layer_id", "layer_part"), sum(layer["rows"] for layer in layers))
         if only:
             rows = only(rows)
         if len(layers) > 1 and self.keys:
@@ -171,7 +192,9 @@ class Table:
         folder = self._folder.new_subfolder(f"layer_id={number}")
         name = f"{folder.name}/layer_no={number}"
         self._own_layers[name] = folder
-        return Layer(name=name, rows=write_parquet(rows, self._folder / name))
+        parts = {} if self._part_by is None else {"layer_part": self._part_by}
+        count = write_parquet(rows.withColumns(parts), self._folder / name, *parts)
+        return Layer(name=name, rows=count)
 
     def _folded(self, layers: list[Layer], number: int) -> list[Layer]:
         """Fold the newer layers into one if there are too many, sparing those that dwarf them."""

@@ -9,6 +9,7 @@ from typing import Any, ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from marketweave.functions.times import HOUR, micros
 from marketweave.model import EVENT_FIELDS
 from marketweave.session import REPEATED_PLAN_SETTINGS, fitted, settings
 from marketweave.storage.commits import Step
@@ -26,11 +27,22 @@ _MOUNTED_DISK_SETTINGS = {
     )
 }
 
+# For state that never expires: it is kept off the heap, and a batch saves only what it changed.
+ROCKSDB_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_HOUR_START = f"unix_micros(event_time) - pmod(unix_micros(event_time), {micros(HOUR)})"
+
 # What is worth knowing about a batch before working on it, by the column that tells it.
 _FACTS_BY_COLUMN = {
     "event_time": (
         "unix_micros(min(event_time)) AS oldest",
         "unix_micros(max(event_time)) AS newest",
+        f"collect_set({_HOUR_START}) AS hour_starts",
     ),
     "batch_no": (
         "collect_set(batch_no) AS deliveries",
@@ -91,6 +103,7 @@ class Batch:
         step: the batch's place in the stream, which outputs recognise a repeat by.
         size: the number of rows.
         oldest, newest: the range of their event times in epoch microseconds, if they have any.
+        hour_starts: the beginning of each hour in which one of those times lies.
         deliveries: their distinct ``batch_no``.
         unnumbered: how many have a null ``batch_no``.
         blank_lines: how many stand for blank feed lines, which are no events.
@@ -101,6 +114,7 @@ class Batch:
     size: int
     oldest: int | None = None
     newest: int | None = None
+    hour_starts: Collection[int] = ()
     deliveries: Collection[int] = ()
     unnumbered: int = 0
     blank_lines: int = 0
@@ -111,7 +125,12 @@ class Batch:
         wanted = [fact for name in rows.columns for fact in _FACTS_BY_COLUMN.get(name, ())]
         with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
             facts = rows.selectExpr("count(*) AS size", *wanted).first().asDict()
-        return cls(fitted(rows, facts["size"]), step, **facts)
+        return cls(rows, step, **facts)
+
+    @property
+    def hours(self) -> list[tuple[int, int]]:
+        """The first and last microsecond of each hour that has an event."""
+        return [(start, start + micros(HOUR) - 1) for start in self.hour_starts]
 
 
 class TableJob(StreamJob):
@@ -139,7 +158,8 @@ class BatchJob(TableJob):
     def update(self, rows: DataFrame, step: Step) -> None:
         rows.persist()
         try:
-            self.apply(Batch.of(rows, step))
+            batch = Batch.of(rows, step)
+            self.apply(replace(batch, rows=fitted(rows, batch.size)))
         finally:
             rows.unpersist()
 

@@ -6,15 +6,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketweave.functions.measures import is_action, present
-from marketweave.functions.times import instant, shifted, step_number
+from marketweave.functions.times import (
+    DAY,
+    HOUR,
+    days_around,
+    instant,
+    shifted,
+    step_number,
+    step_start,
+)
 from marketweave.model import ACTIVE_SPAN, INTENT, INTENT_HORIZON, PURCHASE
 from marketweave.operators.demand import PAIR, moments_of, settle_intents
 from marketweave.operators.joins import matching, spread_join
 from marketweave.operators.timeline import unite_spans
-from marketweave.storage.scratch import measured, staged
+from marketweave.storage.scratch import staged
 from marketweave.storage.table import Table
 from marketweave.streaming.base import Batch, BatchJob
 
+# A visit is stored under the day of its start. The few that last longer than this are always read.
+_LONG_VISIT = HOUR
+
 
 class UserVisits(BatchJob):
     """Each user's visits: runs of events that are at most ``gap`` apart.
@@ -22,6 +33,7 @@ class UserVisits(BatchJob):
     A late event can stretch or unite visits of any age, which a session window with a watermark
     would refuse. A batch reworks only the visits near its own events. Which products a visit had
     is kept as rows per user and step of time, so an endless visit is never one big value.
+    Both are stored by day, and a batch reads only the days of the visits that it reworks.
     """
 
     columns = ("event_time", "user_id", "product_id", "action_type")
@@ -32,8 +44,11 @@ class UserVisits(BatchJob):
         visits = """user_id string, first_time timestamp, last_time timestamp,
             cnt bigint, products bigint, purchases bigint"""
         touches = "user_id string, time_step bigint, product_id string"
-        self._visits = Table(spark, self.folder / "visits", ["user_id", "first_time"], visits)
-        self._touches = Table(spark, self.folder / "touches", schema=touches)
+        is_short = F.col("last_time") <= shifted("first_time", _LONG_VISIT)
+        day = F.when(is_short, step_number("first_time", DAY))
+        self._visits = Table(spark, self.folder / "visits", ["user_id", "first_time"], visits, day)
+        step_day = step_number(step_start(F.col("time_step"), gap), DAY)
+        self._touches = Table(spark, self.folder / "touches", schema=touches, part_by=step_day)
 
     def apply(self, batch: Batch) -> None:
         if batch.oldest is None or self._visits.covers(batch.step):
@@ -43,7 +58,7 @@ class UserVisits(BatchJob):
         touches = events.select("user_id", time_step, "product_id").distinct()
         self._touches.append(touches, batch.step)
 
-        nearby = staged(self._visits_near(events, batch.oldest))
+        nearby = staged(self._visits_near(events, batch))
         moments = events.select(
             "user_id",
             F.col("event_time").alias("first_time"),
@@ -55,7 +70,7 @@ class UserVisits(BatchJob):
         united = unite_spans(spans, ["user_id"], self._gap, ["cnt", "purchases"])
         self._visits.upsert(self._with_products(united), batch.step, instead_of=nearby)
 
-    def _visits_near(self, events: DataFrame, oldest: int) -> DataFrame:
+    def _visits_near(self, events: DataFrame, batch: Batch) -> DataFrame:
         """The stored visits that reach into the time that their user's new events cover."""
         reach = events.groupBy("user_id").agg(
             shifted(F.min("event_time"), -self._gap).alias("earliest"),
@@ -65,22 +80,22 @@ class UserVisits(BatchJob):
         # A visit only ever grows, so a filter on its end keeps its later versions.
         def in_reach(visits: DataFrame) -> DataFrame:
             return (
-                visits.where(F.col("last_time") >= shifted(instant(oldest), -self._gap))
+                visits.where(F.col("last_time") >= shifted(instant(batch.oldest), -self._gap))
                 .join(reach, "user_id")
                 .where("first_time <= latest AND last_time >= earliest")
                 .drop("earliest", "latest")
             )
 
-        return self._visits.read(in_reach)
+        days = days_around(batch.hours, _LONG_VISIT + self._gap, self._gap)
+        return self._visits.read(in_reach, days)
 
     def _with_products(self, visits: DataFrame) -> DataFrame:
         """Count each visit's products. All of a user's events in one step are in one visit."""
         first, last = (step_number(name, self._gap) for name in ("first_time", "last_time"))
-        visits, found = measured(visits, staged, first=F.min(first))
-        steps = visits.withColumn("time_step", F.explode(F.sequence(first, last)))
-        touches = self._touches.read().where(F.col("time_step") >= F.lit(found["first"]))
+        every_step = F.explode(F.sequence(first, last))
+        steps, days = self._touches.locate(visits.withColumn("time_step", every_step))
         return (
-            spread_join(touches, steps, ["user_id", "time_step"])
+            spread_join(self._touches.read(parts=days), steps, ["user_id", "time_step"])
             .groupBy(*visits.columns)
             .agg(F.count_distinct("product_id").alias("products"))
             .select("user_id", "first_time", "last_time", "cnt", "products", "purchases")
@@ -95,6 +110,7 @@ class IntentOutcomes(BatchJob):
 
     A batch settles its own intents, the stored ones that its purchases may answer, and those
     whose time ran out as the stream advanced. A late purchase revives an abandoned intent.
+    State is stored by day, and a batch reads only the days around those intents.
     """
 
     columns = ("event_time", "user_id", "product_id", "action_type")
@@ -105,8 +121,10 @@ class IntentOutcomes(BatchJob):
         pair = "user_id string, product_id string"
         intents = f"{pair}, intent_time timestamp, purchase_time timestamp, outcome string"
         purchases = f"{pair}, purchase_time timestamp"
-        self._intents = Table(spark, self.folder / "intents", [*PAIR, "intent_time"], intents)
-        self._purchases = Table(spark, self.folder / "purchases", schema=purchases)
+        key, day = [*PAIR, "intent_time"], step_number("intent_time", DAY)
+        self._intents = Table(spark, self.folder / "intents", key, intents, day)
+        day = step_number("purchase_time", DAY)
+        self._purchases = Table(spark, self.folder / "purchases", schema=purchases, part_by=day)
 
     def apply(self, batch: Batch) -> None:
         if batch.newest is None or self._intents.covers(batch.step):
@@ -115,6 +133,7 @@ class IntentOutcomes(BatchJob):
         now = max(before, batch.newest)
         purchases = moments_of(batch.rows, PURCHASE, "purchase_time")
         self._purchases.append(purchases, batch.step)
+        days = days_around([*batch.hours, (before, before)], self._horizon, self._horizon)
 
         def affected(stored: DataFrame) -> DataFrame:
             waiting = stored.where(self._within_horizon("intent_time", batch.oldest))
@@ -127,10 +146,10 @@ class IntentOutcomes(BatchJob):
 
         intents = staged(
             moments_of(batch.rows, INTENT, "intent_time")
-            .unionByName(self._intents.read(affected).select(*self._intents.keys))
+            .unionByName(self._intents.read(affected, days).select(*self._intents.keys))
             .distinct()
         )
-        recent = self._purchases.read().where(
+        recent = self._purchases.read(parts=days).where(
             self._within_horizon("purchase_time", min(batch.oldest, before))
         )
         candidates = self._near(recent, "purchase_time", intents, "intent_time", 1)

@@ -1,6 +1,8 @@
 """The all-time graph, kept up to date without being rebuilt: its degrees and its components."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import Counter
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -8,17 +10,16 @@ from marketweave.algorithms.components import component_roots
 from marketweave.algorithms.links import link_pairs
 from marketweave.operators import graph
 from marketweave.operators.joins import spread_join
-from marketweave.session import MIN_ROWS_PER_TASK
 from marketweave.storage.scratch import measured, staged
 from marketweave.storage.table import Table
-from marketweave.streaming.base import Batch, DeliveryJob, StreamJob
+from marketweave.streaming.base import ROCKSDB_SETTINGS, Batch, DeliveryJob, StreamJob
 from marketweave.streaming.sinks import table_writer
 
 _ID_COLUMNS = ("user_id", "product_id", "seller_id")
 _GRAPH_TOTALS = ("vertices", "links", "components", "largest")
 
-# Up to this many stored vertices per event of a batch, rewriting them all beats looking some up.
-REWRITE_RATIO = 4
+# Links and members are stored in this many buckets, by the hash of their ids.
+BUCKETS = 8
 
 
 class RunningDegrees(StreamJob):
@@ -35,12 +36,7 @@ class RunningDegrees(StreamJob):
         self._degrees = Table(spark, self.folder / "degrees", ["id"], layout)
 
     def sql_settings(self) -> dict[str, str]:
-        return {
-            "spark.sql.streaming.stateStore.providerClass": (
-                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-            ),
-            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        }
+        return ROCKSDB_SETTINGS
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         # State keys are compared as bytes; adding zero makes -0.0 the same price as 0.0.
@@ -56,70 +52,68 @@ class ComponentGrowth(DeliveryJob):
 
     A component goes by the id of its *root*, the vertex of lowest hash, whose row alone has a
     ``size``. Earlier links are never searched again: a tie from each member to its root stands in
-    for them. Once the table has outgrown the batches, a batch reads only the members it touches.
-    When components unite, the lowest hash is most likely in the biggest, so the members rewritten
-    are on average about as many as the smaller parts have.
+    for them. Links and members are stored in ``buckets`` by hash, and a batch reads only the buckets
+    of its own ids. Keep their number for the life of the folder, and well above the ids of a batch
+    if the history is to dwarf them.
+
+    Only when stored components unite are all members searched. The lowest hash is then most likely
+    in the biggest, so the members rewritten are on average about as many as the smaller parts have.
     """
 
     columns = (*_ID_COLUMNS, "batch_no")
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS):
         super().__init__(spark, path)
+
+        def bucket(*ids: str) -> Column:
+            return F.pmod(F.xxhash64(*ids), F.lit(buckets))
+
         layout = "id string, component string, size bigint"
-        self.members = Table(spark, self.folder / "members", ["id"], layout)
-        self._links = Table(spark, self.folder / "links", schema="a string, b string")
+        self.members = Table(spark, self.folder / "members", ["id"], layout, bucket("id"))
+        self._links = Table(spark, self.folder / "links", (), "a string, b string", bucket("a", "b"))
 
     def take(self, batch_no: int, delivery: Batch) -> None:
         if self.members.covers(delivery.step):
             return
-        links = link_pairs(delivery.rows).where("a != b")
-        known = self._links.read().join(links, ["a", "b"], "left_semi")
+        pairs, buckets = self._links.locate(link_pairs(delivery.rows))
+        links = pairs.where("a != b")
+        known = self._links.read(parts=buckets).join(links, ["a", "b"], "left_semi")
         self._links.append(links.join(known, ["a", "b"], "left_anti"), delivery.step)
 
-        outgrown = self.members.stored_rows > REWRITE_RATIO * max(delivery.size, MIN_ROWS_PER_TASK)
-        update = self._patch if outgrown else self._rewrite
-        update(delivery, batch_no=batch_no, links=self._links.stored_rows)
-
-    def _rewrite(self, delivery: Batch, **notes: int) -> None:
-        """Work out the component of every vertex, and replace the table."""
-        roots = _roots(delivery, self.members.read(), self.members.stored_rows)
-        sizes = roots.groupBy("root").count()
-        totals = sizes.selectExpr(
-            "coalesce(sum(count), 0) AS vertices",
-            "count(*) AS components",
-            "coalesce(max(count), 0) AS largest",
-        )
-        members = _gathered(roots.selectExpr("*", "1L AS size", "true AS is_new")).drop("is_new")
-        self.members.replace(members, delivery.step, **notes, **totals.first().asDict())
-
-    def _patch(self, delivery: Batch, **notes: int) -> None:
-        """Upsert the new vertices and the components that the delivery's links reach."""
-        ends = delivery.rows.select(F.explode(F.array(*_ID_COLUMNS)).alias("id")).distinct()
-        roots = _roots(delivery, self._stored(ends), len(_ID_COLUMNS) * delivery.size)
-        parts = (
-            roots.join(self._stored(roots), "id", "left")
-            .where("component IS NULL OR component = id")
-            .selectExpr("id", "root", "coalesce(size, 1L) AS size", "component IS NULL AS is_new")
-        )
         changes, change = measured(
-            _gathered(parts),
+            _gathered(self._parts_reached(pairs, delivery.size)),
             staged,
             joined=F.count_if("is_new"),
             absorbed=F.expr("count_if(id != component)"),
+            deposed=F.expr("count_if(NOT is_new AND id != component)"),
             largest=F.expr("coalesce(max(size), 0)"),
         )
-        before = self.members.notes
+        rows, before = changes.drop("is_new"), Counter(self.members.notes)
         self.members.upsert(
-            changes.drop("is_new").unionByName(self._followers(changes)),
+            rows.unionByName(self._followers(changes)) if change["deposed"] else rows,
             delivery.step,
+            batch_no=batch_no,
+            links=self._links.stored_rows,
             vertices=before["vertices"] + change["joined"],
             components=before["components"] + change["joined"] - change["absorbed"],
             largest=max(before["largest"], change["largest"]),
-            **notes,
+        )
+
+    def _parts_reached(self, pairs: DataFrame, events: int) -> DataFrame:
+        """The new vertices and the stored roots that the pairs reach, each with its new root."""
+        ends = pairs.selectExpr("explode(array(a, b)) AS id").distinct()
+        ties = self._stored(ends).selectExpr("id AS a", "component AS b")
+        # An event has two links, and three ids with a tie each.
+        roots = component_roots(pairs.unionByName(ties), at_most=5 * events)
+        return (
+            roots.join(self._stored(roots), "id", "left")
+            .where("component IS NULL OR component = id")
+            .selectExpr("id", "root", "coalesce(size, 1L) AS size", "component IS NULL AS is_new")
         )
 
     def _stored(self, ids: DataFrame) -> DataFrame:
-        return self.members.read(lambda members: members.join(ids, "id", "left_semi"))
+        ids, buckets = self.members.locate(ids.select("id"))
+        return self.members.read(lambda members: members.join(ids, "id", "left_semi"), buckets)
 
     def _followers(self, changes: DataFrame) -> DataFrame:
         """The other members of the components whose root gave way, under the new root."""
@@ -137,12 +131,6 @@ class ComponentGrowth(DeliveryJob):
         return self.members.note_history(layout)
 
 
-def _roots(delivery: Batch, members: DataFrame, at_most: int) -> DataFrame:
-    """Rows ``(id, root)`` for a delivery's links and ``at_most`` so many members' ties."""
-    pairs = link_pairs(delivery.rows).unionByName(members.selectExpr("id AS a", "component AS b"))
-    return component_roots(pairs, at_most=2 * delivery.size + at_most)
-
-
 def _gathered(parts: DataFrame) -> DataFrame:
     """Member rows for parts ``(id, root, size, is_new)``, which hand their size to their root."""
     own_and_roots_row = "stack(2, id, 0L, is_new, root, size, false) AS (id, size, is_new)"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketweave.functions.times import DEFAULT_WINDOWS, SlidingWindows
+from marketweave.functions.times import DAY, DEFAULT_WINDOWS, SlidingWindows, step_number
 from marketweave.operators import sketches
 from marketweave.storage.commits import Step
 from marketweave.storage.table import Table
@@ -14,6 +14,7 @@ class EstimatedCounters(TableJob):
     """Per sliding window, the exact number of events and estimated users, sellers and products.
 
     A window's state is three HyperLogLog sketches, into which events of any lateness are merged.
+    They are stored by day, and a batch reads only the days that it adds to.
     """
 
     columns = ("event_time", *sketches.SKETCHED_IDS.values())
@@ -22,7 +23,8 @@ class EstimatedCounters(TableJob):
         super().__init__(spark, path)
         self._windows = windows
         layout = "window_start timestamp, cnt bigint, users binary, sellers binary, products binary"
-        self._sketches = Table(spark, self.folder / "sketches", ["window_start"], layout)
+        day = step_number("window_start", DAY)
+        self._sketches = Table(spark, self.folder / "sketches", ["window_start"], layout, day)
 
     def update(self, rows: DataFrame, step: Step) -> None:
         added = sketches.window_sketches(rows, self._windows)

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketweave.functions.measures import present, sums
-from marketweave.functions.times import floor_time, instant
+from marketweave.functions.times import DAY, floor_time, instant, step_number
 from marketweave.model import SLOT
 from marketweave.operators.demand import hourly_sales
 from marketweave.operators.joins import spread_join
 from marketweave.operators.ranking import top_per_group
 from marketweave.storage.commits import Step
-from marketweave.storage.scratch import staged
 from marketweave.storage.table import Table
 from marketweave.streaming.base import Batch, BatchJob, TableJob
 
@@ -23,7 +22,8 @@ class TrendingProducts(BatchJob):
     """Per slot, the ``k`` products with the most distinct users. Late events count.
 
     Audiences only grow, so a slot's new leaders are among its old ones and the products that the
-    batch touched. Only those products are recounted, and only their slots rewritten.
+    batch touched. Only those products are recounted, and only their slots rewritten. State is
+    stored by day, and a batch reads only the days that it has events of.
     """
 
     columns = ("event_time", "user_id", "product_id")
@@ -33,20 +33,23 @@ class TrendingProducts(BatchJob):
         self._k = k
         self._slot = slot
         layout = "slot_start timestamp, rank int, product_id string, users bigint"
-        self._leaders = Table(spark, self.folder / "leaders", ["slot_start", "rank"], layout)
+        day = step_number("slot_start", DAY)
+        self._leaders = Table(spark, self.folder / "leaders", ["slot_start", "rank"], layout, day)
         seen = "slot_start timestamp, product_id string, user_id string"
-        self._audiences = Table(spark, self.folder / "audiences", schema=seen)
+        self._audiences = Table(spark, self.folder / "audiences", schema=seen, part_by=day)
 
     def apply(self, batch: Batch) -> None:
         if batch.oldest is None or self._leaders.covers(batch.step):
             return
         slot_start = floor_time("event_time", self._slot).alias("slot_start")
         complete = batch.rows.where(present(*self.columns))
-        seen = staged(complete.select(slot_start, "product_id", "user_id").distinct())
+        sightings = complete.select(slot_start, "product_id", "user_id")
+        seen, days = self._audiences.locate(sightings.distinct())
         in_range = F.col("slot_start") >= floor_time(instant(batch.oldest), self._slot)
 
         touched = seen.select(*_ENTRY).distinct()
-        earlier = spread_join(self._audiences.read().where(in_range), touched, _ENTRY, "left_semi")
+        audiences = self._audiences.read(parts=days).where(in_range)
+        earlier = spread_join(audiences, touched, _ENTRY, "left_semi")
         recounted = (
             seen.unionByName(earlier)
             .groupBy(*_ENTRY)
@@ -54,7 +57,7 @@ class TrendingProducts(BatchJob):
         )
         slots = seen.select("slot_start").distinct()
         incumbents = self._leaders.read(
-            lambda stored: stored.where(in_range).join(slots, "slot_start", "left_semi")
+            lambda stored: stored.where(in_range).join(slots, "slot_start", "left_semi"), days
         )
         self._audiences.append(seen, batch.step)
         self._leaders.upsert(self._best(recounted.unionByName(incumbents.drop("rank"))), batch.step)
