@@ -1,44 +1,31 @@
-"""Actions per sliding window, counted in Spark's state store."""
+"""Actions per sliding window: of all events, or of those that are not too late."""
 
 from datetime import timedelta
+from functools import cached_property
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from marketweave.functions.times import DEFAULT_WINDOWS, SlidingWindows, interval
+from marketweave.functions.measures import present, sums
+from marketweave.functions.times import DEFAULT_WINDOWS, SlidingWindows, instant, interval, shifted
 from marketweave.model import LATENESS
+from marketweave.operators.windows import sliding_counts
 from marketweave.storage.ledgers import WINDOW_KEY
 from marketweave.storage.table import Table
-from marketweave.streaming.base import StreamJob
-from marketweave.streaming.sinks import append_writer, appended_rows, table_writer
+from marketweave.streaming.base import ROCKSDB_SETTINGS, Batch, DeliveryJob, StreamJob, latest
+from marketweave.streaming.sinks import table_writer
 
 COUNTS_LAYOUT = "window_start timestamp, window_end timestamp, action_type string, cnt bigint"
 
-# To allow chains of stateful operators, Spark judges lateness by the watermark of one batch ago.
-# With a single operator it can use the current one, which comes from all earlier batches.
-_CURRENT_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
-# Every task counts its own events before the shuffle, so the state is a few rows per minute
-# whatever the traffic. Each partition of it costs files in every batch, so there are few.
-_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
-
-
-def running_counts(
-    events: DataFrame, windows: SlidingWindows, lateness: timedelta | None, *more: Column
-) -> DataFrame:
-    """The streaming count per window and action, with ``more`` aggregates if any.
-
-    With a ``lateness``, a window closes, rejects further events and leaves the state once it
-    ends that long before the newest event of the earlier batches. With None all stay open.
-    """
-    if lateness is not None:
-        events = events.withWatermark("event_time", interval(lateness))
+def running_counts(events: DataFrame, windows: SlidingWindows) -> DataFrame:
+    """The streaming count per window and action. All windows stay open."""
     window = F.window("event_time", interval(windows.size), interval(windows.slide))
     return (
         events.groupBy(window, "action_type")
-        .agg(F.count("*").alias("cnt"), *more)
+        .agg(F.count("*").alias("cnt"))
         .selectExpr("window.start AS window_start", "window.end AS window_end", "* EXCEPT (window)")
     )
 
@@ -48,6 +35,10 @@ class AllWindowCounts(StreamJob):
 
     In ``update`` mode a batch writes only the counts that it changed; in ``complete`` mode it
     rewrites them all. Either way the view shows the whole result after every batch.
+
+    The state never expires, so it is kept in RocksDB. Its ``state_partitions`` are fixed at the
+    first start, and default to the session's shuffle partitions. Tasks count their own events
+    before the shuffle, so a few are enough unless there are very many different actions.
     """
 
     columns = ("event_time", "action_type")
@@ -59,14 +50,18 @@ class AllWindowCounts(StreamJob):
         view: str = "window_counts",
         mode: Literal["update", "complete"] = "update",
         windows: SlidingWindows = DEFAULT_WINDOWS,
+        state_partitions: int | None = None,
     ):
         super().__init__(spark, path)
         self.view = view
         self._mode = mode
         self._windows = windows
+        self._state_partitions = state_partitions
 
     def sql_settings(self) -> dict[str, str]:
-        return _SMALL_STATE
+        if self._state_partitions is None:
+            return ROCKSDB_SETTINGS
+        return ROCKSDB_SETTINGS | {"spark.sql.shuffle.partitions": str(self._state_partitions)}
 
     def _open_table(self) -> Table:
         return Table(self.spark, self.folder / "counts", WINDOW_KEY, COUNTS_LAYOUT)
@@ -76,15 +71,19 @@ class AllWindowCounts(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         self._refresh_view()
-        counts = running_counts(stream, self._windows, None)
+        counts = running_counts(stream, self._windows)
         return table_writer(counts, self._open_table(), self._mode, then=self._refresh_view)
 
     def result(self) -> DataFrame:
         return self._open_table().read()
 
 
-class OpenWindowCounts(StreamJob):
-    """Window counts kept current by upserts, each with the ``last_batch_no`` that raised it."""
+class _TimelyWindowCounts(DeliveryJob):
+    """Counts of windows that close once they end ``lateness`` before the newest event.
+
+    That time is committed with the counts after each delivery. Spark's own watermark would not do:
+    it moves by micro-batch, so deliveries that piled up during a stop would let late events in.
+    """
 
     columns = ("event_time", "action_type", "batch_no")
 
@@ -98,47 +97,74 @@ class OpenWindowCounts(StreamJob):
         super().__init__(spark, path)
         self._lateness = lateness
         self._windows = windows
-        layout = f"{COUNTS_LAYOUT}, last_batch_no bigint"
-        self._counts = Table(spark, self.folder / "counts", WINDOW_KEY, layout)
 
-    def sql_settings(self) -> dict[str, str]:
-        # A batch without events would change no count; closed windows go with the next one.
-        only_on_data = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-        return _SMALL_STATE | _CURRENT_WATERMARK | only_on_data
+    def _is_open(self, high_water: int | None) -> Column:
+        if high_water is None:
+            return F.lit(True)
+        return F.col("window_end") > shifted(instant(high_water), -self._lateness)
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        last_batch = F.max("batch_no").alias("last_batch_no")
-        counts = running_counts(stream, self._windows, self._lateness, last_batch)
-        return table_writer(counts, self._counts)
+    def _counts_in_time(self, delivery: Batch, high_water: int | None) -> DataFrame:
+        return sliding_counts(delivery.rows, self._windows).where(self._is_open(high_water))
 
-    def result(self) -> DataFrame:
-        return self._counts.read()
 
+class OpenWindowCounts(_TimelyWindowCounts):
+    """Window counts kept current by upserts, each with the ``last_batch_no`` that raised it.
 
-class ClosedWindowCounts(StreamJob):
-    """Each window's counts, appended once when the window closes and never changed after."""
+    A delivery reads back only the windows that are still open.
+    """
 
-    columns = ("event_time", "action_type")
+    @cached_property
+    def _counts(self) -> Table:
+        layout = f"{COUNTS_LAYOUT}, last_batch_no bigint"
+        return Table(self.spark, self.folder / "counts", WINDOW_KEY, layout)
+
+    def running_state(self) -> DataFrame:
+        """The counts that the next delivery can still change."""
+        is_open = self._is_open(self._counts.notes.get("high_water"))
+        return self._counts.read(lambda rows: rows.where(is_open)).drop("last_batch_no")
+
+    def take(self, batch_no: int, delivery: Batch) -> None:
+        if delivery.newest is None:
+            return
+        before = self._counts.notes.get("high_water")
+        added = self._counts_in_time(delivery, before).withColumn("batch_no", F.lit(batch_no))
+        raised = (
+            added.unionByName(self.running_state(), allowMissingColumns=True)
+            .groupBy(*WINDOW_KEY)
+            .agg(*sums("cnt"), F.max("batch_no").cast("long").alias("last_batch_no"))
+            .where(present("last_batch_no"))
+        )
+        self._counts.upsert(raised, delivery.step, high_water=latest(before, delivery.newest))
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        lateness: timedelta = LATENESS,
-        windows: SlidingWindows = DEFAULT_WINDOWS,
-    ):
-        super().__init__(spark, path)
-        self._lateness = lateness
-        self._windows = windows
+    def result(self) -> DataFrame:
+        return self._counts.read()
 
-    def sql_settings(self) -> dict[str, str]:
-        # A window is written as soon as it closes, without waiting for further events.
-        without_waiting = {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}
-        return _SMALL_STATE | _CURRENT_WATERMARK | without_waiting
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        counts = running_counts(stream, self._windows, self._lateness)
-        return append_writer(counts, self.folder / "counts")
+class ClosedWindowCounts(_TimelyWindowCounts):
+    """Each window's counts, appended once when the window closes and never changed after."""
+
+    @cached_property
+    def _closed(self) -> Table:
+        return Table(self.spark, self.folder / "counts", schema=COUNTS_LAYOUT)
+
+    @cached_property
+    def _open(self) -> Table:
+        return Table(self.spark, self.folder / "open", schema=COUNTS_LAYOUT)
+
+    def running_state(self) -> DataFrame:
+        """The counts that the next delivery can still change."""
+        return self._open.read()
+
+    def take(self, batch_no: int, delivery: Batch) -> None:
+        if delivery.newest is None:
+            return
+        before = self._open.notes.get("high_water")
+        now = latest(before, delivery.newest)
+        counts = self._counts_in_time(delivery, before).unionByName(self.running_state())
+        totals = counts.groupBy(*WINDOW_KEY).agg(*sums("cnt"))
+        self._closed.append(totals.where(~self._is_open(now)), delivery.step)
+        # The open windows are committed last, so that a repeated step closes the same ones.
+        self._open.replace(totals.where(self._is_open(now)), delivery.step, high_water=now)
 
     def result(self) -> DataFrame:
-        return appended_rows(self.spark, self.folder / "counts", COUNTS_LAYOUT)
+        return self._closed.read()
