@@ -1,9 +1,7 @@
 """Jobs that build the graph of the whole history and describe how it changed."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from marketweave.functions.times import DAY, instant, shifted
 from marketweave.jobs.support import output_folder
 from marketweave.operators import dashboards, graph, history
 from marketweave.operators.activity import newest_time
@@ -66,14 +64,9 @@ def edge_captions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vertex_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the last day's graph with that of all time before: who came, left or changed pace."""
+    """Compare the last day's graph with that of the day before: who came, left or changed pace."""
     events = read_interactions(spark, data_dir)
-    in_last_day = F.col("event_time") >= shifted(instant(newest_time(events)), -DAY)
-
-    def degrees(period: Column) -> DataFrame:
-        return graph.edge_degrees(graph.edges(events.where(period))).select("id", "degree")
-
-    return history.differences(degrees(~in_last_day), degrees(in_last_day), ["id"])
+    return history.degree_changes(events, newest_time(events))
 
 
 def snapshot_diff_edges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,8 @@ WITH alive AS (
     FROM (
         SELECT *, date_trunc('minute', event_time) + to_minutes(unnest(range(6))) AS moment
         FROM edge_mentions)
-    WHERE moment >= event_time AND src IS NOT NULL AND dst IS NOT NULL)
-SELECT moment, count(*) AS edges, count(*) FILTER (relationship = 'PROPOSE') AS offers
-FROM alive GROUP BY moment
+    WHERE moment >= event_time AND src IS NOT NULL AND dst IS NOT NULL),
+calendar AS (
+    SELECT unnest(generate_series(min(moment), max(moment), INTERVAL 1 MINUTE)) AS moment FROM alive)
+SELECT moment, count(src) AS edges, count(*) FILTER (relationship = 'PROPOSE') AS offers
+FROM calendar LEFT JOIN alive USING (moment) GROUP BY moment

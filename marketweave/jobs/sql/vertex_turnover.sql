@@ -1,6 +1,6 @@
 WITH timed AS (
-    SELECT *, event_time >= (SELECT max(event_time) FROM history) - INTERVAL 24 HOUR AS recent
-    FROM history WHERE event_time IS NOT NULL),
+    SELECT *, event_time > (SELECT max(event_time) FROM history) - INTERVAL 24 HOUR AS recent
+    FROM history WHERE event_time > (SELECT max(event_time) FROM history) - INTERVAL 48 HOUR),
 edge AS (
     SELECT recent, user_id AS src, product_id AS dst, price FROM timed
     UNION ALL SELECT DISTINCT recent, seller_id, product_id, price FROM timed),

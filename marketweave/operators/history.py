@@ -6,13 +6,21 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketweave.functions.measures import is_real_price, present
-from marketweave.functions.times import DAY, MINUTE, floor_time, shifted, step_number, step_start
+from marketweave.functions.measures import is_real_price, present, sums
+from marketweave.functions.times import (
+    DAY,
+    MINUTE,
+    floor_time,
+    instant,
+    shifted,
+    step_number,
+    step_start,
+)
 from marketweave.model import ACTIVE_SPAN, EDGE_KEY, OFFER, SLOT
 from marketweave.operators.graph import edge_mentions, mention_label, vertex_mentions
 from marketweave.operators.joins import spread_join
 from marketweave.operators.timeline import Timeline, unite_spans
-from marketweave.storage.scratch import written
+from marketweave.storage.scratch import measured, written
 
 _SIDES = ("old", "new")
 
@@ -72,6 +80,29 @@ def differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFram
     )
 
 
+def degree_changes(events: DataFrame, end: int | None, period: timedelta = DAY) -> DataFrame:
+    """The ``differences`` in degree from the last period but one up to ``end`` to the last.
+
+    Each period includes its end and excludes its start, so a steady pace shows as no change.
+    """
+    time, middle = F.col("event_time"), shifted(instant(end), -period)
+    mentions = events.where((time > shifted(middle, -period)) & (time <= instant(end))).select(
+        (time > middle).alias("recent"),
+        "product_id",
+        F.expr("stack(2, user_id, false, NULL, seller_id, true, price) AS (src, is_offer, price)"),
+    )
+    degrees = written(
+        mentions.groupBy(*mentions.columns)
+        .agg(F.expr("if(is_offer, 1, count(*)) AS degree"))
+        .selectExpr("recent", "explode(array(src, product_id)) AS id", "degree")
+        .where(present("id"))
+        .groupBy("recent", "id")
+        .agg(*sums("degree"))
+    )
+    old, new = (degrees.where(F.col("recent") == side).drop("recent") for side in (False, True))
+    return differences(old, new, ["id"])
+
+
 def edge_changes(events: DataFrame, slot: timedelta = SLOT) -> DataFrame:
     """The edges added, removed or repriced from each slot that has events to the next such slot.
 
@@ -132,18 +163,34 @@ def edges_at(lifetimes: DataFrame, moment: Column) -> DataFrame:
 
 
 def live_edge_counts(lifetimes: DataFrame, every: timedelta = MINUTE) -> DataFrame:
-    """The rolling graph's ``edges`` and the ``offers`` among them, at each whole step in use."""
+    """The rolling graph's ``edges`` and the ``offers`` among them, at every whole step.
+
+    Steps run from the first with an edge to the last. Those between with an empty graph have zeros.
+    """
     steps = F.sequence(step_number("valid_from", every), step_number("valid_to", every))
-    return (
+    moment = step_start(F.col("step"), every)
+    in_use = (
         lifetimes.withColumn("step", F.explode(steps))
-        .withColumn("moment", step_start(F.col("step"), every))
-        .where("moment >= valid_from")
-        .groupBy("moment")
+        .where(moment >= F.col("valid_from"))
+        .groupBy("step")
         .agg(
             F.count("*").alias("edges"),
             F.count_if(F.col("relationship") == OFFER).alias("offers"),
         )
     )
+    in_use, span = measured(in_use, written, start=F.min("step"), end=F.max("step") + 1)
+    calendar = lifetimes.sparkSession.range(span["start"] or 0, span["end"] or 0).toDF("step")
+    counted = calendar.join(in_use, "step", "left").fillna(0)
+    return counted.select(moment.alias("moment"), "edges", "offers")
+
+
+def price_quotes(events: DataFrame) -> DataFrame:
+    """Each product's ``price`` at each ``event_time`` that has a real one: the highest there."""
+    return (
+        events.where(present("product_id", "event_time") & is_real_price(F.col("price")))
+        .groupBy("product_id", "event_time")
+        .agg(F.max("price").alias("price"))
+    )
 
 
 def price_periods(events: DataFrame) -> DataFrame:
@@ -153,11 +200,7 @@ def price_periods(events: DataFrame) -> DataFrame:
     change are all that other buckets depend on, so only they meet under the product, however
     often its price flips.
     """
-    quotes = (
-        events.where(present("product_id", "event_time") & is_real_price(F.col("price")))
-        .groupBy("product_id", F.col("event_time").alias("valid_from"))
-        .agg(F.max("price").alias("price"))
-    )
+    quotes = price_quotes(events).withColumnRenamed("event_time", "valid_from")
     timeline = Timeline(["product_id"], "valid_from")
     is_change = "NOT price <=> previous_price"
     near = timeline.within_buckets()

@@ -13,6 +13,7 @@ from marketweave.functions.measures import (
 from marketweave.functions.times import utc_date
 from marketweave.model import PURCHASE
 from marketweave.operators.joins import spread_join
+from marketweave.storage.scratch import written
 
 
 def _offers(events: DataFrame) -> DataFrame:
@@ -36,19 +37,21 @@ def buyer_seller_links(events: DataFrame) -> DataFrame:
 
 def self_dealing(events: DataFrame) -> DataFrame:
     """The products on which their own seller acted as a user, and that seller's share of them."""
-    actions = (
-        events.where(present("user_id", "product_id"))
-        .groupBy(F.col("user_id").alias("seller_id"), "product_id")
-        .agg(
-            F.count("*").alias("own_actions"),
-            F.count_if(is_action(PURCHASE)).alias("own_purchases"),
-        )
+    roles = events.where(present("product_id")).select(
+        "product_id",
+        "action_type",
+        F.expr("stack(2, user_id, true, seller_id, false) AS (seller_id, as_user)"),
     )
-    return (
-        actions.join(_offers(events), ["seller_id", "product_id"], "left_semi")
-        .join(events.groupBy("product_id").count(), "product_id")
-        .selectExpr(*actions.columns, "own_actions / count AS own_share")
+    parties = written(
+        roles.groupBy("seller_id", "product_id").agg(
+            F.count_if("as_user").alias("own_actions"),
+            F.count_if(F.col("as_user") & is_action(PURCHASE)).alias("own_purchases"),
+            F.expr("any(NOT as_user) AS offers"),
+        )
     )
+    own = parties.where("offers AND own_actions > 0 AND seller_id IS NOT NULL").drop("offers")
+    totals = parties.groupBy("product_id").agg(F.sum("own_actions").alias("actions"))
+    return own.join(totals, "product_id").selectExpr(*own.columns, "own_actions / actions AS own_share")
 
 
 def scorecard(events: DataFrame) -> DataFrame:
