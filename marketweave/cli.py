@@ -12,6 +12,7 @@ from marketweave.operators.graph import most_central
 from marketweave.operators.windows import most_recent
 from marketweave.session import session_builder
 from marketweave.sources.feed import stream_lines
+from marketweave.storage.boards import ERROR, BoardSnapshots
 from marketweave.storage.files import Folder
 from marketweave.storage.parquet import write_parquet
 from marketweave.storage.scratch import scratch_scope
@@ -48,6 +49,7 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("--rolling", action="store_true", help="carry the graph across batches")
     live.add_argument("--document", action="store_true", help="also publish graph_state.json")
     live.add_argument("--max-files", type=int, help="most files to take in one batch")
+    live.add_argument("--state-partitions", type=int, help="partitions of the counting state")
     pace = live.add_mutually_exclusive_group()
     pace.add_argument("--every", type=int, default=0, help="seconds from one batch to the next")
     pace.add_argument("--once", action="store_true", help="stop when the waiting files are done")
@@ -56,6 +58,11 @@ def _parser() -> argparse.ArgumentParser:
     status = commands.add_parser("status", help="show what the live jobs last published")
     status.add_argument("--output", required=True, help="the folder that 'live' writes to")
     status.set_defaults(action=_status)
+
+    take = commands.add_parser("import", help="take over the state files of another writer")
+    take.add_argument("--files", required=True, help="folder with one file per board_id=<n>")
+    take.add_argument("--output", required=True, help="folder for the boards' snapshots")
+    take.set_defaults(action=_import)
     return parser
 
 
@@ -71,7 +78,13 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _live(spark: SparkSession, options: argparse.Namespace) -> None:
     Folder(spark, options.inbox).make()
-    jobs = LiveJobs(spark, options.output, rolling=options.rolling, document=options.document)
+    jobs = LiveJobs(
+        spark,
+        options.output,
+        rolling=options.rolling,
+        document=options.document,
+        state_partitions=options.state_partitions,
+    )
     limit = {"maxFilesPerTrigger": options.max_files} if options.max_files else {}
     lines = stream_lines(spark, options.inbox, **limit)
     if options.once:
@@ -90,3 +103,10 @@ def _status(spark: SparkSession, options: argparse.Namespace) -> None:
     print_rows(snapshot.stats)
     print_rows(most_central(snapshot.vertices))
     print_rows(most_recent(jobs.counts.result()))
+
+
+def _import(spark: SparkSession, options: argparse.Namespace) -> None:
+    with scratch_scope():
+        entries = BoardSnapshots(spark, options.output).import_files(options.files)
+        print_rows(entries.groupBy("section").count())
+        print_rows(entries.where(entries["section"] == ERROR).selectExpr("board_id AS unreadable"))

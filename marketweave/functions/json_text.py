@@ -27,11 +27,11 @@ def parse_object(text: Column, schema: StructType) -> Column:
     """
     envelope = StructType([StructField("content", schema), StructField("end", BooleanType())])
     wrapped = F.concat(F.lit('{"content":'), text, F.lit(',"end":true}'))
-    parsed = F.when(_is_one_value(text), F.array(F.from_json(wrapped, envelope, _STANDARD_JSON)))
+    parsed = F.when(is_one_value(text), F.array(F.from_json(wrapped, envelope, _STANDARD_JSON)))
     return F.explode_outer(F.transform(parsed, lambda one: F.when(one["end"], one["content"])))
 
 
-def _is_one_value(text: Column) -> Column:
+def is_one_value(text: Column) -> Column:
     """Whether the text, and nothing left over, can stand as the first of two array elements."""
     return F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
 

@@ -12,6 +12,7 @@ from marketweave.operators.activity import active_at
 from marketweave.operators.documents import audit_states, stack_sections, unpack_states
 from marketweave.sources.tables import read_interactions, read_table
 from marketweave.storage.exports import publish_sections
+from marketweave.storage.scratch import staged
 from marketweave.storage.snapshots import Snapshot
 from marketweave.storage.state_document import read_state_document, write_state_document
 from marketweave.streaming.displays import DisplaySync, EdgeSync, NodeSync
@@ -37,7 +38,8 @@ def publish_graph_state(spark: SparkSession, data_dir: str, output: str | None =
     batches = events.where(present("event_time")).groupBy("batch_no")
     last = batches.agg(F.unix_micros(F.max("event_time"))).orderBy(F.desc("batch_no")).first()
     batch_no, moment = last or (None, None)
-    snapshot = Snapshot.of(active_at(events.where(F.col("batch_no") == F.lit(batch_no)), moment))
+    active = active_at(events.where(F.col("batch_no") == F.lit(batch_no)), moment)
+    snapshot = Snapshot.of(staged(active))
     if last:
         folder = output_folder(spark, output)
         write_state_document(snapshot, folder)

@@ -28,11 +28,13 @@ def _steps_used(query: str, shared: dict[str, str]) -> dict[str, str]:
     return used
 
 
+def with_shared_steps(query: str) -> str:
+    """A query as a self-contained statement, with the shared steps that it names in front."""
+    used = _steps_used(query, _texts(_FOLDER / "shared"))
+    steps = ",\n".join(f"{name} AS (\n{text})" for name, text in used.items())
+    return f"WITH {steps}\nSELECT * FROM (\n{query})" if steps else query
+
+
 def definitions() -> dict[str, str]:
     """One self-contained statement per job, by the job's name."""
-    shared, statements = _texts(_FOLDER / "shared"), {}
-    for job, query in _texts(_FOLDER).items():
-        used = _steps_used(query, shared)
-        steps = ",\n".join(f"{name} AS (\n{text})" for name, text in used.items())
-        statements[job] = f"WITH {steps}\nSELECT * FROM (\n{query})" if steps else query
-    return statements
+    return {job: with_shared_steps(query) for job, query in _texts(_FOLDER).items()}

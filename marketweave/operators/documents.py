@@ -15,13 +15,13 @@ def stack_sections(**sections: DataFrame) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
 
 
-def unpack_states(polls: DataFrame) -> DataFrame:
+def unpack_states(polls: DataFrame, key: str = "poll_id") -> DataFrame:
     """One row per ``section`` entry of each readable document, with that section's columns.
 
     All three sections come out of a single parse. ``entry_no`` is the place in the list.
     """
     entries = readable_states(polls).selectExpr(
-        "poll_id",
+        key,
         """inline(concat(
             array(named_struct(
                 'section', 'stats', 'entry_no', 1, 'stats', stats, 'vertex', NULL, 'edge', NULL)),
@@ -32,7 +32,7 @@ def unpack_states(polls: DataFrame) -> DataFrame:
                 'section', 'edges', 'entry_no', place + 1,
                 'stats', NULL, 'vertex', NULL, 'edge', edge))))""",
     )
-    flat = entries.select("poll_id", "section", "entry_no", "stats.*", "vertex.*", "edge.*")
+    flat = entries.select(key, "section", "entry_no", "stats.*", "vertex.*", "edge.*")
     column_names = {"timestamp": "stats_time", "in": "in_degree", "out": "out_degree"}
     return flat.withColumnsRenamed(column_names)
 

@@ -4,6 +4,7 @@ Files may lie directly in the folder, or be grouped into *deliveries*, subfolder
 ``batch_no=<n>``. Producers write elsewhere and move finished files or folders in.
 """
 
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,27 +25,30 @@ def delivery_number() -> Column:
     return digits.try_cast("long").alias("batch_no")
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the event fields of each ``line``, and whether it is ``blank`` or ``broken``.
+def parse_lines(lines: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
+    """Add these event fields of each ``line``, and whether it is ``blank`` or ``broken``.
 
     Keys match exactly and unknown ones are dropped. A missing or unreadable field is null, and
-    so are all fields of a line that is not one complete JSON object.
+    so are all fields of a line that is not one complete JSON object. Other fields are not decoded.
     """
     line = F.col("line")
-    parsed = lines.withColumn("_event", parse_object(line, LINE_SCHEMA))
+    keys = dict(zip(EVENT_FIELDS, LINE_SCHEMA))
+    parsed = lines.withColumn("_event", parse_object(line, StructType([keys[n] for n in fields])))
+    values = {name: F.col("_event")[keys[name].name] for name in fields}
+    if "event_time" in values:
+        values["event_time"] = parse_iso_time(values["event_time"])
     unreadable = F.col("_event").isNull()
     return parsed.select(
         *lines.columns,
-        parse_iso_time(F.col("_event")[FEED_TIME_KEY]).alias("event_time"),
-        *[f"_event.{name}" for name in EVENT_FIELDS[1:]],
+        *[value.alias(name) for name, value in values.items()],
         (unreadable & is_blank(line)).alias("blank"),
         (unreadable & ~is_blank(line)).alias("broken"),
     )
 
 
-def events_of(lines: DataFrame) -> DataFrame:
+def events_of(lines: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
     """One event, with its ``batch_no``, for each line that is not blank."""
-    return parse_lines(lines).where("NOT blank").select(*EVENT_FIELDS, "batch_no")
+    return parse_lines(lines, fields).where("NOT blank").select(*fields, "batch_no")
 
 
 def stream_lines(spark: SparkSession, folder: str, **options: Any) -> DataFrame:

@@ -39,10 +39,6 @@ class CommitLog:
             self._head, self._count = self._read(count), count
         return self._head
 
-    def history(self) -> list[dict[str, Any]]:
-        """Every commit, oldest first."""
-        return [self._read(number + 1) for number in range(self.head().get("number", 0))]
-
     def as_rows(self, spark: SparkSession, layout: str) -> DataFrame:
         """One row per commit, with the entries that ``layout`` names."""
         return spark.read.schema(layout).json([self._folder / "commits"] if self.head() else [])

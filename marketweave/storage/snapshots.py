@@ -1,7 +1,7 @@
 """Published graph snapshots: stats, vertices and edges that become current together."""
 
 from dataclasses import dataclass
-from typing import Any
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +25,22 @@ _COMMIT_LAYOUT = f"""batch struct<
     batch_no: bigint, events_read: bigint, snapshot: string, moment: bigint,
     {", ".join(f"{name}: bigint" for name in COUNTERS)}
 >"""
+_PROGRESS_LAYOUT = """progress struct<
+    batch_no: bigint, status: string,
+    active_events: bigint, vertices_saved: bigint, edges_saved: bigint
+>"""
+
+SAVED, TIMELESS, EMPTY = "saved", "timeless", "empty"
+
+
+class Progress(NamedTuple):
+    """What became of a batch: its snapshot was ``SAVED``, or it was ``TIMELESS`` or ``EMPTY``."""
+
+    batch_no: int
+    status: str
+    active_events: int = 0
+    vertices_saved: int = 0
+    edges_saved: int = 0
 
 
 @dataclass(frozen=True)
@@ -72,13 +88,25 @@ class SnapshotStore:
             "moment": moment,
             **_write_graph(events, folder.path),
         }
-        self._log.commit(head, step, batch=batch, current=batch)
+        active = batch[INTERACTIONS_COUNTER]
+        vertices = sum(batch[name] for name in VERTEX_COUNTERS.values())
+        progress = Progress(batch_no, SAVED, active, vertices, active + batch["offers"])
+        self._log.commit(head, step, batch=batch, current=batch, progress=progress._asdict())
 
     def pass_over(self, step: Step, batch_no: int, events_read: int) -> None:
         """Record a batch that has no snapshot. The current one stays."""
         if not self.covers(step):
             batch = {"batch_no": batch_no, "events_read": events_read}
-            self._log.commit(self._log.head(), step, batch=batch)
+            progress = Progress(batch_no, TIMELESS if events_read else EMPTY)
+            self._log.commit(self._log.head(), step, batch=batch, progress=progress._asdict())
+
+    def last_progress(self) -> Progress:
+        """What became of the batch that was recorded last."""
+        return Progress(**self._log.head()["progress"])
+
+    def progress(self) -> DataFrame:
+        """One row of ``Progress`` per recorded batch."""
+        return self._log.as_rows(self._spark, _PROGRESS_LAYOUT).select("progress.*")
 
     def current(self) -> Snapshot:
         """The newest snapshot; before the first, zero counters without a time and empty tables."""
@@ -89,12 +117,13 @@ class SnapshotStore:
         }
         counters = {name: F.lit(batch.get(name, 0)).cast("long") for name in COUNTERS}
         stats = self._spark.range(1, numPartitions=1).withColumns(stamp | counters)
-        return _as_tables(stats, self._entries([batch]).withColumns(stamp))
+        return _as_tables(stats, self._entries(batch.get("snapshot")).withColumns(stamp))
 
     def history(self) -> Snapshot:
         """All snapshots together; ``batch_no`` and ``snapshot_time`` tell their rows apart."""
         stats = self.batches().where("snapshot IS NOT NULL")
-        entries = self._entries([commit["batch"] for commit in self._log.history()])
+        # All folders are scanned; the join leaves out any that a failed batch never committed.
+        entries = self._entries("*" if "current" in self._log.head() else None)
         stamped = spread_join(entries, stats.select("snapshot", *_STAMP), ["snapshot"])
         return _as_tables(stats, stamped)
 
@@ -103,23 +132,24 @@ class SnapshotStore:
         logged = self._log.as_rows(self._spark, _COMMIT_LAYOUT).select("batch.*")
         return logged.withColumn("snapshot_time", F.timestamp_micros("moment")).drop("moment")
 
-    def _entries(self, batches: list[dict[str, Any]]) -> DataFrame:
-        names = [f"snapshot={batch['snapshot']}" for batch in batches if "snapshot" in batch]
+    def _entries(self, pattern: str | None) -> DataFrame:
+        names = [f"snapshot={pattern}"] if pattern else []
         return read_parquet(self._spark, self._folder.path, names, _ENTRY_LAYOUT)
 
 
 def _write_graph(events: DataFrame, path: str) -> dict[str, int]:
     """Write vertices and edges in one job, and return the counters, which are taken on the way."""
-    actions_written, vertices_written = Observation(), Observation()
+    actions_written, offers_written, vertices_written = Observation(), Observation(), Observation()
     per_type = [f"count_if(type = '{kind}') AS {name}" for kind, name in VERTEX_COUNTERS.items()]
     all_actions = F.count("*").alias(INTERACTIONS_COUNTER)
     actions = graph.action_edges(events).observe(actions_written, all_actions)
+    offers = graph.offer_edges(events).observe(offers_written, F.count("*").alias("offers"))
     entries = stack_sections(
         vertices=graph.vertex_degrees(events).observe(vertices_written, *map(F.expr, per_type)),
-        edges=actions.unionByName(graph.offer_edges(events)),
+        edges=actions.unionByName(offers),
     )
     write_parquet(entries, path, "section")
-    return actions_written.get | vertices_written.get
+    return actions_written.get | offers_written.get | vertices_written.get
 
 
 def _as_tables(stats: DataFrame, entries: DataFrame) -> Snapshot:

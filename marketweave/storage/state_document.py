@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from marketweave.functions.json_text import is_one_value
 from marketweave.model import COUNTERS, EDGE_SCHEMA, SECTION_COLUMNS, STATS_SCHEMA, VERTEX_SCHEMA
+from marketweave.sources.states import readable_states
 from marketweave.storage.files import Folder
+from marketweave.storage.scratch import written
 from marketweave.storage.snapshots import Snapshot
 
 DOCUMENT_NAME = "graph_state.json"
@@ -21,6 +24,9 @@ DOCUMENT_NAME = "graph_state.json"
 _ENTRY_SCHEMAS = {"vertices": VERTEX_SCHEMA, "edges": EDGE_SCHEMA}
 _LINE_STARTS = {"stats": '{"stats":', "vertices": '{"id":', "edges": '{"src":'}
 
+# The lines around the two lists, without their commas.
+_FRAME = '"vertices": [', "]", '"edges": [', "]}"
+
 
 def write_state_document(snapshot: Snapshot, path: str, name: str = DOCUMENT_NAME) -> None:
     """Publish a snapshot as the file ``name`` in a folder, stamped with the time of writing.
@@ -66,11 +72,33 @@ def _render(snapshot: Snapshot, section: str, draft: Folder) -> list[str]:
 
 
 def read_state_document(spark: SparkSession, path: str, name: str = DOCUMENT_NAME) -> Snapshot:
-    """The tables in a document from ``write_state_document``; ``stats`` has its ``timestamp``."""
-    lines = spark.read.text(f"{path}/{name}", lineSep="\n").selectExpr(
-        "trim(BOTH ',' FROM value) AS line"
-    )
+    """The tables in a state document of any JSON layout; ``stats`` has its ``timestamp``.
 
+    A document as ``write_state_document`` lays it out is read in parallel, and any other by one
+    task. A file that is not one complete JSON object is a ``ValueError``.
+    """
+    file = f"{path}/{name}"
+    lines = spark.read.text(file, lineSep="\n").selectExpr("trim(BOTH ',' FROM value) AS line")
+    if _has_an_entry_per_line(lines):
+        return _from_lines(lines)
+    state = written(readable_states(spark.read.text(file, wholetext=True).toDF("body")))
+    if state.isEmpty():
+        raise ValueError(f"{file} is not one complete JSON object")
+    lists = (state.select(F.inline(own)).toDF(*SECTION_COLUMNS[own]) for own in _ENTRY_SCHEMAS)
+    return Snapshot(state.select("stats.*"), *lists)
+
+
+def _has_an_entry_per_line(lines: DataFrame) -> bool:
+    """Whether the stats and each line of the frame are there once, among whole entries only."""
+    line = F.col("line")
+    is_stats = line.startswith(_LINE_STARTS["stats"]) & is_one_value(F.concat(line, F.lit("}")))
+    is_entry = line.startswith(_LINE_STARTS["vertices"]) | line.startswith(_LINE_STARTS["edges"])
+    others = lines.where(~(is_entry & is_one_value(line)))
+    found = others.select(F.when(is_stats, "stats").otherwise(line)).take(len(_FRAME) + 2)
+    return sorted(text for (text,) in found) == sorted(["stats", *_FRAME])
+
+
+def _from_lines(lines: DataFrame) -> Snapshot:
     def lines_of(section: str) -> DataFrame:
         return lines.where(F.col("line").startswith(_LINE_STARTS[section]))
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketweave.functions.times import micros
 from marketweave.model import ACTIVE_SPAN, EVENT_FIELDS, EVENT_SCHEMA
 from marketweave.operators.activity import active_at
-from marketweave.storage.snapshots import SnapshotStore
+from marketweave.storage.snapshots import Progress, SnapshotStore
 from marketweave.storage.table import Table
 from marketweave.streaming.base import Batch, DeliveryJob, latest
 
@@ -18,7 +18,7 @@ class BatchGraphs(DeliveryJob):
     """One graph per batch, of that batch's own events within ``span`` of its newest.
 
     A batch without any event time publishes nothing, so the current snapshot stays.
-    ``on_snapshot`` is called each time a snapshot has become current. The input is events or
+    ``on_batch`` is told about each batch once it is on record. The input is events or
     parsed feed lines; with the latter, even a batch of blank lines is put on record.
     """
 
@@ -29,22 +29,22 @@ class BatchGraphs(DeliveryJob):
         spark: SparkSession,
         path: str,
         span: timedelta = ACTIVE_SPAN,
-        on_snapshot: Callable[[], None] | None = None,
+        on_batch: Callable[[Progress], None] | None = None,
     ):
         super().__init__(spark, path)
         self.snapshots = SnapshotStore(spark, self.folder / "snapshots")
         self._span = span
-        self._on_snapshot = on_snapshot
+        self._on_batch = on_batch
 
     def take(self, batch_no: int, delivery: Batch) -> None:
         moment, active = self._active(delivery)
         events_read = delivery.size - delivery.blank_lines
         if moment is None:
             self.snapshots.pass_over(delivery.step, batch_no, events_read)
-            return
-        self.snapshots.publish(active, moment, delivery.step, batch_no, events_read)
-        if self._on_snapshot:
-            self._on_snapshot()
+        else:
+            self.snapshots.publish(active, moment, delivery.step, batch_no, events_read)
+        if self._on_batch:
+            self._on_batch(self.snapshots.last_progress())
 
     def _active(self, delivery: Batch) -> tuple[int | None, DataFrame]:
         """The time of the snapshot that follows a delivery, and the events in it."""

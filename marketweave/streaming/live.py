@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketweave.functions.times import floor_time
-from marketweave.model import COUNTERS, WINDOW_SLIDE
+from marketweave.model import COUNTERS, EVENT_FIELDS, WINDOW_SLIDE
 from marketweave.operators.windows import most_recent
 from marketweave.sources.feed import parse_lines
+from marketweave.storage.snapshots import SAVED, Progress
 from marketweave.storage.state_document import write_state_document
 from marketweave.streaming.graphs import BatchGraphs, RollingGraph
 from marketweave.streaming.window_counts import AllWindowCounts
@@ -25,12 +26,23 @@ def print_rows(rows: DataFrame) -> None:
     rows.show(truncate=False)
 
 
+def print_progress(batch: Progress) -> None:
+    """Print one line on what became of a batch."""
+    counts = (
+        f"{batch.active_events} active events; "
+        f"saved {batch.vertices_saved} vertices and {batch.edges_saved} edges"
+    )
+    outcome = counts if batch.status == SAVED else f"no data ({batch.status})"
+    print(f"Batch {batch.batch_no}: {outcome}", flush=True)
+
+
 class LiveJobs:
     """Window counts in ``<path>/counts`` and graph snapshots in ``<path>/graph``.
 
-    After each snapshot the five most recent counts go to ``show``. The two queries advance on
-    their own, so those counts may be a batch ahead of the graph or behind it. ``rolling`` keeps
-    the graph across batches, and ``document`` also publishes each snapshot as a JSON file.
+    Each batch's counters are printed, and after each snapshot the five most recent counts go to
+    ``show``. The two queries advance on their own, so those counts may be a batch ahead of the
+    graph or behind it. ``rolling`` keeps the graph across batches, and ``document`` also publishes
+    each snapshot as a JSON file. ``state_partitions`` is as for ``AllWindowCounts``.
     """
 
     def __init__(
@@ -40,15 +52,19 @@ class LiveJobs:
         rolling: bool = False,
         document: bool = False,
         show: Callable[[DataFrame], None] = print_rows,
+        state_partitions: int | None = None,
     ):
         self._path = path
         self._document = document
         self._show = show
         graph_job = RollingGraph if rolling else BatchGraphs
-        self.counts = AllWindowCounts(spark, f"{path}/counts")
-        self.graph = graph_job(spark, f"{path}/graph", on_snapshot=self._announce)
+        self.counts = AllWindowCounts(spark, f"{path}/counts", state_partitions=state_partitions)
+        self.graph = graph_job(spark, f"{path}/graph", on_batch=self._announce)
 
-    def _announce(self) -> None:
+    def _announce(self, batch: Progress) -> None:
+        print_progress(batch)
+        if batch.status != SAVED:
+            return
         if self._document:
             write_state_document(self.graph.snapshots.current(), self._path)
         self._show(most_recent(self.counts.result()))
@@ -56,10 +72,10 @@ class LiveJobs:
     @contextmanager
     def running(self, lines: DataFrame, **trigger: Any) -> Iterator[list[StreamingQuery]]:
         """Both queries, started on a stream of feed lines and stopped however the block ends."""
-        parsed, queries = parse_lines(lines), []
+        queries = []
         with ExitStack() as stack:
-            for job in (self.counts, self.graph):
-                queries.append(job.start(parsed, **trigger))
+            for job, fields in ((self.counts, self.counts.columns), (self.graph, EVENT_FIELDS)):
+                queries.append(job.start(parse_lines(lines, fields), **trigger))
                 stack.callback(queries[-1].stop)
             yield queries
 
