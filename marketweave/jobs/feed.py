@@ -13,7 +13,7 @@ from marketweave.storage.exports import export_feed, publish_sections, read_expo
 from marketweave.storage.ledgers import WindowCountLedger
 from marketweave.streaming.graphs import BatchGraphs
 from marketweave.streaming.intake import DailyEventTable
-from marketweave.streaming.live import LiveJobs
+from marketweave.streaming.live import LiveJobs, print_progress
 from marketweave.streaming.window_counts import AllWindowCounts
 
 
@@ -25,7 +25,7 @@ def feed_window_counts(spark: SparkSession, data_dir: str, output: str | None =
     """Count each action per sliding window as feed files arrive, in the view ``window_counts``."""
     job = AllWindowCounts(spark, output_folder(spark, output))
     replay = _feed_replay(spark, data_dir, job.folder.path)
-    play(job, replay, events_of(replay.stream), CATCH_UP_BATCHES)
+    play(job, replay, events_of(replay.stream, job.columns), CATCH_UP_BATCHES)
     return spark.table(job.view)
 
 
@@ -38,6 +38,14 @@ def feed_graph_snapshots(
     return play(job, replay, parse_lines(replay.stream))
 
 
+def feed_batch_progress(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run the graph job, and show and return each batch's active events and what it saved."""
+    job = BatchGraphs(spark, output_folder(spark, output), on_batch=print_progress)
+    replay = _feed_replay(spark, data_dir, job.folder.path)
+    play(job, replay, parse_lines(replay.stream))
+    return job.snapshots.progress()
+
+
 def run_counts_and_graph(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -88,6 +96,7 @@ def backfill_window_counts(
 ) -> DataFrame:
     """Merge the feed's events into the history's stored window counts, and show what changed."""
     ledger = WindowCountLedger(spark, output_folder(spark, output))
-    ledger.add(read_interactions(spark, data_dir), source="interactions")
-    ledger.add(events_of(read_table(spark, data_dir, "feed_lines")), source="feed_lines")
+    ledger.add(read_interactions(spark, data_dir), part="batch_no")
+    feed = parse_lines(read_table(spark, data_dir, "feed_lines"), AllWindowCounts.columns)
+    ledger.add(feed, part="file_name", backfill=True)
     return ledger.read()

@@ -14,7 +14,7 @@ def upsert_listings(spark: SparkSession, data_dir: str, output: str | None = Non
     """Update the catalog with the newest category, seller and price seen, adding new products."""
     listings = read_table(spark, data_dir, "listings")
     catalog = ProductCatalog(spark, output_folder(spark, output))
-    catalog.reset(listings)
+    catalog.add_listings(listings)
     catalog.merge(read_interactions(spark, data_dir))
     return catalog.compared_with(listings)
 
@@ -34,7 +34,7 @@ def archive_expired_events(
     """Store events by hour and archive the hours that no live result needs; list both stores."""
     events = read_interactions(spark, data_dir)
     store = EventStore(spark, output_folder(spark, output), events.schema)
-    store.load(events, load_id="interactions")
+    store.catch_up(events)
     store.archive_expired()
     return store.inventory()
 

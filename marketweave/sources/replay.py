@@ -1,5 +1,6 @@
 """Replays stored history to streaming jobs as files that arrive, delivery by delivery."""
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
 from math import ceil
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marketweave.operators.loads import delivery_digests
 from marketweave.session import MIN_ROWS_PER_TASK, settings
 from marketweave.sources.feed import stream_lines
 from marketweave.storage.files import Folder
@@ -15,6 +17,10 @@ from marketweave.storage.parquet import write_parquet
 
 Arrival = Sequence[str]
 
+# A delivery's number, its count of rows and their digest, and the file that lists a layout's.
+Digest = tuple[int, int, str]
+_DIGESTS = "_deliveries.json"
+
 # History is cut into enough files for a single delivery to keep all cores busy.
 _FILES_PER_CORE = 12
 
@@ -24,25 +30,50 @@ class Replay(ABC):
 
     The layout is one parallel write without a shuffle. An arrival of any size then takes one
     folder rename, so a job sees all of its files in the same micro-batch. A folder that already
-    holds a replay is taken up where it was left.
+    holds a replay is taken up where it was left, and later deliveries are added to it. If one that
+    it has already taken differs, or a new one comes before those, the history is refused.
     """
 
     def __init__(self, rows: DataFrame, path: str):
         self._rows = rows
         self._folder = Folder(rows.sparkSession, path)
-        self._folder.make("inbox")
+        for name in ("inbox", "layouts", "waiting"):
+            self._folder.make(name)
         self.inbox = self._folder / "inbox"
-        if not self._folder.exists("waiting"):
-            draft = self._folder.new_subfolder("draft")
-            cores = rows.sparkSession.sparkContext.defaultParallelism
-            per_file = max(MIN_ROWS_PER_TASK, rows.count() // (cores * _FILES_PER_CORE))
-            with settings(rows.sparkSession, {"spark.sql.files.maxRecordsPerFile": str(per_file)}):
-                self._lay_out(draft.path)
-            self._folder.move(draft.name, self._folder / "waiting")
+        if new := self._new_deliveries():
+            self._add_layout(new)
+        for layout in self._folder.names("layouts"):
+            for name in self._folder.names(f"layouts/{layout}"):
+                self._folder.move(f"layouts/{layout}/{name}", self._folder / f"waiting/{name}")
         self._dispatch()
 
+    def _new_deliveries(self) -> list[Digest]:
+        """The digests of the history's deliveries that no layout has yet."""
+        known = {
+            tuple(digest)
+            for layout in self._folder.names("layouts")
+            for digest in json.loads(self._folder.read_text(f"layouts/{layout}/{_DIGESTS}"))
+        }
+        new = sorted(set(map(tuple, delivery_digests(self._rows).collect())) - known)
+        if known and new and new[0][0] <= max(known)[0]:
+            raise ValueError(
+                f"delivery {new[0][0]} is not as {self._folder.path} has replayed it; "
+                "number new rows after all earlier ones, or use a new output folder"
+            )
+        return new
+
+    def _add_layout(self, deliveries: list[Digest]) -> None:
+        spark, first = self._rows.sparkSession, deliveries[0][0]
+        files = spark.sparkContext.defaultParallelism * _FILES_PER_CORE
+        per_file = max(MIN_ROWS_PER_TASK, sum(rows for _, rows, _ in deliveries) // files)
+        draft = self._folder.new_subfolder("draft")
+        with settings(spark, {"spark.sql.files.maxRecordsPerFile": str(per_file)}):
+            self._lay_out(self._rows.where(F.col("batch_no") >= first), draft.path)
+        self._folder.write_text(f"{draft.name}/{_DIGESTS}", json.dumps(deliveries))
+        self._folder.move(draft.name, self._folder / f"layouts/from-{first}")
+
     @abstractmethod
-    def _lay_out(self, path: str) -> None:
+    def _lay_out(self, rows: DataFrame, path: str) -> None:
         """Write one subfolder ``<name>=<batch_no>`` per delivery."""
 
     @property
@@ -83,8 +114,8 @@ class Replay(ABC):
 class RowReplay(Replay):
     """Typed rows, arriving as Parquet files."""
 
-    def _lay_out(self, path: str) -> None:
-        write_parquet(self._rows.withColumn("delivery", F.col("batch_no")), path, "delivery")
+    def _lay_out(self, rows: DataFrame, path: str) -> None:
+        write_parquet(rows.withColumn("delivery", F.col("batch_no")), path, "delivery")
 
     @property
     def stream(self) -> DataFrame:
@@ -95,8 +126,8 @@ class RowReplay(Replay):
 class FeedReplay(Replay):
     """Raw feed lines, arriving as JSON Lines files."""
 
-    def _lay_out(self, path: str) -> None:
-        self._rows.select("line", "batch_no").write.partitionBy("batch_no").text(path)
+    def _lay_out(self, rows: DataFrame, path: str) -> None:
+        rows.select("line", "batch_no").write.partitionBy("batch_no").text(path)
 
     @property
     def stream(self) -> DataFrame:

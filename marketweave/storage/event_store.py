@@ -1,6 +1,7 @@
 """Events by UTC hour in a small live store, from which expired hours move to an archive."""
 
 from datetime import timedelta
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql.types import StructType
 from marketweave.functions.times import HOUR, micros, step_number, step_start
 from marketweave.model import ACTIVE_SPAN, LATENESS
 from marketweave.operators.activity import newest_time
+from marketweave.operators.loads import unseen_rows
 from marketweave.storage.files import Folder
 from marketweave.storage.parquet import write_parquet
 
@@ -41,8 +43,19 @@ class EventStore:
             draft = self._folder.new_subfolder("draft")
             write_parquet(by_hour.hint("rebalance", "hour"), draft.path, "hour")
             self._folder.move(draft.name, self._folder / load)
-        for hour in self._folder.names(load):
-            self._move_hour(hour, load, LIVE)
+        self._finish(load_id)
+
+    def catch_up(self, events: DataFrame) -> None:
+        """Load those of the events that neither store holds yet; they need a ``batch_no``."""
+        for load_id in self._folder.names("loads"):
+            self._finish(load_id)
+        if self._folder.names(LIVE) or self._folder.names(ARCHIVE):
+            events = unseen_rows(events, self._read(LIVE).union(self._read(ARCHIVE)))
+        self.load(events, uuid4().hex)
+
+    def _finish(self, load_id: str) -> None:
+        for hour in self._folder.names(f"loads/{load_id}"):
+            self._move_hour(hour, f"loads/{load_id}", LIVE)
 
     def archive_expired(self, retention: timedelta = ACTIVE_SPAN + LATENESS) -> None:
         """Archive the hours that end ``retention`` before the newest event, and timeless rows."""

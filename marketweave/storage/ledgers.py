@@ -3,48 +3,73 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketweave.functions.measures import sums
+from marketweave.functions.measures import present, sums
 from marketweave.functions.times import DEFAULT_WINDOWS, SlidingWindows
 from marketweave.operators import catalog
-from marketweave.operators.windows import sliding_counts
+from marketweave.operators.joins import matching
+from marketweave.storage.scratch import written
 from marketweave.storage.table import Table
 
 WINDOW_KEY = ("window_start", "window_end", "action_type")
 
 
 class WindowCountLedger:
-    """Sliding window counts to which each named source of events is added once."""
+    """Sliding window counts of a history and its backfills, in which every event counts once.
+
+    Events come in named parts, such as files. A journal records what each part has added to each
+    pane, so a part that comes again adds only the difference: nothing, or what it has grown by.
+    """
 
     def __init__(self, spark: SparkSession, path: str, windows: SlidingWindows = DEFAULT_WINDOWS):
         self._windows = windows
-        self._table = Table(spark, path, WINDOW_KEY)
+        counts = """window_start timestamp, window_end timestamp, action_type string,
+            old_cnt bigint, cnt bigint"""
+        journal = """backfill boolean, part string, pane bigint, action_type string,
+            cnt bigint, entry_no bigint"""
+        self._counts = Table(spark, f"{path}/counts", WINDOW_KEY, counts)
+        self._journal = Table(spark, f"{path}/journal", schema=journal)
 
-    def add(self, events: DataFrame, source: str) -> None:
-        """Insert or raise the counts of the windows that hold these events."""
-        added = self._table.notes.get("sources", [])
-        if source in added:
-            return
-        counts = sliding_counts(events, self._windows).withColumn("source_no", F.lit(len(added)))
-        if not added:
-            first = counts.withColumn("old_cnt", F.lit(None).cast("long"))
-            self._table.replace(first, sources=[source])
+    def add(self, events: DataFrame, part: str, backfill: bool = False) -> None:
+        """Bring the counts up to date with the events of each value of the column ``part``."""
+        self._post()
+        counted = events.where(present("event_time")).select(
+            F.lit(backfill).alias("backfill"),
+            F.col(part).cast("string").alias("part"),
+            self._windows.pane("event_time").alias("pane"),
+            "action_type",
+        )
+        key, entry_no = counted.columns, self._journal.notes.get("entries", 0) + 1
+        now = written(counted.groupBy(*key).agg(F.count("*").alias("cnt")))
+        before = matching(self._journal.read(), now, ["backfill", "part"])
+        both = now.unionByName(before.selectExpr(*key, "-cnt AS cnt"))
+        entry = both.groupBy(*key).agg(*sums("cnt"), F.lit(entry_no).cast("long").alias("entry_no"))
+        self._journal.append(entry.where("cnt != 0"), entries=entry_no)
+        self._post()
+
+    def _post(self) -> None:
+        """Merge the journal's last entry into the counts, unless that has been done."""
+        entry_no = self._journal.notes.get("entries")
+        if entry_no is None:
             return
-        combine = [
-            *sums("cnt"),
-            F.max("source_no").alias("source_no"),
-            F.expr(f"sum(cnt) FILTER (WHERE source_no < {len(added)}) AS old_cnt"),
-        ]
-        self._table.merge(counts, combine, sources=[*added, source])
+        number = F.col("window")
+        changes = (
+            self._journal.read()
+            .where(F.col("entry_no") == entry_no)
+            .withColumn("window", self._windows.covering(F.col("pane")))
+            .groupBy(self._windows.start(number), self._windows.end(number), "action_type")
+            .agg(F.expr("sum(if(backfill, 0, cnt)) AS old_cnt"), *sums("cnt"))
+        )
+        self._counts.merge(changes, sums("old_cnt", "cnt"), (entry_no,))
 
     def read(self) -> DataFrame:
-        """Every count with its ``old_cnt`` before the latest source, and the ``change`` since."""
-        touched = f"source_no = {len(self._table.notes.get('sources', [])) - 1}"
-        return self._table.read().selectExpr(
+        """Every count with its ``old_cnt`` from the history alone, and the backfills' ``change``."""
+        counts = self._counts.read().where("cnt > 0")
+        return counts.selectExpr(
             *WINDOW_KEY,
-            f"if({touched}, old_cnt, cnt) AS old_cnt",
+            "nullif(old_cnt, 0) AS old_cnt",
             "cnt",
-            f"""CASE WHEN NOT {touched} THEN 'unchanged'
-                WHEN old_cnt IS NULL THEN 'inserted' ELSE 'updated' END AS change""",
+            """CASE WHEN old_cnt = 0 THEN 'inserted'
+                WHEN cnt > old_cnt THEN 'updated' ELSE 'unchanged' END AS change""",
         )
 
 
@@ -54,9 +79,12 @@ class ProductCatalog:
     def __init__(self, spark: SparkSession, path: str):
         self._table = Table(spark, path, ["product_id"])
 
-    def reset(self, listings: DataFrame) -> None:
-        """Start from these listings."""
-        self._table.replace(catalog.listed_entries(listings))
+    def add_listings(self, listings: DataFrame) -> None:
+        """Enter the listed products that the catalog lacks. What it knows of the others stays."""
+        entries = catalog.listed_entries(listings)
+        if self._table.stored_rows:
+            entries = entries.join(self._table.read(), "product_id", "left_anti")
+        self._table.upsert(entries)
 
     def merge(self, events: DataFrame) -> None:
         """Take over what the events say. Their order and repeats make no difference."""

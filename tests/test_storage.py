@@ -17,15 +17,20 @@ from marketweave.jobs.sql import definitions
 from marketweave.operators.documents import audit_states
 from marketweave.sources.tables import read_interactions, read_table
 from marketweave.storage import scratch
+from marketweave.storage.boards import BoardSnapshots
 from marketweave.storage.commits import CommitLog
 from marketweave.storage.event_store import EventStore
 from marketweave.storage.exports import current_edition
 from marketweave.storage.files import Folder
 from marketweave.storage.ledgers import ProductCatalog
 from marketweave.storage.snapshots import Snapshot, SnapshotStore
-from marketweave.storage.state_document import DOCUMENT_NAME, write_state_document
+from marketweave.storage.state_document import (
+    DOCUMENT_NAME,
+    read_state_document,
+    write_state_document,
+)
 from marketweave.storage.table import Table
-from tests.builders import Event, at, events_frame, frame
+from tests.builders import Event, at, events_frame, frame, write_tables
 from tests.compare import ask, assert_matches_sql, assert_rows, rows_of
 from tests.failures import Crash
 
@@ -119,6 +124,56 @@ def test_the_state_document_is_one_valid_json_object(spark, output):
     assert buyer | {"in": 0, "out": 3, "degree": 3} in document["vertices"]
 
 
+STATE = {
+    "stats": {"timestamp": "noon", "total_active_interactions": 1},
+    "vertices": [{"id": "é", "in": 1}, {"id": "b", "out": 1}],
+    "edges": [{"src": "b", "dst": "é", "price": 2}],
+}
+
+
+@pytest.mark.parametrize("layout", [{}, {"indent": 2}, {"indent": 0, "sort_keys": True}])
+def test_a_state_document_is_read_in_any_layout(spark, tmp_path, layout):
+    (tmp_path / DOCUMENT_NAME).write_text(json.dumps(STATE, **layout))
+    state = read_state_document(spark, str(tmp_path))
+    assert_rows(state.stats, [("noon", 1, None, None, None)])
+    assert_rows(state.vertices.select("id", "in_degree"), [("é", 1), ("b", None)])
+    assert_rows(state.edges, [("b", "é", None, 2.0)])
+
+
+def test_a_state_document_that_is_cut_short_is_refused(spark, output):
+    write_state_document(Snapshot.of(events_frame(spark, [Event()])), output)
+    path = Path(output, DOCUMENT_NAME)
+    for end in (-3, -20, 0):
+        path.write_bytes(path.read_bytes()[:end])
+        with pytest.raises(ValueError, match="complete JSON object"):
+            read_state_document(spark, output)
+
+
+def test_imported_files_replace_their_boards_and_unreadable_ones_nothing(spark, tmp_path, output):
+    def import_files(*bodies: str) -> list[tuple]:
+        for board, body in enumerate(bodies):
+            (folder := tmp_path / "files" / f"board_id={board}").mkdir(parents=True, exist_ok=True)
+            (folder / DOCUMENT_NAME).write_text(body)
+        entries = BoardSnapshots(spark, output).import_files(str(tmp_path / "files"))
+        return rows_of(entries, "board_id", "section", "entry_no")
+
+    whole = [("stats", 1), ("vertices", 1), ("vertices", 2), ("edges", 1)]
+    for _ in range(2):
+        found = import_files(json.dumps(STATE, indent=1), json.dumps(STATE), "")
+        assert_rows(found, [(2, "error", 1), *[(board, *own) for board in (0, 1) for own in whole]])
+    assert_rows(import_files("{}", "{", "[]"), [(0, "stats", 1), (1, "error", 1), (2, "error", 1)])
+    stored = BoardSnapshots(spark, output).read().groupBy("board_id").count()
+    assert_rows(stored, [(0, 1), (1, len(whole))])
+
+
+def test_a_snapshot_that_was_never_committed_is_not_in_the_history(spark, output):
+    store, events = SnapshotStore(spark, output), events_frame(spark, [Event()])
+    with patch.object(CommitLog, "commit", side_effect=Crash), pytest.raises(Crash):
+        store.publish(events, 0, (0,), batch_no=0, events_read=1)
+    store.publish(events, 0, (0,), batch_no=0, events_read=1)
+    assert store.history().vertices.count() == 3
+
+
 def test_a_published_document_passes_the_audit(spark, awkward, output):
     dashboards.publish_graph_state(spark, awkward, output)
     body = Path(output, DOCUMENT_NAME).read_text(encoding="utf-8")
@@ -148,6 +203,34 @@ def test_a_second_run_doubles_nothing(spark, awkward, output, name):
     assert_matches_sql(job(spark, awkward, output), awkward, definitions()[name])
 
 
+def tables_of(folder: Path, events: list[Event]) -> str:
+    lines = [(f"file{e.batch_no}", n, e.batch_no, e.line()) for n, e in enumerate(events)]
+    listings = [(product, "Mode", None, 1.0) for product in {e.product_id for e in events[1:]}]
+    return write_tables(folder, interactions=events, feed_lines=lines, listings=listings)
+
+
+@pytest.mark.parametrize(
+    "name", ["archive_expired_events", "backfill_window_counts", "upsert_listings"]
+)
+def test_grown_input_is_taken_up_and_every_row_counts_once(spark, tmp_path, output, name):
+    first = [Event(at(0)), Event(None)]
+    grown = [*first, Event(at(0)), Event(at(1), price=5.0), Event(at(200), product_id="p", batch_no=1)]
+    for run, events in enumerate([first, grown, grown]):
+        tables = tables_of(tmp_path / str(run), events)
+        assert_matches_sql(all_jobs()[name](spark, tables, output), tables, definitions()[name])
+
+
+def test_other_input_adds_to_what_earlier_runs_stored(spark, tmp_path):
+    for run in range(2):
+        tables = tables_of(tmp_path / str(run), [Event(product_id=f"prod_{run}", batch_no=run)])
+        counts = feed.backfill_window_counts(spark, tables, str(tmp_path / "counts"))
+        catalog = upkeep.upsert_listings(spark, tables, str(tmp_path / "catalog"))
+        ingested = feed.ingest_feed(spark, tables, str(tmp_path / "events"))
+    assert_rows(counts.select("old_cnt", "cnt"), [(2, 4)] * 5)
+    for stored in (catalog, ingested):
+        assert_rows(stored.select("product_id"), [("prod_0",), ("prod_1",)])
+
+
 def test_a_second_export_replaces_the_first(spark, awkward, small_sample, output):
     feed.export_json_lines(spark, small_sample, output)
     exported = feed.export_json_lines(spark, awkward, output)
@@ -169,7 +252,7 @@ def test_every_feed_line_is_skipped_accepted_or_rejected(spark, awkward, output)
 def test_merging_events_again_or_in_parts_gives_the_same_catalog(spark, awkward, output):
     events, listings = read_interactions(spark, awkward), read_table(spark, awkward, "listings")
     catalog = ProductCatalog(spark, output)
-    catalog.reset(listings)
+    catalog.add_listings(listings)
     for part in ("batch_no >= 4", "batch_no < 4", "batch_no = 0"):
         catalog.merge(events.where(part))
     assert_matches_sql(catalog.compared_with(listings), awkward, definitions()["upsert_listings"])

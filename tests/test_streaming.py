@@ -1,6 +1,9 @@
 """What the streaming jobs do while they run: lateness, state, catching up and stopping."""
 
 import threading
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -13,10 +16,13 @@ from marketweave.sources.feed import stream_lines
 from marketweave.sources.replay import RowReplay
 from marketweave.sources.tables import TABLE_LAYOUTS, read_interactions
 from marketweave.streaming.behaviour import IntentOutcomes, UserVisits
+from marketweave.streaming.connectivity import ComponentGrowth
 from marketweave.streaming.displays import NodeSync
+from marketweave.streaming.estimates import EstimatedCounters
 from marketweave.streaming.graphs import RollingGraph
 from marketweave.streaming.intake import FirstSendings, LateEvents
 from marketweave.streaming.live import LiveJobs
+from marketweave.streaming.trade import TrendingProducts
 from marketweave.streaming.window_counts import (
     AllWindowCounts,
     ClosedWindowCounts,
@@ -54,7 +60,7 @@ def test_closed_windows_refuse_late_events_and_leave_the_state(spark, output, ki
     query = job.start(replay.stream)
     try:
         replay.play(replay.arrivals(), query)
-        assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 5
+        assert job.running_state().count() == 5
     finally:
         query.stop()
     counts = counts_by_start(job.result())
@@ -67,6 +73,8 @@ def test_closed_windows_refuse_late_events_and_leave_the_state(spark, output, ki
         (LateEvents, "stream_late_events"),
         (FirstSendings, "stream_drop_repeats"),
         (RollingGraph, "stream_rolling_graph"),
+        (OpenWindowCounts, "stream_upsert_windows"),
+        (ClosedWindowCounts, "stream_closed_windows"),
     ],
 )
 def test_deliveries_that_piled_up_are_still_taken_one_by_one(spark, awkward, output, kind, name):
@@ -74,6 +82,27 @@ def test_deliveries_that_piled_up_are_still_taken_one_by_one(spark, awkward, out
     assert_matches_sql(result, awkward, definitions()[name])
 
 
+@pytest.mark.parametrize("kind", [ClosedWindowCounts, OpenWindowCounts])
+def test_a_stop_lets_no_late_event_in_and_no_first_event_is_late(spark, output, kind):
+    long_ago = datetime(1969, 7, 21)
+    events = events_frame(spark, [Event(long_ago), *WITH_A_LATE_EVENT])
+    replay_rows(kind(spark, output), events.where("batch_no = 0"))
+    counts = counts_by_start(replay_rows(kind(spark, output), events, batches=1))
+    assert counts[at()] == counts[long_ago] == counts[at(60)] == 1
+
+
+@pytest.mark.parametrize("change", [Event(at(1), batch_no=1), Event(at(1), batch_no=-1)])
+def test_a_replay_refuses_a_history_that_was_rewritten(spark, output, change):
+    RowReplay(events_frame(spark, WITH_A_LATE_EVENT), output)
+    with pytest.raises(ValueError, match=f"delivery {change.batch_no} "):
+        RowReplay(events_frame(spark, [*WITH_A_LATE_EVENT, change]), output)
+
+
+def test_endless_counting_state_is_in_rocksdb_on_the_partitions_asked_for(spark, output):
+    replay_rows(AllWindowCounts(spark, output, state_partitions=3), events_frame(spark, [Event()]))
+    assert len(list(Path(output).glob("checkpoint/state/0/*/1*.changelog"))) == 3
+
+
 def feed_in(spark, job, *batches: list[Event]) -> None:
     for batch_id, events in enumerate(batches):
         numbered = [event._replace(batch_no=batch_id) for event in events]
@@ -112,6 +141,53 @@ def test_an_intent_is_open_then_abandoned_then_revived_by_a_late_purchase(spark,
     assert outcomes == [("open",), ("open",), ("abandoned",), ("bought",)]
 
 
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Overwrite some files on purpose for the length of a block, so that reading one would fail."""
+    contents = {path: path.read_bytes() for path in files}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
+@pytest.mark.parametrize("kind", [UserVisits, IntentOutcomes, TrendingProducts, EstimatedCounters])
+def test_a_very_late_row_does_not_reopen_the_days_between(spark, tmp_path, kind):
+    # Each intent comes two minutes before midnight, and the late purchase just after the first.
+    history = [Event(at(718 + 1_440 * day), action_type="VOUT") for day in range(8)]
+    late = [Event(at(721), action_type="ACHAT"), Event(at(719 + 1_440 * 8), user_id="usr_2")]
+    job, at_once = kind(spark, str(tmp_path / "job")), kind(spark, str(tmp_path / "at_once"))
+    feed_in(spark, at_once, history + late)
+    feed_in(spark, job, history)
+
+    first_day = (at() - datetime(1970, 1, 1)).days
+    between = (f"job/**/layer_part={first_day + day}/*.parquet" for day in range(2, 7))
+    with unreadable(path for pattern in between for path in tmp_path.glob(pattern)):
+        job.process(events_frame(spark, late), 1)
+    assert_rows(job.result(), rows_of(at_once.result()))
+
+
+def test_a_visit_grows_long_and_goes_on_through_the_next_day(spark, output):
+    job, minutes = UserVisits(spark, output), range(700, 2_400, 5)
+    feed_in(spark, job, *([Event(at(m)) for m in part] for part in (minutes[:2], minutes[2:], [2_400])))
+    assert_rows(job.result(), [("usr_1", at(700), at(2_400), len(minutes) + 1, 1, 0)])
+
+
+def test_component_growth_reads_only_the_buckets_of_a_batch(spark, tmp_path):
+    events = [Event(user_id=f"u{n}", product_id=f"p{n}", seller_id=None) for n in range(30)]
+    job = ComponentGrowth(spark, str(tmp_path), buckets=16)
+    feed_in(spark, job, events)
+    touched = "xxhash64('u0')", "xxhash64('p0')", "xxhash64('new')", "xxhash64('new', 'p0')"
+    touched += "xxhash64('p0', 'u0')", "xxhash64('p0', 'p0')"
+    needed = spark.range(1).selectExpr(*[f"'layer_part=' || pmod({h}, 16)" for h in touched]).first()
+    with unreadable(f for f in tmp_path.glob("**/*.parquet") if f.parent.name not in tuple(needed)):
+        again = events[0]._replace(batch_no=1)
+        job.process(events_frame(spark, [again, again._replace(user_id="new")]), 1)
+    assert_rows(job.result(), [(0, 60, 30, 30, 2), (1, 61, 31, 30, 3)])
+
+
 def test_a_state_that_comes_twice_or_late_changes_no_nodes(spark, output):
     older = (1, 0, at(0), '{"vertices": [{"id": "a"}, {"id": "b"}]}')
     newer = (0, 0, at(1), '{"vertices": [{"id": "b", "degree": 2}]}')
@@ -136,10 +212,11 @@ def test_the_failure_of_one_live_job_stops_the_other(spark, output, lines):
     assert spark.streams.active == []
 
 
-def test_live_jobs_stop_when_asked_to(spark, output, lines):
+def test_live_jobs_report_each_batch_and_stop_when_asked_to(spark, output, lines, capsys):
     stop = threading.Event()
     jobs = LiveJobs(spark, output, show=lambda _: stop.set())
     jobs.run(lines, stop)
+    assert "Batch 0: 1 active events; saved 3 vertices and 2 edges" in capsys.readouterr().out
     assert spark.streams.active == []
     assert_rows(jobs.graph.snapshots.current().stats, [(0, at(), 1, 1, 1, 1)])
 
