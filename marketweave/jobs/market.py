@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 
 from marketweave.jobs.support import output_folder
-from marketweave.operators import catalog, demand, history, overlap, sellers, sketches
+from marketweave.operators import catalog, demand, history, overlap, price_alerts, sellers, sketches
 from marketweave.sources.tables import read_interactions, read_table
 from marketweave.storage.table import publish
 
@@ -33,6 +33,16 @@ def demand_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.demand_by_age(read_interactions(spark, data_dir), people)
 
 
+def buyer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each day's new users over the days after: how many come back, and how many buy."""
+    return demand.retention(read_interactions(spark, data_dir))
+
+
+def price_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find whom to alert because a product they liked or wanted, and did not buy, got cheaper."""
+    return price_alerts.drop_alerts(read_interactions(spark, data_dir))
+
+
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild each product's price history from its events, as periods of one price."""
     return history.price_periods(read_interactions(spark, data_dir))

@@ -8,6 +8,7 @@ from marketweave.algorithms import cores, paths, walks
 from marketweave.algorithms.communities import communities
 from marketweave.algorithms.components import components, slot_components
 from marketweave.algorithms.links import LinkGraph, link_pairs, open_graph
+from marketweave.algorithms.squares import squares
 from marketweave.learning.embeddings import embeddings
 from marketweave.sources.tables import read_interactions
 
@@ -49,16 +50,23 @@ def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
         return cores.core_numbers(graph)
 
 
+def square_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the squares of two users and two products at each of them, to find close circles."""
+    return squares(read_interactions(spark, data_dir))
+
+
 def hops_from_top_vertex(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every vertex its shortest path to the most connected one."""
     with _whole_graph(spark, data_dir) as graph:
         return paths.hops_from_top_vertex(graph)
 
 
-def betweenness_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
+def betweenness_centrality(
+    spark: SparkSession, data_dir: str, pivots: int = paths.PIVOTS
+) -> DataFrame:
     """Estimate how many shortest paths run through each vertex, to find the bridges."""
     with _whole_graph(spark, data_dir) as graph:
-        return paths.betweenness(graph)
+        return paths.betweenness(graph, pivots)
 
 
 def interest_communities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketweave.functions.measures import is_action, present, real_price_or_zero, sums
-from marketweave.functions.times import HOUR, floor_time, shifted
+from marketweave.functions.times import HOUR, floor_time, shifted, utc_date
 from marketweave.model import ACTIONS, INTENT, INTENT_HORIZON, LIKE, PURCHASE
 from marketweave.operators.joins import spread_join
 from marketweave.operators.timeline import Timeline
@@ -56,6 +56,31 @@ def demand_by_age(events: DataFrame, people: DataFrame) -> DataFrame:
     )
 
 
+def retention(events: DataFrame) -> DataFrame:
+    """For the users first seen on each UTC date, how many were active and bought so many days on.
+
+    Users and cohorts are reduced to one row per day first, so windows grow only with the calendar.
+    """
+    cohort_date = F.min("date").over(Window.partitionBy("user_id"))
+    days = (
+        events.where(present("user_id", "event_time"))
+        .groupBy("user_id", utc_date("event_time").alias("date"))
+        .agg(F.bool_or(is_action(PURCHASE)).alias("bought"))
+        .withColumn("cohort_date", cohort_date)
+        .groupBy("cohort_date", F.datediff("date", "cohort_date").alias("day_no"))
+        .agg(F.count("*").alias("active_users"), F.count_if("bought").alias("buying_users"))
+    )
+    on_first_day = F.max("active_users").over(Window.partitionBy("cohort_date"))
+    return days.select(
+        "cohort_date",
+        "day_no",
+        on_first_day.alias("cohort_users"),
+        "active_users",
+        "buying_users",
+        (F.col("active_users") / on_first_day).alias("retention"),
+    )
+
+
 def funnel(events: DataFrame, listings: DataFrame) -> DataFrame:
     """Per listed category, the user and product pairs that were liked, then wanted, then bought.
 

@@ -19,14 +19,19 @@ BATCH = [name for name in DEFINITIONS if name not in STREAMING]
 # The jobs that choose between a broadcast and a salted join, or between one task and many.
 SIZE_DEPENDENT = [
     "action_funnel",
+    "backfill_window_counts",
     "batch_arrival_report",
     "buyer_seller_links",
     "check_against_catalog",
+    "feed_graph_snapshots",
+    "feed_window_counts",
     "lateness_tradeoff",
+    "price_drop_alerts",
+    "publish_graph_state",
     "snapshot_diff_edges",
-    "stream_rolling_graph",
-    "stream_trending_products",
-    "stream_user_visits",
+    "square_counts",
+    "upsert_listings",
+    *(name for name in STREAMING if name.startswith(("stream_", "sync_"))),
 ]
 
 

@@ -1,6 +1,7 @@
 """The building blocks that split a dominant key give the same rows as the plain way."""
 
 from collections import defaultdict
+from datetime import timedelta
 from fractions import Fraction
 from itertools import combinations
 from random import Random
@@ -11,10 +12,11 @@ from pyspark.sql import functions as F
 
 from marketweave.operators import overlap
 from marketweave.operators.joins import spread_join
+from marketweave.operators.price_alerts import next_drops
 from marketweave.operators.ranking import numbered
 from marketweave.operators.timeline import Timeline
 from marketweave.session import settings
-from tests.builders import at, frame
+from tests.builders import Event, at, events_frame, frame
 from tests.compare import assert_rows, rows_of
 
 
@@ -116,3 +118,38 @@ def test_similar_sets_is_exact_whichever_members_count_as_busy(memberships, quie
             expected.append((one, other, common, common / either))
     found = overlap.similar_sets(memberships, "set", "item", threshold, 2, quiet_limit)
     assert_rows(found, expected)
+
+
+@pytest.mark.parametrize(
+    "search",
+    [
+        lambda rows: overlap.most_shared(rows, "set", "item", k=5),
+        lambda rows: overlap.similar_sets(rows, "set", "item", Fraction(2, 5), 3),
+    ],
+    ids=["most_shared", "similar_sets"],
+)
+def test_work_grows_linearly_with_twenty_busy_members(spark, monkeypatch, search):
+    def joined_rows(sets: int) -> int:
+        random, rows, counts = Random(2), [], []
+        for twins in range(sets // 2):
+            items = [f"busy{n}" for n in random.sample(range(20), 6)] + [f"{twins}{c}" for c in "abcd"]
+            rows += [(f"{twins}{side}", item) for side in "xy" for item in items]
+
+        def counted_join(*arguments, **options):
+            counts.append((joined := spread_join(*arguments, **options)).count())
+            return joined
+
+        monkeypatch.setattr(overlap, "spread_join", counted_join)
+        assert search(frame(spark, rows, "set string, item string")).count() >= sets // 2
+        return sum(counts)
+
+    assert joined_rows(4_000) < 2.4 * joined_rows(2_000)
+
+
+@pytest.mark.parametrize("bucket", [timedelta(seconds=1), timedelta(minutes=7), timedelta(days=1)])
+def test_the_next_lower_price_is_found_across_buckets(spark, bucket):
+    prices = [float(price) for price in Random(3).choices(range(1, 30), k=300)]
+    events = events_frame(spark, [Event(at(n), price=price) for n, price in enumerate(prices)])
+    lower = [[m for m in range(n, 300) if prices[m] < prices[n]] for n in range(300)]
+    expected = [(at(n), prices[n], at(m[0]), prices[m[0]]) for n, m in enumerate(lower) if m]
+    assert_rows(next_drops(events, bucket).drop("product_id"), expected)
