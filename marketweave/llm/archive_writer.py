@@ -25,6 +25,9 @@ from marketweave.storage.scratch import written
 # A revisit record is longer than a payload below this size.
 MIN_REVISIT_BYTES = 100
 
+# A table of repeated payloads up to this size is sent to the pages; beyond it they are shuffled.
+ORIGINALS_BROADCAST_BYTES = 16 << 20
+
 # A package is closed at either limit. The second bounds the index that its task keeps in memory.
 PACKAGE_BYTES = 1 << 30
 PACKAGE_RECORDS = 100_000
@@ -135,7 +138,7 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         .where("copies > 1")
         .drop("copies")
     )
-    joined = spread_join(payloads, originals, ["digest"], "left", census=digests)
+    joined = spread_join(payloads, originals, ["digest"], "left", digests, ORIGINALS_BROADCAST_BYTES)
     return joined.withColumn("original", F.when(F.col("original") != own, F.col("original")))
 
 
