@@ -55,7 +55,9 @@ def vocabulary_path(name: str, tokenizer_dir: str | None = None) -> str:
 def stored_quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     """A model of the stored labels outside the held-out fold, with a size class as metadata."""
     labels = read_corpus_table(spark, data_dir, "labels").where(~in_fold(*QUALITY_HOLDOUT))
-    size_class = F.floor(F.log2("n_chars"))
+    # A missing length is filled in, so that a gap in the metadata cannot tell two copies apart.
+    length = F.when(F.col("text") != "", F.coalesce("n_chars", F.length("text")))
+    size_class = F.floor(F.log2(length))
     return train_quality_model(read_corpus_table(spark, data_dir), labels, [size_class])
 
 
