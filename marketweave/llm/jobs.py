@@ -26,7 +26,7 @@ from marketweave.llm.quality_model import (
     train_quality_model,
 )
 from marketweave.llm.quality_rules import judge_documents
-from marketweave.llm.sentence_pieces import decoded, encode_documents
+from marketweave.llm.sentence_pieces import encode_documents
 from marketweave.storage.scratch import scratch_folder
 
 PACKING_TOKENIZER, END_OF_DOCUMENT = "word_bpe_49k.json", 2
@@ -113,8 +113,8 @@ def piece_encodings(
 ) -> DataFrame:
     """Encode every document with SentencePiece, and say whether decoding restores its text."""
     model_path = vocabulary_path(PIECE_MODEL, tokenizer_dir)
-    restored = row_key(decoded(spark, "ids", model_path)) == F.col("row_key")
-    return encode_documents(read_corpus_table(spark, data_dir), model_path).select(
+    restored = row_key("decoded") == F.col("row_key")
+    return encode_documents(read_corpus_table(spark, data_dir), model_path, decode=True).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", restored.alias("restored")
     )
 

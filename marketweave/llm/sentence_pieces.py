@@ -13,18 +13,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from marketweave.llm.columns import keyed_texts
 from marketweave.llm.piece_model import PieceModel, best_states
 from marketweave.llm.tasks import list_column, per_worker, text_slices
+from marketweave.storage.parquet import as_schema
 from marketweave.storage.scratch import written
 
 CHUNK_CHARS = 1 << 15
 
 SharedModel = Callable[[], PieceModel]
 
-_ROW_LAYOUT = "doc_id long, row_key string"
-_CHUNK_LAYOUT = f"{_ROW_LAYOUT}, document long, chunk long"
+_CHUNK_LAYOUT = "doc_id long, row_key string, document long, chunk long"
 
 
 def _shared_model(spark: SparkSession, model_path: str) -> SharedModel:
@@ -88,15 +89,26 @@ def _best_stretches(matrices: pa.Table) -> pa.Table:
     )
 
 
-def _traced(rows: DataFrame, layout: str, trace: Callable[[str], np.ndarray]) -> DataFrame:
-    """The rows, whose other columns ``layout`` states, with ``ids`` in place of their text."""
+def _decode(model: PieceModel, rows: pa.ListArray) -> pa.Array:
+    texts = (model.processor.decode(row.values.to_numpy()) if row.is_valid else None for row in rows)
+    return pa.array(texts, pa.string(), size=len(rows))
 
-    def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _traced(
+    rows: DataFrame, model: SharedModel, normalize: bool = False, decode: bool = False
+) -> DataFrame:
+    """The rows with ``ids`` in place of their text, and what those are ``decoded`` to if asked."""
+    schema = as_schema(rows.drop("text").schema).add("ids", ArrayType(IntegerType()))
+
+    def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            ids = list_column([trace(text) for text in batch["text"].to_pylist()], np.int32)
-            yield batch.drop_columns("text").append_column("ids", ids)
+            texts = batch["text"].to_pylist()
+            stretches = map(model().processor.normalize, texts) if normalize else texts
+            ids = list_column(list(map(model().segment, stretches)), np.int32)
+            traced = batch.drop_columns("text").append_column("ids", ids)
+            yield traced.append_column("decoded", _decode(model(), ids)) if decode else traced
 
-    return rows.mapInArrow(in_slices, f"{layout}, ids array<int>")
+    return rows.mapInArrow(trace, schema.add("decoded", "string") if decode else schema)
 
 
 def _scanned(texts: DataFrame, model: SharedModel, chunk_chars: int) -> DataFrame:
@@ -112,31 +124,41 @@ def _scanned(texts: DataFrame, model: SharedModel, chunk_chars: int) -> DataFram
     )
     in_order = F.sort_array(F.collect_list(F.struct("chunk", "ids")))
     return (
-        _traced(between_states, _CHUNK_LAYOUT, lambda text: model().segment(text))
+        _traced(between_states, model)
         .groupBy("doc_id", "row_key", "document")
         .agg(F.flatten(in_order["ids"]).alias("ids"))
         .drop("document")
     )
 
 
-def encode_documents(docs: DataFrame, model_path: str, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, model_path: str, chunk_chars: int = CHUNK_CHARS, decode: bool = False
+) -> DataFrame:
     """One row of ``doc_id``, ``row_key`` and ``ids`` per row of ``(doc_id, text)``.
 
     The ids are those that the model gives for the whole text, whatever ``chunk_chars`` is, with no
     begin or end marker. Only where a unigram model scores two segmentations alike may it choose
     the other. A null or empty text has no ids. Null ids and repeated rows pass through.
+
+    ``decode`` adds the column ``decoded``, in the tasks that make the ids.
     """
     model = _shared_model(docs.sparkSession, model_path)
     shortest = 2 * PieceModel(Path(model_path).read_bytes()).longest
     if chunk_chars < shortest:
         raise ValueError(f"a chunk must hold two of the longest pieces: {shortest} characters")
     texts, giant = keyed_texts(docs), F.length("text") > chunk_chars
-    ordinary = _traced(
-        texts.where(~giant),
-        _ROW_LAYOUT,
-        lambda text: model().segment(model().processor.normalize(text)),
-    )
-    return ordinary.unionByName(_scanned(texts.where(giant), model, chunk_chars))
+    scanned = _scanned(texts.where(giant), model, chunk_chars)
+    if decode:
+        scanned = scanned.withColumn("decoded", _decoded("ids", model))
+    return _traced(texts.where(~giant), model, normalize=True, decode=decode).unionByName(scanned)
+
+
+def _decoded(ids: Column | str, model: SharedModel) -> Column:
+    @F.arrow_udf("string")
+    def decode(rows: pa.Array) -> pa.Array:
+        return _decode(model(), rows)
+
+    return decode(ids)
 
 
 def decoded(spark: SparkSession, ids: Column | str, model_path: str) -> Column:
@@ -145,12 +167,4 @@ def decoded(spark: SparkSession, ids: Column | str, model_path: str) -> Column:
     It is the text that was encoded, but for what the model normalizes. Every model reads the
     character U+2581, its own mark for a space, as a space.
     """
-    model = _shared_model(spark, model_path)
-
-    @F.arrow_udf("string")
-    def decode(rows: pa.Array) -> pa.Array:
-        processor = model().processor
-        texts = (processor.decode(row.values.to_numpy()) if row.is_valid else None for row in rows)
-        return pa.array(texts, pa.string(), size=len(rows))
-
-    return decode(ids)
+    return _decoded(ids, _shared_model(spark, model_path))
