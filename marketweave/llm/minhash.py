@@ -54,8 +54,8 @@ class CirculantMinHash:
     def __init__(self, coordinates: int = COORDINATES, seed: int = 0, bits: int = UNIVERSE_BITS):
         random, self._bits = np.random.default_rng(seed), bits
         self.first = random.permutation(np.arange(1 << bits, dtype=np.uint32))
-        self.second = random.permutation(self.first)
-        circle = np.concatenate([self.second, self.second[: coordinates - 1]])
+        circle = np.pad(random.permutation(self.first), (0, coordinates - 1), mode="wrap")
+        self.second = circle[: len(self.first)]
         self._shifts = sliding_window_view(circle, coordinates)
 
     def signature(self, shingles: np.ndarray) -> np.ndarray:

@@ -71,7 +71,7 @@ def _pieces(texts: DataFrame, definition: str, end_id: int, capacity: int) -> Da
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, copies, task = shared(), Counter(), TaskContext.get().partitionId()
         end = np.array([end_id], tokenizer.id_type)
-        for batch in text_slices(batches, 4 * SLICE_BYTES):
+        for batch in text_slices(batches, 2 * SLICE_BYTES):
             pieces = []
             encoded = tokenizer.encode(utf8(batch["text"]))
             for doc_id, own in zip(batch["doc_id"].to_pylist(), encoded):

@@ -1,7 +1,6 @@
 """Token ids for many texts, with each distinct word encoded only once."""
 
 from collections.abc import Sequence
-from itertools import chain, islice, pairwise
 from string import whitespace
 
 import numpy as np
@@ -12,15 +11,15 @@ from tokenizers import Tokenizer
 from marketweave.llm.hashing import is_white_space
 from marketweave.llm.tasks import offsets_of
 
-# The bound on a worker's memory of words, and what an entry costs beside its word and ids.
-CACHE_BYTES = 96 << 20
-_ENTRY_BYTES = 130
+# The bound on a worker's memory of words: about a million of them.
+CACHE_BYTES = 24 << 20
 
 # New words are encoded in runs, parted by a token of their own, which saves a call for each.
 _SEPARATOR, _RUN_WORDS = "\x01", 64
+_WORD_END = -1
 
 _ENDS_A_WORD = np.isin(np.arange(256), list(b".,;:!?#$%&*"))
-_PROBE = "It's 12.5%,  said Zoë:\n\n\tyes...\r\n  (really?!) done.\nBye ".encode()
+_PROBE = "It's 12.5%,  said Zoë:\n\n\tyes...\r\n  (really?!) done.\nBye "
 
 
 class WordTokenizer:
@@ -31,17 +30,14 @@ class WordTokenizer:
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._for_runs = Tokenizer.from_str(self._tokenizer.to_str())
+        self._definition, self._plain = definition, None
+        self._for_runs = _loaded(definition)
+        self.id_type = np.dtype("<u2" if self._for_runs.get_vocab_size() <= 1 << 16 else "<u4")
         self._for_runs.add_special_tokens([_SEPARATOR])
         self._separator_id = self._for_runs.token_to_id(_SEPARATOR)
-        self.id_type = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self._drops_space = self._encode_whole(f"{whitespace}a") == self._encode_whole("a")
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
-        if self.encode([_PROBE])[0].tobytes() != self._encode_whole(_PROBE.decode()):
+        self._drops_space = np.array_equal(*(_ids(self._for_runs, t) for t in ("a", whitespace + "a")))
+        self._known = self._encode_anew(pa.array([], pa.string()))
+        if not np.array_equal(self.encode([_PROBE.encode()])[0], _ids(self._for_runs, _PROBE)):
             raise ValueError("this tokenizer joins words, so they cannot be encoded one by one")
 
     def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]:
@@ -51,50 +47,50 @@ class WordTokenizer:
         word_offsets = _word_offsets(np.frombuffer(data, np.uint8), text_offsets)
         words = pa.LargeStringArray.from_buffers(
             len(word_offsets) - 1, pa.py_buffer(word_offsets), pa.py_buffer(data)
-        ).dictionary_encode()
-
-        keys = pc.ascii_ltrim_whitespace(words.dictionary) if self._drops_space else words.dictionary
-        packed = self._packed_ids(keys.to_numpy(zero_copy_only=False).tolist())
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // self.id_type.itemsize
-        distinct = pa.LargeListArray.from_arrays(
-            offsets_of(sizes), np.frombuffer(b"".join(packed), self.id_type)
-        )
-        ids = distinct.take(words.indices)
+        ).cast(pa.string())
+        coded = (pc.ascii_ltrim_whitespace(words) if self._drops_space else words).dictionary_encode()
+        ids = self._ids_of(coded.dictionary).take(coded.indices)
         borders = ids.offsets.to_numpy()[np.searchsorted(word_offsets, text_offsets[1:])]
         return np.split(ids.values.to_numpy(), borders)[:-1]
 
-    def _packed_ids(self, words: list[str]) -> list[bytes]:
-        if self._known_bytes > CACHE_BYTES:
-            # Words that were met first tend to be the frequent ones.
-            self._known = dict(islice(self._known.items(), len(self._known) * 3 // 4))
-            self._known_bytes = _footprint(self._known)
-        packed = list(map(self._known.get, words))
-        unknown = [word for word, ids in zip(words, packed) if ids is None]
-        runs = (unknown[at : at + _RUN_WORDS] for at in range(0, len(unknown), _RUN_WORDS))
-        learned = dict(zip(unknown, chain.from_iterable(map(self._encode_run, runs))))
-        self._known |= learned
-        self._known_bytes += _footprint(learned)
-        return [learned[word] if ids is None else ids for word, ids in zip(words, packed)]
-
-    def _encode_run(self, words: list[str]) -> list[bytes]:
-        ids = _ids(self._for_runs, _SEPARATOR.join(words))
-        ends = [*np.flatnonzero(ids == self._separator_id).tolist(), len(ids)]
-        if len(ends) != len(words):
-            return list(map(self._encode_whole, words))
-        data, size = ids.astype(self.id_type).tobytes(), self.id_type.itemsize
-        return [data[size * (before + 1) : size * end] for before, end in pairwise([-1, *ends])]
-
-    def _encode_whole(self, text: str) -> bytes:
-        return _ids(self._tokenizer, text).astype(self.id_type).tobytes()
+    def _ids_of(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. The words that were used longest ago are forgotten first."""
+        is_used = pc.is_in(self._known["word"], words)
+        used, unused = self._known.filter(is_used), self._known.filter(pc.invert(is_used))
+        learned = self._encode_anew(words.filter(pc.invert(pc.is_in(words, used["word"]))))
+        current = pa.concat_batches([used, learned])
+        known = pa.concat_batches([current, unused])
+        self._known = known.slice(0, len(known) * CACHE_BYTES // max(known.nbytes, CACHE_BYTES))
+        return current["ids"].take(pc.index_in(words, current["word"]))
+
+    def _encode_anew(self, words: pa.Array) -> pa.RecordBatch:
+        runs = (words.slice(at, _RUN_WORDS).to_pylist() for at in range(0, len(words), _RUN_WORDS))
+        marked = np.concatenate([np.empty(0, np.int32), *map(self._encode_run, runs)])
+        ends = np.flatnonzero(marked == _WORD_END)
+        offsets = np.concatenate([[0], ends - np.arange(len(ends))])
+        ids = pa.ListArray.from_arrays(offsets, marked[marked != _WORD_END].astype(self.id_type))
+        return pa.record_batch({"word": words, "ids": ids})
+
+    def _encode_run(self, words: list[str]) -> np.ndarray:
+        """The ids of some words, with ``_WORD_END`` after each word's."""
+        ids = _ids(self._for_runs, _SEPARATOR.join([*words, ""]))
+        if np.count_nonzero(ids == self._separator_id) == len(words):
+            return np.where(ids == self._separator_id, _WORD_END, ids)
+        # A word holds the separator itself, which only an untouched tokenizer reads as text.
+        self._plain = self._plain or _loaded(self._definition)
+        return np.concatenate([np.append(_ids(self._plain, word), _WORD_END) for word in words])
+
+
+def _loaded(definition: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
 
 
 def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
     (encoding,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
-    return np.array(encoding.ids, np.uint32)
-
-
-def _footprint(entries: dict[str, bytes]) -> int:
-    return _ENTRY_BYTES * len(entries) + sum(map(len, entries)) + sum(map(len, entries.values()))
+    return np.array(encoding.ids, np.int32)
 
 
 def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
