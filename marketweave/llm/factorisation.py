@@ -5,7 +5,7 @@ their vectors. The sum over all pairs is half of the squared sum less the sum of
 a row is scored in time linear in its number of features.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from math import ceil
 from typing import NamedTuple
 
@@ -53,8 +53,10 @@ class FactorisationMachine:
         """For each row, how likely its label is 1."""
         return self._forward(batch)[0]
 
-    def fit(self, batches: Sequence[tuple[SparseRows, np.ndarray]], seed: int = 0) -> None:
-        """Lower the penalised log loss on mini-batches of rows and labels, by AdaGrad.
+    def fit(
+        self, batch_at: Callable[[int], tuple[SparseRows, np.ndarray]], batches: int, seed: int = 0
+    ) -> None:
+        """Lower the penalised log loss by AdaGrad, on mini-batches that are made when needed.
 
         Features that no batch has keep a zero weight and vector, and so never move a score.
         """
@@ -62,13 +64,13 @@ class FactorisationMachine:
             return
         random = np.random.default_rng(seed)
         seen = np.zeros(self.parameters.shape[1], bool)
-        for batch, _ in batches:
-            seen[batch.columns] = True
+        for number in range(batches):
+            seen[batch_at(number)[0].columns] = True
         self.parameters[1:] = random.normal(0, _INITIAL_SPREAD, self.parameters[1:].shape) * seen
         curvature = np.full_like(self.parameters, _INITIAL_CURVATURE)
-        for _ in range(max(EPOCHS, ceil(MIN_STEPS / len(batches)))):
-            for number in random.permutation(len(batches)):
-                used, gradient = self._gradient(*batches[number])
+        for _ in range(max(EPOCHS, ceil(MIN_STEPS / batches))):
+            for number in random.permutation(batches):
+                used, gradient = self._gradient(*batch_at(number))
                 curvature[:, used] += np.square(gradient)
                 self.parameters[:, used] -= LEARNING_RATE * gradient / np.sqrt(curvature[:, used])
 

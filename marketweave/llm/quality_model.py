@@ -7,6 +7,7 @@ has a fixed size. It is broadcast, and scoring shuffles nothing.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from math import ceil
 from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
@@ -138,8 +139,12 @@ def _fitted(examples: pa.Table, rank: int, seed: int) -> QualityScorer:
     statistics = _statistics_of(rows)
     spreads = np.maximum(statistics.std(axis=0), _MIN_SPREAD)
     scorer = QualityScorer(machine, statistics.mean(axis=0), spreads)
-    parts = [rows.slice(start, _BATCH_ROWS) for start in range(0, len(rows), _BATCH_ROWS)]
-    machine.fit([(scorer.rows(part), part["label"].to_numpy()) for part in parts], seed)
+
+    def batch_at(number: int) -> tuple[SparseRows, np.ndarray]:
+        part = rows.slice(number * _BATCH_ROWS, _BATCH_ROWS)
+        return scorer.rows(part), part["label"].to_numpy()
+
+    machine.fit(batch_at, ceil(len(rows) / _BATCH_ROWS), seed)
     return scorer
 
 
@@ -183,7 +188,12 @@ def train_quality_model(
             yield labelled.append_column("draw", batch["draw"])
 
     examples = chosen.mapInArrow(describe, f"{_FEATURE_LAYOUT}, label double, draw long").toArrow()
-    return QualityModel(_fitted(examples.sort_by("draw"), rank, seed), metadata, len(examples))
+    examples = examples.sort_by("draw")
+    model = QualityModel(_fitted(examples, rank, seed), metadata, len(examples))
+    # Arrow would keep the sample's memory for the rest of a long run.
+    del examples
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def quality_score(spark: SparkSession, model: QualityModel) -> Column:
