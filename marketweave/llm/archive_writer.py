@@ -138,7 +138,9 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         .where("copies > 1")
         .drop("copies")
     )
-    joined = spread_join(payloads, originals, ["digest"], "left", digests, ORIGINALS_BROADCAST_BYTES)
+    joined = spread_join(
+        payloads, originals, ["digest"], "left", digests, ORIGINALS_BROADCAST_BYTES
+    )
     return joined.withColumn("original", F.when(F.col("original") != own, F.col("original")))
 
 

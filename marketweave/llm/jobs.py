@@ -94,7 +94,9 @@ def packed_pieces(
     tokenizer = vocabulary_path(PACKING_TOKENIZER, tokenizer_dir)
     pieces = pack_documents(read_corpus_table(spark, data_dir), tokenizer, END_OF_DOCUMENT)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

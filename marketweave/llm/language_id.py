@@ -132,7 +132,9 @@ def train_language_model(
     log_likelihoods = np.log(counts / counts[:, 1:].sum(axis=1, keepdims=True), dtype=np.float32)
     log_likelihoods[:, 0] = 0
     sizes = np.array(list(documents.values()), np.float64)
-    return LanguageModel(languages, np.log(sizes / sizes.sum()), log_likelihoods, longest_gram, bits)
+    return LanguageModel(
+        languages, np.log(sizes / sizes.sum()), log_likelihoods, longest_gram, bits
+    )
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

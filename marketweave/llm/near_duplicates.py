@@ -64,7 +64,9 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
                     "row_key": batch["row_key"],
                     "n_shingles": [len(own) for own in sets],
                     "set_key": [xxh3_128_digest(content) for content in contents],
-                    "bands": list_column([next(keys) if len(own) else own for own in sets], np.int64),
+                    "bands": list_column(
+                        [next(keys) if len(own) else own for own in sets], np.int64
+                    ),
                 }
             )
 

@@ -91,7 +91,9 @@ def nearest_neighbours(
     found = (
         indexed.withColumns({"shard": _dealt(shards), "block": _each(blocks)})
         .groupBy(*keys)
-        .cogroup(asking.withColumns({"shard": _each(shards), "block": _dealt(blocks)}).groupBy(*keys))
+        .cogroup(
+            asking.withColumns({"shard": _each(shards), "block": _dealt(blocks)}).groupBy(*keys)
+        )
         .applyInArrow(search, "query_id long, vec_id long, score double")
     )
     best = top_per_group(found, ["query_id"], k, [F.desc("score"), "vec_id"])

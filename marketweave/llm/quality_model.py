@@ -26,7 +26,17 @@ HASH_BITS = 18
 
 # The kinds of character whose shares of a text are among its statistics.
 CHARACTER_CLASSES = (
-    ascii_lowercase, ascii_uppercase, digits, " \t", "\n", ".", ",;:", "!?", "#*$%&", "|<>", "{}[]()"
+    ascii_lowercase,
+    ascii_uppercase,
+    digits,
+    " \t",
+    "\n",
+    ".",
+    ",;:",
+    "!?",
+    "#*$%&",
+    "|<>",
+    "{}[]()",
 )
 
 _STATISTICS = len(CHARACTER_CLASSES) + 6

@@ -61,7 +61,9 @@ def navigation(line: Column, words: Column) -> Column:
         _count(line, MENU_SEPARATOR) + 1,
         lambda items: (items > 2) & (words <= items * MAX_WORDS_PER_MENU_ITEM),
     )
-    return menu | ((words <= MAX_LINK_WORDS) & line.rlike(rf"(?iu)^\W*+({'|'.join(LINK_LABELS)})\b"))
+    return menu | (
+        (words <= MAX_LINK_WORDS) & line.rlike(rf"(?iu)^\W*+({'|'.join(LINK_LABELS)})\b")
+    )
 
 
 def boilerplate(line: Column, words: Column) -> Column:
@@ -119,7 +121,7 @@ def _measures(text: Column) -> Column:
 
 
 def _cleaning(text: Column, rules: Mapping[str, LineRule]) -> Column:
-    """A struct of the ``text`` without its failing lines, and the first of each one's ``faults``."""
+    """A struct of the ``text`` without its failing lines, and their ``faults``, one each."""
 
     def fault(line: Column) -> Column:
         def first_broken(words: Column) -> Column:
@@ -180,7 +182,9 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
     A null text counts as empty, has zeros throughout and is rejected. A value exactly on a limit
     passes. Rows are judged whole and alone, so null ids and repeated rows come out as they came in.
     """
-    return docs.select(F.col("doc_id").cast("long"), F.inline(F.array(verdict(F.col("text"), rules))))
+    return docs.select(
+        F.col("doc_id").cast("long"), F.inline(F.array(verdict(F.col("text"), rules)))
+    )
 
 
 def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:

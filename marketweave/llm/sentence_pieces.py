@@ -44,7 +44,9 @@ def _chunks(texts: DataFrame, model: SharedModel, chunk_chars: int) -> DataFrame
                 whole = model().processor.normalize(text)
                 for number, start in enumerate(range(0, max(len(whole), 1), chunk_chars)):
                     left, end = max(start - margin, 0), min(start + chunk_chars, len(whole))
-                    chunks.append((row, number, whole[left : end + margin], start - left, end - left))
+                    chunks.append(
+                        (row, number, whole[left : end + margin], start - left, end - left)
+                    )
             rows, *columns = zip(*chunks)
             owners = batch.drop_columns("text").take(list(rows))
             names = [*owners.schema.names, "chunk", "text", "begin", "end"]
@@ -90,7 +92,9 @@ def _best_stretches(matrices: pa.Table) -> pa.Table:
 
 
 def _decode(model: PieceModel, rows: pa.ListArray) -> pa.Array:
-    texts = (model.processor.decode(row.values.to_numpy()) if row.is_valid else None for row in rows)
+    texts = (
+        model.processor.decode(row.values.to_numpy()) if row.is_valid else None for row in rows
+    )
     return pa.array(texts, pa.string(), size=len(rows))
 
 

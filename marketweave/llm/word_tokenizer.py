@@ -35,7 +35,9 @@ class WordTokenizer:
         self.id_type = np.dtype("<u2" if self._for_runs.get_vocab_size() <= 1 << 16 else "<u4")
         self._for_runs.add_special_tokens([_SEPARATOR])
         self._separator_id = self._for_runs.token_to_id(_SEPARATOR)
-        self._drops_space = np.array_equal(*(_ids(self._for_runs, t) for t in ("a", whitespace + "a")))
+        self._drops_space = np.array_equal(
+            *(_ids(self._for_runs, t) for t in ("a", whitespace + "a"))
+        )
         self._known = self._encode_anew(pa.array([], pa.string()))
         if not np.array_equal(self.encode([_PROBE.encode()])[0], _ids(self._for_runs, _PROBE)):
             raise ValueError("this tokenizer joins words, so they cannot be encoded one by one")
@@ -48,7 +50,9 @@ class WordTokenizer:
         words = pa.LargeStringArray.from_buffers(
             len(word_offsets) - 1, pa.py_buffer(word_offsets), pa.py_buffer(data)
         ).cast(pa.string())
-        coded = (pc.ascii_ltrim_whitespace(words) if self._drops_space else words).dictionary_encode()
+        coded = (
+            pc.ascii_ltrim_whitespace(words) if self._drops_space else words
+        ).dictionary_encode()
         ids = self._ids_of(coded.dictionary).take(coded.indices)
         borders = ids.offsets.to_numpy()[np.searchsorted(word_offsets, text_offsets[1:])]
         return np.split(ids.values.to_numpy(), borders)[:-1]

@@ -84,7 +84,9 @@ def members(file: pa.NativeFile) -> list[Member]:
         if flags & _ENCRYPTED:
             raise ValueError(f"{name} is encrypted")
         wide = _zip64_values(directory[extra_at : extra_at + extra_size])
-        _, stored, header = [next(wide) if n == _IN_ZIP64 else n for n in (original, stored, header)]
+        _, stored, header = [
+            next(wide) if n == _IN_ZIP64 else n for n in (original, stored, header)
+        ]
         found.append(Member(name, method, crc32, stored, header))
         place = extra_at + extra_size + comment_size
     return found

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 SCHEMAS = {
     "documents": pa.schema(
-        {"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"}
+        {
+            "doc_id": "int64",
+            "text": "string",
+            "lang": "string",
+            "source": "string",
+            "n_chars": "int64",
+        }
     ),
     "labels": pa.schema({"doc_id": "int64", "quality": "int32"}),
     "pages": pa.schema({"page_id": "int64", "url": "string", "html": "string"}),
@@ -78,4 +84,6 @@ def stored(folder: Path, **tables: Iterable[tuple]) -> str:
 
 def sample_rows(data_dir: str, name: str, *columns: str) -> list[tuple]:
     """Some columns of a stored table."""
-    return list(zip(*pq.read_table(f"{data_dir}/{name}.parquet").select(columns).to_pydict().values()))
+    return list(
+        zip(*pq.read_table(f"{data_dir}/{name}.parquet").select(columns).to_pydict().values())
+    )

@@ -45,7 +45,9 @@ def foreign_package(path: Path, warc_method: int = zipfile.ZIP_STORED) -> None:
         for name, pack in (("é.warc.gz", gzip.compress), ("plain.warc", bytes)):
             data = b""
             for body in (f"{name} one".encode(), f"{name} two".encode()):
-                head = b"WARC/1.0\r\nwarc-type:\r\n resource\r\nContent-Length: %d\r\n\r\n" % len(body)
+                head = b"WARC/1.0\r\nwarc-type:\r\n resource\r\nContent-Length: %d\r\n\r\n" % len(
+                    body
+                )
                 record = pack(head + body + b"\r\n\r\n")
                 entry = {"filename": name, "offset": str(len(data)), "length": str(len(record))}
                 lines.append(f"org,example)/ 2020 {json.dumps(entry)}\n".encode())
@@ -67,7 +69,9 @@ def test_small_packages_and_ranges_restore_every_payload(spark, tmp_path):
     manifest = write_packages(frame(spark, pages, "pages"), str(folder), package_bytes=5_000)
     (folder / "left-by-a-lost-task.wacz").write_bytes(b"PK")
     records = read_packages(manifest.union(manifest), range_bytes=2_000).drop("headers")
-    restored = with_originals(records, "payload").selectExpr("url", "nvl(original.payload, payload)")
+    restored = with_originals(records, "payload").selectExpr(
+        "url", "nvl(original.payload, payload)"
+    )
     assert_rows(restored, [(url, html.encode()) for _, url, html in pages])
     assert manifest.count() > 6 and sum(n for (n,) in rows_of(manifest, "records")) == 60
 

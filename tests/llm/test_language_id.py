@@ -39,7 +39,9 @@ def test_odd_rows_and_whole_long_texts(spark):
     model = train_language_model(frame(spark, [*examples(10, "train"), *ODD_ROWS, (1, None, "aa")]))
     late = prose(30_000, 1, SYLLABLES["aa"]) + " " + prose(90_000, 2, SYLLABLES["bb"])
     rows = [(1, None), (2, ""), (3, "12 😀 !"), (4, late), (None, "ЖИВУ"), (None, "ЖИВУ")]
-    found = identify_languages(frame(spark, rows), model).selectExpr("doc_id", "lang_pred", "score > 0")
+    found = identify_languages(frame(spark, rows), model).selectExpr(
+        "doc_id", "lang_pred", "score > 0"
+    )
     expected = ["und", "und", "und", "bb", "cc", "cc"]
     assert_rows(found, [(i, name, name != "und") for (i, _), name in zip(rows, expected)])
 
@@ -54,7 +56,9 @@ def test_scores_depend_neither_on_neighbours_nor_on_windows(spark, monkeypatch):
 
 def test_a_tie_goes_to_the_first_language_and_no_examples_to_none(spark):
     docs = frame(spark, [(1, "same words", "yy"), (2, "same words", "xx")])
-    assert_rows(identify_languages(docs, train_language_model(docs)), [(1, "xx", 0.5), (2, "xx", 0.5)])
+    assert_rows(
+        identify_languages(docs, train_language_model(docs)), [(1, "xx", 0.5), (2, "xx", 0.5)]
+    )
     untrained = train_language_model(frame(spark, ODD_ROWS))
     assert_rows(identify_languages(docs, untrained), [(1, "und", 0.0), (2, "und", 0.0)])
 

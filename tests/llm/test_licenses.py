@@ -32,7 +32,9 @@ def test_base_places_equal_a_plain_search(spark, tmp_path, medium_sample):
     parts = "MIT", "mit", "License", "apache", "General", "public", "é", "MİT", *"  \n_-.", " "
     texts = [rng.choice(["", " "]).join(rng.choices(parts, k=30)) for _ in range(500)]
     texts += ["mit license", "mit", "mit license " * 5_000, prose(150_000, 1) + " Apache-License"]
-    rows = [*enumerate(texts), *ODD_ROWS, *sample_rows(medium_sample, "documents", "doc_id", "text")]
+    rows = [
+        *enumerate(texts), *ODD_ROWS, *sample_rows(medium_sample, "documents", "doc_id", "text")
+    ]
     rows += [(None, "an MIT license"), (None, "an MIT license"), (None, "general public license")]
     report = license_report(spark, stored(tmp_path, documents=rows)).toArrow()
     expected = [(i, *plain_report(text)) for i, text in rows]
@@ -54,7 +56,9 @@ def test_neighbouring_diagonals_merge_and_spans_are_verified(spark):
     terms = words(100, "terms")
     # With a word put in after every tenth, no diagonal alone has the votes that a copy needs.
     stretched = [word for at in range(0, 100, 10) for word in (*terms[at : at + 10], "put")]
-    shuffled = [word for at in range(0, 100, 10) for word in terms[at + 5 : at + 10] + terms[at : at + 5]]
+    shuffled = [
+        word for at in range(0, 100, 10) for word in terms[at + 5 : at + 10] + terms[at : at + 5]
+    ]
     texts = [
         ["intro", *stretched],
         terms[:40] + terms[50:],

@@ -17,7 +17,9 @@ from tests.llm.corpus import ODD_ROWS, frame, prose, sample_rows, stored, words
 
 def plain_groups(rows: list[tuple], percent: int) -> list[tuple]:
     split = [(text or "").encode().lower().split() for _, text in rows]
-    sets = [{tuple(own[at : at + 5]) for at in range(max(len(own) - 4, bool(own)))} for own in split]
+    sets = [
+        {tuple(own[at : at + 5]) for at in range(max(len(own) - 4, bool(own)))} for own in split
+    ]
     groups = [{at} for at in range(len(rows))]
     for a, b in combinations(range(len(rows)), 2):
         common = len(sets[a] & sets[b])
@@ -40,7 +42,9 @@ def found_groups(spark, rows: list[tuple], similarity: Similarity):
 
 def test_words_hash_alike_exactly_if_they_are_alike():
     rng = random.Random(7)
-    texts = [bytes(rng.choices(b"aAb\x00\x00aaaa \n\xc3", k=rng.randrange(60))) for _ in range(3_000)]
+    texts = [
+        bytes(rng.choices(b"aAb\x00\x00aaaa \n\xc3", k=rng.randrange(60))) for _ in range(3_000)
+    ]
     hashes, offsets = word_hashes(texts)
     split = [word for text in texts for word in text.lower().split()]
     assert np.diff(offsets).tolist() == [len(text.split()) for text in texts]
@@ -92,7 +96,9 @@ def test_a_shared_passage_and_close_copies_need_no_tiles(spark, monkeypatch):
 
 def test_one_row_of_each_group_stays(spark):
     base = words(200, "kept")
-    docs = frame(spark, [(3, edited(base, 1, 1)), (2, edited(base, 1, 2)), (None, " ".join(base)), *ODD_ROWS])
+    docs = frame(
+        spark, [(3, edited(base, 1, 1)), (2, edited(base, 1, 2)), (None, " ".join(base)), *ODD_ROWS]
+    )
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert_rows(rows_of(kept, "doc_id", "text"), [(2, edited(base, 1, 2)), *set(ODD_ROWS)])

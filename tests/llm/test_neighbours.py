@@ -16,7 +16,9 @@ def brute_force(rows: list[tuple], k: int = 20) -> list[tuple]:
     for query in np.flatnonzero(ids % 20 == 0):
         scores = (vectors * vectors[query]).sum(axis=1)
         best = [at for at in np.lexsort((ids, -scores))[: k + 1] if at != query][:k]
-        found += [(int(ids[query]), n, int(ids[at]), float(scores[at])) for n, at in enumerate(best, 1)]
+        found += [
+            (int(ids[query]), n, int(ids[at]), float(scores[at])) for n, at in enumerate(best, 1)
+        ]
     return found
 
 

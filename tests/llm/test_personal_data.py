@@ -55,7 +55,9 @@ def test_base_spans_equal_plain_expressions(spark, tmp_path, medium_sample):
     ]
     texts = ["".join(rng.choices(parts, k=rng.randint(1, 25))) for _ in range(3_000)]
     texts += ["a@b.c_d@e.f", "999.1.2.3.4", "00255.0.1.2", "+4111111111119", "1.2.3.4@5.6.7.8"]
-    rows = [*enumerate(texts), *ODD_ROWS, *sample_rows(medium_sample, "documents", "doc_id", "text")]
+    rows = [
+        *enumerate(texts), *ODD_ROWS, *sample_rows(medium_sample, "documents", "doc_id", "text")
+    ]
     report = personal_data_report(spark, stored(tmp_path, documents=rows))
     assert_rows(report.drop("spans"), [(i, *plain_report(text)) for i, text in rows])
 

@@ -16,7 +16,9 @@ def test_each_stage_takes_effect(spark, tmp_path):
     good = [(i, prose(120, i)) for i in range(30)]
     spam = [(i, prose(120, i, SPAM)) for i in range(30, 60)]
     # The address is made up.
-    planted = [(70, good[0][1] + " More."), good[1], (71, f"Menu\n{prose(120, 71)} Ask a@example.org.")]
+    planted = [
+        (70, good[0][1] + " More."), good[1], (71, f"Menu\n{prose(120, 71)} Ask a@example.org.")
+    ]
     labels = [(i, int(i < 30)) for i in range(60)]
     folder = stored(tmp_path, documents=[*good, *spam, *planted, *ODD_ROWS], labels=labels)
 
@@ -28,7 +30,9 @@ def test_each_stage_takes_effect(spark, tmp_path):
         left.append(docs.count())
     assert left == [63, 33, 31, 31]
     assert_rows(docs.select("doc_id", "text"), [*good, (71, f"{prose(120, 71)} Ask <EMAIL>.")])
-    assert_rows(corpus_pipeline.run(spark, folder), rows_of(corpus_pipeline.packing(spark, docs, folder)))
+    assert_rows(
+        corpus_pipeline.run(spark, folder), rows_of(corpus_pipeline.packing(spark, docs, folder))
+    )
 
 
 def test_every_stage_takes_odd_rows(spark, tmp_path):

@@ -19,11 +19,15 @@ def sparse(matrix: np.ndarray) -> SparseRows:
 
 def test_linear_time_score_equals_the_sum_over_all_pairs():
     rng = np.random.default_rng(0)
-    machine, rows = FactorisationMachine(12, rank=3), rng.random((5, 12)) * (rng.random((5, 12)) < 0.5)
+    machine, rows = FactorisationMachine(12, rank=3), rng.random((5, 12)) * (
+        rng.random((5, 12)) < 0.5
+    )
     machine.parameters[:] = rng.normal(0, 0.5, machine.parameters.shape)
     weights, vectors = machine.parameters[0], machine.parameters[1:].T
     logits = [
-        x @ weights + sum(vectors[i] @ vectors[j] * x[i] * x[j] for i, j in combinations(range(12), 2))
+        x @ weights + sum(
+            vectors[i] @ vectors[j] * x[i] * x[j] for i, j in combinations(range(12), 2)
+        )
         for x in rows
     ]
     assert np.allclose(machine.probabilities(sparse(rows)), 1 / (1 + np.exp(-np.array(logits))))
@@ -34,7 +38,9 @@ def test_it_learns_an_interaction_of_words_and_metadata(spark):
     rows = [(i, ["north", "south"][i % 2], "en", "ab"[i // 2 % 2]) for i in range(200)]
     labels = [(i, i % 2 ^ i // 2 % 2) for i in range(200)]
     docs = frame(spark, rows)
-    model = train_quality_model(docs, spark.createDataFrame(labels[:160], "doc_id long, quality int"), [F.col("source")])
+    model = train_quality_model(
+        docs, spark.createDataFrame(labels[:160], "doc_id long, quality int"), [F.col("source")]
+    )
     assert_rows(score_quality(docs, model).selectExpr("doc_id", "int(score >= 0.7)"), labels)
 
 
@@ -49,7 +55,9 @@ def test_held_out_accuracy_on_the_sample(spark, medium_sample):
 
 def test_held_out_labels_language_and_source_move_no_score(spark, tmp_path_factory):
     def scores(flipped: bool) -> list[tuple]:
-        docs = [(i, prose(30, i) + "!!" * (i % 2), str(flipped), str(i * flipped)) for i in range(60)]
+        docs = [
+            (i, prose(30, i) + "!!" * (i % 2), str(flipped), str(i * flipped)) for i in range(60)
+        ]
         labels = [(i, i % 2 ^ (flipped and zlib.crc32(b"%d" % i) % 4 == 2)) for i in range(60)]
         folder = stored(tmp_path_factory.mktemp("tables"), documents=docs, labels=labels)
         return rows_of(quality_scores(spark, folder))
@@ -61,7 +69,9 @@ def test_odd_rows_and_the_bound_on_examples(spark):
     rows = [(i, prose(60, i) if i % 2 else "spam " * 60) for i in range(80)]
     labels = [(i, i % 2) for i in range(80)] + [(1, 1), (3, None), (None, 1), (9001, 0), (9004, 0)]
     docs = frame(spark, [*rows, (81, prose(200_000, "long")), *ODD_ROWS])
-    model = train_quality_model(docs, spark.createDataFrame(labels, "doc_id long, quality int"), max_examples=50)
+    model = train_quality_model(
+        docs, spark.createDataFrame(labels, "doc_id long, quality int"), max_examples=50
+    )
     scores = rows_of(score_quality(docs, model))
     assert model.examples == 50 and len(scores) == docs.count()
     assert all(0 <= score <= 1 for _, score in scores) and dict(scores)[9001] == dict(scores)[9002]
