@@ -9,7 +9,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketweave.functions.lookups import looked_up
-from marketweave.session import MIN_ROWS_PER_TASK, REPEATED_PLAN_SETTINGS, partitions_for, settings
+from marketweave.session import (
+    MIN_ROWS_PER_TASK,
+    REPEATED_PLAN_SETTINGS,
+    in_session,
+    partitions_for,
+    side_session,
+)
 from marketweave.storage.scratch import checkpointed, measured
 
 ITERATION_SETTINGS = REPEATED_PLAN_SETTINGS | {
@@ -128,16 +134,19 @@ def _numbering(names: DataFrame) -> Callable[[str], Column]:
 def open_graph(pairs: DataFrame, hub_links: int | None = None) -> Iterator[LinkGraph]:
     """The graph of distinct pairs, for the duration of a block. Checkpoint results inside it.
 
-    In the block the session has ``ITERATION_SETTINGS`` and the arcs' number of partitions.
+    The graph lives in a session of its own, which has ``ITERATION_SETTINGS`` and the arcs' number
+    of partitions; ``in_session`` brings a result back.
     ``hub_links`` overrides the number of links above which a vertex is cut into shards.
     """
     spark = pairs.sparkSession
     pairs, size = measured(pairs, rows=F.count("*"), links=F.expr("count_if(a != b)"))
     partitions = partitions_for(spark, 2 * size["rows"])
     hub_links = hub_links or max(MIN_ROWS_PER_TASK, size["links"] // partitions)
-    with settings(spark, ITERATION_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}):
-        graph = LinkGraph(pairs, size["links"], partitions, hub_links)
-        try:
-            yield graph
-        finally:
-            graph.arcs.unpersist()
+    own = side_session(
+        spark, ITERATION_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}
+    )
+    graph = LinkGraph(in_session(pairs, own), size["links"], partitions, hub_links)
+    try:
+        yield graph
+    finally:
+        graph.arcs.unpersist()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketweave.algorithms.links import LinkGraph, open_graph
 from marketweave.functions.measures import present
 from marketweave.model import PRODUCT, USER
+from marketweave.session import in_session
 from marketweave.storage.scratch import checkpointed, measured
 
 DAMPING = 0.85
@@ -125,6 +126,7 @@ def hubs_and_authorities(events: DataFrame, iterations: int = 10) -> DataFrame:
             if steps_left == 0 or steps_left % _STEPS_PER_CHECKPOINT == 1:
                 scores, best = measured(scores, score=F.max("score"))
                 scores = scores.withColumn("score", F.col("score") / F.lit(best["score"]))
-    return graph.by_name(scores.unionByName(other_side)).selectExpr(
+    both_sides = graph.by_name(scores.unionByName(other_side))
+    return in_session(both_sides, events.sparkSession).selectExpr(
         "substring_index(id, ':', 1) AS type", "split(id, ':', 2)[1] AS id", "score"
     )

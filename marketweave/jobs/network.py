@@ -10,6 +10,7 @@ from marketweave.algorithms.components import components, slot_components
 from marketweave.algorithms.links import LinkGraph, link_pairs, open_graph
 from marketweave.algorithms.squares import squares
 from marketweave.learning.embeddings import embeddings
+from marketweave.session import in_session
 from marketweave.sources.tables import read_interactions
 
 
@@ -30,13 +31,13 @@ def snapshot_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def pagerank_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every vertex by PageRank, which looks further than its direct neighbours."""
     with _whole_graph(spark, data_dir) as graph:
-        return walks.pagerank(graph)
+        return in_session(walks.pagerank(graph), spark)
 
 
 def seller_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each user's closeness to the biggest seller, to find its likely new customers."""
     with _whole_graph(spark, data_dir) as graph:
-        return walks.seller_prospects(graph, read_interactions(spark, data_dir))
+        return in_session(walks.seller_prospects(graph, read_interactions(spark, data_dir)), spark)
 
 
 def hubs_and_authorities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +48,7 @@ def hubs_and_authorities(spark: SparkSession, data_dir: str) -> DataFrame:
 def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell the densely linked heart of the marketplace from its fringe."""
     with _whole_graph(spark, data_dir) as graph:
-        return cores.core_numbers(graph)
+        return in_session(cores.core_numbers(graph), spark)
 
 
 def square_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +59,7 @@ def square_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def hops_from_top_vertex(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every vertex its shortest path to the most connected one."""
     with _whole_graph(spark, data_dir) as graph:
-        return paths.hops_from_top_vertex(graph)
+        return in_session(paths.hops_from_top_vertex(graph), spark)
 
 
 def betweenness_centrality(
@@ -66,16 +67,16 @@ def betweenness_centrality(
 ) -> DataFrame:
     """Estimate how many shortest paths run through each vertex, to find the bridges."""
     with _whole_graph(spark, data_dir) as graph:
-        return paths.betweenness(graph, pivots)
+        return in_session(paths.betweenness(graph, pivots), spark)
 
 
 def interest_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the vertices into communities that deal mostly among themselves."""
     with _whole_graph(spark, data_dir) as graph:
-        return communities(graph)
+        return in_session(communities(graph), spark)
 
 
 def vertex_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every vertex a vector, close to those of vertices with similar surroundings."""
     with _whole_graph(spark, data_dir) as graph:
-        return embeddings(graph)
+        return in_session(embeddings(graph), spark)

@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from math import ceil
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,6 +55,26 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, before[key])
 
 
+def side_session(spark: SparkSession, values: Mapping[str, str]) -> SparkSession:
+    """A session like this one but for some SQL settings, which no other query will notice."""
+    side = spark.newSession()
+    inherited = side.conf.getAll
+    for key, value in {**spark.conf.getAll, **values}.items():
+        if inherited.get(key) != value and side.conf.isModifiable(key):
+            side.conf.set(key, value)
+    return side
+
+
+def in_session(rows: DataFrame, session: SparkSession) -> DataFrame:
+    """The same plan, to be run with the settings of another session of the application."""
+    name = f"rows_{uuid4().hex}"
+    rows.createGlobalTempView(name)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        session.catalog.dropGlobalTempView(name)
+
+
 def partitions_for(spark: SparkSession, rows: int) -> int:
     """Tasks for this many narrow rows: every core if there is work for it, none overloaded."""
     busy_cores = min(spark.sparkContext.defaultParallelism, ceil(rows / MIN_ROWS_PER_TASK))

@@ -253,3 +253,12 @@ def test_embeddings_tell_held_out_links_from_other_pairs(spark, medium_sample, t
     users, products = (np.array([vectors[vertex] for vertex in side]) for side in zip(*new))
     shuffled = np.random.default_rng(0).permutation(products)
     assert ((users * products).sum(axis=1) > (users * shuffled).sum(axis=1)).mean() >= 0.7
+
+
+def test_iterating_changes_no_setting_of_the_callers_session(spark, tables):
+    before = spark.conf.getAll
+    with open_graph(link_pairs(events_frame(spark, EVENTS))) as graph:
+        assert graph.vertices.sparkSession.conf.get("spark.sql.adaptive.enabled") == "false"
+        assert spark.conf.getAll == before
+    network.betweenness_centrality(spark, tables, pivots=2).createOrReplaceTempView("bridges")
+    assert spark.table("bridges").count() == len(GRAPH)
