@@ -33,8 +33,12 @@ def squares(events: DataFrame) -> DataFrame:
     # The first letter of its type keeps a user apart from a product of the same id.
     user, product = f"'{USER[0]}' || user_id", f"'{PRODUCT[0]}' || product_id"
     links = events.where(present(*PAIR)).select(*PAIR).distinct()
-    arcs = written(links.selectExpr(f"stack(2, {user}, {product}, {product}, {user}) AS (middle, end)"))
-    vertices = written(arcs.groupBy(F.col("middle").alias("vertex")).agg(F.count("*").alias("links")))
+    arcs = written(
+        links.selectExpr(f"stack(2, {user}, {product}, {product}, {user}) AS (middle, end)")
+    )
+    vertices = written(
+        arcs.groupBy(F.col("middle").alias("vertex")).agg(F.count("*").alias("links"))
+    )
 
     paths = written(_paths(arcs, vertices))
     diagonals = written(paths.groupBy("top", "far").count().where("count > 1"))

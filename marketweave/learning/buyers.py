@@ -75,7 +75,9 @@ def unusual_users(events: DataFrame, max_usual: float = 7.0) -> DataFrame:
     ``reason`` names the trait that is furthest out.
     """
     activity = user_activity(events)
-    levels = [f"round({_LEVELS_PER_LOG} * ln({value})) AS {name}" for name, value in BEHAVIOUR.items()]
+    levels = [
+        f"round({_LEVELS_PER_LOG} * ln({value})) AS {name}" for name, value in BEHAVIOUR.items()
+    ]
     users = checkpointed(activity.selectExpr("*", *levels))
     centres = users.agg(*map(F.median, BEHAVIOUR)).first()
     gaps = [F.abs(F.col(trait) - (centre or 0)) for trait, centre in zip(BEHAVIOUR, centres)]
@@ -85,7 +87,9 @@ def unusual_users(events: DataFrame, max_usual: float = 7.0) -> DataFrame:
         for trait, gap, spread in zip(BEHAVIOUR, gaps, spreads)
     }
     score = F.sqrt(sum(distance**2 for distance in distances.values()))
-    named = [F.struct(far.alias("far"), F.lit(name).alias("trait")) for name, far in distances.items()]
+    named = [
+        F.struct(far.alias("far"), F.lit(name).alias("trait")) for name, far in distances.items()
+    ]
     return users.select(
         *activity.columns,
         score.alias("score"),

@@ -70,7 +70,10 @@ def suggest_categories(listings: DataFrame, events: DataFrame, bands: DataFrame)
     )
     all_lifts = categories - 1 + lift(_ALL_OTHERS) + F.col("beyond_price")
     return spread_join(chosen, step_totals, ["step"], "left", census=described).select(
-        "product_id", "product_cat", "suggested_cat", (F.col("lift") / all_lifts).alias("confidence")
+        "product_id",
+        "product_cat",
+        "suggested_cat",
+        (F.col("lift") / all_lifts).alias("confidence"),
     )
 
 

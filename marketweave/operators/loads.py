@@ -8,7 +8,7 @@ from marketweave.storage.scratch import written
 
 
 def delivery_digests(rows: DataFrame) -> DataFrame:
-    """Per ``batch_no``, the number of ``rows`` and a ``digest`` of them that ignores their order."""
+    """Per ``batch_no``, the number of ``rows`` and a ``digest`` that ignores their order."""
     row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
     digest = F.sum(row_hash.cast("decimal(20, 0)")).cast("string")
     return rows.groupBy("batch_no").agg(F.count("*").alias("rows"), digest.alias("digest"))

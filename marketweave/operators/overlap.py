@@ -146,7 +146,9 @@ def _subsets(busy: DataFrame, keys: Sequence[str], least: int | str) -> DataFram
 
 def _proposed(met: DataFrame) -> DataFrame:
     """Proposals, worth nothing yet, for rows that have the columns of a pair in either order."""
-    one, other = (F.struct(*[F.col(f"{name}_{side}").alias(name) for name in _SIDE]) for side in "ab")
+    one, other = (
+        F.struct(*[F.col(f"{name}_{side}").alias(name) for name in _SIDE]) for side in "ab"
+    )
     return (
         met.where("owner_a != owner_b")
         .select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))

@@ -51,7 +51,9 @@ def self_dealing(events: DataFrame) -> DataFrame:
     )
     own = parties.where("offers AND own_actions > 0 AND seller_id IS NOT NULL").drop("offers")
     totals = parties.groupBy("product_id").agg(F.sum("own_actions").alias("actions"))
-    return own.join(totals, "product_id").selectExpr(*own.columns, "own_actions / actions AS own_share")
+    return own.join(totals, "product_id").selectExpr(
+        *own.columns, "own_actions / actions AS own_share"
+    )
 
 
 def scorecard(events: DataFrame) -> DataFrame:

@@ -62,7 +62,7 @@ class WindowCountLedger:
         self._counts.merge(changes, sums("old_cnt", "cnt"), (entry_no,))
 
     def read(self) -> DataFrame:
-        """Every count with its ``old_cnt`` from the history alone, and the backfills' ``change``."""
+        """Every count with its ``old_cnt`` from the history, and the backfills' ``change``."""
         counts = self._counts.read().where("cnt > 0")
         return counts.selectExpr(
             *WINDOW_KEY,

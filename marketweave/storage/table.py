@@ -91,7 +91,9 @@ class Table:
         """Whether this step of the stream has been written."""
         return self._log.covers(step)
 
-    def read(self, only: Narrowing | None = None, parts: Collection[int] | None = None) -> DataFrame:
+    def read(
+        self, only: Narrowing | None = None, parts: Collection[int] | None = None
+    ) -> DataFrame:
         """The current rows: all of them, or those in some ``parts``.
 
         ``only`` narrows the scan before versions are compared, so that a lookup does not shuffle
@@ -153,7 +155,10 @@ class Table:
         return schema.add("layer_id", "string").add("layer_no", "long").add("layer_part", "long")
 
     def _newest_versions(
-        self, layers: list[Layer], only: Narrowing | None = None, parts: Collection[int] | None = None
+        self,
+        layers: list[Layer],
+        only: Narrowing | None = None,
+        parts: Collection[int] | None = None,
     ) -> DataFrame:
         """Each key's last row in these layers, deletions included."""
         names = [layer["name"] for layer in layers]

@@ -52,9 +52,9 @@ class ComponentGrowth(DeliveryJob):
 
     A component goes by the id of its *root*, the vertex of lowest hash, whose row alone has a
     ``size``. Earlier links are never searched again: a tie from each member to its root stands in
-    for them. Links and members are stored in ``buckets`` by hash, and a batch reads only the buckets
-    of its own ids. Keep their number for the life of the folder, and well above the ids of a batch
-    if the history is to dwarf them.
+    for them. Links and members are stored in ``buckets`` by hash, and a batch reads only those of
+    its own ids; one with more ids than there are buckets still scans them all. Keep their number
+    for the life of the folder.
 
     Only when stored components unite are all members searched. The lowest hash is then most likely
     in the biggest, so the members rewritten are on average about as many as the smaller parts have.
@@ -70,7 +70,9 @@ class ComponentGrowth(DeliveryJob):
 
         layout = "id string, component string, size bigint"
         self.members = Table(spark, self.folder / "members", ["id"], layout, bucket("id"))
-        self._links = Table(spark, self.folder / "links", (), "a string, b string", bucket("a", "b"))
+        self._links = Table(
+            spark, self.folder / "links", (), "a string, b string", bucket("a", "b")
+        )
 
     def take(self, batch_no: int, delivery: Batch) -> None:
         if self.members.covers(delivery.step):

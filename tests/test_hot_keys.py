@@ -132,7 +132,9 @@ def test_work_grows_linearly_with_twenty_busy_members(spark, monkeypatch, search
     def joined_rows(sets: int) -> int:
         random, rows, counts = Random(2), [], []
         for twins in range(sets // 2):
-            items = [f"busy{n}" for n in random.sample(range(20), 6)] + [f"{twins}{c}" for c in "abcd"]
+            items = [f"busy{n}" for n in random.sample(range(20), 6)] + [
+                f"{twins}{c}" for c in "abcd"
+            ]
             rows += [(f"{twins}{side}", item) for side in "xy" for item in items]
 
         def counted_join(*arguments, **options):

@@ -214,7 +214,9 @@ def tables_of(folder: Path, events: list[Event]) -> str:
 )
 def test_grown_input_is_taken_up_and_every_row_counts_once(spark, tmp_path, output, name):
     first = [Event(at(0)), Event(None)]
-    grown = [*first, Event(at(0)), Event(at(1), price=5.0), Event(at(200), product_id="p", batch_no=1)]
+    grown = [
+        *first, Event(at(0)), Event(at(1), price=5.0), Event(at(200), product_id="p", batch_no=1)
+    ]
     for run, events in enumerate([first, grown, grown]):
         tables = tables_of(tmp_path / str(run), events)
         assert_matches_sql(all_jobs()[name](spark, tables, output), tables, definitions()[name])

@@ -171,7 +171,9 @@ def test_a_very_late_row_does_not_reopen_the_days_between(spark, tmp_path, kind)
 
 def test_a_visit_grows_long_and_goes_on_through_the_next_day(spark, output):
     job, minutes = UserVisits(spark, output), range(700, 2_400, 5)
-    feed_in(spark, job, *([Event(at(m)) for m in part] for part in (minutes[:2], minutes[2:], [2_400])))
+    feed_in(
+        spark, job, *([Event(at(m)) for m in part] for part in (minutes[:2], minutes[2:], [2_400]))
+    )
     assert_rows(job.result(), [("usr_1", at(700), at(2_400), len(minutes) + 1, 1, 0)])
 
 
@@ -181,7 +183,9 @@ def test_component_growth_reads_only_the_buckets_of_a_batch(spark, tmp_path):
     feed_in(spark, job, events)
     touched = "xxhash64('u0')", "xxhash64('p0')", "xxhash64('new')", "xxhash64('new', 'p0')"
     touched += "xxhash64('p0', 'u0')", "xxhash64('p0', 'p0')"
-    needed = spark.range(1).selectExpr(*[f"'layer_part=' || pmod({h}, 16)" for h in touched]).first()
+    needed = spark.range(1).selectExpr(
+        *[f"'layer_part=' || pmod({h}, 16)" for h in touched]
+    ).first()
     with unreadable(f for f in tmp_path.glob("**/*.parquet") if f.parent.name not in tuple(needed)):
         again = events[0]._replace(batch_no=1)
         job.process(events_frame(spark, [again, again._replace(user_id="new")]), 1)
