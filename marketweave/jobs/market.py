@@ -9,6 +9,9 @@ from marketweave.operators import catalog, demand, history, overlap, price_alert
 from marketweave.sources.tables import read_interactions, read_table
 from marketweave.storage.table import publish
 
+# The chance of missing two similar buyers who have only popular products in common.
+BUYER_MISS_RISK = 0.01
+
 
 def listing_interest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the actions on each listed product, including those that nobody touched."""
@@ -95,5 +98,7 @@ def seller_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_similar_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find users of like taste: those who share three products, and two fifths of all of theirs."""
     events = read_interactions(spark, data_dir)
-    pairs = overlap.similar_sets(events, "user_id", "product_id", Fraction(2, 5), min_common=3)
+    pairs = overlap.similar_sets(
+        events, "user_id", "product_id", Fraction(2, 5), min_common=3, miss_risk=BUYER_MISS_RISK
+    )
     return pairs.toDF("user_a", "user_b", "common_products", "jaccard")

@@ -1,4 +1,4 @@
-"""Exact overlaps between sets, such as the audiences of products or the baskets of users.
+"""Overlaps between sets, such as the audiences of products or the baskets of users.
 
 Each *owner* has a set of *members*. Pairing the owners of every member is quadratic in the
 busiest member: one crawler would pair every product with every other. So members are split:
@@ -13,13 +13,16 @@ Deng, Tao and Li, 2018):
 
 * A *light* owner has few busy members, and lists their subsets. Light owners meet only through a
   subset that is large enough to decide the matter, so their cost does not grow with any reach.
-* Any other owner has more subsets than partners, and meets those through single members.
+* Any other owner has more subsets than partners, and meets those through single members. Where a
+  small risk of missing a pair is allowed, it meets them through MinHash bands instead, so that
+  sets with merely a member or two in common hardly ever meet.
 
 No member is left out, and every count is exact.
 """
 
 from collections.abc import Sequence
 from fractions import Fraction
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,6 +37,10 @@ QUIET_LIMIT = 128
 # The most busy members whose subsets are listed from one row.
 LIGHT_LIMIT = 18
 
+# The minima in a MinHash band, and about how many members of one owner a task hashes for them.
+BAND_ROWS = 3
+_MEMBERS_PER_TASK = 4_096
+
 # A candidate pair: each owner with the size of its set and its number of busy members.
 _SIDE = ("owner", "size", "busy")
 _PAIR = [f"{name}_{side}" for side in "ab" for name in _SIDE]
@@ -67,8 +74,14 @@ def similar_sets(
     min_jaccard: Fraction,
     min_common: int,
     quiet_limit: int = QUIET_LIMIT,
+    miss_risk: float = 0.0,
 ) -> DataFrame:
-    """Rows ``(owner_a, owner_b, common, jaccard)`` for all pairs that reach both thresholds."""
+    """Rows ``(owner_a, owner_b, common, jaccard)`` for the pairs that reach both thresholds.
+
+    Each such pair is missed with a probability of at most ``miss_risk``, so by default none is.
+    """
+    if miss_risk < 0 or (miss_risk and min_jaccard <= 0):
+        raise ValueError("miss_risk cannot be negative, and needs a min_jaccard above zero")
     memberships = _memberships(rows, owner, member, quiet_limit).where(f"size >= {min_common}")
 
     def at_least(share: Fraction, size: str) -> str:
@@ -78,13 +91,15 @@ def similar_sets(
     # The thresholds as numbers of common members, in whole-number arithmetic to be exact.
     any_partner_needs = at_least(min_jaccard, "size")
     pair_needs = at_least(min_jaccard / (1 + min_jaccard), "size_a + size_b")
-    busy = memberships.withColumn("needed", F.expr(any_partner_needs)).where(
-        "reach IS NOT NULL AND busy >= needed"
+    crowded = memberships.withColumn("needed", F.expr(any_partner_needs)).where("busy >= needed")
+    busy = crowded.where("reach IS NOT NULL")
+    with_heavy = (
+        _sharing_a_band(crowded, min_jaccard, miss_risk) if miss_risk else _sharing_rare_busy(busy)
     )
     proposals = (
         _quiet_pairs(memberships)
         .unionByName(_sharing_a_subset(busy.where("light"), pair_needs))
-        .unionByName(_sharing_rare_busy(busy))
+        .unionByName(with_heavy)
     )
     of_fitting_size = proposals.where(f"least(size_a, size_b) >= {pair_needs}")
     return _count_common(of_fitting_size, memberships, F.expr(pair_needs)).selectExpr(
@@ -187,9 +202,31 @@ def _sharing_rare_busy(busy: DataFrame) -> DataFrame:
         .groupBy("owner")
         .agg(F.max("reach").alias("widest_kept"))
     )
-    kept = written(spread_join(busy, limits, ["owner"]).where("reach <= widest_kept"))
-    heavy = kept.where("NOT light").selectExpr("member", *_side("b"))
-    met = spread_join(kept.selectExpr("member", "light", *_side("a")), heavy, ["member"])
+    kept = spread_join(busy, limits, ["owner"]).where("reach <= widest_kept")
+    return _meeting_a_heavy_owner(kept, "member")
+
+
+def _sharing_a_band(memberships: DataFrame, min_jaccard: Fraction, miss_risk: float) -> DataFrame:
+    """Proposals for the pairs, not both light, whose sets have the same minima in some band."""
+    differs = 1 - float(min_jaccard) ** BAND_ROWS
+    bands = next(number for number in count(1) if differs**number <= miss_risk)
+    minima = [F.min(F.xxhash64(F.lit(row), "band", "hash")) for row in range(BAND_ROWS)]
+    # An owner's members are brought together first, so that only their minima are shuffled.
+    keys = (
+        memberships.select(*_SIDE, "light", F.xxhash64("member").alias("hash"))
+        .repartition("owner", F.expr(f"pmod(hash, ceil(size / {_MEMBERS_PER_TASK}))"))
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .groupBy(*_SIDE, "light", "band")
+        .agg(F.xxhash64(*minima).alias("minima"))
+    )
+    return _meeting_a_heavy_owner(keys, "minima")
+
+
+def _meeting_a_heavy_owner(owners: DataFrame, key: str) -> DataFrame:
+    """Proposals for the pairs, not both light, that have a value of ``key`` in common."""
+    listed = written(owners.select(key, "light", *_SIDE))
+    heavy = listed.where("NOT light").selectExpr(key, *_side("b"))
+    met = spread_join(listed.selectExpr(key, "light", *_side("a")), heavy, [key])
     return _proposed(met.where("light OR owner_a < owner_b"))
 
 

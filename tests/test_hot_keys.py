@@ -148,6 +148,29 @@ def test_work_grows_linearly_with_twenty_busy_members(spark, monkeypatch, search
     assert joined_rows(4_000) < 2.4 * joined_rows(2_000)
 
 
+def test_bands_find_large_sets_of_busy_members_from_few_proposals(spark, monkeypatch):
+    random, rows, proposals = Random(4), [], []
+    for twins in range(300):
+        items = [f"m{n}" for n in random.sample(range(1_000), 50)]
+        rows += [(f"{twins}x", item) for item in items[:35]]
+        rows += [(f"{twins}y", item) for item in items[15:]]
+    verify = overlap._count_common
+
+    def counted(proposed, *arguments):
+        proposals.append(proposed.count())
+        return verify(proposed, *arguments)
+
+    monkeypatch.setattr(overlap, "_count_common", counted)
+    sets = frame(spark, rows, "set string, item string")
+    exact, banded = (
+        set(rows_of(overlap.similar_sets(sets, "set", "item", Fraction(2, 5), 3, 0, risk)))
+        for risk in (0.0, 0.01)
+    )
+    assert exact == {(f"{twins}x", f"{twins}y", 20, 0.4) for twins in range(300)}
+    assert banded <= exact and len(banded) >= 0.97 * len(exact)
+    assert proposals[1] < proposals[0] / 20
+
+
 @pytest.mark.parametrize("bucket", [timedelta(seconds=1), timedelta(minutes=7), timedelta(days=1)])
 def test_the_next_lower_price_is_found_across_buckets(spark, bucket):
     prices = [float(price) for price in Random(3).choices(range(1, 30), k=300)]
