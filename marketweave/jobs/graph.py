@@ -53,8 +53,7 @@ def latest_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def node_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare the whole history's nodes for drawing: one per id, with its title and size."""
-    events = read_interactions(spark, data_dir)
-    nodes = graph.with_degrees(history.latest_vertices(events), graph.edges(events))
+    nodes = history.latest_vertex_degrees(read_interactions(spark, data_dir))
     return nodes.select(*dashboards.drawn_node())
 
 

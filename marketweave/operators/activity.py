@@ -28,20 +28,21 @@ def active_events(events: DataFrame, span: timedelta = ACTIVE_SPAN) -> DataFrame
     return active_at(events, newest_time(events), span)
 
 
-def counted_entities() -> Column:
+def counted_entities(*more: str) -> Column:
     """Four rows ``(counter, id, detail)`` per event: what it shows to each distinct counter.
 
     The headline counters count vertices, so a user is one per city and a product one per
-    category, and null is a value. ``distinct_user_ids`` counts actual accounts.
+    category, and null is a value. ``distinct_user_ids`` counts actual accounts. Each of ``more``
+    is a further row, as three SQL values.
     """
-    return F.expr(
-        """stack(4,
-            0, user_id, user_city,
-            1, seller_id, NULL,
-            2, product_id, product_cat,
-            if(user_id IS NULL, NULL, 3), user_id, NULL
-        ) AS (counter, id, detail)"""
-    )
+    rows = [
+        "0, user_id, user_city",
+        "1, seller_id, NULL",
+        "2, product_id, product_cat",
+        "if(user_id IS NULL, NULL, 3), user_id, NULL",
+        *more,
+    ]
+    return F.expr(f"stack({len(rows)}, {', '.join(rows)}) AS (counter, id, detail)")
 
 
 def entity_counts(weight: Column) -> list[Column]:

@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketweave.functions.measures import is_action, present, real_price_or_zero, sums
-from marketweave.functions.times import HOUR, floor_time, shifted, utc_date
+from marketweave.functions.times import HOUR, MINUTE, floor_time, shifted, step_number, utc_date
 from marketweave.model import ACTIONS, INTENT, INTENT_HORIZON, LIKE, PURCHASE
-from marketweave.operators.joins import spread_join
 from marketweave.operators.timeline import Timeline
 
 PAIR = ("user_id", "product_id")
@@ -81,50 +80,57 @@ def retention(events: DataFrame) -> DataFrame:
     )
 
 
+def _milestones(parts: DataFrame, *keys: str) -> DataFrame:
+    """Merge the milestones of the stretches of time that make up each key.
+
+    They are the first like, the first intent, the ``next_intent`` from that like on, and the last
+    purchase. The next intent of the whole is that of the stretch with the first like, or else the
+    first intent of a later one.
+    """
+    first_like = F.min("first_like").over(Window.partitionBy(*keys))
+    after_like = "if(first_intent >= first_like, first_intent, next_intent)"
+    return (
+        parts.withColumn("first_like", first_like)
+        .groupBy(*keys)
+        .agg(
+            F.min("first_like").alias("first_like"),
+            F.min("first_intent").alias("first_intent"),
+            F.min(F.expr(after_like)).alias("next_intent"),
+            F.max("last_purchase").alias("last_purchase"),
+        )
+    )
+
+
 def funnel(events: DataFrame, listings: DataFrame) -> DataFrame:
     """Per listed category, the user and product pairs that were liked, then wanted, then bought.
 
-    A pair is bought if some intent lies between its first like and its last purchase, so two
-    aggregations and one join decide all three stages.
+    Events are read once and merged minute by minute first, so the rows that meet under a pair grow
+    with the calendar and not with its traffic.
     """
-    steps = events.where(present(*PAIR, "event_time") & F.col("action_type").isin(*ACTIONS))
 
-    def times_of(action: str) -> Column:
+    def time_of(action: str) -> Column:
         return F.when(is_action(action), F.col("event_time"))
 
-    pairs = (
-        steps.groupBy(*PAIR)
-        .agg(
-            F.min(times_of(LIKE)).alias("first_like"),
-            F.max(times_of(INTENT)).alias("last_intent"),
-            F.max(times_of(PURCHASE)).alias("last_purchase"),
-        )
-        .where(present("first_like"))
-    )
-    decided = pairs.selectExpr(
-        "product_id",
-        "1 AS liked",
-        "if(first_like <= last_intent, 1, 0) AS intended",
-        "if(last_intent BETWEEN first_like AND last_purchase, 1, 0) AS bought",
+    steps = events.where(present(*PAIR, "event_time") & F.col("action_type").isin(*ACTIONS)).select(
+        *PAIR,
+        step_number("event_time", MINUTE).alias("minute"),
+        time_of(LIKE).alias("first_like"),
+        time_of(INTENT).alias("first_intent"),
+        F.lit(None).cast("timestamp").alias("next_intent"),
+        time_of(PURCHASE).alias("last_purchase"),
     )
-    # Where the last intent came after the last purchase, an earlier one may still lie between.
-    undecided = pairs.where("first_like <= last_purchase AND last_purchase < last_intent")
-    intents = steps.where(is_action(INTENT)).select(*PAIR, "event_time").distinct()
-    also_bought = (
-        spread_join(intents, undecided, PAIR)
-        .where("event_time BETWEEN first_like AND last_purchase")
-        .select(*PAIR)
-        .distinct()
-        .selectExpr("product_id", "0 AS liked", "0 AS intended", "1 AS bought")
-    )
-    stages = sums("liked", "intended", "bought")
     return (
-        decided.unionByName(also_bought)
+        _milestones(_milestones(steps, *PAIR, "minute"), *PAIR)
+        .where(present("first_like"))
         .groupBy("product_id")
-        .agg(*stages)
+        .agg(
+            F.count("*").alias("liked"),
+            F.count("next_intent").alias("intended"),
+            F.expr("count_if(next_intent <= last_purchase) AS bought"),
+        )
         .join(listings.select("product_id", "product_cat"), "product_id", "left")
         .groupBy("product_cat")
-        .agg(*stages)
+        .agg(*sums("liked", "intended", "bought"))
         .selectExpr("*", "bought / liked AS conversion")
     )
 

@@ -93,37 +93,40 @@ def with_degrees(vertex_table: DataFrame, edge_table: DataFrame) -> DataFrame:
     return joined.fillna(0, [*DIRECTED_DEGREES, "degree"])
 
 
-def _degree_shares(events: DataFrame) -> DataFrame:
+def degree_shares(events: DataFrame, *greatest: str) -> DataFrame:
     """Rows ``(id, type, label, in_degree, out_degree)`` that sum, per id, to its degrees.
 
     One scan and one aggregation find the vertices, count the actions and make the offers
     distinct, so the edge table is never built. An offer then credits its product through a row
-    without a type, which stands for no vertex.
+    without a type, which stands for no vertex. Each row also has the highest value, among its
+    events, of the columns named in ``greatest``.
     """
     facts = (
         events.selectExpr(
+            *greatest,
             f"""stack(3,
                 '{USER}', user_id, user_city, NULL,
                 '{SELLER}', seller_id, product_id, price,
                 '{PRODUCT}', product_id, product_cat, NULL
-            ) AS (type, id, detail, price)"""
+            ) AS (type, id, detail, price)""",
         )
         .groupBy("type", "id", "detail", "price")
-        .agg(F.count("*").alias("events"))
+        .agg(F.count("*").alias("events"), *[F.max(name).alias(name) for name in greatest])
     )
     shares = facts.select("*", mention_label()).selectExpr(
+        *greatest,
         f"""stack(2,
             id, type, label, if(type = '{PRODUCT}', events, 0L),
                 CASE type WHEN '{USER}' THEN events WHEN '{SELLER}' THEN 1L ELSE 0L END,
             if(type = '{SELLER}', detail, NULL), NULL, NULL, 1L, 0L
-        ) AS (id, type, label, in_degree, out_degree)"""
+        ) AS (id, type, label, in_degree, out_degree)""",
     )
     return shares.where("type IS NOT NULL OR id IS NOT NULL")
 
 
 def vertex_degrees(events: DataFrame) -> DataFrame:
     """The vertex table with the ``in_degree``, ``out_degree`` and ``degree`` of each id."""
-    per_vertex = _degree_shares(events).groupBy(*VERTEX_KEY).agg(*sums(*DIRECTED_DEGREES))
+    per_vertex = degree_shares(events).groupBy(*VERTEX_KEY).agg(*sums(*DIRECTED_DEGREES))
     per_id = [
         f"if(id IS NULL, 0L, sum({name}) OVER (PARTITION BY id)) AS {name}"
         for name in DIRECTED_DEGREES
@@ -143,7 +146,7 @@ def degree_distribution(events: DataFrame) -> DataFrame:
     """Per type and degree, the number of ``ids`` and the share of ids at or above that degree."""
     kinds = (USER, SELLER, PRODUCT)
     per_id = (
-        _degree_shares(events)
+        degree_shares(events)
         .where("id IS NOT NULL")
         .groupBy("id")
         .agg(

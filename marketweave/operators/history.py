@@ -17,7 +17,7 @@ from marketweave.functions.times import (
     step_start,
 )
 from marketweave.model import ACTIVE_SPAN, EDGE_KEY, OFFER, SLOT
-from marketweave.operators.graph import edge_mentions, mention_label, vertex_mentions
+from marketweave.operators.graph import degree_shares, edge_mentions, mention_label, vertex_mentions
 from marketweave.operators.joins import spread_join
 from marketweave.operators.timeline import Timeline, unite_spans
 from marketweave.storage.scratch import measured, written
@@ -45,6 +45,18 @@ def latest_vertices(events: DataFrame) -> DataFrame:
     )
 
 
+def latest_vertex_degrees(events: DataFrame) -> DataFrame:
+    """One row per id with its newest type and label and its all-time ``degree``, from one scan."""
+    mention = F.when(present("type"), F.struct("event_time", "type", "label"))
+    return (
+        degree_shares(events, "event_time")
+        .where(present("id"))
+        .groupBy("id")
+        .agg(F.max(mention).alias("newest"), F.expr("sum(in_degree + out_degree) AS degree"))
+        .select("id", "newest.type", "newest.label", "degree")
+    )
+
+
 def latest_edges(events: DataFrame) -> DataFrame:
     """One row per source, target and relationship, with the price of its newest mention."""
     return (

@@ -9,6 +9,7 @@ from marketweave.functions.measures import (
     is_action,
     present,
     real_price_or_zero,
+    sums,
 )
 from marketweave.functions.times import utc_date
 from marketweave.model import PURCHASE
@@ -57,20 +58,31 @@ def self_dealing(events: DataFrame) -> DataFrame:
 
 
 def scorecard(events: DataFrame) -> DataFrame:
-    """Each seller's products, users, actions and revenue per UTC date, with revenue to date."""
+    """Each seller's products, users, actions and revenue per UTC date, with revenue to date.
+
+    An event is one row for its product, which carries the action, and one for its user. A single
+    aggregation then makes both distinct, and spreads a dominant seller over all tasks.
+    """
     day = ("seller_id", "event_date")
-    dated = events.where(present("seller_id", "event_time")).withColumn(
-        "event_date", utc_date("event_time")
+    parties = events.where(present("seller_id", "event_time")).select(
+        "seller_id",
+        utc_date("event_time").alias("event_date"),
+        "price",
+        F.expr(
+            """stack(2, product_id, NULL, action_type, NULL, user_id, NULL)
+            AS (product_id, user_id, action_type)"""
+        ),
     )
     earned = F.when(is_action(PURCHASE), real_price_or_zero(F.col("price"))).otherwise(0.0)
-    sales = dated.groupBy(*day).agg(
-        F.count_distinct("product_id").alias("products"),
-        *action_counts(),
-        F.sum(earned).alias("revenue"),
-    )
-    # Two distinct counts in one aggregation would triple the rows going into it.
-    audiences = dated.groupBy(*day).agg(F.count_distinct("user_id").alias("users"))
     to_date = F.sum("revenue").over(Window.partitionBy("seller_id").orderBy("event_date"))
-    return sales.join(audiences, list(day)).select(
-        *day, "products", "users", *ACTION_COUNTS, "revenue", to_date.alias("revenue_to_date")
+    return (
+        parties.groupBy(*day, "product_id", "user_id")
+        .agg(*action_counts(), F.sum(earned).alias("revenue"))
+        .groupBy(*day)
+        .agg(
+            F.count("product_id").alias("products"),
+            F.count("user_id").alias("users"),
+            *sums(*ACTION_COUNTS, "revenue"),
+        )
+        .withColumn("revenue_to_date", to_date)
     )

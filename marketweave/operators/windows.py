@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from marketweave.functions.measures import or_zero, present, sums
 from marketweave.functions.times import DEFAULT_WINDOWS, HOUR, SlidingWindows, floor_div, micros
 from marketweave.model import INTERACTIONS_COUNTER
-from marketweave.operators.activity import counted_entities, entity_counts
+from marketweave.operators.activity import DISTINCT_COUNTERS, counted_entities, entity_counts
 from marketweave.operators.ranking import top, top_per_group
 from marketweave.storage.scratch import measured
 
@@ -39,9 +39,9 @@ def _by_run(events: DataFrame, windows: SlidingWindows) -> DataFrame:
     )
 
 
-def _counts_per_window(rows: DataFrame, *keys: str) -> DataFrame:
-    """Rows ``(window, *keys, cnt)``: how many of each key's masks have the window, if any."""
-    per_bit = [F.expr(f"sum(getbit(mask, {bit}))") for bit in range(_WINDOWS_PER_RUN)]
+def _counts_per_window(rows: DataFrame, *keys: str, weight: str = "1") -> DataFrame:
+    """Rows ``(window, *keys, cnt)``: the weight of a key's masks that have the window, if any."""
+    per_bit = [F.expr(f"sum(getbit(mask, {bit}) * {weight})") for bit in range(_WINDOWS_PER_RUN)]
     return (
         rows.groupBy("run", *keys)
         .agg(F.array(*per_bit).alias("counts"))
@@ -76,12 +76,23 @@ def most_recent(counts: DataFrame, k: int = 5) -> DataFrame:
 
 
 def window_counters(events: DataFrame, windows: SlidingWindows = DEFAULT_WINDOWS) -> DataFrame:
-    """The dashboard's counters for every window that holds an event."""
-    entities = _by_run(events, windows).select("run", "mask", counted_entities())
-    counts = _counts_per_window(_distinct_per_run(entities, "counter", "id", "detail"), "counter")
-    distinct = counts.groupBy(windows.start(F.col("window"))).agg(*entity_counts(F.col("cnt")))
-    totals = sliding_counts(events, windows).groupBy("window_start", "window_end")
-    return totals.agg(F.sum("cnt").alias(INTERACTIONS_COUNTER)).join(distinct, "window_start")
+    """The dashboard's counters for every window that holds an event, from a single scan.
+
+    The plain count is one more counter, whose entities are the masks, each as heavy as its events.
+    """
+    plain, number = len(DISTINCT_COUNTERS), F.col("window")
+    entities = (
+        _by_run(events, windows)
+        .select("run", "mask", counted_entities(f"{plain}, string(mask), NULL"))
+        .groupBy("run", "counter", "id", "detail")
+        .agg(F.bit_or("mask").alias("mask"), F.expr(f"if(counter = {plain}, count(*), 1) AS times"))
+    )
+    total = F.expr(f"sum(cnt) FILTER (WHERE counter = {plain})").alias(INTERACTIONS_COUNTER)
+    return (
+        _counts_per_window(entities, "counter", weight="times")
+        .groupBy(windows.start(number), windows.end(number))
+        .agg(total, *entity_counts(F.col("cnt")))
+    )
 
 
 def window_leaders(

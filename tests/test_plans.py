@@ -48,6 +48,13 @@ def test_the_centrality_ranking_takes_one_scan_and_no_join_or_full_sort(spark, a
     assert "Join" not in plan and "rangepartitioning" not in plan
 
 
+@pytest.mark.parametrize("name", ["action_funnel", "node_sizes", "seller_scorecard", "window_kpis"])
+def test_events_are_read_once(spark, awkward, name):
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", physical(all_jobs()[name](spark, awkward)))
+    assert sum("event_time" in columns for columns in scans) == 1
+    assert len(scans) == 1 + (name == "action_funnel")
+
+
 @pytest.mark.parametrize("job", [activity.window_top_centrality, dashboards.load_latest_state])
 def test_rankings_within_groups_are_cut_short_before_the_shuffle(spark, awkward, job):
     assert re.search(r"WindowGroupLimit .* Partial", physical(job(spark, awkward)))
