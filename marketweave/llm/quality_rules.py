@@ -84,11 +84,27 @@ class QualityRules:
     max_repeat_percent: int = 50
 
 
+def _lines(text: Column) -> Column:
+    """Each line's ``text`` and ``words``. Finding words is the dearest step, so it is done once."""
+
+    def described(line: Column) -> Column:
+        words = F.regexp_extract_all(line, F.lit(WORD), 0)
+        return F.struct(line.alias("text"), words.alias("words"))
+
+    return F.transform(F.split(text, "\n"), described)
+
+
+def _repeats(values: Column) -> Column:
+    """How many elements of an array equal an earlier one."""
+    return F.size(values) - F.size(F.array_distinct(values))
+
+
 def _repeat_words(words: Column) -> Column:
-    """How many words lie in a window that occurs twice or more; sorting brings those together."""
+    """How many words lie in a window that occurs twice or more.
+
+    Sorting brings such windows together. Most texts have none, which a hash set shows sooner.
+    """
     starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
-    hashes = F.transform(starts, lambda i: F.xxhash64(F.slice(words, i + 1, REPEAT_WINDOW)))
-    windows = F.sort_array(F.arrays_zip(hashes, starts).cast("array<struct<hash:long,start:int>>"))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, i: Column) -> Column:
@@ -101,47 +117,46 @@ def _repeat_words(words: Column) -> Column:
         gaps = F.transform(found, lambda start, i: start - F.get(found, i - 1))
         return total(F.transform(gaps, lambda gap: F.least(gap, F.lit(REPEAT_WINDOW))))
 
-    count = let(let(windows, repeated_starts), covered)
-    return F.when(F.size(words) >= REPEAT_WINDOW, count).otherwise(0)
+    def counted(hashes: Column) -> Column:
+        windows = F.arrays_zip(hashes, starts).cast("array<struct<hash:long,start:int>>")
+        count = let(let(F.sort_array(windows), repeated_starts), covered)
+        return F.when(_repeats(hashes) > 0, count).otherwise(0)
+
+    hashed = F.transform(starts, lambda i: F.xxhash64(F.slice(words, i + 1, REPEAT_WINDOW)))
+    return F.when(F.size(words) >= REPEAT_WINDOW, let(hashed, counted)).otherwise(0)
 
 
-def _measures(text: Column) -> Column:
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    dup_lines = let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found)))
+def _measures(text: Column, lines: Column) -> Column:
+    worded = F.filter(lines, lambda line: F.size(line["words"]) > 0)["text"]
     return let(
-        F.regexp_extract_all(text, F.lit(WORD), 0),
+        F.flatten(lines["words"]),
         lambda words: F.struct(
             F.size(words).cast("long").alias("n_words"),
-            F.length(F.concat_ws("", words)).cast("long").alias("word_chars"),
+            F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
             _count(text, SYMBOL).cast("long").alias("n_symbols"),
-            dup_lines.cast("long").alias("n_dup_lines"),
+            let(worded, _repeats).cast("long").alias("n_dup_lines"),
             _repeat_words(words).alias("n_repeat_words"),
         ),
     )
 
 
-def _cleaning(text: Column, rules: Mapping[str, LineRule]) -> Column:
+def _cleaning(lines: Column, rules: Mapping[str, LineRule]) -> Column:
     """A struct of the ``text`` without its failing lines, and their ``faults``, one each."""
 
     def fault(line: Column) -> Column:
-        def first_broken(words: Column) -> Column:
-            broken = F.when(words == 0, F.lit(None).cast("string"))
-            for name, fails in rules.items():
-                broken = broken.when(fails(line, words), name)
-            return broken
-
-        return let(_count(line, WORD), first_broken)
-
-    def cleaned(lines: Column) -> Column:
-        return let(
-            F.transform(lines, fault),
-            lambda faults: F.struct(
-                F.array_join(F.filter(lines, lambda _, i: faults[i].isNull()), "\n").alias("text"),
-                F.array_compact(faults).alias("faults"),
-            ),
+        words = F.size(line["words"])
+        broken = F.when(words == 0, F.lit(None).cast("string"))
+        for name, fails in rules.items():
+            broken = broken.when(fails(line["text"], words), name)
+        return broken
+
+    def cleaned(faults: Column) -> Column:
+        sound = F.filter(lines["text"], lambda _, i: faults[i].isNull())
+        return F.struct(
+            F.array_join(sound, "\n").alias("text"), F.array_compact(faults).alias("faults")
         )
 
-    return let(F.split(text, "\n"), cleaned)
+    return let(F.transform(lines, fault), cleaned)
 
 
 def verdict(text: Column, rules: QualityRules = QualityRules()) -> Column:
@@ -164,8 +179,11 @@ def verdict(text: Column, rules: QualityRules = QualityRules()) -> Column:
             cleaning["text"].alias("clean_text"),
         )
 
-    cleaning = _cleaning(whole, rules.line_rules)
-    return F.zip_with(F.array(_measures(whole)), F.array(cleaning), decide)[0]
+    def judged(lines: Column) -> Column:
+        measures, cleaning = _measures(whole, lines), _cleaning(lines, rules.line_rules)
+        return F.zip_with(F.array(measures), F.array(cleaning), decide)[0]
+
+    return let(_lines(whole), judged)
 
 
 def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
