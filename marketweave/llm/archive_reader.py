@@ -87,6 +87,15 @@ def _lines(blocks: Iterable[bytes]) -> Iterator[bytes]:
     yield rest
 
 
+def _location(line: bytes) -> tuple[str, int, int]:
+    """The file name, offset and length in a line of an index."""
+    try:
+        entry = json.loads(line.split(b" ", 2)[-1])
+        return basename(entry["filename"]), int(entry["offset"]), int(entry["length"])
+    except (KeyError, TypeError, ValueError) as error:
+        raise ValueError(f"an index line does not locate its record: {line[:200]!r}") from error
+
+
 def _indexed_records(file: pa.NativeFile) -> Iterator[tuple[int, int]]:
     """The offset in the package and the length of every record that its indexes list."""
     found = members(file)
@@ -101,9 +110,8 @@ def _indexed_records(file: pa.NativeFile) -> Iterator[tuple[int, int]]:
     for line in chain.from_iterable(_lines(_unzipped(content(file, own))) for own in indexes):
         if not line.strip() or line.startswith(b"!"):
             continue
-        entry = json.loads(line.split(b" ", 2)[-1])
-        name, offset, length = entry["filename"], int(entry["offset"]), int(entry["length"])
-        start, size = stored.get(basename(name), (0, 0))
+        name, offset, length = _location(line)
+        start, size = stored.get(name, (0, 0))
         if not 0 <= offset < offset + length <= size:
             raise ValueError(f"no stored member {name} has {length} bytes at {offset}")
         yield start + offset, length

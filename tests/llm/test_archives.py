@@ -106,3 +106,12 @@ def test_damage_is_reported(spark, tmp_path):
     file = pa.BufferReader(path.read_bytes())
     with pytest.raises(ValueError, match="checksum"):
         list(content(file, members(file)[-1]._replace(crc32=1)))
+
+
+@pytest.mark.parametrize("entry", ['{"filename": "a.warc"}', '{"filename": null}', "[]", "{"])
+def test_an_index_line_without_a_location_is_reported(spark, tmp_path, entry):
+    # The index lines are made up, and incomplete on purpose.
+    with zipfile.ZipFile(tmp_path / "vague.wacz", "w") as package:
+        package.writestr("indexes/index.cdxj", f"org,example)/ 20200101000000 {entry}\n")
+    with pytest.raises(Exception, match="vague.wacz: an index line does not locate"):
+        read_packages(find_packages(spark, str(tmp_path)))
