@@ -1,3 +1,4 @@
+-- All qualifying pairs. The job may miss a few that share only popular products.
 WITH basket AS (SELECT *, count(*) OVER (PARTITION BY user_id) AS n FROM touches)
 SELECT a.user_id AS user_a, b.user_id AS user_b, count(*) AS common_products,
     count(*) / (a.n + b.n - count(*)) AS jaccard
