@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by inner product, with forests of random-projection trees.
 
-The vectors are dealt by id into shards of bounded size, so a popular vector or a dense region
-cannot overload one. Every block of queries visits every shard, whose forest proposes candidates
-that are scored exactly. Each shard hands on only its best ``k`` per query.
+A first tree cuts the vectors into ``regions``, and sends each query to those near it. A region's
+vectors are dealt by id into shards of bounded size, and its queries into blocks, so a popular
+vector cannot overload a task. A shard's forest proposes candidates that are scored exactly, and
+hands on only its best ``k`` per query.
 """
 
 from math import ceil
@@ -13,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketweave.llm.projection_forest import ForestSettings, InnerProductIndex
+from marketweave.llm.regions import routed
+from marketweave.llm.tasks import matrix_of
 from marketweave.operators.ranking import top_per_group
 from marketweave.storage.scratch import measured, written
 
@@ -39,17 +42,21 @@ def _usable(vectors: DataFrame) -> tuple[DataFrame, dict[str, int]]:
     return measured(kept, written, rows=F.count("*"), values=values)
 
 
-def _dealt(parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
+def _dealt(parts: str) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), parts)
 
 
-def _each(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+def _each(parts: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
 
 
-def _matrix(rows: pa.Table) -> np.ndarray:
-    values = rows["embedding"].combine_chunks().flatten().to_numpy()
-    return values.astype(np.float64).reshape(len(rows), -1)
+def _division(placed: DataFrame, visits: DataFrame, shard_values: int, cores: int) -> DataFrame:
+    """For each visited region, its numbers of ``shards`` and of ``blocks``, given cores a shard."""
+    parts = F.ceil(F.sum("dimensions") / shard_values)
+    worthwhile = F.least(F.lit(cores), F.floor(F.count("*") / _MIN_BLOCK_QUERIES))
+    shards = placed.groupBy("region").agg(parts.alias("shards"))
+    blocks = visits.groupBy("region").agg(F.greatest(parts, worthwhile).alias("blocks"))
+    return written(shards.join(blocks, "region"))
 
 
 def nearest_neighbours(
@@ -71,29 +78,32 @@ def nearest_neighbours(
     """
     (indexed, size), (asking, demand) = _usable(vectors), _usable(queries)
     shards = max(ceil(size["values"] / shard_values), 1)
-    idle_cores = vectors.sparkSession.sparkContext.defaultParallelism // shards
-    blocks = max(
-        ceil(demand["values"] / shard_values),
-        min(idle_cores, demand["rows"] // _MIN_BLOCK_QUERIES),
-        1,
-    )
+    placed, visits = routed(indexed, asking, k, shards, settings)
+    cores = vectors.sparkSession.sparkContext.defaultParallelism // shards
+    division = F.broadcast(_division(placed, visits, shard_values, cores))
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         if not len(shard) or not len(block):
             return _FOUND_SCHEMA.empty_table()
-        index = InnerProductIndex(shard["vec_id"].to_numpy(), _matrix(shard), k, settings)
+        # In order, so that a task that is run again tunes its search on the same queries.
+        block = block.sort_by("vec_id")
+        points, asked = (matrix_of(own["embedding"].combine_chunks()) for own in (shard, block))
+        index = InnerProductIndex(shard["vec_id"].to_numpy(), points, k, settings, asked)
         query_ids = block["vec_id"].to_numpy()
-        ids, scores = zip(*map(index.search, query_ids, _matrix(block)))
+        ids, scores = zip(*map(index.search, query_ids, asked))
         askers = np.repeat(query_ids, [len(own) for own in ids])
         return pa.table([askers, np.concatenate(ids), np.concatenate(scores)], _FOUND_SCHEMA)
 
-    keys = "dimensions", "shard", "block"
+    keys = "dimensions", "region", "shard", "block"
+    once_per_block = {"shard": _dealt("shards"), "block": _each("blocks")}
+    once_per_shard = {"shard": _each("shards"), "block": _dealt("blocks")}
+    held, asking = (
+        rows.join(division, "region").withColumns(places).select(*keys, "vec_id", "embedding")
+        for rows, places in ((placed, once_per_block), (visits, once_per_shard))
+    )
     found = (
-        indexed.withColumns({"shard": _dealt(shards), "block": _each(blocks)})
-        .groupBy(*keys)
-        .cogroup(
-            asking.withColumns({"shard": _each(shards), "block": _dealt(blocks)}).groupBy(*keys)
-        )
+        held.groupBy(*keys)
+        .cogroup(asking.groupBy(*keys))
         .applyInArrow(search, "query_id long, vec_id long, score double")
     )
     best = top_per_group(found, ["query_id"], k, [F.desc("score"), "vec_id"])

@@ -1,7 +1,7 @@
 """A forest of random-projection trees over one shard of vectors, for inner-product search."""
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice
 from math import ceil, log2
@@ -14,12 +14,14 @@ class ForestSettings:
     """The shape of a forest, and the share of true neighbours that its searches should find.
 
     How many leaves that takes depends on the data, so each forest measures it against brute force,
-    on at most ``trial_queries`` of its own vectors.
+    on at most ``trial_queries`` queries. As many measure which regions of a large table a query
+    must visit to come by ``region_recall`` of its neighbours. The two shares multiply.
     """
 
     trees: int = 32
     leaf_size: int = 128
     recall: float = 0.96
+    region_recall: float = 0.99
     trial_queries: int = 100
     seed: int = 0
 
@@ -34,26 +36,34 @@ class ProjectionForest:
         self._depth = max(ceil(log2(len(points) / leaf_size)), 0)
         directions = random.standard_normal((trees, self._depth, points.shape[1]), np.float32)
         self._directions = directions / np.linalg.norm(directions, axis=2, keepdims=True)
-        self._cuts, self._leaves = zip(*(_grown(own @ points.T) for own in self._directions))
+        self._cuts, self._leaves = zip(*(grown_tree(own @ points.T) for own in self._directions))
 
     def leaves(self, query: np.ndarray) -> Iterator[np.ndarray]:
-        """The points of every leaf of every tree, the most promising leaves first.
-
-        All trees share one priority queue. A branch that the query does not fall into waits there
-        under the summed squares of the query's distances to the cuts that it lies beyond.
-        """
-        heights, first_leaf = (self._directions @ query).tolist(), 1 << self._depth
-        queue = [(0.0, tree, 1) for tree in range(len(heights))]
-        while queue:
-            distance, tree, node = heapq.heappop(queue)
-            while node < first_leaf:
-                margin = heights[tree][node.bit_length() - 1] - self._cuts[tree][node]
-                node = 2 * node + (margin > 0)
-                heapq.heappush(queue, (distance + margin * margin, tree, node ^ 1))
-            yield self._leaves[tree][node - first_leaf]
-
-
-def _grown(heights: np.ndarray) -> tuple[list[float], list[np.ndarray]]:
+        """The points of every leaf of every tree, the most promising leaves first."""
+        heights = (self._directions @ query).tolist()
+        return (self._leaves[tree][leaf] for _, tree, leaf in nearest_leaves(heights, self._cuts))
+
+
+def nearest_leaves(
+    heights: Sequence[Sequence[float]], cuts: Sequence[Sequence[float]]
+) -> Iterator[tuple[float, int, int]]:
+    """The distance, tree and number of every leaf, nearest first, from ``heights[tree][level]``.
+
+    All trees share one priority queue. A branch that the query does not fall into waits there
+    under the summed squares of the query's distances to the cuts that it lies beyond.
+    """
+    first_leaf = len(cuts[0])
+    queue = [(0.0, tree, 1) for tree in range(len(heights))]
+    while queue:
+        distance, tree, node = heapq.heappop(queue)
+        while node < first_leaf:
+            margin = heights[tree][node.bit_length() - 1] - cuts[tree][node]
+            node = 2 * node + 1 if margin > 0 else 2 * node
+            heapq.heappush(queue, (distance + margin * margin, tree, node ^ 1))
+        yield distance, tree, node - first_leaf
+
+
+def grown_tree(heights: np.ndarray) -> tuple[list[float], list[np.ndarray]]:
     """One tree's cuts by node and its leaves, from ``heights[level, point]``."""
     cuts, cells = [0.0], [np.arange(heights.shape[1])]
     for level in heights:
@@ -71,10 +81,18 @@ class InnerProductIndex:
     """The ``k`` largest inner products with vectors that are finite, non-zero and uniquely named.
 
     Equal vectors are one point of the forest. Every point gets one more coordinate that brings it
-    to unit length, so that the largest inner product is also the smallest distance.
+    to unit length, so that the largest inner product is also the smallest distance. The search is
+    tuned to the ``queries`` to come or, without those, to queries like the vectors themselves.
     """
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int, settings: ForestSettings):
+    def __init__(
+        self,
+        ids: np.ndarray,
+        vectors: np.ndarray,
+        k: int,
+        settings: ForestSettings,
+        queries: np.ndarray | None = None,
+    ):
         rows = np.ascontiguousarray(vectors).view(f"V{vectors[0].nbytes}").ravel()
         _, self._rows, point, copies = np.unique(
             rows, return_index=True, return_inverse=True, return_counts=True
@@ -90,7 +108,8 @@ class InnerProductIndex:
         random = np.random.default_rng(settings.seed)
         self._forest = ProjectionForest(self._points, settings.trees, settings.leaf_size, random)
 
-        trials = vectors[random.permutation(self._rows)[: settings.trial_queries]]
+        expected = vectors[self._rows] if queries is None else queries
+        trials = expected[random.permutation(len(expected))[: settings.trial_queries]]
         needed = np.concatenate([self._leaves_needed(_lifted(trial)) for trial in trials])
         self.leaf_budget = max(settings.trees, ceil(np.quantile(needed, settings.recall)))
 

@@ -58,6 +58,11 @@ def owners_of(offsets: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
 
 
+def matrix_of(rows: pa.ListArray) -> np.ndarray:
+    """An Arrow column of equally long arrays, one at least, as a matrix of doubles."""
+    return rows.flatten().to_numpy().astype(np.float64).reshape(len(rows), -1)
+
+
 def list_column(rows: Sequence[np.ndarray], dtype: type) -> pa.ListArray:
     """An Arrow column with one array in each row."""
     values = np.concatenate(rows).astype(dtype, copy=False) if rows else np.empty(0, dtype)

@@ -6,6 +6,7 @@ import pytest
 from marketweave.llm.jobs import similar_embeddings
 from marketweave.llm.neighbours import nearest_neighbours
 from marketweave.llm.projection_forest import ForestSettings, InnerProductIndex
+from marketweave.llm.regions import routed
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import frame, sample_rows, stored
 
@@ -58,6 +59,34 @@ def test_clustered_vectors_are_searched_in_a_small_part():
     assert index.search(0, vectors[0])[0].max() < 50
 
 
+def clustered(clusters: int) -> list[tuple]:
+    rng = np.random.default_rng(7)
+    centres = rng.normal(size=(clusters, 32))
+    vectors = (centres / np.linalg.norm(centres, axis=1, keepdims=True)).repeat(30, axis=0)
+    vectors += rng.normal(0, 0.02, vectors.shape)
+    return list(enumerate(vectors.astype(np.float32).tolist()))
+
+
+def test_clustered_queries_visit_few_of_many_regions(spark):
+    rows = clustered(400)
+    table = frame(spark, rows, "embeddings").selectExpr("vec_id", "embedding", "32 AS dimensions")
+    queries = table.where("vec_id % 20 = 0")
+    placed, visits = routed(table, queries, 20, 64, ForestSettings())
+    sizes = [size for _, size in rows_of(placed.groupBy("region").count())]
+    assert sum(sizes) == len(rows) and len(sizes) == 64 and max(sizes) < 3 * len(rows) / 64
+    assert visits.count() < 6 * queries.count()
+    assert_recall(rows_of(nearest_neighbours(table, queries, 20, shard_values=6_000)), rows)
+
+
+def test_tiny_regions_and_other_lengths_leave_no_query_short(spark):
+    rng = np.random.default_rng(8)
+    usual = list(enumerate(rng.integers(1, 9, (15, 4)).tolist()))
+    longer = list(enumerate(rng.integers(1, 9, (5, 6)).tolist(), 20))
+    table = frame(spark, [*usual, *longer], "embeddings")
+    found = nearest_neighbours(table, table.where("vec_id % 20 = 0"), 20, shard_values=4)
+    assert_rows(found, [*brute_force(usual), *brute_force(longer)])
+
+
 def test_odd_rows_and_ties(spark, tmp_path):
     rows = [
         *[(0, [1, 0]), (0, [1, 0]), (3, [1, 5]), (2, [1, -5]), (1, [-2, 0]), (-20, [0, 1])],
