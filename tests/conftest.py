@@ -13,10 +13,13 @@ from tests.builders import write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    """A local session in a zone 5:45 off UTC, which exposes any use of local hours or dates."""
+    """A local session in a zone 5:45 off UTC, which exposes any use of local hours or dates.
+
+    A task that fails is tried once more, as it would be on a cluster.
+    """
     session = (
         session_builder("marketweave-tests")
-        .master("local[*]")
+        .master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
