@@ -73,10 +73,12 @@ def _unzipped(blocks: Iterator[bytes]) -> Iterator[bytes]:
     inflater = zlib.decompressobj(16 + zlib.MAX_WBITS)
     for block in chain([first], blocks):
         while block:
-            yield inflater.decompress(block)
-            block = inflater.unused_data
             if inflater.eof:
                 inflater = zlib.decompressobj(16 + zlib.MAX_WBITS)
+            yield inflater.decompress(block)
+            block = inflater.unused_data
+    if not inflater.eof:
+        raise ValueError("a gzipped index is cut short")
 
 
 def _lines(blocks: Iterable[bytes]) -> Iterator[bytes]:

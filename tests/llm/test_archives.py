@@ -45,10 +45,8 @@ def foreign_package(path: Path, warc_method: int = zipfile.ZIP_STORED) -> None:
         for name, pack in (("é.warc.gz", gzip.compress), ("plain.warc", bytes)):
             data = b""
             for body in (f"{name} one".encode(), f"{name} two".encode()):
-                head = b"WARC/1.0\r\nwarc-type:\r\n resource\r\nContent-Length: %d\r\n\r\n" % len(
-                    body
-                )
-                record = pack(head + body + b"\r\n\r\n")
+                head = b"WARC/1.0\r\nwarc-type:\r\n resource\r\nContent-Length: %d\r\n\r\n"
+                record = pack(head % len(body) + body + b"\r\n\r\n")
                 entry = {"filename": name, "offset": str(len(data)), "length": str(len(record))}
                 lines.append(f"org,example)/ 2020 {json.dumps(entry)}\n".encode())
                 data += record
@@ -108,6 +106,15 @@ def test_damage_is_reported(spark, tmp_path):
         list(content(file, members(file)[-1]._replace(crc32=1)))
 
 
+def test_an_index_that_breaks_off_between_two_lines_is_reported(spark, tmp_path):
+    # The index is cut on purpose, just after the header of its second gzip member.
+    index = gzip.compress(b"!meta 0 {}\n") + gzip.compress(b"the lines that are lost\n")[:10]
+    with zipfile.ZipFile(tmp_path / "cut.wacz", "w") as package:
+        package.writestr("indexes/index.cdx.gz", index)
+    with pytest.raises(Exception, match="cut.wacz: a gzipped index is cut short"):
+        read_packages(find_packages(spark, str(tmp_path)))
+
+
 @pytest.mark.parametrize("entry", ['{"filename": "a.warc"}', '{"filename": null}', "[]", "{"])
 def test_an_index_line_without_a_location_is_reported(spark, tmp_path, entry):
     # The index lines are made up, and incomplete on purpose.
