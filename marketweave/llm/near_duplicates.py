@@ -1,8 +1,8 @@
 """Near-duplicate detection by circulant MinHash, banding and exact Jaccard verification.
 
-Texts are never shuffled to find duplicates. A first pass turns each into a small sketch, and equal
-shingle sets collapse into one node, so exact copies cost nothing further. A second pass makes the
-full sets of only those nodes that share a band, and ``buckets`` verifies and connects them.
+A first pass turns each text into a small sketch where it is read, and equal shingle sets collapse
+into one node, so exact copies cost nothing further. A second pass moves the texts of only those
+nodes that share a band and makes their full sets, which ``buckets`` verifies and connects.
 """
 
 from collections.abc import Iterator
