@@ -107,7 +107,6 @@ def pack_documents(
     in the order of their random draw, and no rows give no pieces.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    narrow = WordTokenizer(definition).id_type
     texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
     (size,) = texts.agg(F.sum(F.octet_length("text").cast("long") + ROW_BYTES)).first()
     groups = ceil((size or 1) / group_bytes)
@@ -115,6 +114,7 @@ def pack_documents(
     def pack(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
         ordered = group.sort_by([("length", "descending"), ("draw", "ascending")])
         bins, offsets = first_fit(ordered["length"].to_numpy().tolist(), sequence_length)
+        narrow = f"<u{len(ordered['ids'][0].as_py()) // ordered['length'][0].as_py()}"
         ids = [np.frombuffer(own, narrow).astype(ID_TYPE) for own in ordered["ids"].to_pylist()]
         return pa.table(
             {

@@ -55,9 +55,8 @@ def test_remembered_words_give_the_ids_of_whole_texts(name, monkeypatch):
     monkeypatch.setattr(word_tokenizer, "CACHE_BYTES", 50_000)
     rng, path = random.Random(2), vocabulary_path(name)
     parts = [*"aZ7  \n\t.,!'<=é😀Σİ中̸́  \x85\x00\x1c", "'s", "<|endoftext|>", "word"]
-    remembering, plain = word_tokenizer.WordTokenizer(Path(path).read_text()), Tokenizer.from_file(
-        path
-    )
+    remembering = word_tokenizer.WordTokenizer(Path(path).read_text())
+    plain = Tokenizer.from_file(path)
     for _ in range(10):
         texts = ["".join(rng.choices(parts, k=rng.randrange(20))) for _ in range(400)]
         texts.append(f"with\x01 the separator\x01{rng.random()}")
