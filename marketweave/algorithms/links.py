@@ -3,6 +3,7 @@
 from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import cached_property
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,7 +17,7 @@ from marketweave.session import (
     partitions_for,
     side_session,
 )
-from marketweave.storage.scratch import checkpointed, measured
+from marketweave.storage.scratch import checkpointed, measured, written
 
 ITERATION_SETTINGS = REPEATED_PLAN_SETTINGS | {
     # Adaptive execution would merge partitions anew at each step, which costs a second shuffle.
@@ -63,14 +64,22 @@ class LinkGraph:
         self.shards = {hub["id"]: ceil(4 * hub["links"] / hub_links) for hub in hubs}
         self._shard_count = looked_up(F.col("sender"), self.shards, default=1)
         self._keys = ["sender", "shard"] if self.shards else ["sender"]
+        self._partitions = partitions
+        self.links = pairs.where("a != b").select(number("a").alias("a"), number("b").alias("b"))
 
-        to_others = ends.where("name != other").select(
-            number("name").alias("sender"), number("other").alias("id"), F.lit(False).alias("own")
-        )
+    @cached_property
+    def arcs(self) -> DataFrame:
+        """Rows ``(sender, id, own)``: each link both ways, and each vertex's arc to itself."""
+        to_others = self.links.selectExpr("stack(2, a, b, b, a) AS (sender, id)", "false AS own")
         arcs = to_others.unionByName(self.vertices.selectExpr("id AS sender", "id", "true AS own"))
         # A checkpoint keeps the partitioning, so a lost cached partition is simply read again.
-        placed = self._in_shards(arcs, "id").repartition(partitions, *self._keys)
-        self.arcs = checkpointed(placed.sortWithinPartitions("sender")).persist()
+        placed = self._in_shards(arcs, "id").repartition(self._partitions, *self._keys)
+        return checkpointed(placed.sortWithinPartitions("sender")).persist()
+
+    def close(self) -> None:
+        """Free the cached arcs, if they were ever needed."""
+        if "arcs" in vars(self):
+            self.arcs.unpersist()
 
     def vertex(self, name: str) -> DataFrame:
         """One row with the ``id`` of the vertex of this name."""
@@ -139,7 +148,7 @@ def open_graph(pairs: DataFrame, hub_links: int | None = None) -> Iterator[LinkG
     ``hub_links`` overrides the number of links above which a vertex is cut into shards.
     """
     spark = pairs.sparkSession
-    pairs, size = measured(pairs, rows=F.count("*"), links=F.expr("count_if(a != b)"))
+    pairs, size = measured(pairs, written, rows=F.count("*"), links=F.expr("count_if(a != b)"))
     partitions = partitions_for(spark, 2 * size["rows"])
     hub_links = hub_links or max(MIN_ROWS_PER_TASK, size["links"] // partitions)
     own = side_session(
@@ -149,4 +158,4 @@ def open_graph(pairs: DataFrame, hub_links: int | None = None) -> Iterator[LinkG
     try:
         yield graph
     finally:
-        graph.arcs.unpersist()
+        graph.close()

@@ -4,12 +4,21 @@ Every vertex starts with a random vector, which is averaged over neighbours agai
 Vertices whose random walks go to the same places end up close, without any walk being generated.
 """
 
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from marketweave.algorithms.blocks import Block, LinkMatrix, Visit
 from marketweave.algorithms.links import LinkGraph
 from marketweave.storage.scratch import checkpointed
 
+# Axes do not affect each other. Where a step would pass more values than this along the links, a few
+# axes at a time go through all steps, and their shuffle files are freed before the next ones start.
+VALUES_PER_STEP = 20_000_000
+_LEAST_AXES = 4
+
 
 def embeddings(graph: LinkGraph, dimensions: int = 32, steps: int = 8, seed: int = 0) -> DataFrame:
     """Each vertex's ``embedding``, of length 1 so that a dot product is a cosine similarity.
@@ -21,21 +30,42 @@ def embeddings(graph: LinkGraph, dimensions: int = 32, steps: int = 8, seed: int
     if steps < 2:
         raise ValueError("at least two steps are needed")
     axes = [f"x{axis}" for axis in range(dimensions)]
-    means = [F.expr(f"sum({x}) / count(*) AS {x}") for x in axes]
-
-    # Dividing by the links keeps a hub, which every walk meets, from colouring all vectors alike.
-    noise = [f"xxhash64({seed}, id, '{x}') / 1e19 / greatest(links, 1) AS {x}" for x in axes]
-    vectors = graph.vertices.selectExpr("id", *noise)
-    for _ in range(steps):
-        before, vectors = vectors, checkpointed(graph.scatter(vectors).groupBy("id").agg(*means))
-
-    unlinked = graph.vertices.where("links = 0").selectExpr("id", *noise)
-    length = f"sqrt({' + '.join(f'{x} * {x}' for x in axes)}) AS length"
-    return graph.by_name(
-        vectors.union(before)
-        .union(unlinked)
-        .groupBy("id")
-        .agg(*means)
-        .selectExpr("id", length, f"array({', '.join(axes)}) AS vector")
-        .selectExpr("id", "transform(vector, x -> float(x / length)) AS embedding")
-    )
+    matrix = LinkMatrix(graph)
+    at_once = max(_LEAST_AXES, VALUES_PER_STEP // max(1, graph.link_count))
+    finished = [matrix.load(graph.vertices.select("id"))]
+    for first in range(0, dimensions, at_once):
+        moving = axes[first : first + at_once]
+        # Dividing by the links keeps a hub, which every walk meets, from colouring all alike.
+        noise = [f"xxhash64({seed}, id, '{x}') / 1e19 / greatest(links, 1) AS {x}" for x in moving]
+        parcels = matrix.load(graph.vertices.selectExpr("id", "links", *noise))
+        for step in range(steps + 1):
+            parcels = matrix.step(parcels, _averaging(moving, step, steps))
+        finished.append(checkpointed(parcels))
+
+    def unit_vectors(block: Block) -> Block:
+        length = np.sqrt(sum(block[x] * block[x] for x in axes))
+        values = np.stack([(block[x] / length).astype(np.float32) for x in axes], axis=1).ravel()
+        starts = np.arange(0, len(values) + 1, dimensions, dtype=np.int32)
+        return {"id": block["id"], "embedding": pa.ListArray.from_arrays(starts, values)}
+
+    parcels = reduce(DataFrame.union, finished)
+    return graph.by_name(matrix.unload(parcels, unit_vectors, "id bigint, embedding array<float>"))
+
+
+def _averaging(axes: list[str], step: int, steps: int) -> Visit:
+    """One step for some axes. Step 0 sends the random values, and the last two are kept."""
+
+    def visit(block: Block) -> tuple[Block, list[np.ndarray]]:
+        links = block["links"]
+        if step == 0:
+            unlinked = [block[x][links == 0] for x in axes]
+            return {"links": links, "unlinked": unlinked}, [block[x] for x in axes]
+        means = [block["inflow"](lane) / np.maximum(links, 1) for lane in range(len(axes))]
+        if step < steps:
+            before = means if step == steps - 1 else None
+            return {"links": links, "unlinked": block["unlinked"], "before": before}, means
+        vectors = (np.array(means) + block["before"]) / 2
+        vectors[:, links == 0] = block["unlinked"]
+        return dict(zip(axes, vectors)), []
+
+    return visit
