@@ -6,13 +6,14 @@ blocks of vertices agree once on an order, and then exchange bare arrays of numb
 The links between two blocks are a *tile*. Each link is filed under its *anchor*, the end with more
 links in the tile, and each anchor has one place in the tile's arrays, its *port*. One way the port
 carries the anchor's value, the other way the sum of its neighbours' values. So a hub costs one
-number per block, and no task sees all of its links.
+number per block, and no task sees all of its links. Labels cannot be summed, so they are tallied:
+there a hub costs one count per block and distinct label among its neighbours.
 
 The tasks' functions are nested so that executors need not have this package.
 """
 
 import pickle
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
 import numpy as np
@@ -28,7 +29,7 @@ from marketweave.storage.scratch import checkpointed
 Block = dict[str, Any]
 
 # Given a block: what it keeps, and the *lanes* that it sends, each with a number per vertex.
-Visit = Callable[[Block], tuple[Block, Iterable[np.ndarray]]]
+Visit = Callable[[Block], tuple[Block, Sequence[np.ndarray]]]
 
 _PARCELS = "block bigint, origin bigint, data binary, notes map<string, double>"
 
@@ -70,13 +71,48 @@ class LinkMatrix:
             .withColumn("notes", F.lit(None).cast("map<string, double>"))
         )
 
-    def step(self, parcels: DataFrame, visit: Visit) -> DataFrame:
+    def step(self, parcels: DataFrame, visit: Visit, tally: bool = False) -> DataFrame:
         """The parcels after each block has been visited once.
 
         A block finds what it kept and, as ``inflow(lane)``, each vertex's sum of what its
         neighbours sent. Plain floats that it keeps also appear in the column ``notes``.
+
+        With ``tally`` the first lane holds labels, 0 for none, and the others facts about the
+        label, all whole and not negative. The next visit finds them in ``tallies()``: per sending
+        block, arrays of a vertex's position, a number of its neighbours, and their lanes.
         """
 
+        # Whole numbers compress best when their bytes are grouped by significance.
+        def squeezed(values: np.ndarray) -> tuple:
+            narrow = values.astype(np.min_scalar_type(values.max()))
+            planes = narrow.view(np.uint8).reshape(len(narrow), -1).T.tobytes()
+            return pa.compress(planes, "zstd", asbytes=True), len(planes), narrow.dtype
+
+        def restored(data: bytes, size: int, kind: np.dtype) -> np.ndarray:
+            planes = np.frombuffer(pa.decompress(data, size, "zstd"), np.uint8)
+            return planes.reshape(kind.itemsize, -1).T.flatten().view(kind)
+
+        def summed(lanes: Sequence[np.ndarray], sides: dict) -> dict:
+            sent = {}
+            for lane, values in enumerate(lanes):
+                for other, (slots, ports, count) in sides.items() if values.any() else ():
+                    totals = np.bincount(ports, values.take(slots), count)
+                    used = totals != 0
+                    sent.setdefault(other, {})[lane] = np.packbits(used), totals.compress(used)
+            return sent
+
+        def tallied(lanes: Sequence[np.ndarray], sides: dict) -> dict:
+            _, bearers, codes = np.unique(lanes[0], return_index=True, return_inverse=True)
+            sent, labelled = {}, lanes[0] != 0
+            for other, (slots, ports, count) in sides.items():
+                if len(at := np.flatnonzero(labelled.take(slots))):
+                    keys = ports[at].astype(np.int64) * len(bearers) + codes[slots[at]]
+                    keys, times = np.unique(keys, return_counts=True)
+                    port, code = np.divmod(keys, len(bearers))
+                    facts = [lane[bearers[code]] for lane in lanes]
+                    sent[other] = [*map(squeezed, [np.bincount(port, None, count), times, *facts])]
+            return sent
+
         def visited(key: tuple, tiles: pa.Table, parcels: pa.Table) -> pa.Table:
             def opened(rows: pa.Table, by: str, column: str) -> list[tuple]:
                 contents = [pickle.loads(data.as_buffer()) for data in rows[column]]
@@ -104,14 +140,20 @@ class LinkMatrix:
                         total += np.bincount(slots, taken, size)
                 return total
 
-            kept, lanes = visit(held | {"inflow": inflow})
-            sent = {}
-            for lane, values in enumerate(lanes):
-                for other, (slots, ports, count) in sides.items() if values.any() else ():
-                    totals = np.bincount(ports, values.take(slots), count)
-                    used = totals != 0
-                    sent.setdefault(other, {})[lane] = np.packbits(used), totals.compress(used)
-
+            def tallies() -> Iterator[list[np.ndarray]]:
+                for origin, parts in received.items():
+                    entries, *columns = (restored(*part) for part in parts)
+                    slots, ports, _ = sides[origin]
+                    ports = ports ^ 1 if origin == home else ports
+                    at = np.flatnonzero(entries.take(ports))
+                    each = entries[ports[at]].astype(np.int64)
+                    shift = entries.cumsum(dtype=np.int64)[ports[at]] - each.cumsum()
+                    taken = np.arange(each.sum()) + shift.repeat(each)
+                    found = [slots[at].repeat(each), *(column[taken] for column in columns)]
+                    yield [column.astype(np.int64) for column in found]
+
+            kept, lanes = visit(held | {"inflow": inflow, "tallies": tallies})
+            sent = (tallied if tally else summed)(lanes, sides)
             notes = [(name, value) for name, value in kept.items() if isinstance(value, float)]
             others = list(sent)
             data = [pickle.dumps(kept), *(pickle.dumps(sent.pop(other)) for other in others)]
@@ -138,6 +180,17 @@ class LinkMatrix:
         rows = parcels.where("origin IS NULL").groupBy("block").applyInArrow(unpacked, layout)
         return in_session(rows, self._home)
 
+    def rows(self, parcels: DataFrame, layout: str) -> DataFrame:
+        """What the blocks have kept after a step, as the columns of rows. Nothing is shuffled."""
+
+        def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for data in batch["data"]:
+                    yield from pa.table(pickle.loads(data.as_buffer())).to_batches(1 << 16)
+
+        kept = parcels.where("origin IS NULL").select("data")
+        return in_session(kept.mapInArrow(unpacked, layout), self._home)
+
     def _share(self, vertex: str) -> Column:
         return F.pmod(F.hash(vertex), F.lit(self.blocks))
 

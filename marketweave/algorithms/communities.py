@@ -5,15 +5,19 @@ then every vertex does the same on its own. Both only follow links, so a communi
 two components, and all ties are broken by id, so the result is repeatable.
 """
 
+from collections.abc import Callable
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketweave.algorithms.blocks import Block, LinkMatrix
 from marketweave.algorithms.components import name_groups
 from marketweave.algorithms.links import LinkGraph
 from marketweave.functions.measures import sums
 from marketweave.operators.joins import spread_join
-from marketweave.operators.ranking import top_per_group
-from marketweave.storage.scratch import checkpointed, written
+from marketweave.operators.ranking import numbered, top_per_group
+from marketweave.storage.scratch import measured, written
 
 
 def communities(graph: LinkGraph, min_gain: float = 0.01) -> DataFrame:
@@ -23,37 +27,75 @@ def communities(graph: LinkGraph, min_gain: float = 0.01) -> DataFrame:
     come, because every merge leaves fewer communities and no move makes a new one.
     """
     ends = max(1, 2 * graph.link_count)
-    members = graph.vertices.selectExpr("id", "links", "id AS community")
+    matrix = LinkMatrix(graph)
+    # Ranks break ties as the ids would, in under half of their bytes.
+    members = numbered(graph.vertices.drop("name"), ["id"]).withColumnRenamed("rank", "community")
     while True:
-        mergers = written(_best_mergers(_ties(graph, members), ends))
+        mergers, total = measured(_best_mergers(matrix, members, ends), written, gain=F.sum("gain"))
         members = written(_merged(members, mergers))
-        if 2 * (mergers.agg(F.sum("gain")).first()[0] or 0) / ends <= min_gain:
+        if 2 * (total["gain"] or 0) / ends <= min_gain:
             break
-        members = written(_best_moves(_ties(graph, members), ends))
+        members = written(_best_moves(matrix, members, ends))
     named = written(graph.by_name(members))
     return name_groups(named, "community").selectExpr("id", "name AS community")
 
 
-def _ties(graph: LinkGraph, members: DataFrame) -> DataFrame:
-    """Each member with its number of ``ties`` to each ``target`` community, its own included.
+def _from_ties(
+    matrix: LinkMatrix,
+    members: DataFrame,
+    unit: str,
+    choose: Callable[[Block, Block], Block],
+    layout: str,
+) -> DataFrame:
+    """The rows that ``choose`` makes of each block's units and ties.
 
-    A community's ``volume`` is the number of link ends in it.
+    A unit is the block's members with one value of ``unit``, and has their ``links``, their
+    ``community`` and its ``volume``: the number of link ends in it. Ties are in the order of the
+    unit that they are ``at`` and their ``target`` community, with its ``target_volume``. Each unit
+    has an entry for its own community, if need be with 0 ``ties``.
     """
-    volumes = members.groupBy("community").agg(F.sum("links").alias("volume"))
-    weighed = checkpointed(spread_join(members, volumes, ["community"]))
-    targets = weighed.selectExpr("id", "community AS target", "volume AS target_volume")
-    counted = (
-        graph.scatter(targets, to_self=True)
-        .groupBy("id", "target", "target_volume")
-        .agg(F.expr("count_if(NOT own) AS ties"))
-    )
-    return graph.attach(counted, weighed, spread_by="target")
+
+    def announce(block: Block) -> tuple[Block, list[np.ndarray]]:
+        kept = {name: block[name] for name in (unit, "links", "community", "volume")}
+        return kept, [block["community"], block["volume"]]
+
+    def count(block: Block) -> tuple[Block, list[np.ndarray]]:
+        _, first, unit_of = np.unique(block[unit], return_index=True, return_inverse=True)
+        units = {name: block[name][first] for name in (unit, "community", "volume")}
+        units["links"] = np.bincount(unit_of, block["links"]).astype(np.int64)
+        own = first, np.zeros_like(first), units["community"], units["volume"]
+        at, ties, target, volume = map(np.concatenate, zip(own, *block["tallies"]()))
+        span = target.max() + 1
+        keys = unit_of[at] * span + target
+        order = keys.argsort()
+        starts = np.flatnonzero(np.diff(keys[order], prepend=-1))
+        at, target = np.divmod(keys[order[starts]], span)
+        ties, volume = np.add.reduceat(ties[order], starts), volume[order[starts]]
+        counted = {"at": at, "target": target, "target_volume": volume, "ties": ties}
+        return choose(units, counted), []
+
+    volumes = written(members.groupBy("community").agg(F.sum("links").alias("volume")))
+    weighed = matrix.load(spread_join(members, volumes, ["community"]))
+    return matrix.rows(matrix.step(matrix.step(weighed, announce, tally=True), count), layout)
 
 
-def _best_mergers(ties: DataFrame, ends: int) -> DataFrame:
+def _best_mergers(matrix: LinkMatrix, members: DataFrame, ends: int) -> DataFrame:
     """Rows ``(community, target, gain)``. Only the smaller side moves, so two never swap."""
+
+    def outward(units: Block, ties: Block) -> Block:
+        at = ties.pop("at")
+        community, volume = units["community"][at], units["volume"][at]
+        away = ties["target"] != community
+        gain = np.where(away, ties["ties"] - volume / ends * ties["target_volume"], -np.inf)
+        best = np.maximum.reduceat(gain, np.flatnonzero(np.diff(at, prepend=-1)))
+        # A community that lies in one block has all its ties here, so only its best matter.
+        wanted = away & ((units["links"][at] < volume) | (gain == best[at]))
+        found = {"community": community, "volume": volume} | ties
+        return {name: values[wanted] for name, values in found.items()}
+
+    layout = "community bigint, volume bigint, target bigint, target_volume bigint, ties bigint"
     gains = (
-        ties.where("target != community")
+        _from_ties(matrix, members, "community", outward, layout)
         .groupBy("community", "volume", "target", "target_volume")
         .agg(*sums("ties"))
         .selectExpr("*", f"ties - volume / {ends} * target_volume AS gain")
@@ -69,15 +111,25 @@ def _best_mergers(ties: DataFrame, ends: int) -> DataFrame:
 def _merged(members: DataFrame, mergers: DataFrame) -> DataFrame:
     """Move communities to their targets, and on with those targets that are moving themselves."""
     onward = mergers.selectExpr("community AS target", "target AS onward")
-    moved = spread_join(members, mergers, ["community"], "left")
-    return spread_join(moved, onward, ["target"], "left").selectExpr(
-        "id", "links", "coalesce(onward, target, community) AS community"
+    goals = spread_join(mergers, onward, ["target"], "left").selectExpr(
+        "community", "coalesce(onward, target) AS goal"
+    )
+    return spread_join(members, written(goals), ["community"], "left").selectExpr(
+        "id", "links", "coalesce(goal, community) AS community"
     )
 
 
-def _best_moves(ties: DataFrame, ends: int) -> DataFrame:
+def _best_moves(matrix: LinkMatrix, members: DataFrame, ends: int) -> DataFrame:
     """Put each vertex into the community, among its own and its neighbours', that suits it best."""
-    others = "target_volume - if(target = community, links, 0)"
-    gain = F.expr(f"ties - links / {ends} * ({others})")
-    best = top_per_group(ties, ["id"], 1, [gain.desc(), F.expr("target != community"), "target"])
-    return best.selectExpr("id", "links", "target AS community")
+
+    def moved(units: Block, ties: Block) -> Block:
+        at, target = ties["at"], ties["target"]
+        links, stays = units["links"][at], target == units["community"][at]
+        gain = ties["ties"] - links / ends * (ties["target_volume"] - links * stays)
+        starts = np.flatnonzero(np.diff(at, prepend=-1))
+        best = gain == np.maximum.reduceat(gain, starts)[at]
+        smallest = np.minimum.reduceat(np.where(best, target, target.max()), starts)
+        community = np.where(best[stays], units["community"], smallest)
+        return {"id": units["id"], "links": units["links"], "community": community}
+
+    return _from_ties(matrix, members, "id", moved, "id bigint, links bigint, community bigint")

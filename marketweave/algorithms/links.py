@@ -93,11 +93,6 @@ class LinkGraph:
         """
         return self._join(self.arcs if to_self else self.arcs.where("NOT own").drop("own"), values)
 
-    def attach(self, rows: DataFrame, values: DataFrame, spread_by: str) -> DataFrame:
-        """Join per-vertex ``values`` to rows that a vertex ``id`` may have one of per link."""
-        sharded = self._in_shards(rows.withColumnRenamed("id", "sender"), spread_by)
-        return self._join(sharded, values).withColumnRenamed("sender", "id")
-
     def by_name(self, values: DataFrame, how: str = "inner") -> DataFrame:
         """Per-vertex ``values`` with the name as ``id``; ``left`` adds the other vertices."""
         named = self.vertices.select("id", "name").join(values, "id", how)

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from marketweave.algorithms.blocks import LinkMatrix
+from marketweave.algorithms.communities import communities
 from marketweave.algorithms.links import LinkGraph, link_pairs, open_graph
 from marketweave.learning.embeddings import embeddings
 from tests import brute_force
@@ -61,3 +62,10 @@ def test_shuffle_files_of_a_step_are_freed_once_it_is_stored(spark, blocked_grap
     while shuffle_files() - before and time.monotonic() < deadline:
         time.sleep(0.1)
     assert not shuffle_files() - before
+
+
+def test_communities_are_found_without_a_row_per_link(blocked_graph):
+    found = dict(rows_of(communities(blocked_graph)))
+    assert found.keys() == GRAPH.keys()
+    assert {v for v in found if found[v] == "prod_far"} == {"usr_far", "prod_far", "sel_far"}
+    assert {v for v in found if found[v] == "usr_alone"} == {"usr_alone"}
