@@ -2,9 +2,11 @@
 
 from collections.abc import Iterator
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketweave.algorithms.blocks import Block, LinkMatrix, Visit
 from marketweave.algorithms.links import LinkGraph, open_graph
 from marketweave.functions.measures import present
 from marketweave.model import PRODUCT, USER
@@ -14,6 +16,7 @@ from marketweave.storage.scratch import checkpointed, measured
 DAMPING = 0.85
 
 _STEPS_PER_CHECKPOINT = 4
+_BROADCAST_IDS = 1_000_000
 
 
 def _chebyshev_weights(damping: float) -> Iterator[float]:
@@ -21,7 +24,6 @@ def _chebyshev_weights(damping: float) -> Iterator[float]:
 
     Those of a walk on an undirected graph are. At a damping of 0.85 each weighted step leaves
     0.56 of the error instead of 0.85 (Golub and Varga, 1961), so under a third as many are needed.
-    To two decimals the weights soon stop changing, and so does the code that Spark generates.
     """
     yield 1.0
     weight = 2.0
@@ -35,35 +37,54 @@ def _walk(
 ) -> DataFrame:
     """Solve ``score = (1 - damping) * start + damping * inflow`` for ``(id, links, score)``.
 
-    ``error_bound`` is an aggregate of each vertex's ``residual``; iteration ends as soon as it
-    proves the ``tolerance``, not after a fixed number of steps.
+    ``error_bound`` is an aggregate of the blocks' notes on their residuals; iteration ends as soon
+    as it proves the ``tolerance``, not after a fixed number of steps.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("damping must be at least 0 and below 1, and tolerance above 0")
-    own_state = ("links", "guess", "earlier")
-    kept = [F.expr(f"max(if(own, {name}, NULL)) AS {name}") for name in own_state]
-    inflow = F.expr("sum(if(own, 0D, guess / links))")
-    score = (start * (1 - damping) + inflow * damping).alias("score")
-    state = graph.vertices.drop("name").withColumns({"guess": start, "earlier": start})
+    matrix = LinkMatrix(graph)
+
+    def send_guess(block: Block) -> tuple[Block, list[np.ndarray]]:
+        links, start = block["links"], block["start"]
+        guess, earlier = block.get("guess", start), block.get("earlier", start)
+        kept = {"links": links, "start": start, "guess": guess, "earlier": earlier}
+        return kept, [guess / np.maximum(links, 1)]
+
+    def scores(block: Block) -> Block:
+        return {"id": block["id"], "links": block["links"], "score": np.maximum(block["score"], 0)}
+
+    first = checkpointed(matrix.load(graph.vertices.select("id", "links", start.alias("start"))))
+    parcels = matrix.step(first, send_guess)
     for step, weight in enumerate(_chebyshev_weights(damping), start=1):
-        state = (
-            graph.scatter(state, to_self=True)
-            .groupBy("id")
-            .agg(*kept, score)
-            .selectExpr(
-                "id",
-                "links",
-                "score",
-                "if(links = 0, 0D, abs(score - guess)) AS residual",
-                f"earlier + {weight}D * (score - earlier) AS guess",
-                "guess AS earlier",
-            )
-        )
-        if step % _STEPS_PER_CHECKPOINT == 0:
-            state, progress = measured(state, error=F.expr(error_bound))
+        pause = step % _STEPS_PER_CHECKPOINT == 0
+        parcels = matrix.step(parcels, _improving(damping, weight, pause))
+        if pause:
+            parcels, progress = measured(parcels, error=F.expr(error_bound))
             if (progress["error"] or 0) * damping / (1 - damping) <= tolerance:
                 break
-    return state.selectExpr("id", "links", "greatest(score, 0D) AS score")
+            parcels = matrix.step(parcels, send_guess)
+    return matrix.unload(parcels.union(first), scores, "id bigint, links bigint, score double")
+
+
+def _improving(damping: float, weight: float, pause: bool) -> Visit:
+    """One weighted step. At a ``pause`` a block sends nothing, and notes its residuals instead."""
+
+    def visit(block: Block) -> tuple[Block, list[np.ndarray]]:
+        links, start, earlier = block["links"], block["start"], block["earlier"]
+        score = start * (1 - damping) + block["inflow"](0) * damping
+        guess = earlier + weight * (score - earlier)
+        kept = {"links": links, "start": start, "guess": guess, "earlier": block["guess"]}
+        if not pause:
+            return kept, [guess / np.maximum(links, 1)]
+        residual = np.where(links > 0, np.abs(score - block["guess"]), 0)
+        notes = {
+            "residual": residual.sum(),
+            "residual_per_link": (residual / np.maximum(links, 1)).max(),
+            "links_per_score": (links / np.maximum(score, 1 - damping)).max(),
+        }
+        return kept | notes | {"score": score}, []
+
+    return visit
 
 
 def pagerank(graph: LinkGraph, damping: float = DAMPING, tolerance: float = 0.001) -> DataFrame:
@@ -72,7 +93,7 @@ def pagerank(graph: LinkGraph, damping: float = DAMPING, tolerance: float = 0.00
     The walk keeps a vector that is proportional to the links, so a residual of at most ``r`` per
     link bounds each vertex's error by ``r * links * damping / (1 - damping)``.
     """
-    bound = f"max(try_divide(residual, links)) * max(links / greatest(score, {1 - damping}D))"
+    bound = "max(notes.residual_per_link) * max(notes.links_per_score)"
     return graph.by_name(_walk(graph, F.lit(1.0), damping, bound, tolerance / (1 + tolerance)))
 
 
@@ -81,7 +102,18 @@ def personalized_pagerank(
 ) -> DataFrame:
     """Where a walker who restarts at ``source`` spends time; errors sum to under ``tolerance``."""
     at_source = (F.col("id") == graph.vertex(source).first()["id"]).cast("double")
-    return graph.by_name(_walk(graph, at_source, damping, "sum(residual)", tolerance))
+    return graph.by_name(_walk(graph, at_source, damping, "sum(notes.residual)", tolerance))
+
+
+def _neighbours(graph: LinkGraph, vertices: DataFrame) -> DataFrame:
+    """The ``id`` of each neighbour of some vertices. Unless they are many, no link is shuffled."""
+    senders, size = measured(vertices.selectExpr("id AS sender"), rows=F.count("*"))
+    arcs = graph.links.selectExpr("stack(2, a, b, b, a) AS (sender, id)")
+    if size["rows"] <= _BROADCAST_IDS:
+        reached = arcs.join(F.broadcast(senders), "sender", "left_semi")
+    else:
+        reached = graph.scatter(senders.toDF("id"))
+    return reached.select("id").distinct()
 
 
 def seller_prospects(graph: LinkGraph, events: DataFrame) -> DataFrame:
@@ -97,8 +129,8 @@ def seller_prospects(graph: LinkGraph, events: DataFrame) -> DataFrame:
     biggest = sellers.where("links > 0").orderBy(F.desc("links"), "name").first()
     if biggest is None:
         return events.selectExpr("user_id", "false AS known", "0D AS score").limit(0)
-    products = graph.scatter(graph.vertex(biggest["name"])).select("id")
-    known = graph.by_name(graph.scatter(products).selectExpr("id", "true AS known").distinct())
+    products = _neighbours(graph, graph.vertex(biggest["name"]))
+    known = graph.by_name(_neighbours(graph, products).withColumn("known", F.lit(True)))
     return checkpointed(
         personalized_pagerank(graph, biggest["name"])
         .join(distinct("user_id", "id"), "id", "left_semi")

@@ -6,13 +6,14 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from marketweave.algorithms import walks
 from marketweave.algorithms.blocks import LinkMatrix
 from marketweave.algorithms.communities import communities
 from marketweave.algorithms.links import LinkGraph, link_pairs, open_graph
 from marketweave.learning.embeddings import embeddings
 from tests import brute_force
 from tests.builders import Event, events_frame
-from tests.compare import rows_of
+from tests.compare import assert_rows, rows_of
 
 EVENTS = [
     *[Event(user_id=f"usr_{n % 7}", product_id=f"prod_{n % 4}") for n in range(19)],
@@ -69,3 +70,10 @@ def test_communities_are_found_without_a_row_per_link(blocked_graph):
     assert found.keys() == GRAPH.keys()
     assert {v for v in found if found[v] == "prod_far"} == {"usr_far", "prod_far", "sel_far"}
     assert {v for v in found if found[v] == "usr_alone"} == {"usr_alone"}
+
+
+def test_prospects_are_found_without_a_row_per_link(spark, blocked_graph):
+    found = rows_of(walks.seller_prospects(blocked_graph, events_frame(spark, EVENTS)))
+    users, exact = {event.user_id for event in EVENTS}, brute_force.walk_scores(GRAPH, {"sel_1": 1})
+    assert_rows([row[:2] for row in found], [(u, bool(GRAPH[u] & GRAPH["sel_1"])) for u in users])
+    assert sum(abs(score - exact[user]) for user, _, score in found) <= 0.001
