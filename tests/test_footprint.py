@@ -77,3 +77,10 @@ def test_prospects_are_found_without_a_row_per_link(spark, blocked_graph):
     users, exact = {event.user_id for event in EVENTS}, brute_force.walk_scores(GRAPH, {"sel_1": 1})
     assert_rows([row[:2] for row in found], [(u, bool(GRAPH[u] & GRAPH["sel_1"])) for u in users])
     assert sum(abs(score - exact[user]) for user, _, score in found) <= 0.001
+
+
+def test_pagerank_needs_no_table_of_arcs(blocked_graph):
+    found = dict(rows_of(walks.pagerank(blocked_graph), "id", "score"))
+    exact = brute_force.walk_scores(GRAPH, dict.fromkeys(GRAPH, 1.0))
+    assert found == pytest.approx(exact, rel=0.001)
+    assert "arcs" not in vars(blocked_graph)
