@@ -12,6 +12,7 @@ from marketweave.functions.measures import is_action, present
 from marketweave.model import INTENT, PURCHASE
 from marketweave.operators.demand import PAIR
 from marketweave.operators.joins import spread_join
+from marketweave.operators.lists import LISTS_PER_SHARE, dealt_items
 from marketweave.operators.overlap import most_shared
 from marketweave.operators.ranking import numbered, top_per_group
 from marketweave.storage.scratch import written
@@ -37,30 +38,46 @@ def recommend(events: DataFrame, k: int = 10) -> DataFrame:
         .otherwise(1.0)
     )
     touches = written(events.where(present(*PAIR)).groupBy(*PAIR).agg(weight.alias("weight")))
-    audiences = touches.groupBy("product_id").agg(F.count("*").alias("users"))
+    audiences = written(touches.groupBy("product_id").agg(F.count("*").alias("users")))
 
-    def best_unseen(candidates: DataFrame) -> DataFrame:
-        unseen = candidates.join(touches, list(PAIR), "left_anti")
-        return top_per_group(unseen, ["user_id"], k, [F.desc("score"), "product_id"])
+    def best(candidates: DataFrame) -> DataFrame:
+        return top_per_group(candidates, ["user_id"], k, [F.desc("score"), "product_id"])
 
-    personal = written(best_unseen(_votes(touches, audiences)).drop("rank"))
-    candidates = personal.unionByName(_popular(touches, personal, audiences, k))
-    best = best_unseen(candidates.groupBy(*PAIR).agg(F.max("score").alias("score")))
-    return best.select("user_id", "rank", "product_id", "score")
+    personal = written(best(_votes(touches, audiences)).drop("rank"))
+    popular = _popular(touches, personal, audiences, k).join(touches, list(PAIR), "left_anti")
+    # No user has more than 2 * k candidates left, so one shuffle serves both steps that follow.
+    candidates = personal.unionByName(best(popular).drop("rank")).repartition("user_id")
+    ranked = best(candidates.groupBy(*PAIR).agg(F.max("score").alias("score")))
+    return ranked.select("user_id", "rank", "product_id", "score")
 
 
 def _votes(touches: DataFrame, audiences: DataFrame) -> DataFrame:
-    """Each user's candidates. Votes are summed in whole millionths, so order cannot matter."""
+    """Each user's unseen candidates. Votes are summed in whole millionths, so order cannot matter.
+
+    A touched product also casts a null vote for itself, which rules it out without a join.
+    """
     closest = written(
         most_shared(touches, "product_id", "user_id", NEIGHBOURS)
         .withColumnRenamed("owner", "product_id")
         .join(audiences, "product_id")
-        .selectExpr("product_id", "other", "common / users AS share")
+        .groupBy("product_id")
+        .agg(F.expr("collect_list(struct(other, common / users AS share)) AS closest"))
+    )
+    crawlers = written(touches.groupBy("user_id").count().where(f"count > {LISTS_PER_SHARE}"))
+    ballot = """array_append(
+        transform(coalesce(closest, array()), near -> struct(
+            near.other AS product_id, int(ceil(weight * near.share * 1e6)) AS vote)),
+        struct(product_id, int(NULL) AS vote))"""
+    voters = spread_join(touches, crawlers, ["user_id"], "left")
+    ballots = spread_join(voters, closest, ["product_id"], "left", census=touches).selectExpr(
+        "user_id", "coalesce(count, 1) AS ballots", f"{ballot} AS items"
     )
     return (
-        spread_join(touches, closest, ["product_id"])
-        .groupBy("user_id", F.col("other").alias("product_id"))
-        .agg(F.expr("sum(ceil(weight * share * 1e6)) / 1e6 AS score"))
+        dealt_items(ballots, "user_id", F.col("ballots"), touches.count() * (NEIGHBOURS + 1))
+        .groupBy(*PAIR, "share")
+        .agg(F.expr("sum(vote) / 1e6 AS score"), F.expr("any(vote IS NULL) AS seen"))
+        .where("NOT seen")
+        .select(*PAIR, "score")
     )
 
 

@@ -5,14 +5,18 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from marketweave.algorithms import walks
 from marketweave.algorithms.blocks import LinkMatrix
 from marketweave.algorithms.communities import communities
 from marketweave.algorithms.links import LinkGraph, link_pairs, open_graph
+from marketweave.learning import recommendations
 from marketweave.learning.embeddings import embeddings
+from marketweave.operators.lists import dealt_items
+from marketweave.plans.explain import plan_stages
 from tests import brute_force
-from tests.builders import Event, events_frame
+from tests.builders import Event, events_frame, frame
 from tests.compare import assert_rows, rows_of
 
 EVENTS = [
@@ -84,3 +88,26 @@ def test_pagerank_needs_no_table_of_arcs(blocked_graph):
     exact = brute_force.walk_scores(GRAPH, dict.fromkeys(GRAPH, 1.0))
     assert found == pytest.approx(exact, rel=0.001)
     assert "arcs" not in vars(blocked_graph)
+
+
+def test_a_key_with_many_lists_is_counted_by_several_tasks_after_one_shuffle(spark, as_if_large):
+    items = "array(struct(id % 50 AS item), struct(50 + id % 50 AS item)) AS items"
+    lists = spark.range(400).selectExpr("bigint(id < 0) AS key", items)
+    counts = dealt_items(lists, "key", F.lit(10**6), 800).groupBy("key", "share", "item").count()
+    assert plan_stages(counts)["physical"].count("Exchange") == 1
+    assert_rows(counts.select("item", "count"), [(item, 8) for item in range(100)])
+    assert counts.select("share").distinct().count() > 20
+
+
+def test_votes_are_summed_and_seen_products_ruled_out_in_one_shuffle(spark, monkeypatch):
+    baskets = {"u1": "ab", "u2": "abc", "u3": "bc", "u4": "a", "u5": "z"}
+    rows = [(user, product, 1.0) for user, basket in baskets.items() for product in basket]
+    touches = frame(spark, rows, "user_id string, product_id string, weight double")
+    audiences = touches.groupBy("product_id").agg(F.count("*").alias("users"))
+    related = [(*pair, 2) for pair in ("ab", "ba", "bc", "cb")]
+    closest = frame(spark, related, "owner string, other string, common bigint")
+    monkeypatch.setattr(recommendations, "most_shared", lambda *_: closest)
+
+    votes = recommendations._votes(touches, audiences)
+    assert plan_stages(votes)["physical"].count(" Exchange ") == 1
+    assert_rows(votes, [("u1", "c", 0.666667), ("u3", "a", 0.666667), ("u4", "b", 0.666667)])
