@@ -6,15 +6,17 @@ one, so a step looks at two levels and never at everything visited so far.
 
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketweave.algorithms.blocks import Block, LinkMatrix, Visit
 from marketweave.algorithms.links import LinkGraph
-from marketweave.functions.measures import sums
 from marketweave.operators.ranking import top, top_per_group
 from marketweave.storage.scratch import checkpointed, measured
 
 _LEVELS_PER_UNION = 32
+_LEVELS_PER_CHECKPOINT = 16
 
 PIVOTS = 32
 
@@ -55,53 +57,76 @@ def betweenness(graph: LinkGraph, pivots: int = PIVOTS) -> DataFrame:
     A pair with several shortest paths counts by the share of them. This is Brandes' algorithm
     from pseudo-random ``pivots``, with the linear scaling of Geisberger, Sanders and Schultes
     (2008) so that a pivot's neighbours are not overrated. It is unbiased, and exact when every
-    linked vertex is a pivot. All searches advance together, one column each.
+    linked vertex is a pivot. All searches advance together, one lane each.
     """
     linked = graph.vertices.where("links > 0")
     population = linked.count()
-    lanes = range(1, max(1, min(pivots, population)) + 1)
-    levels = _count_paths(graph, top(linked, len(lanes), ["id"]), lanes)
-
-    # Going back, debt_n is what each shortest path from pivot n to a vertex goes on to serve.
-    debts = [f"debt_{n}" for n in lanes]
-    served = " + ".join(f"paths_{n} * coalesce(debt_{n}, 0D)" for n in lanes)
-    passed_on = [
-        f"if(paths_{n} > 0, 1 / (hops * paths_{n}) + coalesce(debt_{n}, 0D), 0D) AS debt_{n}"
-        for n in lanes
-    ]
-    settlement = [*map(F.expr, ["id", f"hops * ({served}) AS credit", *passed_on])]
-    summed = sums(*debts)
-    owed = levels[-1].selectExpr("id", *[f"0D AS {name}" for name in debts])
-    credits = [graph.vertices.selectExpr("id", "links", "0D AS credit")]
-    for level in reversed(levels[1:]):
-        with_debts = level.join(owed.hint("shuffle_hash"), "id", "left")
-        settled = checkpointed(with_debts.select(*settlement))
-        credits.append(settled.selectExpr("id", "0L AS links", "credit"))
-        owed = graph.scatter(settled).groupBy("id").agg(*summed)
-    estimate = F.sum("credit") * (population / len(lanes))
-    totals = _together(credits).groupBy("id").agg(*sums("links"), estimate.alias("betweenness"))
-    return graph.by_name(totals)
-
-
-def _count_paths(graph: LinkGraph, pivots: DataFrame, lanes: range) -> list[DataFrame]:
-    """Per distance ``hops``, the number of shortest paths ``paths_n`` from pivot ``n``."""
-    paths = [f"paths_{n}" for n in lanes]
-    own_lane = [f"double(rank = {n}) AS paths_{n}" for n in lanes]
-    first = pivots.selectExpr("id", "0 AS hops", *own_lane)
-    # Minus infinity cancels whatever arrives at a vertex that the search has already passed.
-    barriers = [F.expr(f"if({name} > 0, double('-inf'), 0D) AS {name}") for name in paths]
-    arrived = [F.expr(f"greatest(sum({name}), 0D) AS {name}") for name in paths]
-    levels = [checkpointed(first)]
+    lanes = max(1, min(pivots, population))
+    matrix = LinkMatrix(graph)
+    vertices = checkpointed(matrix.load(graph.vertices.select("id", "links")))
+    sources = [pivot["id"] for pivot in top(linked, lanes, ["id"]).collect()]
+    levels = _count_paths(matrix, vertices, sources)
+
+    parcels = vertices.limit(0)
+    for done, hops in enumerate(range(len(levels) - 1, 0, -1), start=1):
+        parcels = matrix.step(parcels.union(levels[hops]), _settling(hops))
+        if done % _LEVELS_PER_CHECKPOINT == 0 or hops == 1:
+            parcels = checkpointed(parcels)
+
+    def estimates(block: Block) -> Block:
+        estimate = block.get("credit", np.zeros(len(block["id"]))) * (population / lanes)
+        return {"id": block["id"], "links": block["links"], "betweenness": estimate}
+
+    layout = "id bigint, links bigint, betweenness double"
+    return graph.by_name(matrix.unload(parcels.union(vertices), estimates, layout))
+
+
+def _settling(hops: int) -> Visit:
+    """One level of the way back: a *debt* is what each path to a vertex goes on to serve."""
+
+    def visit(block: Block) -> tuple[Block, list[np.ndarray]]:
+        credit, passed_on = np.zeros(block["size"]) + block.get("credit", 0), []
+        for lane, (reached, paths) in enumerate(block["level"]):
+            at, paths = np.flatnonzero(np.unpackbits(reached)), paths.astype(float)
+            debt, owed = block["inflow"](lane)[at], np.zeros(block["size"])
+            credit[at] += hops * paths * debt
+            owed[at] = 1 / (hops * paths) + debt
+            passed_on.append(owed)
+        return {"credit": credit}, passed_on if hops > 1 else []
+
+    return visit
+
+
+def _count_paths(matrix: LinkMatrix, vertices: DataFrame, sources: list[int]) -> list[DataFrame]:
+    """Per distance, each block's ``level``: whom each source reaches, and by how many paths."""
+
+    def begin(block: Block) -> tuple[Block, list[np.ndarray]]:
+        found = [block["id"] == source for source in sources]
+        level = [(np.packbits(at), np.ones(at.sum())) for at in found]
+        return {"size": len(block["id"]), "level": level, "seen": [at for at, _ in level]}, []
+
+    def send(block: Block) -> tuple[Block, np.ndarray]:
+        lanes = np.zeros((len(sources), block["size"]))
+        for lane, (reached, paths) in zip(lanes, block["level"]):
+            lane[np.flatnonzero(np.unpackbits(reached))] = paths
+        return {"size": block["size"], "seen": block["seen"]}, lanes
+
+    def arrive(block: Block) -> tuple[Block, list[np.ndarray]]:
+        level, seen = [], []
+        for lane, before in enumerate(block["seen"]):
+            paths = block["inflow"](lane)
+            reached = np.packbits(paths > 0) & ~before
+            paths = paths[np.flatnonzero(np.unpackbits(reached))]
+            # Counts are whole numbers, and nearly always small enough to be stored in less room.
+            level.append((reached, paths.astype(np.uint16) if (paths < 2**16).all() else paths))
+            seen.append(before | reached)
+        found = float(sum(len(paths) for _, paths in level))
+        return {"size": block["size"], "level": level, "seen": seen, "found": found}, []
+
+    levels = [matrix.step(vertices, begin)]
     while True:
-        reached = (
-            graph.scatter(levels[-1])
-            .drop("sender")
-            .unionByName(_together(levels[-2:]).select("id", "hops", *barriers))
-            .groupBy("id")
-            .agg(F.expr("max(hops) + 1 AS hops"), *arrived)
-            .where(f"greatest(0D, {', '.join(paths)}) > 0")
-        )
-        level, size = measured(reached, vertices=F.count("*"))
-        if not size["vertices"]:
+        reached = matrix.step(matrix.step(levels[-1], send), arrive)
+        level, size = measured(reached, found=F.expr("sum(notes.found)"))
+        if not size["found"]:
             return levels
         levels.append(level)

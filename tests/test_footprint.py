@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marketweave.algorithms import walks
+from marketweave.algorithms import paths, walks
 from marketweave.algorithms.blocks import LinkMatrix
 from marketweave.algorithms.communities import communities
 from marketweave.algorithms.links import LinkGraph, link_pairs, open_graph
@@ -111,3 +111,8 @@ def test_votes_are_summed_and_seen_products_ruled_out_in_one_shuffle(spark, monk
     votes = recommendations._votes(touches, audiences)
     assert plan_stages(votes)["physical"].count(" Exchange ") == 1
     assert_rows(votes, [("u1", "c", 0.666667), ("u3", "a", 0.666667), ("u4", "b", 0.666667)])
+
+
+def test_betweenness_is_exact_without_a_row_per_link(blocked_graph):
+    found = dict(rows_of(paths.betweenness(blocked_graph), "id", "betweenness"))
+    assert found == pytest.approx(brute_force.betweenness(GRAPH))
