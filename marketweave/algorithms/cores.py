@@ -4,20 +4,15 @@ A vertex's core number is the greatest ``k`` such that ``k`` of its neighbours h
 least ``k``. Starting from upper bounds, that rule is applied until nothing changes.
 """
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketweave.algorithms.blocks import Block, LinkMatrix
 from marketweave.algorithms.links import LinkGraph
-from marketweave.storage.scratch import measured
-
-# support[i] is the number of neighbours whose estimate exceeds i. Each change moves some of them
-# to or from a level, and the places that are still supported give the vertex's own estimate.
-_UPDATED_SUPPORT = """
-    if(changes IS NULL, support, filter(
-        transform(support, (held, i) -> aggregate(
-            changes, held, (total, change) -> total + if(change.level > i, change.moved, 0))),
-        (held, i) -> held > i))
-"""
+from marketweave.storage.scratch import checkpointed, measured
+
+_STEPS_PER_CHECKPOINT = 6
 
 
 def _core_bound(graph: LinkGraph) -> int:
@@ -35,23 +30,48 @@ def core_numbers(graph: LinkGraph) -> DataFrame:
     Only vertices whose estimate has just fallen tell their neighbours, and what they tell is
     summed per level before the shuffle. A hub's state is as small as its core number.
     """
-    no_support = f"array_repeat(0L, int(least(links, {_core_bound(graph)}))) AS support"
-    state = graph.vertices.selectExpr("id", "links", "0 AS told", no_support)
-    changed = "told != size(support)"
+    bound, matrix = _core_bound(graph), LinkMatrix(graph)
+
+    # A vertex has a bin per level up to its estimate, with its number of neighbours at that level.
+    # The last bin also has those above. News is an old and a new estimate in one number.
+    def begin(block: Block) -> tuple[Block, list[np.ndarray]]:
+        estimate = np.minimum(block["links"], bound)
+        bins = np.zeros((estimate + 1).sum(), np.min_scalar_type(block["links"].max()))
+        bins[(estimate + 1).cumsum() - estimate - 1] = block["links"]
+        return {"estimate": estimate, "bins": bins}, [estimate]
+
+    def lower(block: Block) -> tuple[Block, list[np.ndarray]]:
+        told, bins = block["estimate"].astype(np.int64), block["bins"].copy()
+        first, estimate = (told + 1).cumsum() - told - 1, told.copy()
+        for at, neighbours, news in block["tallies"]():
+            old, new = first[at] + np.minimum(np.divmod(news, bound + 1), told[at])
+            np.subtract.at(bins, old, neighbours.astype(bins.dtype))
+            np.add.at(bins, new, neighbours.astype(bins.dtype))
+        short, in_use = np.flatnonzero(bins[first + told] < told), np.ones(len(bins), bool)
+        while len(short):
+            last = first[short] + estimate[short]
+            bins[last - 1] += bins[last]
+            in_use[last] = False
+            estimate[short] -= 1
+            short = short[bins[last - 1] < estimate[short]]
+        changed = estimate != told
+        kept = {
+            "estimate": estimate.astype(np.min_scalar_type(bound)),
+            "bins": bins[in_use],
+            "changed": float(changed.sum()),
+        }
+        return kept, [changed * (told * (bound + 1) + estimate)]
+
+    def cores(block: Block) -> Block:
+        core = block["estimate"].astype(np.int64)
+        return {"id": block["id"], "links": block["links"], "core": core}
+
+    vertices = checkpointed(matrix.load(graph.vertices.select("id", "links")))
+    parcels = matrix.step(vertices, begin, tally=True)
     while True:
-        news = state.where(changed).selectExpr("id", "told", "size(support) AS estimate")
-        changes = (
-            graph.scatter(news)
-            .selectExpr("id", "stack(2, told, -1, estimate, 1) AS (level, moved)")
-            .where("level > 0")
-            .groupBy("id", "level")
-            .agg(F.expr("sum(moved) AS moved"))
-            .groupBy("id")
-            .agg(F.expr("collect_list(struct(level, moved)) AS changes"))
-        )
-        updated = state.join(changes.hint("shuffle_hash"), "id", "left").selectExpr(
-            "id", "links", "size(support) AS told", f"{_UPDATED_SUPPORT} AS support"
-        )
-        state, progress = measured(updated, changed=F.expr(f"count_if({changed})"))
+        for _ in range(_STEPS_PER_CHECKPOINT):
+            parcels = matrix.step(parcels, lower, tally=True)
+        parcels, progress = measured(parcels, changed=F.expr("sum(notes.changed)"))
         if not progress["changed"]:
-            return graph.by_name(state.selectExpr("id", "links", "bigint(told) AS core"))
+            layout = "id bigint, links bigint, core bigint"
+            return graph.by_name(matrix.unload(parcels.union(vertices), cores, layout))

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marketweave.algorithms import paths, walks
+from marketweave.algorithms import cores, paths, walks
 from marketweave.algorithms.blocks import LinkMatrix
 from marketweave.algorithms.communities import communities
 from marketweave.algorithms.links import LinkGraph, link_pairs, open_graph
@@ -116,3 +116,8 @@ def test_votes_are_summed_and_seen_products_ruled_out_in_one_shuffle(spark, monk
 def test_betweenness_is_exact_without_a_row_per_link(blocked_graph):
     found = dict(rows_of(paths.betweenness(blocked_graph), "id", "betweenness"))
     assert found == pytest.approx(brute_force.betweenness(GRAPH))
+
+
+def test_core_numbers_are_exact_without_a_row_per_link(blocked_graph):
+    found = dict(rows_of(cores.core_numbers(blocked_graph), "id", "core"))
+    assert found == brute_force.core_numbers(GRAPH)
