@@ -5,57 +5,76 @@ through a lesser *middle* to a lesser *far* corner, so a link costs no more than
 links. Neither a crawler nor a hit product is ever the middle between its many neighbours.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketweave.functions.measures import present, sums
 from marketweave.model import PRODUCT, USER
 from marketweave.operators.demand import PAIR
 from marketweave.operators.joins import spread_join
-from marketweave.storage.scratch import written
-
-
-def _paths(arcs: DataFrame, vertices: DataFrame) -> DataFrame:
-    """Every path ``(top, middle, far)`` whose top outranks the other two corners."""
-    ranks = vertices.where("links > 1").selectExpr("vertex", "struct(links, vertex) AS rank")
-    half_ranked = spread_join(arcs, ranks.toDF("middle", "middle_rank"), ["middle"])
-    ranked = written(spread_join(half_ranked, ranks.toDF("end", "rank"), ["end"], census=arcs))
-    tops = ranked.where("rank > middle_rank").selectExpr("middle", "rank AS top_rank")
-    return (
-        spread_join(ranked.select("middle", "rank"), tops, ["middle"])
-        .where("rank < top_rank")
-        .selectExpr("top_rank.vertex AS top", "middle", "rank.vertex AS far")
+from marketweave.operators.lists import dealt_items
+from marketweave.operators.ranking import numbered
+from marketweave.session import partitions_for
+from marketweave.storage.scratch import measured, written
+
+# A middle with more neighbours than this lists them in several rows.
+NEIGHBOURS_PER_LIST = 4_096
+
+
+def _ranked(links: DataFrame, vertices: DataFrame) -> DataFrame:
+    """The links that could be in a square, as the ranks and links of a ``top`` and a ``middle``."""
+    ranked = links
+    for kind, column in ((USER, "user_id"), (PRODUCT, "product_id")):
+        ranks = vertices.where(f"type = '{kind}' AND links > 1").selectExpr(
+            f"id AS {column}", f"struct(rank, links) AS {column}_end"
+        )
+        ranked = spread_join(ranked, ranks, [column], census=links).drop(column)
+    return ranked.select(
+        F.greatest(*ranked.columns).alias("high"), F.least(*ranked.columns).alias("low")
+    ).selectExpr("high.rank AS top", "high.links AS top_links", "low.rank AS middle", "low.links")
+
+
+def _paths(links: DataFrame, vertices: DataFrame) -> DataFrame:
+    """Every path ``(top, middle, far)`` whose top outranks the other two corners.
+
+    Paths are shuffled as lists of far corners. Those with the same ends have the same ``share``.
+    """
+    ranked, size = measured(
+        _ranked(links, vertices), written, links=F.count("*"), paths=F.sum("links")
     )
+    both_ways = "stack(2, middle, links, top, top, top_links, middle) AS (middle, n, far)"
+    neighbours = (
+        ranked.selectExpr(both_ways)
+        .selectExpr("middle", "far", f"pmod(hash(far), ceil(n / {NEIGHBOURS_PER_LIST})) AS page")
+        .repartition(partitions_for(links.sparkSession, 2 * size["links"]), "middle", "page")
+        .groupBy("middle", "page")
+        .agg(F.collect_list("far").alias("neighbours"))
+    )
+    lists = (
+        spread_join(ranked, written(neighbours), ["middle"])
+        .selectExpr("top", "top_links", "middle", "filter(neighbours, far -> far < top) AS far")
+        .selectExpr("top", "top_links", "middle", "arrays_zip(far) AS items")
+    )
+    return dealt_items(lists, "top", F.col("top_links"), size["paths"] or 0)
 
 
 def squares(events: DataFrame) -> DataFrame:
     """Each linked user and product, by ``type`` and ``id``, with its ``links`` and ``squares``."""
-    # The first letter of its type keeps a user apart from a product of the same id.
-    user, product = f"'{USER[0]}' || user_id", f"'{PRODUCT[0]}' || product_id"
-    links = events.where(present(*PAIR)).select(*PAIR).distinct()
-    arcs = written(
-        links.selectExpr(f"stack(2, {user}, {product}, {product}, {user}) AS (middle, end)")
-    )
-    vertices = written(
-        arcs.groupBy(F.col("middle").alias("vertex")).agg(F.count("*").alias("links"))
-    )
+    links = written(events.where(present(*PAIR)).select(*PAIR).distinct())
+    ends = links.selectExpr(f"stack(2, '{USER}', user_id, '{PRODUCT}', product_id) AS (type, id)")
+    counted = written(ends.groupBy("type", "id").agg(F.count("*").alias("links")))
+    vertices = numbered(counted, ["links", "type", "id"])
 
-    paths = written(_paths(arcs, vertices))
-    diagonals = written(paths.groupBy("top", "far").count().where("count > 1"))
-    at_ends = diagonals.selectExpr(
-        "explode(array(top, far)) AS vertex", "count * (count - 1) DIV 2 AS squares"
-    )
-    at_middles = spread_join(paths, diagonals, ["top", "far"]).selectExpr(
-        "middle AS vertex", "count - 1 AS squares"
+    # A path closes a square with each other one between its ends. An end sees both of the two.
+    closed = F.count("*").over(Window.partitionBy("far", "top", "share")) - 1
+    corners = (
+        _paths(links, vertices)
+        .withColumn("closed", closed)
+        .where("closed > 0")
+        .selectExpr("stack(3, top, closed, far, closed, middle, 2 * closed) AS (rank, halves)")
+        .groupBy("rank")
+        .agg(*sums("halves"))
     )
-    return (
-        vertices.unionByName(at_ends.union(at_middles), allowMissingColumns=True)
-        .groupBy("vertex")
-        .agg(*sums("links", "squares"))
-        .selectExpr(
-            f"if(startswith(vertex, '{USER[0]}'), '{USER}', '{PRODUCT}') AS type",
-            "substring(vertex, 2) AS id",
-            "links",
-            "coalesce(squares, 0) AS squares",
-        )
+    return vertices.join(corners, "rank", "left").selectExpr(
+        "type", "id", "links", "coalesce(halves DIV 2, 0) AS squares"
     )

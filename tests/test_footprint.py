@@ -1,13 +1,15 @@
 """The jobs move and hold little per input row, and give the same results for it."""
 
 import time
+from collections import Counter
+from itertools import combinations
 from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marketweave.algorithms import cores, paths, walks
+from marketweave.algorithms import cores, paths, squares, walks
 from marketweave.algorithms.blocks import LinkMatrix
 from marketweave.algorithms.communities import communities
 from marketweave.algorithms.links import LinkGraph, link_pairs, open_graph
@@ -121,3 +123,15 @@ def test_betweenness_is_exact_without_a_row_per_link(blocked_graph):
 def test_core_numbers_are_exact_without_a_row_per_link(blocked_graph):
     found = dict(rows_of(cores.core_numbers(blocked_graph), "id", "core"))
     assert found == brute_force.core_numbers(GRAPH)
+
+
+def test_squares_are_whole_when_lists_are_cut_into_pages_and_shares(spark, monkeypatch):
+    monkeypatch.setattr(squares, "NEIGHBOURS_PER_LIST", 2)
+    monkeypatch.setattr("marketweave.operators.lists.LISTS_PER_SHARE", 2)
+    graph = brute_force.link_graph(event._replace(seller_id=None) for event in EVENTS)
+    expected = Counter()
+    for users in combinations([vertex for vertex in graph if vertex.startswith("usr")], 2):
+        for products in combinations(graph[users[0]] & graph[users[1]], 2):
+            expected.update(users + products)
+    found = squares.squares(events_frame(spark, EVENTS)).drop("type")
+    assert_rows(found, [(v, len(graph[v]), expected[v]) for v in graph if graph[v]])
