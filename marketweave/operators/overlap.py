@@ -17,7 +17,8 @@ Deng, Tao and Li, 2018):
   small risk of missing a pair is allowed, it meets them through MinHash bands instead, so that
   sets with merely a member or two in common hardly ever meet.
 
-No member is left out, and every count is exact.
+No member is left out, and every count is exact. Until the end, owners go by their rank in the order
+of their ids, which is far smaller to shuffle.
 """
 
 from collections.abc import Sequence
@@ -29,8 +30,9 @@ from pyspark.sql import functions as F
 
 from marketweave.functions.measures import present
 from marketweave.operators.joins import spread_join
-from marketweave.operators.ranking import top_per_group
-from marketweave.storage.scratch import written
+from marketweave.operators.lists import dealt_items
+from marketweave.operators.ranking import numbered, top_per_group
+from marketweave.storage.scratch import measured, written
 
 QUIET_LIMIT = 128
 
@@ -57,14 +59,16 @@ def most_shared(
     """Rows ``(owner, rank, other, common)``: the ``k`` sets that share the most with each set."""
     if min_common < 2:
         raise ValueError("min_common must be at least 2, or one busy member would relate all sets")
-    memberships = _memberships(rows, owner, member, quiet_limit).where(f"size >= {min_common}")
-    proposals = _quiet_pairs(memberships).unionByName(_best_by_busy(memberships, k, min_common))
-    pairs = _count_common(proposals, memberships, needed=F.lit(min_common))
+    memberships, names, meetings = _memberships(rows, owner, member, quiet_limit, min_common)
+    needed = F.lit(min_common)
+    by_quiet = _quiet_pairs(memberships, needed, meetings)
+    proposals = by_quiet.unionByName(_best_by_busy(memberships, k, min_common))
+    pairs = _count_common(proposals, memberships, needed)
     both_ways = pairs.selectExpr(
         "stack(2, owner_a, owner_b, owner_b, owner_a) AS (owner, other)", "common"
     )
     ranked = top_per_group(both_ways, ["owner"], k, [F.desc("common"), "other"])
-    return ranked.select("owner", "rank", "other", "common")
+    return _named(ranked.select("owner", "rank", "other", "common"), names, "other", "owner")
 
 
 def similar_sets(
@@ -82,7 +86,7 @@ def similar_sets(
     """
     if miss_risk < 0 or (miss_risk and min_jaccard <= 0):
         raise ValueError("miss_risk cannot be negative, and needs a min_jaccard above zero")
-    memberships = _memberships(rows, owner, member, quiet_limit).where(f"size >= {min_common}")
+    memberships, names, meetings = _memberships(rows, owner, member, quiet_limit, min_common)
 
     def at_least(share: Fraction, size: str) -> str:
         part, whole = share.as_integer_ratio()
@@ -97,18 +101,32 @@ def similar_sets(
         _sharing_a_band(crowded, min_jaccard, miss_risk) if miss_risk else _sharing_rare_busy(busy)
     )
     proposals = (
-        _quiet_pairs(memberships)
+        _quiet_pairs(memberships, F.expr(pair_needs), meetings)
         .unionByName(_sharing_a_subset(busy.where("light"), pair_needs))
         .unionByName(with_heavy)
     )
     of_fitting_size = proposals.where(f"least(size_a, size_b) >= {pair_needs}")
-    return _count_common(of_fitting_size, memberships, F.expr(pair_needs)).selectExpr(
+    similar = _count_common(of_fitting_size, memberships, F.expr(pair_needs)).selectExpr(
         "owner_a", "owner_b", "common", "common / (size_a + size_b - common) AS jaccard"
     )
+    return _named(similar, names, "owner_a", "owner_b")
 
 
-def _memberships(rows: DataFrame, owner: str, member: str, quiet_limit: int) -> DataFrame:
-    """The distinct ``(owner, member)``, described.
+def _named(rows: DataFrame, names: DataFrame, *columns: str) -> DataFrame:
+    """The rows with the owners' ids in place of their numbers in some columns."""
+    named = stored = written(rows)
+    for column in columns:
+        joined = spread_join(named, names.toDF(column, "name"), [column], census=stored)
+        named = joined.withColumn(column, F.col("name")).select(*rows.columns)
+    return named
+
+
+def _memberships(
+    rows: DataFrame, owner: str, member: str, quiet_limit: int, min_size: int
+) -> tuple[DataFrame, DataFrame, int]:
+    """The distinct ``(owner, member)`` of the sets of ``min_size`` or more, described.
+
+    With them come each owner's number and name, and how often two owners meet in a quiet member.
 
     ``reach`` is a busy member's number of owners, and null for a quiet one. ``size`` and ``busy``
     count the owner's members and its busy ones; ``signature`` is a 128-bit digest of the latter.
@@ -117,8 +135,12 @@ def _memberships(rows: DataFrame, owner: str, member: str, quiet_limit: int) ->
     pairs = written(
         rows.where(present(owner, member)).select(owner, member).toDF("owner", "member").distinct()
     )
-    reach = pairs.groupBy("member").agg(F.count("*").alias("reach"))
-    tagged = spread_join(pairs, reach.where(f"reach > {quiet_limit}"), ["member"], "left")
+    reach, quiet = measured(
+        pairs.groupBy("member").agg(F.count("*").alias("reach")),
+        written,
+        meetings=F.expr(f"sum(if(reach <= {quiet_limit}, reach * (reach - 1) DIV 2, 0))"),
+    )
+    tagged = spread_join(pairs, written(reach.where(f"reach > {quiet_limit}")), ["member"], "left")
     halves = [f"bit_xor(if(reach IS NULL, NULL, xxhash64({seed}, member)))" for seed in (1, 2)]
     partners = "coalesce(sum(reach) - max(reach), 0)"
     owners = tagged.groupBy("owner").agg(
@@ -127,24 +149,43 @@ def _memberships(rows: DataFrame, owner: str, member: str, quiet_limit: int) ->
         F.array(*map(F.expr, halves)).alias("signature"),
         F.expr(f"count(reach) <= {LIGHT_LIMIT} AND pow(2, count(reach)) <= {partners} AS light"),
     )
-    return written(spread_join(tagged, owners, ["owner"], census=pairs))
+    owners = numbered(written(owners.where(f"size >= {min_size}")), ["owner"])
+    described = spread_join(tagged, owners, ["owner"], census=pairs).withColumns(
+        {"owner": F.col("rank"), "signature": F.when(present("reach"), F.col("signature"))}
+    )
+    return written(described.drop("rank")), owners.select("rank", "owner"), quiet["meetings"] or 0
 
 
 def _side(side: str) -> list[str]:
     return [f"{name} AS {name}_{side}" for name in _SIDE]
 
 
-def _quiet_pairs(memberships: DataFrame) -> DataFrame:
-    """One proposal, worth one common member, per quiet member and two of its owners."""
-    return (
+def _quiet_pairs(memberships: DataFrame, needed: Column, meetings: int) -> DataFrame:
+    """One proposal, worth its common quiet members, per pair that could have ``needed`` in all.
+
+    Each owner is handed the larger owners of each of its members, and counts them itself. The
+    many pairs that meet too seldom are thus dropped without ever being shuffled as rows.
+    """
+    larger = (
         memberships.where("reach IS NULL")
         .repartition("member")
         .groupBy("member")
-        .agg(F.sort_array(F.collect_list(F.struct(*_SIDE))).alias("owners"))
-        .selectExpr("owners", "posexplode(owners) AS (place, first)")
-        .selectExpr("first.*", "inline(slice(owners, place + 2, size(owners)))", "1")
-        .toDF(*_PAIR, "quiet")
+        .agg(F.expr("sort_array(collect_list(struct(size, owner, busy))) AS sets"))
+        .selectExpr(*[f"sets.{name} AS {name}_b" for name in _SIDE])
+        .selectExpr("arrays_zip(owner_b, size_b, busy_b) AS owners")
+        .selectExpr("owners", "posexplode(slice(owners, 1, size(owners) - 1)) AS (place, first)")
+        .selectExpr(
+            *[f"first.{name}_b AS {name}_a" for name in _SIDE],
+            "slice(owners, place + 2, size(owners)) AS items",
+        )
+    )
+    counted = (
+        dealt_items(larger, "owner_a", F.col("size_a"), meetings)
+        .where(F.col("size_a") >= needed)
+        .groupBy(*_PAIR, "share")
+        .count()
     )
+    return _proposed(counted.where(F.expr("count + least(busy_a, busy_b)") >= needed), "count")
 
 
 def _subsets(busy: DataFrame, keys: Sequence[str], least: int | str) -> DataFrame:
@@ -159,15 +200,15 @@ def _subsets(busy: DataFrame, keys: Sequence[str], least: int | str) -> DataFram
     )
 
 
-def _proposed(met: DataFrame) -> DataFrame:
-    """Proposals, worth nothing yet, for rows that have the columns of a pair in either order."""
+def _proposed(met: DataFrame, worth: str = "0L") -> DataFrame:
+    """Proposals, by default worth nothing yet, for rows with a pair's columns in either order."""
     one, other = (
         F.struct(*[F.col(f"{name}_{side}").alias(name) for name in _SIDE]) for side in "ab"
     )
     return (
         met.where("owner_a != owner_b")
-        .select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
-        .selectExpr("a.*", "b.*", "0")
+        .withColumns({"a": F.least(one, other), "b": F.greatest(one, other)})
+        .selectExpr("a.*", "b.*", worth)
         .toDF(*_PAIR, "quiet")
     )
 

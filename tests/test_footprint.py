@@ -15,6 +15,7 @@ from marketweave.algorithms.communities import communities
 from marketweave.algorithms.links import LinkGraph, link_pairs, open_graph
 from marketweave.learning import recommendations
 from marketweave.learning.embeddings import embeddings
+from marketweave.operators import overlap
 from marketweave.operators.lists import dealt_items
 from marketweave.plans.explain import plan_stages
 from tests import brute_force
@@ -135,3 +136,29 @@ def test_squares_are_whole_when_lists_are_cut_into_pages_and_shares(spark, monke
             expected.update(users + products)
     found = squares.squares(events_frame(spark, EVENTS)).drop("type")
     assert_rows(found, [(v, len(graph[v]), expected[v]) for v in graph if graph[v]])
+
+
+@pytest.fixture
+def proposals(monkeypatch) -> list[tuple]:
+    """The worth of each proposal that an overlap search goes on to check."""
+    seen, verify = [], overlap._count_common
+
+    def recorded(proposed, *arguments, **options):
+        seen.extend(rows_of(proposed, "quiet"))
+        return verify(proposed, *arguments, **options)
+
+    monkeypatch.setattr(overlap, "_count_common", recorded)
+    return seen
+
+
+@pytest.fixture
+def passing_acquaintances(spark):
+    """Thirty sets of three that all share one item. Only ``s0`` and ``s29`` share more."""
+    rows = [(f"s{n}", item) for n in range(30) for item in ("all", f"a{n % 29}", f"b{n % 29}")]
+    return frame(spark, rows, "set string, item string")
+
+
+def test_sets_that_meet_once_are_never_proposed_as_related(passing_acquaintances, proposals):
+    found = overlap.most_shared(passing_acquaintances, "set", "item", k=5)
+    assert_rows(found, [("s0", 1, "s29", 3), ("s29", 1, "s0", 3)])
+    assert proposals == [(3,)]
