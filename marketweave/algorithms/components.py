@@ -7,7 +7,7 @@ smaller graph of the next pass. No task ever needs all of a hub's links.
 
 from collections.abc import Iterator
 from datetime import timedelta
-from math import ceil
+from math import ceil, inf
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +25,14 @@ from marketweave.storage.scratch import checkpointed, measured, staged
 # Contracting this many pairs in arrays costs about as much as shuffling one row.
 _PAIRS_PER_ROW = 8
 
+# Contracting a block takes several times its own size in memory, whatever the length of its ids.
+BLOCK_BYTES = 48 << 20
 
-def _contract(pairs: DataFrame, block_rows: int) -> DataFrame:
+
+def _contract(pairs: DataFrame, block_rows: int, block_bytes: float = inf) -> DataFrame:
     """Rows ``(id, root)`` for each vertex of each block of about ``block_rows`` pairs at most.
 
+    A block also ends once it holds ``block_bytes``.
     A piece's root is its vertex of lowest hash, so that ids in order along a path do no harm.
     The task's functions are nested so that executors need not have this package.
     """
@@ -52,13 +56,13 @@ def _contract(pairs: DataFrame, block_rows: int) -> DataFrame:
         return pa.record_batch({"id": names.take(by_hash), "root": names.take(by_hash[root])})
 
     def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, count = [], 0
+        held, count, size = [], 0, 0
         for batch in batches:
             held.append(batch)
-            count += len(batch)
-            if count >= block_rows:
+            count, size = count + len(batch), size + batch.nbytes
+            if count >= block_rows or size >= block_bytes:
                 yield roots(pa.Table.from_batches(held))
-                held, count = [], 0
+                held, count, size = [], 0, 0
         if count:
             yield roots(pa.Table.from_batches(held))
 
@@ -84,7 +88,7 @@ def component_roots(
     )
     if partitions == 1:
         return staged(_contract(pairs.coalesce(partitions), block_rows))
-    stars = _contract(pairs.repartitionByRange(partitions, "a", "b"), block_rows)
+    stars = _contract(pairs.repartitionByRange(partitions, "a", "b"), block_rows, BLOCK_BYTES)
     # A vertex has one row per block here, however many links it has.
     lowest = "min(struct(xxhash64(root), root)) OVER (PARTITION BY id)"
     stars, found = measured(

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marketweave.algorithms import cores, paths, squares, walks
+from marketweave.algorithms import components, cores, paths, squares, walks
 from marketweave.algorithms.blocks import LinkMatrix
 from marketweave.algorithms.communities import communities
 from marketweave.algorithms.links import LinkGraph, link_pairs, open_graph
@@ -162,3 +162,10 @@ def test_sets_that_meet_once_are_never_proposed_as_related(passing_acquaintances
     found = overlap.most_shared(passing_acquaintances, "set", "item", k=5)
     assert_rows(found, [("s0", 1, "s29", 3), ("s29", 1, "s0", 3)])
     assert proposals == [(3,)]
+
+
+def test_long_ids_are_contracted_in_blocks_of_bounded_bytes(spark):
+    ends = [f"lpad(string(id + {end}), 200, '0') AS {name}" for end, name in enumerate("ab")]
+    chain = spark.range(25_000, numPartitions=1).selectExpr(*ends)
+    stars = components._contract(chain, block_rows=10**6, block_bytes=1 << 20)
+    assert stars.agg(F.count_distinct("id"), F.count_distinct("root")).first() == (25_001, 3)
