@@ -32,6 +32,13 @@ REPEATED_PLAN_SETTINGS = {
 MIN_ROWS_PER_TASK = 25_000
 MAX_ROWS_PER_TASK = 2_000_000
 
+# Rows take over ten times as much room in memory as in Parquet. A task that has to hold what it
+# reads therefore reads no more than this.
+HELD_SPLIT_BYTES = 8 << 20
+
+# A task writes to this many folders at once before it falls back on sorting its rows by folder.
+_OPEN_FOLDERS = 32
+
 
 def session_builder(app_name: str = "marketweave") -> SparkSession.Builder:
     """A builder with the recommended settings; master and resources are left to the caller."""
@@ -75,6 +82,17 @@ def in_session(rows: DataFrame, session: SparkSession) -> DataFrame:
         session.catalog.dropGlobalTempView(name)
 
 
+def small_splits(spark: SparkSession) -> dict[str, str]:
+    """Settings under which a task reads ``HELD_SPLIT_BYTES`` of a file at most."""
+    split = min(spark._jconf.filesMaxPartitionBytes(), HELD_SPLIT_BYTES)
+    return {"spark.sql.files.maxPartitionBytes": str(split)}
+
+
+def unsorted_writes(spark: SparkSession) -> dict[str, str]:
+    """Settings for copying a table into a folder per value, in memory that does not grow with it."""
+    return small_splits(spark) | {"spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_FOLDERS)}
+
+
 def partitions_for(spark: SparkSession, rows: int) -> int:
     """Tasks for this many narrow rows: every core if there is work for it, none overloaded."""
     busy_cores = min(spark.sparkContext.defaultParallelism, ceil(rows / MIN_ROWS_PER_TASK))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketweave.operators.loads import delivery_digests
-from marketweave.session import MIN_ROWS_PER_TASK, settings
+from marketweave.session import MIN_ROWS_PER_TASK, settings, unsorted_writes
 from marketweave.sources.feed import stream_lines
 from marketweave.storage.files import Folder
 from marketweave.storage.parquet import write_parquet
@@ -67,7 +67,8 @@ class Replay(ABC):
         files = spark.sparkContext.defaultParallelism * _FILES_PER_CORE
         per_file = max(MIN_ROWS_PER_TASK, sum(rows for _, rows, _ in deliveries) // files)
         draft = self._folder.new_subfolder("draft")
-        with settings(spark, {"spark.sql.files.maxRecordsPerFile": str(per_file)}):
+        file_size = {"spark.sql.files.maxRecordsPerFile": str(per_file)}
+        with settings(spark, unsorted_writes(spark) | file_size):
             self._lay_out(self._rows.where(F.col("batch_no") >= first), draft.path)
         self._folder.write_text(f"{draft.name}/{_DIGESTS}", json.dumps(deliveries))
         self._folder.move(draft.name, self._folder / f"layouts/from-{first}")

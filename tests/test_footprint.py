@@ -7,19 +7,21 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from marketweave.algorithms import components, cores, paths, squares, walks
 from marketweave.algorithms.blocks import LinkMatrix
 from marketweave.algorithms.communities import communities
 from marketweave.algorithms.links import LinkGraph, link_pairs, open_graph
+from marketweave.jobs import streams
 from marketweave.learning import recommendations
 from marketweave.learning.embeddings import embeddings
 from marketweave.operators import overlap
 from marketweave.operators.lists import dealt_items
 from marketweave.plans.explain import plan_stages
 from tests import brute_force
-from tests.builders import Event, events_frame, frame
+from tests.builders import Event, at, events_frame, frame, write_tables
 from tests.compare import assert_rows, rows_of
 
 EVENTS = [
@@ -169,3 +171,27 @@ def test_long_ids_are_contracted_in_blocks_of_bounded_bytes(spark):
     chain = spark.range(25_000, numPartitions=1).selectExpr(*ends)
     stars = components._contract(chain, block_rows=10**6, block_bytes=1 << 20)
     assert stars.agg(F.count_distinct("id"), F.count_distinct("root")).first() == (25_001, 3)
+
+
+@pytest.fixture
+def folder_writes(spark, monkeypatch) -> list[bool]:
+    """For each write of a folder per value, whether its tasks read little and need not sort it."""
+    bounded, by_folder = [], DataFrameWriter.partitionBy
+
+    def recorded(writer, *columns):
+        if any(columns):
+            unsorted = int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 1
+            bounded.append(unsorted and spark._jconf.filesMaxPartitionBytes() <= 8 << 20)
+        return by_folder(writer, *columns)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", recorded)
+    return bounded
+
+
+DELIVERIES = [Event(at(30)), Event(at(30), batch_no=1), Event(at(0), batch_no=1)]
+
+
+def test_repeats_are_dropped_from_a_replay_laid_out_unsorted(spark, tmp_path, folder_writes):
+    found = streams.stream_drop_repeats(spark, write_tables(tmp_path, interactions=DELIVERIES))
+    assert_rows(found.select("event_time", "first_batch_no"), [(at(30), 0)])
+    assert folder_writes == [True]
