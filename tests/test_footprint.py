@@ -195,3 +195,9 @@ def test_repeats_are_dropped_from_a_replay_laid_out_unsorted(spark, tmp_path, fo
     found = streams.stream_drop_repeats(spark, write_tables(tmp_path, interactions=DELIVERIES))
     assert_rows(found.select("event_time", "first_batch_no"), [(at(30), 0)])
     assert folder_writes == [True]
+
+
+def test_late_events_are_found_in_a_replay_laid_out_unsorted(spark, tmp_path, folder_writes):
+    found = streams.stream_late_events(spark, write_tables(tmp_path, interactions=DELIVERIES))
+    assert_rows(found.select("event_time", "batch_no", "mark"), [(at(0), 1, at(20))])
+    assert folder_writes == [True]
