@@ -100,13 +100,10 @@ def similar_sets(
     with_heavy = (
         _sharing_a_band(crowded, min_jaccard, miss_risk) if miss_risk else _sharing_rare_busy(busy)
     )
-    proposals = (
-        _quiet_pairs(memberships, F.expr(pair_needs), meetings)
-        .unionByName(_sharing_a_subset(busy.where("light"), pair_needs))
-        .unionByName(with_heavy)
-    )
-    of_fitting_size = proposals.where(f"least(size_a, size_b) >= {pair_needs}")
-    similar = _count_common(of_fitting_size, memberships, F.expr(pair_needs)).selectExpr(
+    by_busy = _sharing_a_subset(busy.where("light"), pair_needs).unionByName(with_heavy)
+    of_fitting_size = by_busy.where(f"least(size_a, size_b) >= {pair_needs}")
+    proposals = _quiet_pairs(memberships, F.expr(pair_needs), meetings).unionByName(of_fitting_size)
+    similar = _count_common(proposals, memberships, F.expr(pair_needs)).selectExpr(
         "owner_a", "owner_b", "common", "common / (size_a + size_b - common) AS jaccard"
     )
     return _named(similar, names, "owner_a", "owner_b")

@@ -2,6 +2,7 @@
 
 import time
 from collections import Counter
+from fractions import Fraction
 from itertools import combinations
 from pathlib import Path
 
@@ -201,3 +202,9 @@ def test_late_events_are_found_in_a_replay_laid_out_unsorted(spark, tmp_path, fo
     found = streams.stream_late_events(spark, write_tables(tmp_path, interactions=DELIVERIES))
     assert_rows(found.select("event_time", "batch_no", "mark"), [(at(0), 1, at(20))])
     assert folder_writes == [True]
+
+
+def test_sets_that_meet_once_are_never_proposed_as_similar(passing_acquaintances, proposals):
+    found = overlap.similar_sets(passing_acquaintances, "set", "item", Fraction(2, 5), 3)
+    assert_rows(found, [("s0", "s29", 3, 1.0)])
+    assert proposals == [(3,)]
