@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from marketweave.model import EVENT_FIELDS, EVENT_SCHEMA, FEED_TIME_KEY
+from marketweave.session import settings, unsorted_writes
 from marketweave.storage.commits import CommitLog
 from marketweave.storage.files import Folder
 from marketweave.storage.parquet import write_parquet
@@ -56,7 +57,8 @@ def export_feed(events: DataFrame, path: str) -> str:
     Returns the folder of the deliveries, which the streaming jobs can take as their inbox.
     """
     lines = events.select(*EVENT_FIELDS, "batch_no").toDF(*_EXPORTED_SCHEMA.names)
-    with new_edition(events.sparkSession, path) as folder:
+    spark = events.sparkSession
+    with new_edition(spark, path) as folder, settings(spark, unsorted_writes(spark)):
         lines.write.options(**_LOSSLESS_JSON).partitionBy("batch_no").json(folder)
     return folder
 

@@ -15,7 +15,7 @@ from marketweave.algorithms import components, cores, paths, squares, walks
 from marketweave.algorithms.blocks import LinkMatrix
 from marketweave.algorithms.communities import communities
 from marketweave.algorithms.links import LinkGraph, link_pairs, open_graph
-from marketweave.jobs import streams
+from marketweave.jobs import feed, streams
 from marketweave.learning import recommendations
 from marketweave.learning.embeddings import embeddings
 from marketweave.operators import overlap
@@ -208,3 +208,9 @@ def test_sets_that_meet_once_are_never_proposed_as_similar(passing_acquaintances
     found = overlap.similar_sets(passing_acquaintances, "set", "item", Fraction(2, 5), 3)
     assert_rows(found, [("s0", "s29", 3, 1.0)])
     assert proposals == [(3,)]
+
+
+def test_an_export_is_written_unsorted_from_small_splits(spark, tmp_path, folder_writes):
+    found = feed.export_json_lines(spark, write_tables(tmp_path, interactions=DELIVERIES))
+    assert_rows(found, [event[:-1] for event in DELIVERIES])
+    assert folder_writes == [True]
