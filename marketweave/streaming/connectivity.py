@@ -51,10 +51,12 @@ class ComponentGrowth(DeliveryJob):
     """Each vertex's component in ``members``, and the size of the graph after each batch.
 
     A component goes by the id of its *root*, the vertex of lowest hash, whose row alone has a
-    ``size``. Earlier links are never searched again: a tie from each member to its root stands in
-    for them. Links and members are stored in ``buckets`` by hash, and a batch reads only those of
-    its own ids; one with more ids than there are buckets still scans them all. Keep their number
-    for the life of the folder.
+    ``size``. Earlier links are never searched again: a batch's links are taken between roots, so
+    all those inside a stored component count as one.
+
+    Links and members are stored in ``buckets`` by hash, and a batch reads only those of its own
+    ids; one with more ids than there are buckets still scans them all. Keep their number for the
+    life of the folder.
 
     Only when stored components unite are all members searched. The lowest hash is then most likely
     in the biggest, so the members rewritten are on average about as many as the smaller parts have.
@@ -83,7 +85,7 @@ class ComponentGrowth(DeliveryJob):
         self._links.append(links.join(known, ["a", "b"], "left_anti"), delivery.step)
 
         changes, change = measured(
-            _gathered(self._parts_reached(pairs, delivery.size)),
+            _gathered(self._parts_reached(pairs)),
             staged,
             joined=F.count_if("is_new"),
             absorbed=F.expr("count_if(id != component)"),
@@ -101,12 +103,15 @@ class ComponentGrowth(DeliveryJob):
             largest=max(before["largest"], change["largest"]),
         )
 
-    def _parts_reached(self, pairs: DataFrame, events: int) -> DataFrame:
+    def _parts_reached(self, pairs: DataFrame) -> DataFrame:
         """The new vertices and the stored roots that the pairs reach, each with its new root."""
         ends = pairs.selectExpr("explode(array(a, b)) AS id").distinct()
-        ties = self._stored(ends).selectExpr("id AS a", "component AS b")
-        # An event has two links, and three ids with a tie each.
-        roots = component_roots(pairs.unionByName(ties), at_most=5 * events)
+        stored, between = staged(self._stored(ends).select("id", "component")), pairs
+        for end in ("a", "b") if self.members.stored_rows else ():
+            found = spread_join(between, stored.toDF(end, "root"), [end], "left", census=pairs)
+            between = found.withColumn(end, F.coalesce("root", end)).select("a", "b")
+        between, size = measured(between.distinct(), staged, rows=F.count("*"))
+        roots = component_roots(between, at_most=size["rows"])
         return (
             roots.join(self._stored(roots), "id", "left")
             .where("component IS NULL OR component = id")

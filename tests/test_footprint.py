@@ -21,6 +21,7 @@ from marketweave.learning.embeddings import embeddings
 from marketweave.operators import overlap
 from marketweave.operators.lists import dealt_items
 from marketweave.plans.explain import plan_stages
+from marketweave.streaming import connectivity
 from tests import brute_force
 from tests.builders import Event, at, events_frame, frame, write_tables
 from tests.compare import assert_rows, rows_of
@@ -214,3 +215,21 @@ def test_an_export_is_written_unsorted_from_small_splits(spark, tmp_path, folder
     found = feed.export_json_lines(spark, write_tables(tmp_path, interactions=DELIVERIES))
     assert_rows(found, [event[:-1] for event in DELIVERIES])
     assert folder_writes == [True]
+
+
+def test_links_inside_a_stored_component_are_not_searched(spark, tmp_path, monkeypatch):
+    searched = []
+
+    def counted(pairs, **options):
+        searched.append(pairs.count())
+        return components.component_roots(pairs, **options)
+
+    monkeypatch.setattr(connectivity, "component_roots", counted)
+    events = [
+        Event(user_id=f"usr_{user}", product_id=f"prod_{product}", batch_no=int(user != product))
+        for user in range(5)
+        for product in range(5)
+    ]
+    found = streams.stream_component_growth(spark, write_tables(tmp_path, interactions=events))
+    assert_rows(found, [(0, 11, 10, 1, 11), (1, 11, 30, 1, 11)])
+    assert searched == [10, 1]
