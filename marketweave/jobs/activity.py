@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketweave.model import EVENT_FIELDS
 from marketweave.operators import windows
 from marketweave.operators.activity import active_events, headline_counters
+from marketweave.session import in_session, side_session, small_splits
 from marketweave.sources.tables import read_interactions
 
 HISTORY_COUNTS_VIEW = "history_window_counts"
@@ -33,7 +34,9 @@ def recent_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the counters that the dashboard would have shown for every sliding window."""
-    return windows.window_counters(read_interactions(spark, data_dir))
+    # A task holds several entities per event that it reads. A scan keeps its session's split size.
+    events = read_interactions(side_session(spark, small_splits(spark)), data_dir)
+    return windows.window_counters(in_session(events, spark))
 
 
 def window_top_centrality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from itertools import combinations
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -15,10 +16,10 @@ from marketweave.algorithms import components, cores, paths, squares, walks
 from marketweave.algorithms.blocks import LinkMatrix
 from marketweave.algorithms.communities import communities
 from marketweave.algorithms.links import LinkGraph, link_pairs, open_graph
-from marketweave.jobs import feed, streams
+from marketweave.jobs import activity, feed, streams
 from marketweave.learning import recommendations
 from marketweave.learning.embeddings import embeddings
-from marketweave.operators import overlap
+from marketweave.operators import overlap, windows
 from marketweave.operators.lists import dealt_items
 from marketweave.plans.explain import plan_stages
 from marketweave.streaming import connectivity
@@ -233,3 +234,15 @@ def test_links_inside_a_stored_component_are_not_searched(spark, tmp_path, monke
     found = streams.stream_component_growth(spark, write_tables(tmp_path, interactions=events))
     assert_rows(found, [(0, 11, 10, 1, 11), (1, 11, 30, 1, 11)])
     assert searched == [10, 1]
+
+
+def test_window_counters_read_a_file_in_small_splits(spark, tmp_path, monkeypatch):
+    events = [Event(at(n), user_id=f"usr_{n}") for n in range(2_000)]
+    tables, file = write_tables(tmp_path, interactions=events), tmp_path / "interactions.parquet"
+    pq.write_table(pq.read_table(file), file, row_group_size=200)
+    monkeypatch.setattr("marketweave.session.HELD_SPLIT_BYTES", file.stat().st_size // 5)
+    monkeypatch.setattr(windows, "window_counters", lambda rows: rows)
+
+    per_task = activity.window_kpis(spark, tables).groupBy(F.spark_partition_id()).count()
+    sizes = [size for (size,) in rows_of(per_task, "count")]
+    assert sum(sizes) == 2_000 and max(sizes) <= 600
