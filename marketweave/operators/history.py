@@ -18,7 +18,7 @@ from marketweave.functions.times import (
 )
 from marketweave.model import ACTIVE_SPAN, EDGE_KEY, OFFER, SLOT
 from marketweave.operators.graph import degree_shares, edge_mentions, mention_label, vertex_mentions
-from marketweave.operators.joins import spread_join
+from marketweave.operators.joins import is_hot, spread_join
 from marketweave.operators.timeline import Timeline, unite_spans
 from marketweave.storage.scratch import measured, written
 
@@ -119,18 +119,28 @@ def edge_changes(events: DataFrame, slot: timedelta = SLOT) -> DataFrame:
     """The edges added, removed or repriced from each slot that has events to the next such slot.
 
     An edge is first reduced to one row per slot, so its window grows only with the calendar.
+    Both steps share one shuffle and one sort. Only the edges of a product that would overfill a
+    partition are also reduced before that shuffle.
     """
     slotted = events.where(present("event_time")).withColumn("slot", floor_time("event_time", slot))
     calendar = Timeline([], "slot", bucket=DAY, backwards=True).with_previous(
         slotted.select("slot").distinct(), "slot", "next_slot"
     )
+    hot, mention = is_hot(slotted, ["product_id"]), ("slot", "event_time", "price", edge_mentions())
+    reduced = slotted.where(hot).select(*mention).groupBy(*EDGE_KEY, "slot").agg(_newest_mention())
+    # Ids begin much alike, so a leading hash lets the sort settle most comparisons without them.
+    of_edge = Window.partitionBy("edge_hash", *EDGE_KEY)
+    newest_first = of_edge.orderBy("slot", F.desc("event_time"), F.desc("price"))
     presence = (
-        slotted.select("slot", "event_time", "price", edge_mentions())
-        .groupBy("slot", *EDGE_KEY)
-        .agg(_newest_mention())
-        .select("slot", *EDGE_KEY, "newest.price")
-    )
-    appearances = Window.partitionBy(*EDGE_KEY).orderBy("slot")
+        slotted.where(~hot)
+        .select(*mention)
+        .unionByName(reduced.select("slot", *EDGE_KEY, "newest.*"))
+        .repartition(*EDGE_KEY)
+        .withColumn("edge_hash", F.xxhash64(*EDGE_KEY))
+        .withColumn("slot_before", F.lag("slot").over(newest_first))
+        .where("NOT slot <=> slot_before")
+    )
+    appearances = of_edge.orderBy("slot")
     compared = spread_join(presence, written(calendar), ["slot"]).withColumns(
         {
             "stayed": F.lag("next_slot").over(appearances).eqNullSafe(F.col("slot")),

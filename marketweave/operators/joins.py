@@ -57,6 +57,13 @@ def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFra
     return rows.join(renamed, F.expr(same), "left_semi")
 
 
+def is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether a row's keys are among those that would overfill a partition, found in one pass."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fingerprint = F.xxhash64(*keys)
+    return fingerprint.isin(list(_salts(rows, fingerprint, partitions)))
+
+
 def _fits_broadcast(lookup: DataFrame, at_least: int) -> bool:
     limit = max(lookup.sparkSession._jconf.autoBroadcastJoinThreshold(), at_least)
     return lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit

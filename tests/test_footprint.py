@@ -19,7 +19,7 @@ from marketweave.algorithms.links import LinkGraph, link_pairs, open_graph
 from marketweave.jobs import activity, feed, streams
 from marketweave.learning import recommendations
 from marketweave.learning.embeddings import embeddings
-from marketweave.operators import overlap, windows
+from marketweave.operators import history, overlap, windows
 from marketweave.operators.lists import dealt_items
 from marketweave.plans.explain import plan_stages
 from marketweave.streaming import connectivity
@@ -246,3 +246,12 @@ def test_window_counters_read_a_file_in_small_splits(spark, tmp_path, monkeypatc
     per_task = activity.window_kpis(spark, tables).groupBy(F.spark_partition_id()).count()
     sizes = [size for (size,) in rows_of(per_task, "count")]
     assert sum(sizes) == 2_000 and max(sizes) <= 600
+
+
+def test_edge_changes_share_one_shuffle_and_one_sort(spark):
+    events = [Event(at(5 * (n % 2)), product_id=f"prod_{n}") for n in range(100)]
+    changes = history.edge_changes(events_frame(spark, events))
+    plan = plan_stages(changes)["physical"]
+    assert plan.count("Exchange hashpartitioning") == plan.count("Sort [") == 1
+    counts = changes.groupBy("slot_start", "change").count()
+    assert_rows(counts, [(at(0), "added", 100), (at(5), "added", 100), (at(5), "removed", 100)])
