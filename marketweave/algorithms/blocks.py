@@ -14,6 +14,7 @@ The tasks' functions are nested so that executors need not have this package.
 
 import pickle
 from collections.abc import Callable, Iterator, Sequence
+from math import ceil
 from typing import Any
 
 import numpy as np
@@ -36,16 +37,62 @@ _PARCELS = "block bigint, origin bigint, data binary, notes map<string, double>"
 # Every job here ends in a checkpoint, so its shuffle files can go as soon as it is over.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# A task gathers this many links before it sends them to their tiles, in one list per tile.
+_LINKS_PER_DISPATCH = 1 << 20
+
+# What a block with a single lane may hold: its links' places in tiles, and its vertices' values.
+_COMPACT_BLOCK_BYTES = 256 << 20
+_LINK_BYTES = 16
+_VERTEX_BYTES = 64
+
+
+def _codec(compact: bool) -> tuple[Callable[[Any], bytes], Callable[[pa.Buffer], Any]]:
+    """Functions from a parcel's content to its bytes and back. Neither loses a bit.
+
+    The shuffle's own compression finds nothing in an array of doubles. Their signs and exponents
+    do compress, once the bytes are grouped by significance.
+    """
+
+    def dumps(content: Any) -> bytes:
+        arrays, packed = [], []
+        frame = pickle.dumps(content, 5, buffer_callback=arrays.append)
+        for array in arrays:
+            raw = np.frombuffer(array.raw(), np.uint8)
+            planes = raw.reshape(-1, 1 if len(raw) % 8 else 8).T
+            parts = [pa.compress(plane.tobytes(), "zstd", asbytes=True) for plane in planes]
+            packed.append((planes.shape[1], parts))
+        return pickle.dumps((frame, packed))
+
+    def loads(data: pa.Buffer) -> Any:
+        frame, packed = pickle.loads(data)
+        arrays = []
+        for size, parts in packed:
+            planes = [np.frombuffer(pa.decompress(part, size, "zstd"), np.uint8) for part in parts]
+            arrays.append(np.column_stack(planes).ravel())
+        return pickle.loads(frame, buffers=arrays)
+
+    return (dumps, loads) if compact else (pickle.dumps, pickle.loads)
+
 
 class LinkMatrix:
     """A graph's links in tiles, which stay where they are while *parcels* move between blocks.
 
     A parcel is either something that a block keeps for itself, or what another one sends it.
+    The ``fixed`` numeric columns of the graph's vertices stay with the tiles, and every visit
+    finds them in its block.
+
+    ``compact`` suits many steps of a single lane. Parcels are then compressed, and blocks are
+    larger: the more blocks there are, the fewer links share a port, and the more each link costs.
     """
 
-    def __init__(self, graph: LinkGraph):
+    def __init__(self, graph: LinkGraph, *fixed: Column | str, compact: bool = False):
         self._home = graph.vertices.sparkSession
+        self._codec = _codec(compact)
         self.blocks = partitions_for(self._home, graph.link_count)
+        cores = self._home.sparkContext.defaultParallelism
+        if compact and self.blocks > cores:
+            size = _LINK_BYTES * graph.link_count + _VERTEX_BYTES * graph.vertices.count()
+            self.blocks = max(cores, ceil(size / _COMPACT_BLOCK_BYTES))
         self._spark = side_session(
             self._home, _RELEASE_SHUFFLES | {"spark.sql.shuffle.partitions": str(self.blocks)}
         )
@@ -53,16 +100,17 @@ class LinkMatrix:
         names = self._spark.range(32 * self.blocks).groupBy(self._share("id")).agg(F.min("id"))
         self._names = [name for _, name in sorted(names.collect())]
         self._tiles = checkpointed(
-            self._tiled(graph).repartition(self.blocks, "home").sortWithinPartitions("home")
+            self._tiled(graph, fixed).repartition(self.blocks, "home").sortWithinPartitions("home")
         )
 
     def load(self, values: DataFrame) -> DataFrame:
         """Parcels with the numeric columns of ``values``, which has every vertex ``id`` once."""
+        dumps, _ = self._codec
 
         def packed(key: tuple, rows: pa.Table) -> pa.Table:
             ordered = rows.drop_columns("block").sort_by("id")
             held = {name: ordered[name].to_numpy() for name in ordered.column_names}
-            return pa.table({"block": [key[0].as_py()], "data": [pickle.dumps(held)]})
+            return pa.table({"block": [key[0].as_py()], "data": [dumps(held)]})
 
         return (
             self._by_block(values)
@@ -81,6 +129,7 @@ class LinkMatrix:
         label, all whole and not negative. The next visit finds them in ``tallies()``: per sending
         block, arrays of a vertex's position, a number of its neighbours, and their lanes.
         """
+        dumps, loads = self._codec
 
         # Whole numbers compress best when their bytes are grouped by significance.
         def squeezed(values: np.ndarray) -> tuple:
@@ -114,13 +163,13 @@ class LinkMatrix:
             return sent
 
         def visited(key: tuple, tiles: pa.Table, parcels: pa.Table) -> pa.Table:
-            def opened(rows: pa.Table, by: str, column: str) -> list[tuple]:
-                contents = [pickle.loads(data.as_buffer()) for data in rows[column]]
+            def opened(rows: pa.Table, by: str, column: str, read: Callable) -> list[tuple]:
+                contents = [read(data.as_buffer()) for data in rows[column]]
                 return list(zip(rows[by].to_pylist(), contents))
 
-            home, sides = key[0].as_py(), dict(opened(tiles, "other", "tile"))
-            size, held, received = sides.pop(None), {}, {}
-            for origin, content in opened(parcels, "origin", "data"):
+            home, sides = key[0].as_py(), dict(opened(tiles, "other", "tile", pickle.loads))
+            (size, held), received = sides.pop(None), {}
+            for origin, content in opened(parcels, "origin", "data", loads):
                 if origin is None:
                     held |= content
                 else:
@@ -156,7 +205,7 @@ class LinkMatrix:
             sent = (tallied if tally else summed)(lanes, sides)
             notes = [(name, value) for name, value in kept.items() if isinstance(value, float)]
             others = list(sent)
-            data = [pickle.dumps(kept), *(pickle.dumps(sent.pop(other)) for other in others)]
+            data = [dumps(kept), *(dumps(sent.pop(other)) for other in others)]
             noted = pa.array([notes] + [None] * len(others), pa.map_(pa.string(), pa.float64()))
             origins = pa.array([None] + [home] * len(others), pa.int64())
             return pa.table(
@@ -170,11 +219,12 @@ class LinkMatrix:
         self, parcels: DataFrame, columns: Callable[[Block], Block], layout: str
     ) -> DataFrame:
         """A row per vertex, with the ``columns`` that follow from what its block has kept."""
+        _, loads = self._codec
 
         def unpacked(rows: pa.Table) -> pa.Table:
             held = {}
             for data in rows["data"]:
-                held |= pickle.loads(data.as_buffer())
+                held |= loads(data.as_buffer())
             return pa.table(columns(held))
 
         rows = parcels.where("origin IS NULL").groupBy("block").applyInArrow(unpacked, layout)
@@ -182,11 +232,12 @@ class LinkMatrix:
 
     def rows(self, parcels: DataFrame, layout: str) -> DataFrame:
         """What the blocks have kept after a step, as the columns of rows. Nothing is shuffled."""
+        _, loads = self._codec
 
         def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for data in batch["data"]:
-                    yield from pa.table(pickle.loads(data.as_buffer())).to_batches(1 << 16)
+                    yield from pa.table(loads(data.as_buffer())).to_batches(1 << 16)
 
         kept = parcels.where("origin IS NULL").select("data")
         return in_session(kept.mapInArrow(unpacked, layout), self._home)
@@ -201,12 +252,49 @@ class LinkMatrix:
         placed = in_session(values, self._spark).withColumn("block", self._block("id"))
         return placed.groupBy("block")
 
-    def _tiled(self, graph: LinkGraph) -> DataFrame:
-        """Each ``home`` block's side of its ``tile`` with each ``other``; under null, its size."""
+    def _link_lists(self, graph: LinkGraph) -> DataFrame:
+        """The links in lists, of their ends ``a`` in the block ``low`` and ``b`` in ``high``."""
+
+        def lists(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+            links = pa.Table.from_batches(batches)
+            low, high, a, b = (links[name].to_numpy() for name in ("low", "high", "a", "b"))
+            order = np.lexsort((a, high, low))
+            low, high = low[order], high[order]
+            firsts = np.flatnonzero(np.diff(low, prepend=-1) | np.diff(high, prepend=-1))
+            bounds = pa.array(np.append(firsts, len(order)), pa.int32())
+            a, b = (pa.ListArray.from_arrays(bounds, ends[order]) for ends in (a, b))
+            return pa.record_batch({"low": low[firsts], "high": high[firsts], "a": a, "b": b})
+
+        def dispatched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            gathered, count = [], 0
+            for batch in batches:
+                gathered.append(batch)
+                count += batch.num_rows
+                if count >= limit:
+                    yield lists(gathered)
+                    gathered, count = [], 0
+            if count:
+                yield lists(gathered)
+
+        limit, in_order = _LINKS_PER_DISPATCH, self._share("a") <= self._share("b")
+        links = in_session(graph.links, self._spark).select(
+            F.when(in_order, F.col("a")).otherwise(F.col("b")).alias("a"),
+            F.when(in_order, F.col("b")).otherwise(F.col("a")).alias("b"),
+        )
+        return links.withColumns({"low": self._block("a"), "high": self._block("b")}).mapInArrow(
+            dispatched, "low bigint, high bigint, a array<bigint>, b array<bigint>"
+        )
+
+    def _tiled(self, graph: LinkGraph, fixed: Sequence[Column | str]) -> DataFrame:
+        """Each ``home`` block's side of its ``tile`` with each ``other``.
+
+        Under null are the block's size and its ``fixed`` columns.
+        """
+        dumps, loads = _codec(compact=True)
 
         def sides(key: tuple, links: pa.Table) -> pa.Table:
             low, high = (block.as_py() for block in key)
-            a, b = links["a"].to_numpy(), links["b"].to_numpy()
+            a, b = (links[end].combine_chunks().flatten().to_numpy() for end in "ab")
             _, codes, counts = np.unique(np.append(a, b), return_inverse=True, return_counts=True)
             links_a, links_b = counts[codes].reshape(2, -1)
             at_a = links_a >= links_b
@@ -228,30 +316,23 @@ class LinkMatrix:
             rows = []
             for (home, other), (ids, ports, count) in found.items():
                 order = np.lexsort((ports, ids))
-                side = ids[order], ports[order].astype(np.int32), count
-                rows.append({"home": home, "other": other, "tile": pickle.dumps(side)})
+                side = *np.unique(ids, return_counts=True), ports[order].astype(np.int32), count
+                rows.append({"home": home, "other": other, "tile": dumps(side)})
             return pa.Table.from_pylist(rows)
 
         def with_slots(key: tuple, vertices: pa.Table, tiles: pa.Table) -> pa.Table:
-            members = np.sort(vertices["id"].to_numpy())
-            data = [pickle.dumps(len(members))]
+            ordered = vertices.drop_columns("block").sort_by("id")
+            held = {name: ordered[name].to_numpy() for name in ordered.column_names}
+            members = held.pop("id")
+            data = [pickle.dumps((len(members), held))]
             for tile in tiles["tile"]:
-                ids, ports, count = pickle.loads(tile.as_buffer())
-                slots = members.searchsorted(ids).astype(np.int32)
+                ids, times, ports, count = loads(tile.as_buffer())
+                slots = members.searchsorted(ids).astype(np.int32).repeat(times)
                 data.append(pickle.dumps((slots, ports, count)))
             others = pa.array([None, *tiles["other"].to_pylist()], pa.int64())
             return pa.table({"home": [key[0].as_py()] * len(data), "other": others, "tile": data})
 
         layout = "home bigint, other bigint, tile binary"
-        in_order = self._share("a") <= self._share("b")
-        links = in_session(graph.links, self._spark).select(
-            F.when(in_order, F.col("a")).otherwise(F.col("b")).alias("a"),
-            F.when(in_order, F.col("b")).otherwise(F.col("a")).alias("b"),
-        )
-        tiles = (
-            links.withColumns({"low": self._block("a"), "high": self._block("b")})
-            .groupBy("low", "high")
-            .applyInArrow(sides, layout)
-        )
-        vertices = self._by_block(graph.vertices.select("id"))
+        tiles = self._link_lists(graph).groupBy("low", "high").applyInArrow(sides, layout)
+        vertices = self._by_block(graph.vertices.select("id", *fixed))
         return vertices.cogroup(tiles.groupBy("home")).applyInArrow(with_slots, layout)

@@ -42,18 +42,17 @@ def _walk(
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("damping must be at least 0 and below 1, and tolerance above 0")
-    matrix = LinkMatrix(graph)
+    matrix = LinkMatrix(graph, "links", start.alias("start"), compact=True)
 
     def send_guess(block: Block) -> tuple[Block, list[np.ndarray]]:
         links, start = block["links"], block["start"]
         guess, earlier = block.get("guess", start), block.get("earlier", start)
-        kept = {"links": links, "start": start, "guess": guess, "earlier": earlier}
-        return kept, [guess / np.maximum(links, 1)]
+        return {"guess": guess, "earlier": earlier}, [guess / np.maximum(links, 1)]
 
     def scores(block: Block) -> Block:
         return {"id": block["id"], "links": block["links"], "score": np.maximum(block["score"], 0)}
 
-    first = checkpointed(matrix.load(graph.vertices.select("id", "links", start.alias("start"))))
+    first = checkpointed(matrix.load(graph.vertices.select("id", "links")))
     parcels = matrix.step(first, send_guess)
     for step, weight in enumerate(_chebyshev_weights(damping), start=1):
         pause = step % _STEPS_PER_CHECKPOINT == 0
@@ -73,7 +72,7 @@ def _improving(damping: float, weight: float, pause: bool) -> Visit:
         links, start, earlier = block["links"], block["start"], block["earlier"]
         score = start * (1 - damping) + block["inflow"](0) * damping
         guess = earlier + weight * (score - earlier)
-        kept = {"links": links, "start": start, "guess": guess, "earlier": block["guess"]}
+        kept = {"guess": guess, "earlier": block["guess"]}
         if not pause:
             return kept, [guess / np.maximum(links, 1)]
         residual = np.where(links > 0, np.abs(score - block["guess"]), 0)

@@ -98,6 +98,60 @@ def test_pagerank_needs_no_table_of_arcs(blocked_graph):
     assert "arcs" not in vars(blocked_graph)
 
 
+@pytest.fixture
+def block_steps(monkeypatch) -> list[tuple]:
+    """The number of blocks in each step over a link matrix, and the parcels that it leaves."""
+    seen, step = [], LinkMatrix.step
+
+    def recorded(matrix, *arguments, **options):
+        parcels = step(matrix, *arguments, **options)
+        seen.append((matrix.blocks, parcels))
+        return parcels
+
+    monkeypatch.setattr(LinkMatrix, "step", recorded)
+    return seen
+
+
+def assert_pagerank_of(spark, events: list[Event]) -> None:
+    neighbours = brute_force.link_graph(events)
+    exact = brute_force.walk_scores(neighbours, dict.fromkeys(neighbours, 1.0))
+    with open_graph(link_pairs(events_frame(spark, events))) as graph:
+        found = dict(rows_of(walks.pagerank(graph), "id", "score"))
+    assert found == pytest.approx(exact, rel=0.001)
+
+
+def test_a_step_of_pagerank_carries_under_two_doubles_per_vertex(spark, block_steps):
+    ends = np.random.default_rng(0).integers(2_000, size=(6_000, 2))
+    events = [Event(user_id=f"usr_{a}", product_id=f"prod_{b}") for a, b in ends]
+    assert_pagerank_of(spark, events)
+    _, parcels = block_steps[3]
+    (kept,) = parcels.where("origin IS NULL").agg(F.sum(F.length("data"))).first()
+    assert kept < 16 * len(brute_force.link_graph(events))
+
+
+def test_pagerank_takes_no_more_blocks_than_cores_while_they_fit(spark, block_steps, monkeypatch):
+    monkeypatch.setattr("marketweave.session.MAX_ROWS_PER_TASK", 1)
+    cores = spark.sparkContext.defaultParallelism
+    assert_pagerank_of(spark, [*EVENTS, *(Event(user_id=f"usr_new{n}") for n in range(cores))])
+    assert {blocks for blocks, _ in block_steps} == {cores}
+
+
+def test_compact_blocks_are_cut_by_their_bytes_and_lose_no_link(blocked_graph, monkeypatch):
+    monkeypatch.setattr("marketweave.algorithms.blocks._LINKS_PER_DISPATCH", 5)
+    monkeypatch.setattr("marketweave.algorithms.blocks._COMPACT_BLOCK_BYTES", 500)
+    monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", 2)
+    blocked_graph.vertices.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    matrix = LinkMatrix(blocked_graph, "links", compact=True)
+    assert matrix.blocks == 4
+
+    ids = matrix.load(blocked_graph.vertices.select("id"))
+    sent = matrix.step(ids, lambda block: ({"id": block["id"]}, [block["links"] + 2.0**-40]))
+    sums = matrix.step(sent, lambda block: ({"id": block["id"], "sum": block["inflow"](0)}, []))
+    found = blocked_graph.by_name(matrix.rows(sums.checkpoint(), "id bigint, sum double"))
+    exact = {v: sum(len(GRAPH[w]) + 2.0**-40 for w in GRAPH[v]) for v in GRAPH}
+    assert dict(rows_of(found)) == exact
+
+
 def test_a_key_with_many_lists_is_counted_by_several_tasks_after_one_shuffle(spark, as_if_large):
     items = "array(struct(id % 50 AS item), struct(50 + id % 50 AS item)) AS items"
     lists = spark.range(400).selectExpr("bigint(id < 0) AS key", items)
