@@ -99,7 +99,7 @@ class Batch:
     """Rows that arrived together, with what one pass over them found.
 
     Attributes:
-        rows: the rows, cached while the batch is being worked on.
+        rows: the rows, cached while the batch is being worked on if the job asks for that.
         step: the batch's place in the stream, which outputs recognise a repeat by.
         size: the number of rows.
         oldest, newest: the range of their event times in epoch microseconds, if they have any.
@@ -155,8 +155,12 @@ class TableJob(StreamJob):
 class BatchJob(TableJob):
     """A table job that reads each micro-batch several times, and so caches and measures it."""
 
+    # A task that caches holds all that it reads. Jobs with few and narrow reads do without.
+    caches_batches: ClassVar[bool] = True
+
     def update(self, rows: DataFrame, step: Step) -> None:
-        rows.persist()
+        if self.caches_batches:
+            rows.persist()
         try:
             batch = Batch.of(rows, step)
             self.apply(replace(batch, rows=fitted(rows, batch.size)))

@@ -31,8 +31,12 @@ class LateEvents(DeliveryJob):
 
     The mark is ``lateness`` before the newest event of all earlier batches. That time is
     committed together with each batch's rows, so it survives a restart.
+
+    A batch is read for its times and again for its late rows, and no task holds on to it.
     """
 
+    caches_batches = False
+
     def __init__(self, spark: SparkSession, path: str, lateness: timedelta = LATENESS):
         super().__init__(spark, path)
         self._lateness = lateness

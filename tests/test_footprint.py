@@ -22,6 +22,7 @@ from marketweave.learning.embeddings import embeddings
 from marketweave.operators import history, overlap, windows
 from marketweave.operators.lists import dealt_items
 from marketweave.plans.explain import plan_stages
+from marketweave.storage.table import Table
 from marketweave.streaming import connectivity
 from tests import brute_force
 from tests.builders import Event, at, events_frame, frame, write_tables
@@ -260,6 +261,19 @@ def test_late_events_are_found_in_a_replay_laid_out_unsorted(spark, tmp_path, fo
     assert folder_writes == [True]
 
 
+def test_late_events_are_set_aside_without_holding_their_batch(spark, tmp_path, monkeypatch):
+    cached, append = [], Table.append
+
+    def recorded(table, rows, *arguments, **notes):
+        cached.append("InMemoryRelation" in plan_stages(rows)["physical"])
+        append(table, rows, *arguments, **notes)
+
+    monkeypatch.setattr(Table, "append", recorded)
+    found = streams.stream_late_events(spark, write_tables(tmp_path, interactions=DELIVERIES))
+    assert_rows(found.select("event_time", "batch_no", "mark"), [(at(0), 1, at(20))])
+    assert cached == [False, False]
+
+
 def test_sets_that_meet_once_are_never_proposed_as_similar(passing_acquaintances, proposals):
     found = overlap.similar_sets(passing_acquaintances, "set", "item", Fraction(2, 5), 3)
     assert_rows(found, [("s0", "s29", 3, 1.0)])
