@@ -127,15 +127,17 @@ def edge_changes(events: DataFrame, slot: timedelta = SLOT) -> DataFrame:
         slotted.select("slot").distinct(), "slot", "next_slot"
     )
     hot, mention = is_hot(slotted, ["product_id"]), ("slot", "event_time", "price", edge_mentions())
-    reduced = slotted.where(hot).select(*mention).groupBy(*EDGE_KEY, "slot").agg(_newest_mention())
+    if hot is None:
+        mentions = slotted.select(*mention)
+    else:
+        busy, quiet = (slotted.where(side).select(*mention) for side in (hot, ~hot))
+        reduced = busy.groupBy(*EDGE_KEY, "slot").agg(_newest_mention())
+        mentions = quiet.unionByName(reduced.select("slot", *EDGE_KEY, "newest.*"))
     # Ids begin much alike, so a leading hash lets the sort settle most comparisons without them.
     of_edge = Window.partitionBy("edge_hash", *EDGE_KEY)
     newest_first = of_edge.orderBy("slot", F.desc("event_time"), F.desc("price"))
     presence = (
-        slotted.where(~hot)
-        .select(*mention)
-        .unionByName(reduced.select("slot", *EDGE_KEY, "newest.*"))
-        .repartition(*EDGE_KEY)
+        mentions.repartition(*EDGE_KEY)
         .withColumn("edge_hash", F.xxhash64(*EDGE_KEY))
         .withColumn("slot_before", F.lag("slot").over(newest_first))
         .where("NOT slot <=> slot_before")

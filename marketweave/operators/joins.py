@@ -57,11 +57,12 @@ def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFra
     return rows.join(renamed, F.expr(same), "left_semi")
 
 
-def is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """Whether a row's keys are among those that would overfill a partition, found in one pass."""
+def is_hot(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Whether a row's keys would overfill a partition, found in one pass; None if no row's do."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fingerprint = F.xxhash64(*keys)
-    return fingerprint.isin(list(_salts(rows, fingerprint, partitions)))
+    hot = list(_salts(rows, fingerprint, partitions))
+    return fingerprint.isin(hot) if hot else None
 
 
 def _fits_broadcast(lookup: DataFrame, at_least: int) -> bool:
