price_drop_alerts: stop rereading all stored quotes

Symptom: The job read about ten rows for every event: the events four times and its stored quotes five times.
Evidence: On 4M events the five scans of the quotes made up 19.2M of 39.5M rows read, and 3.8M quotes became 6.1M rows in the search across minutes.
Fix: Quotes are stored by the step that needs them, so each step reads only its own and a quote enters that search once at most. Busy buyers are looked for among the purchases, not among all events.
Effect: at 1 GB of input CPU 1569 -> 1305 s, shuffle 6.80 -> 4.37 GB, spill 0.00 -> 0.00 GB, read 4.55 -> 2.92 GB, longest task 24 -> 29 s, peak JVM execution memory of a task 470 -> 503 MB; at 6 GB of input CPU 7760 -> 6214 s, shuffle 42.06 -> 27.08 GB, spill 0.00 -> 0.00 GB, read 30.84 -> 18.35 GB, longest task 17 -> 33 s, peak JVM execution memory of a task 436 -> 503 MB; with hot keys, at 1 GB of input CPU 1555 -> 1226 s, shuffle 6.51 -> 4.43 GB, spill 0.00 -> 0.00 GB, read 4.58 -> 2.92 GB, longest task 25 -> 29 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -2,9 +2,11 @@
 
 from collections.abc import Iterator, Sequence
 from datetime import timedelta
+from functools import reduce
+from math import inf
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketweave.functions.measures import is_real_price, present
@@ -14,7 +16,7 @@ from marketweave.operators.demand import PAIR, moments_of
 from marketweave.operators.history import price_quotes
 from marketweave.operators.joins import spread_join
 from marketweave.storage.parquet import as_schema
-from marketweave.storage.scratch import written
+from marketweave.storage.scratch import written, written_apart
 
 
 def _with_next_lower(quotes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -43,36 +45,49 @@ def _with_next_lower(quotes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return backwards.mapInArrow(scan, schema)
 
 
+def _lowest_so_far(order: WindowSpec) -> Column:
+    """The lowest price of the rows that precede a row in this order; infinity if none does."""
+    lowest = F.min("price").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    return F.coalesce(lowest, F.lit(inf))
+
+
 def next_drops(events: DataFrame, bucket: timedelta = MINUTE) -> DataFrame:
     """Each quote that a lower one follows, with the first such ``alert_time`` and ``alert_price``.
 
-    Quotes are compared inside short buckets, so a hot product is spread over many tasks. Only two
-    kinds of row then meet under the product: each price that found no lower one in its bucket,
-    once, and each quote that is lower than all before it in its bucket.
+    Quotes are compared inside short buckets, so a hot product is spread over many tasks. Only a
+    bucket's *border* quotes then meet under the product: each that is lower than all before it,
+    and one for every other price that found no lower one. The rest are *settled* in their bucket,
+    or *repeat* a border quote's price and share its drop. Each kind is stored and read by itself.
     """
-    keys = ["product_id", "bucket"]
-    quotes = price_quotes(events).withColumns(
-        {"time": F.unix_micros("event_time"), "bucket": step_number("event_time", bucket)}
+    keys, drop, price = ["product_id", "bucket"], ["drop_time", "drop_price"], F.col("price")
+    quotes = price_quotes(events).select(
+        "product_id",
+        step_number("event_time", bucket).alias("bucket"),
+        F.unix_micros("event_time").alias("time"),
+        "price",
     )
-    earlier = Window.partitionBy(*keys).orderBy("time").rowsBetween(Window.unboundedPreceding, -1)
-    is_low = F.coalesce(F.col("price") < F.min("price").over(earlier), F.lit(True))
-    near = written(_with_next_lower(quotes.withColumn("is_low", is_low), keys))
-
-    waiting = near.where("drop_time IS NULL").drop("drop_time", "drop_price")
-    asking = waiting.groupBy(*keys, "price").agg(F.max("time").alias("time"))
-    lows = near.where("is_low").select(*asking.columns, "is_low")
-    borders = asking.withColumn("is_low", F.lit(False)).unionByName(lows)
-    far = _with_next_lower(borders, ["product_id"]).where("NOT is_low").drop("time", "is_low")
-    return (
-        near.unionByName(spread_join(waiting, far, [*keys, "price"]))
-        .where(present("drop_time"))
-        .selectExpr(
-            "product_id",
-            "event_time",
-            "price",
-            "timestamp_micros(drop_time) AS alert_time",
-            "drop_price AS alert_price",
-        )
+    earlier = _lowest_so_far(Window.partitionBy(*keys).orderBy("time"))
+    later = _lowest_so_far(Window.partitionBy(*keys).orderBy(F.desc("time")))
+    is_border = (price < earlier) | ((price > earlier) & (price < later))
+    compared = _with_next_lower(quotes.withColumn("is_border", is_border), keys)
+    kind = (
+        F.when(F.col("is_border"), "border")
+        .when(present("drop_time"), "settled")
+        .otherwise("repeat")
+    )
+    near = written_apart(compared, kind, ["border", "settled", "repeat"])
+
+    borders = near["border"].select(*quotes.columns, F.isnull("drop_time").alias("waiting"))
+    far = written(_with_next_lower(borders, ["product_id"]).where(present("drop_time")))
+    shared = far.where("waiting").select(*keys, "price", *drop)
+    repeats = spread_join(near["repeat"].select(*quotes.columns), shared, [*keys, "price"])
+    found = [rows.select(*quotes.columns, *drop) for rows in (near["settled"], far, repeats)]
+    return reduce(DataFrame.unionByName, found).selectExpr(
+        "product_id",
+        "timestamp_micros(time) AS event_time",
+        "price",
+        "timestamp_micros(drop_time) AS alert_time",
+        "drop_price AS alert_price",
     )
 
 
@@ -93,6 +108,6 @@ def drop_alerts(events: DataFrame, bucket: timedelta = MINUTE) -> DataFrame:
             *PAIR, "event_time AS watch_time", "price AS watch_price", "alert_time", "alert_price"
         )
     )
-    purchases = spread_join(moments_of(events, PURCHASE, "bought_at"), alerts, PAIR, census=events)
+    purchases = spread_join(written(moments_of(events, PURCHASE, "bought_at")), alerts, PAIR)
     served = purchases.where("bought_at BETWEEN watch_time AND alert_time").select(*PAIR).distinct()
     return alerts.join(served, list(PAIR), "left_anti")

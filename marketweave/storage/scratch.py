@@ -3,7 +3,7 @@
 import atexit
 import shutil
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 from typing import Any
@@ -11,7 +11,7 @@ from typing import Any
 from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from marketweave.session import fitted
+from marketweave.session import fitted, settings
 from marketweave.storage.files import Folder, OwnFolder
 from marketweave.storage.parquet import write_parquet
 
@@ -87,6 +87,17 @@ def written(rows: DataFrame) -> DataFrame:
     return _written(rows)[0]
 
 
+def written_apart(rows: DataFrame, kind: Column, kinds: Sequence[str]) -> dict[str, DataFrame]:
+    """As ``written``, in one pass, but as a table for each of the few ``kinds`` of row."""
+    spark, labelled = rows.sparkSession, rows.withColumn("row_kind", kind)
+    path = scratch_folder(spark, "rows")
+    # Spark sorts a task's rows by folder once it has no writer to spare.
+    with settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(len(kinds) + 1)}):
+        write_parquet(labelled, path, "row_kind")
+    stored = spark.read.schema(labelled.schema).parquet(path)
+    return {name: stored.where(stored["row_kind"] == name).drop("row_kind") for name in kinds}
+
+
 def staged(rows: DataFrame) -> DataFrame:
     """As ``written``, and ``fitted`` to their number: for the narrow rows of a micro-batch."""
     return fitted(*_written(rows))
