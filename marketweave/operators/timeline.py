@@ -87,26 +87,33 @@ class Timeline:
 
 
 def unite_spans(
-    spans: DataFrame, keys: Sequence[str], gap: timedelta, totals: Sequence[str]
+    spans: DataFrame,
+    keys: Sequence[str],
+    gap: timedelta,
+    totals: Sequence[str],
+    with_peak: bool = False,
 ) -> DataFrame:
     """Unite each key's spans ``first_time`` to ``last_time`` that lie at most ``gap`` apart.
 
     The ``totals`` columns are summed. Spans that begin in the same step of length ``gap`` always
     belong together, so a plain aggregation first leaves a key one row per step at most.
+    ``with_peak`` adds ``peak``: the most of the united spans that begin in any one step.
     """
     united = [
         F.min("first_time").alias("first_time"),
         F.max("last_time").alias("last_time"),
         *sums(*totals),
     ]
-    steps = spans.groupBy(*keys, step_number("first_time", gap).alias("_step")).agg(*united)
-    in_order = Window.partitionBy(*keys).orderBy("_step")
+    step = step_number("first_time", gap).alias("_step")
+    steps = spans.groupBy(*keys, step).agg(*united, F.count("*").alias("_spans"))
+    in_order = Window.partitionBy(*keys).orderBy("first_time")
     reached = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     gaps_so_far = F.count_if("_after_gap").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    peak = [F.max("_spans").alias("peak")] if with_peak else []
     return (
         steps.withColumn("_after_gap", F.col("first_time") > shifted(reached, gap))
         .withColumn("_period", gaps_so_far)
         .groupBy(*keys, "_period")
-        .agg(*united)
+        .agg(*united, *peak)
         .drop("_period")
     )

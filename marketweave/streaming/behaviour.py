@@ -1,11 +1,13 @@
 """What users are doing, kept in tables that late events may still correct."""
 
+from collections import Counter
+from collections.abc import Collection
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from marketweave.functions.measures import is_action, present
+from marketweave.functions.measures import is_action, or_zero, present
 from marketweave.functions.times import (
     DAY,
     HOUR,
@@ -19,6 +21,7 @@ from marketweave.model import ACTIVE_SPAN, INTENT, INTENT_HORIZON, PURCHASE
 from marketweave.operators.demand import PAIR, moments_of, settle_intents
 from marketweave.operators.joins import matching, spread_join
 from marketweave.operators.timeline import unite_spans
+from marketweave.storage.parquet import no_rows
 from marketweave.storage.scratch import staged
 from marketweave.storage.table import Table
 from marketweave.streaming.base import Batch, BatchJob
@@ -33,7 +36,8 @@ class UserVisits(BatchJob):
     A late event can stretch or unite visits of any age, which a session window with a watermark
     would refuse. A batch reworks only the visits near its own events. Which products a visit had
     is kept as rows per user and step of time, so an endless visit is never one big value.
-    Both are stored by day, and a batch reads only the days of the visits that it reworks.
+    Both are stored by day, and a batch reads only the days of the visits that it reworks. It
+    searches them for hot keys only if some user's step on one of them is big enough to be one.
     """
 
     columns = ("event_time", "user_id", "product_id", "action_type")
@@ -67,8 +71,16 @@ class UserVisits(BatchJob):
             is_action(PURCHASE).cast("int").alias("purchases"),
         )
         spans = moments.unionByName(nearby.drop("products"))
-        united = unite_spans(spans, ["user_id"], self._gap, ["cnt", "purchases"])
-        self._visits.upsert(self._with_products(united), batch.step, instead_of=nearby)
+        united = unite_spans(spans, ["user_id"], self._gap, ["cnt", "purchases"], with_peak=True)
+        steps, days, peak = self._steps_of(united)
+
+        # A step may be spread over batches, so a day's limit is the sum of its batches' peaks.
+        limits = Counter(self._visits.notes.get("step_limits"))
+        limits.update({str(day): peak for day in days_around(batch.hours, self._gap)})
+        partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        crowded = any(limits[str(day)] > batch.size / (2 * partitions) for day in days)
+        visits = self._with_products(steps, days, crowded)
+        self._visits.upsert(visits, batch.step, instead_of=nearby, step_limits=limits)
 
     def _visits_near(self, events: DataFrame, batch: Batch) -> DataFrame:
         """The stored visits that reach into the time that their user's new events cover."""
@@ -89,14 +101,22 @@ class UserVisits(BatchJob):
         days = days_around(batch.hours, _LONG_VISIT + self._gap, self._gap)
         return self._visits.read(in_reach, days)
 
-    def _with_products(self, visits: DataFrame) -> DataFrame:
-        """Count each visit's products. All of a user's events in one step are in one visit."""
+    def _steps_of(self, visits: DataFrame) -> tuple[DataFrame, Collection[int], int]:
+        """Stage a row for each step of each visit; find their days and the highest ``peak``."""
         first, last = (step_number(name, self._gap) for name in ("first_time", "last_time"))
         every_step = F.explode(F.sequence(first, last))
-        steps, days = self._touches.locate(visits.withColumn("time_step", every_step))
+        found = Observation()
+        observed = visits.observe(found, or_zero(F.max("peak")).alias("peak")).drop("peak")
+        steps, days = self._touches.locate(observed.withColumn("time_step", every_step))
+        return steps, days, found.get["peak"]
+
+    def _with_products(self, steps: DataFrame, days: Collection[int], crowded: bool) -> DataFrame:
+        """Count each visit's products. All of a user's events in one step are in one visit."""
+        touches = self._touches.read(parts=days)
+        census = touches if crowded else no_rows(self.spark, touches.schema)
         return (
-            spread_join(self._touches.read(parts=days), steps, ["user_id", "time_step"])
-            .groupBy(*visits.columns)
+            spread_join(touches, steps, ["user_id", "time_step"], census=census)
+            .groupBy(*steps.drop("time_step").columns)
             .agg(F.count_distinct("product_id").alias("products"))
             .select("user_id", "first_time", "last_time", "cnt", "products", "purchases")
         )

@@ -9,9 +9,12 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import SparkSession
 
-from marketweave.jobs import market
+from marketweave.jobs import market, streams
 from marketweave.jobs.sql import definitions
 from marketweave.operators.price_alerts import next_drops
+from marketweave.plans.explain import plan_stages
+from marketweave.storage.table import Table
+from marketweave.streaming.behaviour import UserVisits
 from tests.builders import Event, at, events_frame, write_tables
 from tests.compare import assert_matches_sql, assert_rows
 
@@ -73,3 +76,40 @@ def test_price_alerts_on_null_repeated_and_odd_rows(spark, tmp_path, as_if_large
     tables = write_tables(tmp_path, interactions=odd_events(600))
     found = market.price_drop_alerts(spark, tables)
     assert_matches_sql(found, tables, definitions()["price_drop_alerts"])
+
+
+def test_a_batch_of_visits_reads_the_stored_products_once(spark, output, as_if_large):
+    def browsing(minute: int, products: int) -> list[Event]:
+        pairs = [(user, product) for user in range(50) for product in range(products)]
+        return [Event(at(minute), f"usr_{u}", product_id=f"prod_{p}") for u, p in pairs]
+
+    job, stored, new = UserVisits(spark, output), browsing(0, 40), browsing(5, 30)
+    job.process(events_frame(spark, stored), 0)
+    read = rows_read(spark, lambda: job.process(events_frame(spark, new), 1))
+    assert len(stored + new) <= read < 1.2 * len(stored + new)
+    assert_rows(job.result(), [(f"usr_{n}", at(0), at(5), 70, 40, 0) for n in range(50)])
+
+
+def test_a_crowded_step_of_an_earlier_run_is_still_spread(spark, output, as_if_large, monkeypatch):
+    crawl = [Event(user_id="usr_0", product_id=f"prod_{n}") for n in range(300)]
+    UserVisits(spark, output).process(events_frame(spark, crawl), 0)
+    salted, upsert = [], Table.upsert
+
+    def recorded(table, rows, *arguments, **notes):
+        salted.append("_salt" in plan_stages(rows)["physical"])
+        upsert(table, rows, *arguments, **notes)
+
+    monkeypatch.setattr(Table, "upsert", recorded)
+    job = UserVisits(spark, output)
+    job.process(events_frame(spark, [Event(at(5), f"usr_{n}") for n in range(100)]), 1)
+    assert salted == [True]
+    assert_rows(job.result().where("cnt > 1"), [("usr_0", at(0), at(5), 301, 300, 0)])
+
+
+def test_visits_on_null_repeated_and_odd_rows(spark, tmp_path, as_if_large):
+    without_users = [Event(user_id=None, batch_no=number) for number in (-2, -1)]
+    without_product = Event(at(500), product_id=None, batch_no=3)
+    events = [*without_users, *odd_events(600), without_product]
+    tables = write_tables(tmp_path, interactions=events)
+    found = streams.stream_user_visits(spark, tables)
+    assert_matches_sql(found, tables, definitions()["stream_user_visits"])
